@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning.ids import id_modes, normalized_cells
+from tillhouse.cleaning.ids import ID_FIELDS, id_modes, normalized_cells
 from tillhouse.functions import values
-from tillhouse.operators.frames import fan_out
-from tillhouse.schema import CUSTOMERS, FIELDS, Field, Kind
-from tillhouse.sources.csv_records import by_field, cells, deliveries
-
-COLUMN = ("delivery", "table_name", "column_name")
+from tillhouse.schema import CUSTOMERS, FIELDS, Kind
+from tillhouse.sources.csv_records import by_field, cells, field_labels, for_every_column
 
 _READERS = {
     Kind.DATE: values.day,
@@ -23,36 +18,29 @@ _READERS = {
 }
 
 
-def for_every_column(counts: DataFrame, records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Label counts by `delivery` and `field_no`, with a row of nulls for each column that has none."""
-    labels = (
-        {"table_name": f"'{field.table}'", "column_name": f"'{field.name}'", "field_no": str(FIELDS.index(field))}
-        for field in fields
-    )
-    grid = fan_out(deliveries(records), ["delivery"], labels)
-    return grid.join(counts, ["delivery", "field_no"], "left").drop("field_no")
-
-
 def id_normalization(records: DataFrame) -> DataFrame:
-    """For each id column: its mode, and how many ids normalisation rewrites, merges or loses."""
+    """For each id column: its mode, and how many ids normalisation rewrites, merges or loses.
+
+    An id that is already plain is known by `id` alone, so its second spelling is not shuffled.
+    """
+    column = ["delivery", "field_no", "as_integer"]
     spellings = (
-        normalized_cells(records, id_modes(records))
+        normalized_cells(records, id_modes(records), keep=["delivery"])
         .where("value IS NOT NULL")
-        .groupBy(*COLUMN, F.expr("array_contains(integer_ids, column_name) AS as_integer"), "value", "id")
+        .groupBy(*column, "id", F.expr("nullif(value, id) AS other_spelling"))
         .count()
     )
-    ids = spellings.groupBy(*COLUMN, "as_integer", "id").agg(
-        F.sum("count").alias("uses"),
-        F.expr("sum(if(id != value, count, 0)) AS rewritten"),
-        F.count("*").alias("spellings"),
-    )
-    return ids.groupBy(*COLUMN, F.expr("if(as_integer, 'integer', 'text') AS mode")).agg(
-        F.sum("uses").alias("value_count"),
-        F.sum("rewritten").alias("rewritten"),
-        F.expr("sum(if(id IS NULL, uses, 0)) AS lost"),
-        F.sum("spellings").alias("distinct_before"),
-        F.count("id").alias("distinct_after"),
+    per_id = ("sum(count) AS uses", "sum(if(other_spelling IS NULL, 0, count)) AS changed", "count(*) AS spellings")
+    per_column = (
+        "sum(uses) AS value_count",
+        "sum(if(id IS NULL, 0, changed)) AS rewritten",
+        "sum(if(id IS NULL, uses, 0)) AS lost",
+        "sum(spellings) AS distinct_before",
+        "count(id) AS distinct_after",
     )
+    counts = spellings.groupBy(*column, "id").agg(*map(F.expr, per_id)).groupBy(*column).agg(*map(F.expr, per_column))
+    mode = "if(as_integer, 'integer', 'text') AS mode"
+    return counts.selectExpr("delivery", *field_labels(ID_FIELDS), mode, *counts.columns[len(column) :])
 
 
 def coercion_losses(records: DataFrame) -> DataFrame:
@@ -60,16 +48,17 @@ def coercion_losses(records: DataFrame) -> DataFrame:
     readers = {field: _READERS[field.kind] for field in FIELDS if field.kind in _READERS and not field.is_id}
     readers[CUSTOMERS.field("phone")] = values.whole_text
     lost = by_field({field: f"{read('value')} IS NULL" for field, read in readers.items()})
+    measures = (
+        "count(*) AS value_count",
+        "count_if(is_lost) AS lost",
+        "min(if(is_lost, record_id, NULL)) AS first_lost_record",
+    )
     counts = (
-        cells(records, list(readers))
+        cells(records, list(readers), ["record_id", "delivery"])
         .where("value IS NOT NULL")
-        .withColumn("is_lost", F.expr(lost))
+        .selectExpr("*", f"{lost} AS is_lost")
         .groupBy("delivery", "field_no")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_if("is_lost").alias("lost"),
-            F.expr("min(if(is_lost, record_id, NULL)) AS first_lost_record"),
-        )
+        .agg(*map(F.expr, measures))
     )
     return for_every_column(counts, records, list(readers)).fillna(0, ["value_count", "lost"])
 
@@ -81,11 +70,7 @@ def defaulted_values(records: DataFrame) -> DataFrame:
     for field in fields:
         read = values.boolean if field.kind is Kind.BOOLEAN else values.number
         final[field] = f"double(if(named, {read('value')}, {field.default}))"
-    return cells(records, fields).selectExpr(
-        "record_id",
-        "column_name",
-        "delivery",
-        "table_name",
-        "NOT named AS defaulted",
-        f"{by_field(final)} AS final_value",
+    table_name, column_name = field_labels(fields)
+    return cells(records, fields, ["record_id", "delivery"]).selectExpr(
+        "record_id", column_name, "delivery", table_name, "NOT named AS defaulted", f"{by_field(final)} AS final_value"
     )

@@ -8,56 +8,69 @@ deliberate; `audits.id_normalization` shows how much of it there is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.operators.frames import compute_once, fan_out
-from tillhouse.schema import FIELDS, Field
+from tillhouse.schema import FIELDS, Field, Table
 from tillhouse.scratch import materialize
-from tillhouse.sources.csv_records import cells
+from tillhouse.sources.csv_records import ORIGIN, cells
 
 ID_FIELDS = tuple(field for field in FIELDS if field.is_id)
-_DELIVERED_TABLE = ["delivery", "table_name"]
-
-
-def _modes(id_cells: DataFrame, per: Sequence[str]) -> DataFrame:
-    """`integer_ids`, the names of the columns to rewrite, for each `per` group. The result is stored."""
-    whole = id_cells.groupBy(*per, "column_name").agg(F.expr(f"bool_and({values.is_whole('value')}) AS whole"))
-    return materialize(whole.groupBy(*per).agg(F.expr("collect_list(if(whole, column_name, NULL)) AS integer_ids")))
-
-
-def _normalized(text: str, column_name: str) -> str:
-    return f"if(array_contains(integer_ids, {column_name}), {values.whole_text(text)}, {text})"
 
 
 def id_modes(records: DataFrame, fields: Sequence[Field] = ID_FIELDS) -> DataFrame:
     """Decide, in one pass over CSV records, how each delivery's id columns are treated."""
-    return _modes(cells(records, fields), _DELIVERED_TABLE)
+    return _modes(cells(records, fields, ["delivery"]), ["delivery"])
 
 
 def normalized_cells(
-    records: DataFrame, modes: DataFrame, fields: Sequence[Field] = ID_FIELDS, keep: Sequence[str] = ()
+    records: DataFrame, modes: DataFrame, fields: Sequence[Field] = ID_FIELDS, keep: Sequence[str] = ORIGIN
 ) -> DataFrame:
-    """The id cells of CSV records, with the normalised `id` beside the delivered `value`."""
-    decided = cells(records, fields, keep).join(modes, _DELIVERED_TABLE, "left")
-    return compute_once(decided, decided.columns, {"id": _normalized("value", "column_name")})
+    """The id cells of CSV records: the delivered `value`, the normalised `id` and the mode, `as_integer`."""
+    decided = (
+        cells(records, fields, keep)
+        .join(modes, "delivery", "left")
+        .selectExpr(*keep, "field_no", "value", f"{_as_integer('field_no')} AS as_integer")
+    )
+    return compute_once(decided, {"id": f"if(as_integer, {values.whole_text('value')}, value)"})
 
 
-def normalize_ids(rows: DataFrame, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
-    """Normalise the `*_id` columns that are text or floating point, separately for each `per` group.
+def normalize_ids(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
+    """Normalise a table's id columns that are text or floating point, separately for each `per` group.
 
-    `modes`, one row of `integer_ids` per group, saves the pass that would otherwise decide them.
+    `modes`, from `id_modes`, saves the pass that would otherwise decide them.
     """
-    columns = [name for name, kind in rows.dtypes if name.endswith("_id") and kind in ("string", "double", "float")]
-    if not columns:
+    loose = {name for name, kind in rows.dtypes if kind in ("string", "double", "float")}
+    numbers = {field.name: FIELDS.index(field) for field in table.fields if field.is_id and field.name in loose}
+    if not numbers:
         return rows
     if modes is None:
-        id_cells = fan_out(rows, per, ({"column_name": f"'{name}'", "value": f"string({name})"} for name in columns))
-        modes = _modes(id_cells, per)
-    modes = modes.select(*per, "integer_ids")
-    decided = rows.join(modes, list(per), "left") if per else rows.withColumn("integer_ids", modes.scalar())
-    rewritten = {name: F.expr(_normalized(f"string({name})", f"'{name}'")) for name in columns}
-    return decided.withColumns(rewritten).select(rows.columns)
+        modes = _modes(_unpivot(rows, numbers, per), per)
+    decided = rows.join(modes, list(per), "left") if per else rows.withColumn("integer_fields", modes.scalar())
+    rewritten = {
+        name: f"if({_as_integer(number)}, {values.whole_text(f'string({name})')}, string({name}))"
+        for name, number in numbers.items()
+    }
+    return compute_once(decided, rewritten).select(rows.columns)
+
+
+def _unpivot(rows: DataFrame, numbers: Mapping[str, int], per: Sequence[str]) -> DataFrame:
+    return fan_out(rows, per, ({"field_no": str(no), "value": f"string({name})"} for name, no in numbers.items()))
+
+
+def _modes(id_cells: DataFrame, per: Sequence[str]) -> DataFrame:
+    """For each `per` group, `integer_fields`, in which the bit of each field that is to be rewritten is set.
+
+    The result is stored, so that Spark knows its size and does not shuffle the records to join it.
+    """
+    judged = id_cells.selectExpr(*per, "shiftleft(1L, field_no) AS bit", f"{values.is_whole('value')} AS whole")
+    some_whole, some_fraction = "bit_or(if(whole, bit, 0))", "bit_or(if(NOT whole, bit, 0))"
+    return materialize(judged.groupBy(*per).agg(F.expr(f"{some_whole} & ~{some_fraction} AS integer_fields")))
+
+
+def _as_integer(field_no: int | str) -> str:
+    return f"(bit_get(integer_fields, {field_no}) <=> 1)"

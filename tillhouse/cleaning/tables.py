@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning.ids import normalize_ids
+from tillhouse.cleaning.ids import id_modes, normalize_ids
 from tillhouse.functions import values
+from tillhouse.operators.frames import compute_once
 from tillhouse.schema import Field, Kind, Table
-from tillhouse.sources.csv_records import of_tables, text_columns, well_formed
+from tillhouse.sources.csv_records import text_columns
 
 _RAW_TYPES = {Kind.WHOLE: "bigint", Kind.MONEY: "double", Kind.DATE: "date", Kind.BOOLEAN: "boolean"}
 
@@ -23,8 +24,7 @@ _RAW_TYPES = {Kind.WHOLE: "bigint", Kind.MONEY: "double", Kind.DATE: "date", Kin
 def _read_text(rows: DataFrame, columns: Iterable[str], reader: Callable[[str], str]) -> DataFrame:
     """Apply a reader to those of `columns` that are still text."""
     types = dict(rows.dtypes)
-    read = {name: F.expr(reader(name)) for name in columns if types.get(name) == "string"}
-    return rows.withColumns(read) if read else rows
+    return compute_once(rows, {name: reader(name) for name in columns if types.get(name) == "string"})
 
 
 def coerce_dates(rows: DataFrame, columns: Iterable[str], pattern: str | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: D
     def declared(kind: Kind) -> list[str]:
         return [field.name for field in table.fields if field.kind is kind and not field.is_id]
 
-    rows = normalize_ids(rows, per, modes)
+    rows = normalize_ids(rows, table, per, modes)
     rows = coerce_dates(rows, declared(Kind.DATE))
     rows = parse_booleans(rows, declared(Kind.BOOLEAN))
     rows = coerce_numerics(rows, declared(Kind.MONEY))
@@ -91,6 +91,8 @@ def clean_records(records: DataFrame, table: Table, modes: DataFrame | None = No
 
     `modes` is the result of `id_modes`, for callers that clean several tables of the same records.
     """
-    rows = text_columns(well_formed(of_tables(records, [table.name])), table.columns, ["record_id", "delivery"])
+    if modes is None:
+        modes = id_modes(records, [field for field in table.fields if field.is_id])
+    rows = text_columns(records, [table.name], table.columns, ["record_id", "delivery"])
     rows = _read_text(rows, (field.name for field in table.fields if field.kind is Kind.TIME), values.time_of_day)
-    return clean_table(rows, table, ["delivery"], None if modes is None else of_tables(modes, [table.name]))
+    return clean_table(rows, table, ["delivery"], modes)

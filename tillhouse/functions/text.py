@@ -22,7 +22,7 @@ def label(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
-def folded(text: Column) -> Column:
+def folded(text: Column | str) -> Column:
     """A key that is equal for texts that differ only in case or accents. White space counts.
 
     Spark's accent-insensitive collations go further than that: they also equate `ø` with `o` and

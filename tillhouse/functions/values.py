@@ -2,8 +2,10 @@
 
 Each takes the SQL of a string column and returns the SQL that reads it, giving null where the text
 is unreadable. Spark's casts alone are too lenient: they take `1d` for a number, `2024` for a date
-and `t` for a boolean. The readers are SQL text because a load applies them to dozens of columns,
-and one parsed expression is much cheaper to build than a tree of Column objects.
+and `t` for a boolean. The common spellings are tried first, so most values cost one short match.
+
+The readers are SQL text because a load applies them to dozens of columns, and one parsed expression
+is far cheaper to build than a tree of Column objects.
 """
 
 from __future__ import annotations
@@ -18,23 +20,30 @@ _PAD = r"[ \t\r\n]*+"
 _EXPONENT = r"(?:[eE][+-]?\d++)?"
 _NUMERAL = rf"^{_PAD}[+-]?(?:\d++\.?\d*+|\.\d++){_EXPONENT}{_PAD}\z"
 _ZERO = rf"^{_PAD}[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}{_PAD}\z"
-_PLAIN_WHOLE = r"^[1-9]\d{0,19}\z"
-_PLAIN_DECIMAL = r"^-?\d{1,19}(?:\.\d{1,9})?\z"
+_COMMON_WHOLE = r"^[1-9]\d{0,19}+(?:\.0*+)?\z"
+_COMMON_NUMBER = r"^-?\d{1,19}+(?:\.\d{1,9}+)?\z"
+_INTEGER_SPELLING = rf"^{_PAD}[+-]?\d++{_PAD}\z"
 _DAY = rf"^{_PAD}(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]|{_PAD}\z)"
 _TIME = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-_INTEGER_SPELLING = rf"^{_PAD}[+-]?\d++{_PAD}\z"
 
 
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE r'{pattern}'"
 
 
+def _size(text: str) -> str:
+    return f"abs(try_cast({text} AS double))"
+
+
+def _significant_digits(text: str) -> str:
+    return rf"btrim(regexp_replace({text}, r'(?s)[eE].*|\D', ''), '0')"
+
+
 def is_number(text: str) -> str:
     """Whether the text is a decimal numeral, perhaps with an exponent, under 10^20 in size."""
-    size = f"abs(try_cast({text} AS double))"
     # Numerals just below the limit become the limit itself as doubles; they begin with a nine.
-    under_limit = f"{size} < 1e20 OR ({size} = 1e20 AND {_matches(text, '^[^1-9]*+9')})"
-    return f"({_matches(text, _PLAIN_DECIMAL)} OR ({_matches(text, _NUMERAL)} AND ({under_limit})))"
+    limit = f"if({_matches(text, '^[^1-9]*+9')}, 1.1e20, 1e20)"
+    return f"({_matches(text, _COMMON_NUMBER)} OR ({_matches(text, _NUMERAL)} AND {_size(text)} < {limit}))"
 
 
 def is_integer_spelling(text: str) -> str:
@@ -48,9 +57,10 @@ def number(text: str) -> str:
 
 def decimal(text: str, sql_type: str) -> str:
     """The number rounded half up to a decimal type, exactly; null where it overflows the type."""
-    # Casting a numeral such as 1e-999999999 would expand its exponent, so tiny ones are settled first.
-    return f"""CASE WHEN {_matches(text, _PLAIN_DECIMAL)} OR abs({number(text)}) > 1e-40
-        THEN try_cast({text} AS {sql_type}) WHEN {is_number(text)} THEN cast(0 AS {sql_type}) END"""
+    # Casting a numeral such as 1e-999999999 would expand its exponent, so extreme ones are settled first.
+    return f"""CASE WHEN {_matches(text, _COMMON_NUMBER)} THEN try_cast({text} AS {sql_type})
+        WHEN NOT {_matches(text, _NUMERAL)} OR {_size(text)} >= 1e20 THEN NULL
+        ELSE try_cast(if({_size(text)} < 1e-40, '0', {text}) AS {sql_type}) END"""
 
 
 def whole_text(text: str) -> str:
@@ -59,10 +69,11 @@ def whole_text(text: str) -> str:
     A numeral is whole if rounding it keeps its significant digits, a test that stays exact however
     many digits it has.
     """
-    rounded = f"cast(try_cast({text} AS decimal(21,0)) AS string)"
-    digits = rf"btrim(regexp_replace({text}, r'(?s)[eE].*|\D', ''), '0')"
-    return f"""CASE WHEN {_matches(text, _PLAIN_WHOLE)} THEN {text} WHEN {_matches(text, _ZERO)} THEN '0'
-        WHEN abs({number(text)}) >= 1 AND {digits} = btrim({rounded}, '-0') THEN {rounded} END"""
+    rounded = f"string(try_cast({text} AS decimal(20,0)))"
+    return f"""CASE WHEN {_matches(text, _COMMON_WHOLE)} THEN substring_index({text}, '.', 1)
+        WHEN {_matches(text, _ZERO)} THEN '0'
+        WHEN {_matches(text, _NUMERAL)} AND {_size(text)} BETWEEN 1 AND 1e20
+            AND {_significant_digits(text)} = btrim({rounded}, '-0') THEN {rounded} END"""
 
 
 def is_whole(text: str) -> str:
@@ -72,8 +83,7 @@ def is_whole(text: str) -> str:
 
 def exact_number_key(text: str) -> str:
     """A text that is equal for two numerals exactly when their numbers are equal."""
-    digits = rf"btrim(regexp_replace({text}, r'(?s)[eE].*|\D', ''), '0')"
-    return f"coalesce({whole_text(text)}, concat(cast({number(text)} AS string), ':', {digits}))"
+    return f"coalesce({whole_text(text)}, concat(string({number(text)}), ':', {_significant_digits(text)}))"
 
 
 def day(text: str) -> str:
@@ -92,23 +102,27 @@ def boolean(text: str) -> str:
     return f"CASE WHEN {_matches(text, true)} THEN true WHEN {_matches(text, false)} THEN false END"
 
 
-def fitted(text: str, domain: Domain) -> str:
-    """The value in its declared type; null if it is unreadable or outside the type's range or length."""
+def typed(text: str, domain: Domain) -> str:
+    """The value in the Spark type of its domain. That may be wider than the domain; see `in_domain`."""
     match domain.kind:
         case Kind.WHOLE:
-            low, high = domain.bounds
-            short = rf"^\d{{1,{min(len(str(high)) - 1, 18)}}}\z"
-            return f"""CASE WHEN {_matches(text, short)} THEN try_cast({text} AS {domain.sql_type})
-                WHEN {whole_text(text)} IS NOT NULL AND try_cast({text} AS decimal(21,0)) >= {low}
-                    AND try_cast({text} AS decimal(21,0)) <= {high}
-                THEN try_cast(try_cast({text} AS decimal(21,0)) AS {domain.sql_type}) END"""
+            return f"try_cast({whole_text(text)} AS {domain.sql_type})"
         case Kind.MONEY:
             return decimal(text, domain.sql_type)
         case Kind.TEXT:
-            return f"CASE WHEN length({text}) <= {domain.max_length} THEN {text} END"
+            return text
         case Kind.DATE:
             return day(text)
         case Kind.TIME:
             return time_of_day(text)
         case Kind.BOOLEAN:
             return boolean(text)
+
+
+def in_domain(value: str, domain: Domain) -> str:
+    """Whether a `typed` value was readable and lies within the declared range or length. Never null."""
+    if domain.bounds:
+        return f"coalesce({value} BETWEEN {domain.bounds[0]} AND {domain.bounds[1]}, false)"
+    if domain.max_length:
+        return f"coalesce(length({value}) <= {domain.max_length}, false)"
+    return f"({value} IS NOT NULL)"

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +50,16 @@ def lapse_risk(customers: DataFrame, transactions: DataFrame, cutoff: date) -> D
         examples=F.count_if(is_training),
         lapses=F.count_if(is_training & F.col("lapsed")),
     )
-    standings = standings.withColumn("features", array_to_vector(F.array(*map(F.log1p, _LAPSE_FEATURES))))
-    current = standings.where(~is_training)
+    risk = F.lit((seen["lapses"] + 1) / (seen["examples"] + 2))
     if 0 < seen["lapses"] < seen["examples"]:
-        training = standings.where(is_training).withColumn("label", F.col("lapsed").cast("double"))
+        features = [F.log1p(name) for name in _LAPSE_FEATURES]
+        training = standings.where(is_training).select(
+            array_to_vector(F.array(*features)).alias("features"), F.col("lapsed").cast("double").alias("label")
+        )
         model = LogisticRegression(regParam=1 / seen["examples"], tol=1e-4).fit(training)
-        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = current.withColumn("risk", F.lit((seen["lapses"] + 1) / (seen["examples"] + 2)))
-    return scored.select("customer_id", "recency_days", "lapsed", "risk")
+        odds = sum((float(weight) * value for weight, value in zip(model.coefficients, features)), model.intercept)
+        risk = 1 / (1 + F.exp(-odds))
+    return standings.where(~is_training).select("customer_id", "recency_days", "lapsed", risk.alias("risk"))
 
 
 def _standings(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

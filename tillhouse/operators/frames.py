@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The JVM interprets any method of over 8,000 bytes, ten times slower. Three value readers stay below that.
+_READERS_PER_METHOD = 3
+
 
 def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     """All rows of the frames that are not None, matched by column name; a column that one lacks is null."""
@@ -24,23 +28,28 @@ def add_up(frames: Iterable[DataFrame | None], by: Sequence[str]) -> DataFrame:
 
 def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The union of the frames, with a first column that says which frame a row came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return union_all(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in frames.items())
 
 
 def row_counts(tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
     """`row_count` by `table_name` and `per`. Without `per`, an empty table reports 0."""
-    count = F.count("*").alias("row_count")
+    count = F.expr("count(*) AS row_count")
     return stack({name: rows.groupBy(*per).agg(count) for name, rows in tables.items()})
 
 
-def compute_once(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """The `keep` columns and new `columns`, given as SQL, each evaluated once for each row.
+def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like `withColumns`, for costly SQL expressions, none of which reads a column that another replaces.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, once for
-    every mention. It cannot do so across a generator, so costly parsing is made the output of one.
+    Spark pushes a filter below a projection by copying the expressions into it, once per mention, and
+    it compiles neighbouring projections into one method. A generator that reads all of its input stops
+    filters and gets a method of its own, so the columns are made the output of a few generators.
+    Filter and prune before calling this.
     """
-    members = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    return rows.selectExpr(*keep, f"inline(array(named_struct({members})))")
+    names = rows.columns
+    for step in batched(columns.items(), _READERS_PER_METHOD):
+        members = {name: f"`{name}`" for name in names} | dict(step)
+        rows, names = fan_out(rows, [], [members]), list(members)
+    return rows
 
 
 def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]) -> DataFrame:

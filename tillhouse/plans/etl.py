@@ -62,9 +62,10 @@ def load_deliveries(
     loaded = raw.for_deliveries(sound) if sound else None
     counts = [inputs.selectExpr("delivery", "table_name", "record_count AS rows_read", "0L AS rows_loaded")]
     if loaded is not None:
+        accepted = records.where(F.col("delivery").isin(sound))
 
         def load(table: Table) -> None:
-            loaded.replace(table.name, clean_records(records, table, modes).drop("record_id"))
+            loaded.replace(table.name, clean_records(accepted, table, modes).drop("record_id"))
 
         run_together(raw.spark, load, TABLES.values())
         counts.append(_stored_rows(loaded))

@@ -1,10 +1,14 @@
 """Bulk-loading CSV deliveries into the constrained operational tables.
 
 Unlike the raw load, which takes or refuses a delivery as a whole, this job judges single records.
+Each record is parsed once. The checks then read only key columns and store only the refusals, which
+are normally few enough for the full rows to reach their table without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +16,11 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.text import folded
 from tillhouse.operators.frames import add_up, row_counts, union_all
 from tillhouse.operators.joins import splittable_join
-from tillhouse.quality.inputs import record_counts
+from tillhouse.quality.inputs import for_every_table
 from tillhouse.schema import TABLES, Table, load_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_csv_folder
-from tillhouse.sources.csv_records import ORIGIN, deliveries, typed_records
+from tillhouse.sources.csv_records import deliveries, of_tables, typed_records
 from tillhouse.sources.layer import Layer
 
 REJECTED = "rejected_records"
@@ -36,65 +40,70 @@ def load_records(records: DataFrame, target: Layer) -> DataFrame:
     earlier, otherwise sound record has its primary or unique key. Loading a delivery again replaces
     its rows.
     """
+    spark = target.spark
     layer = target.for_deliveries([row.delivery for row in deliveries(records).collect()])
+    parsed = dict(zip(TABLES, run_together(spark, lambda table: _parse(records, table), TABLES.values())))
 
     def load(table: Table) -> DataFrame:
-        judged = _mark_repeats(materialize(_screen(records, table, layer)), table)
-        layer.replace(table.name, judged.where("outcome IS NULL").select("delivery", *table.columns))
-        return judged.where("outcome IS NOT NULL").select("record_id", "outcome", "reason")
+        refused = _refusals(parsed[table.name], table, layer)
+        accepted = parsed[table.name].join(refused, "record_id", "left_anti")
+        layer.replace(table.name, accepted.select("delivery", *table.columns))
+        return refused
 
-    refused = [rows for level in load_order() for rows in run_together(target.spark, load, level)]
-    layer.replace(REJECTED, records.join(materialize(union_all(refused)), "record_id"))
+    refused = [rows for level in load_order() for rows in run_together(spark, load, level)]
+    layer.replace(REJECTED, records.join(union_all(refused), "record_id"))
     return _audit(records, layer)
 
 
-def _screen(records: DataFrame, table: Table, loaded: Layer) -> DataFrame:
-    """A table's typed records, with the `outcome` and `reason` of those that are invalid or orphaned."""
-    rows = typed_records(records, table)
+def _parse(records: DataFrame, table: Table) -> DataFrame:
+    """A table's typed records, stored. `fault` also names the first value rule that a record breaks."""
     broken = [f"if(NOT ({rule}), 'broken_rule: {name}', NULL)" for name, rule in table.rules.items()]
-    unknown = []
+    rows = typed_records(records, table, ["record_id", "delivery"])
+    return materialize(rows.withColumn("fault", F.expr(f"coalesce({', '.join(['fault', *broken])})")))
+
+
+def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """The `record_id`, `outcome` and `reason` of each of a table's parsed records that may not be loaded."""
+    unfit = rows.where("fault IS NOT NULL").selectExpr("record_id", "'invalid' AS outcome", "fault AS reason")
+    sound = rows.where("fault IS NULL")
+    if table.parents:
+        unfit = materialize(unfit.union(_orphans(sound, table, loaded)))
+        sound = sound.join(unfit, "record_id", "left_anti")
+    return materialize(unfit.union(_repeats(sound, table)))
+
+
+def _orphans(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
     for parent in table.parents:
         keys = loaded[parent.name].selectExpr("delivery", parent.key, f"true AS has_{parent.name}")
         rows = rows.join(keys, ["delivery", parent.key], "left")
-        unknown.append(f"if({parent.key} IS NOT NULL AND has_{parent.name} IS NULL, 'unknown {parent.key}', NULL)")
-    invalid, orphaned = f"coalesce({', '.join(['fault', *broken])})", f"coalesce({', '.join(['NULL', *unknown])})"
-    return rows.selectExpr(
-        *ORIGIN,
-        *table.columns,
-        f"CASE WHEN {invalid} IS NOT NULL THEN 'invalid' WHEN {orphaned} IS NOT NULL THEN 'orphaned' END AS outcome",
-        f"coalesce({invalid}, {orphaned}) AS reason",
-    )
-
-
-def _mark_repeats(screened: DataFrame, table: Table) -> DataFrame:
-    """Mark all but the first sound record of each key. Only the keys that repeat are joined back."""
-    marked = screened
+    unknown = (f"if({p.key} IS NOT NULL AND has_{p.name} IS NULL, 'unknown {p.key}', NULL)" for p in table.parents)
+    reason = f"coalesce({', '.join(unknown)}) AS reason"
+    return rows.selectExpr("record_id", "'orphaned' AS outcome", reason).where("reason IS NOT NULL")
+
+
+def _repeats(rows: DataFrame, table: Table) -> DataFrame:
+    """All but the first record of each primary and unique key. Only the keys that repeat are joined back."""
+    later = []
     for columns in filter(None, [(table.key,), table.unique]):
-        key = {f"key_{name}": F.col(name) if table.field(name).is_id else folded(F.col(name)) for name in columns}
-        firsts = (
-            screened.where("outcome IS NULL")
-            .withColumns(key)
-            .groupBy("delivery", *key)
-            .agg(F.min("record_id").alias("first_record"), F.count("*").alias("uses"))
-            .where("uses > 1")
+        key = [name if table.field(name).is_id else folded(name).alias(name) for name in columns]
+        keyed, group = rows.select("record_id", "delivery", *key), ["delivery", *columns]
+        uses = keyed.groupBy(*group).agg(F.expr("min(record_id) AS first_record"), F.expr("count(*) AS uses"))
+        later.append(
+            splittable_join(keyed, uses.where("uses > 1"), group)
+            .where("record_id > first_record")
+            .selectExpr("record_id", f"'{','.join(columns)} of record ' || first_record AS reason")
         )
-        repeats = "outcome IS NULL AND record_id > first_record"
-        verdict = {
-            "outcome": F.expr(f"if({repeats}, 'repeated', outcome)"),
-            "reason": F.expr(f"if({repeats}, '{','.join(columns)} of record ' || first_record, reason)"),
-        }
-        matched = splittable_join(marked.withColumns(key), firsts, ["delivery", *key], "left")
-        marked = matched.withColumns(verdict).select(screened.columns)
-    return marked
+    repeats = union_all(later)
+    if table.unique:
+        repeats = repeats.groupBy("record_id").agg(F.expr("min(reason) AS reason"))
+    return repeats.selectExpr("record_id", "'repeated' AS outcome", "reason")
 
 
 def _audit(records: DataFrame, layer: Layer) -> DataFrame:
     scope = ["delivery", "table_name"]
-    refusals = (F.expr(f"count_if(outcome = '{outcome}') AS rows_{outcome}") for outcome in OUTCOMES)
-    stored = row_counts({name: layer[name] for name in TABLES}, layer.per)
     parts = [
-        record_counts(records).withColumnRenamed("record_count", "rows_read"),
-        layer[REJECTED].groupBy(*scope).agg(*refusals),
-        stored.withColumnRenamed("row_count", "rows_loaded"),
+        of_tables(records).selectExpr(*scope, "1L AS rows_read"),
+        layer[REJECTED].selectExpr(*scope, *(f"bigint(outcome = '{name}') AS rows_{name}" for name in OUTCOMES)),
+        row_counts({name: layer[name] for name in TABLES}, layer.per).withColumnRenamed("row_count", "rows_loaded"),
     ]
-    return add_up(parts, scope)
+    return for_every_table(add_up(parts, scope), records)

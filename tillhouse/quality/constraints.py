@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning.audits import for_every_column
 from tillhouse.functions import values
 from tillhouse.functions.text import folded
 from tillhouse.operators.frames import compute_once, fan_out
 from tillhouse.schema import FIELDS, TABLES, Field, Kind, Table
-from tillhouse.sources.csv_records import by_field, cells, deliveries, of_tables, text_columns, well_formed
+from tillhouse.sources.csv_records import by_field, cells, deliveries, for_every_column, text_columns
 
 _SCOPE = ["delivery", "table_name"]
 
@@ -23,41 +22,46 @@ def mandatory_columns(records: DataFrame) -> DataFrame:
     fields = [field for field in FIELDS if not field.nullable]
     required = by_field({field: "true" if field.default is None else "named" for field in fields})
     counts = (
-        cells(records, fields)
+        cells(records, fields, ["delivery"])
         .groupBy("delivery", "field_no")
-        .agg(F.count("*").alias("rows_checked"), F.expr(f"count_if(value IS NULL AND {required}) AS violations"))
+        .agg(F.expr("count(*) AS rows_checked"), F.expr(f"count_if(value IS NULL AND {required}) AS violations"))
     )
     return for_every_column(counts, records, fields).fillna(0)
 
 
 def domains(records: DataFrame) -> DataFrame:
     """Values that do not fit their column's declared type, range, precision or length."""
-    misfit = by_field({field: f"{values.fitted('value', field.domain)} IS NULL" for field in FIELDS})
+    whole = by_field({field: values.whole_text("value") for field in FIELDS if field.kind is Kind.WHOLE})
+    fits = by_field({field: _fits(field) for field in FIELDS})
     counts = (
-        cells(records)
-        .where("value IS NOT NULL")
+        compute_once(cells(records, keep=["delivery"]).where("value IS NOT NULL"), {"whole": whole})
         .groupBy("delivery", "field_no")
-        .agg(F.count("*").alias("value_count"), F.expr(f"count_if({misfit}) AS violations"))
+        .agg(F.expr("count(*) AS value_count"), F.expr(f"count_if(NOT {fits}) AS violations"))
     )
     return for_every_column(counts, records, FIELDS).fillna(0)
 
 
+def _fits(field: Field) -> str:
+    domain = field.domain
+    value = f"try_cast(whole AS {domain.sql_type})" if field.kind is Kind.WHOLE else values.typed("value", domain)
+    return values.in_domain(value, domain)
+
+
 def unique_keys(records: DataFrame) -> DataFrame:
     """Repeats of each unique key. Text ignores case and accents, ids compare as numbers, and nulls pass."""
-    tables = [table for table in TABLES.values() if table.unique]
-    columns = list(dict.fromkeys(name for table in tables for name in table.unique))
-    texts = text_columns(well_formed(of_tables(records, (table.name for table in tables))), columns, _SCOPE)
-    key = " ".join(f"WHEN '{table.name}' THEN {_unique_key(table)}" for table in tables)
+    tables = {name: table for name, table in TABLES.items() if table.unique}
+    columns = list(dict.fromkeys(name for table in tables.values() for name in table.unique))
+    key = " ".join(f"WHEN '{name}' THEN {_unique_key(table)}" for name, table in tables.items())
     counts = (
-        compute_once(texts, _SCOPE, {"key": f"CASE table_name {key} END"})
+        compute_once(text_columns(records, tables, columns, _SCOPE), {"key": f"CASE table_name {key} END"})
         .where("key IS NOT NULL")
-        .groupBy(*_SCOPE, folded(F.col("key")))
+        .groupBy(*_SCOPE, folded("key"))
         .count()
         .where("count > 1")
         .groupBy(*_SCOPE)
-        .agg(F.count("*").alias("repeated_keys"), F.expr("sum(count - 1) AS violations"))
+        .agg(F.expr("count(*) AS repeated_keys"), F.expr("sum(count - 1) AS violations"))
     )
-    labels = ({"table_name": f"'{table.name}'", "column_name": f"'{','.join(table.unique)}'"} for table in tables)
+    labels = ({"table_name": f"'{t.name}'", "column_name": f"'{','.join(t.unique)}'"} for t in tables.values())
     return fan_out(deliveries(records), ["delivery"], labels).join(counts, _SCOPE, "left").fillna(0)
 
 
@@ -69,17 +73,12 @@ def value_rules(records: DataFrame) -> DataFrame:
     """Breaches of each declared rule. Numbers are compared unrounded; missing and unreadable values pass."""
     rules = [(table, name, rule) for table in TABLES.values() for name, rule in table.rules.items()]
     operands = {field.name: _operand(field) for table, _, rule in rules for field in table.fields if field.name in rule}
-    texts = text_columns(well_formed(of_tables(records, (table.name for table, *_ in rules))), list(operands), _SCOPE)
-    counts = (
-        compute_once(texts, _SCOPE, operands)
-        .groupBy("delivery")
-        .agg(
-            *(
-                F.expr(f"count_if(table_name = '{table.name}' AND NOT ({rule})) AS broken_{number}")
-                for number, (table, _, rule) in enumerate(rules)
-            )
-        )
+    texts = text_columns(records, (table.name for table, *_ in rules), list(operands), _SCOPE)
+    breaches = (
+        f"count_if(table_name = '{table.name}' AND NOT ({rule})) AS broken_{number}"
+        for number, (table, _, rule) in enumerate(rules)
     )
+    counts = compute_once(texts, operands).groupBy("delivery").agg(*map(F.expr, breaches))
     findings = (
         {"table_name": f"'{table.name}'", "rule_name": f"'{name}'", "violations": f"coalesce(broken_{number}, 0)"}
         for number, (table, name, _) in enumerate(rules)

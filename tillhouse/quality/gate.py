@@ -45,7 +45,7 @@ def delivery_report(
     modes = id_modes(records) if modes is None else modes
     wrong_lines = wrong_line_totals(line_amounts(records, whole_quantities))
     findings = [
-        key_findings(normalized_cells(records, modes, KEY_FIELDS), per),
+        key_findings(normalized_cells(records, modes, KEY_FIELDS, per), per),
         fan_out(wrong_lines, per, [LINE_TOTAL.finding("1")]),
     ]
     if not strict:

@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fan_out
 from tillhouse.schema import TABLES
-from tillhouse.sources.csv_records import IS_MALFORMED, deliveries, header_names, of_tables
+from tillhouse.sources.csv_records import deliveries, header_names, split_lines
 
 
-def record_counts(records: DataFrame, **conditions: str) -> DataFrame:
-    """Per delivery and each of the eight tables: `record_count`, and how many records meet each condition."""
-    scope = ["delivery", "table_name"]
-    measures = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    counts = of_tables(records).groupBy(*scope).agg(F.count("*").alias("record_count"), *measures)
+def for_every_table(counts: DataFrame, records: DataFrame) -> DataFrame:
+    """Counts by `delivery` and `table_name`, with zeros for each of the eight tables that has none."""
     expected = fan_out(deliveries(records), ["delivery"], ({"table_name": f"'{name}'"} for name in TABLES))
-    return expected.join(counts, scope, "left").fillna(0)
+    return expected.join(counts, ["delivery", "table_name"], "left").fillna(0)
 
 
 def required_inputs(records: DataFrame) -> DataFrame:
     """Per delivery and table: is the table there, does its header name the key, and do its records parse?"""
     has_key = " ".join(f"WHEN '{name}' THEN {header_names(table.key)}" for name, table in TABLES.items())
-    counts = record_counts(records, malformed_count=IS_MALFORMED, keyless_count=f"NOT CASE table_name {has_key} END")
+    measures = (
+        "count(*) AS record_count",
+        "count_if(malformed) AS malformed_count",
+        f"count_if(NOT CASE table_name {has_key} END) AS keyless_count",
+    )
+    counts = split_lines(records).groupBy("delivery", "table_name").agg(*map(F.expr, measures))
     status = """CASE WHEN record_count = 0 THEN 'missing_table' WHEN keyless_count > 0 THEN 'missing_key_column'
-        WHEN malformed_count > 0 THEN 'malformed' ELSE 'ok' END"""
-    return counts.withColumn("status", F.expr(status))
+        WHEN malformed_count > 0 THEN 'malformed' ELSE 'ok' END AS status"""
+    return for_every_table(counts, records).selectExpr("*", status)
 
 
 def missing_inputs(tables: Mapping[str, DataFrame]) -> list[str]:

@@ -8,54 +8,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.ids import id_modes, normalized_cells
-from tillhouse.operators.frames import fan_out, stack
-from tillhouse.operators.joins import orphan_rows, splittable_join
+from tillhouse.operators.frames import fan_out, union_all
+from tillhouse.operators.joins import splittable_join
 from tillhouse.quality.findings import Check
-from tillhouse.schema import TABLES
+from tillhouse.schema import FIELDS, TABLES
 from tillhouse.scratch import materialize
-from tillhouse.sources.csv_records import by_field
+from tillhouse.sources.csv_records import by_field, field_labels
 
 PRIMARY_KEYS = tuple(table.fields[0] for table in TABLES.values())
 FOREIGN_KEYS = {table.field(parent.key): parent for table in TABLES.values() for parent in table.parents}
 KEY_FIELDS = (*PRIMARY_KEYS, *FOREIGN_KEYS)
 
-# Each check's violations for one id, from the number of times that each table uses it.
-KEY_CHECKS = {
-    **{Check("null_key", key.table, key.name): f"if(id IS NULL, {key.table}, 0)" for key in PRIMARY_KEYS},
-    **{Check("duplicate_key", key.table, key.name): f"greatest({key.table} - 1, 0)" for key in PRIMARY_KEYS},
-    **{
-        Check("orphan", key.table, key.name): f"if(id IS NOT NULL AND {parent.name} = 0, {key.table}, 0)"
-        for key, parent in FOREIGN_KEYS.items()
-    },
-}
+KEY_CHECKS = (
+    *(Check(name, key.table, key.name) for name in ("null_key", "duplicate_key") for key in PRIMARY_KEYS),
+    *(Check("orphan", key.table, key.name) for key in FOREIGN_KEYS),
+)
+
+# A family is a primary key, first, and the foreign keys that point to it, which bear its name.
+_FAMILIES = [[key for key in KEY_FIELDS if key.name == primary.name] for primary in PRIMARY_KEYS]
+_FAMILY_OF_CELL = by_field({key: str(number) for number, family in enumerate(_FAMILIES) for key in family})
+_MEMBER_OF_CELL = by_field({key: str(place) for family in _FAMILIES for place, key in enumerate(family)})
 
 
 def key_cells(tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
-    """Every primary and foreign key value of cleaned tables, as `table_name`, `column_name` and `id`."""
-    unpivoted = {}
+    """Every primary and foreign key value of a set of tables, as `field_no` and `id`."""
+    unpivoted = []
     for name in TABLES:
         rows = tables[name]
-        keys = [key.name for key in KEY_FIELDS if key.table == name and key.name in rows.columns]
-        unpivoted[name] = fan_out(rows, per, ({"column_name": f"'{key}'", "id": key} for key in keys))
-    return stack(unpivoted)
+        keys = [key for key in KEY_FIELDS if key.table == name and key.name in rows.columns]
+        unpivoted.append(fan_out(rows, per, ({"field_no": str(FIELDS.index(key)), "id": key.name} for key in keys)))
+    return union_all(unpivoted)
 
 
-def key_findings(ids: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Null keys, repeated keys and orphans of all tables, from key cells, with a single shuffle.
+def _unsound_ids(ids: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Each `family` and `id` that is null or not exactly once a primary key, and its `uses_<n>` by each member.
 
-    A foreign key has the name of its parent's key, so grouping by name and value brings all uses of
-    an id together. Counting them replaces eleven joins, and a hot id is summed before the shuffle.
+    Counting all uses of an id in one group replaces eleven joins by a single shuffle, before which a
+    hot id has already been summed.
     """
-    uses = ids.groupBy(*per, "column_name", "id").agg(
-        *(F.expr(f"count_if(table_name = '{name}') AS {name}") for name in TABLES)
+    uses = (f"count_if(member = {place}) AS uses_{place}" for place in range(max(map(len, _FAMILIES))))
+    return (
+        ids.selectExpr(*per, f"{_FAMILY_OF_CELL} AS family", f"{_MEMBER_OF_CELL} AS member", "id")
+        .groupBy(*per, "family", "id")
+        .agg(*map(F.expr, uses))
+        .where("id IS NULL OR uses_0 != 1")
+    )
+
+
+def key_findings(ids: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The null keys, repeated keys and orphans of all tables, from key cells."""
+    violations = {}
+    for number, (primary, *foreign) in enumerate(_FAMILIES):
+        own = f"family = {number}"
+        violations[Check("null_key", primary.table, primary.name)] = f"if({own} AND is_null, uses_0, 0)"
+        violations[Check("duplicate_key", primary.table, primary.name)] = f"if({own}, repeats, 0)"
+        for place, key in enumerate(foreign, 1):
+            violations[Check("orphan", key.table, key.name)] = f"if({own} AND is_unknown, uses_{place}, 0)"
+
+    unsound = _unsound_ids(ids, per)
+    sums = [f"sum({name}) AS {name}" for name in unsound.columns if name.startswith("uses_")]
+    summary = (
+        unsound.selectExpr("*", "id IS NULL AS is_null", "id IS NOT NULL AND uses_0 = 0 AS is_unknown")
+        .groupBy(*per, "family", "is_null", "is_unknown")
+        .agg(*map(F.expr, [*sums, "sum(greatest(uses_0 - 1, 0)) AS repeats"]))
     )
-    as_primary_key = " ".join(f"WHEN '{key.name}' THEN {key.table}" for key in PRIMARY_KEYS)
-    troubled = uses.where(f"id IS NULL OR CASE column_name {as_primary_key} END != 1")
-    return fan_out(
-        troubled.withColumnRenamed("column_name", "key_name"),
-        per,
-        (check.finding(f"if(key_name = '{check.column}', {count}, 0)") for check, count in KEY_CHECKS.items()),
-    ).where("violations > 0")
+    return fan_out(summary, per, (check.finding(count) for check, count in violations.items()))
 
 
 def unsound_primary_keys(records: DataFrame) -> DataFrame:
@@ -63,33 +80,43 @@ def unsound_primary_keys(records: DataFrame) -> DataFrame:
 
     `variants` counts the different lines under the key. Only the lines of unsound keys are shuffled.
     """
-    # A null key is one group, so the id is wrapped in a struct, which joins on null as on any value.
-    keys = normalized_cells(records, id_modes(records, PRIMARY_KEYS), PRIMARY_KEYS, keep=["line"])
-    keys, group = keys.withColumn("key", F.struct("id")), ["delivery", "table_name", "key"]
-    uses = keys.groupBy("delivery", "table_name", "id").count()
-    unsound = materialize(uses.where("id IS NULL OR count > 1").withColumn("key", F.struct("id")))
+    modes, group = id_modes(records, PRIMARY_KEYS), ["delivery", "field_no", "id"]
+    uses = normalized_cells(records, modes, PRIMARY_KEYS, ["delivery"]).groupBy(*group).count()
+    unsound = materialize(uses.where("id IS NULL OR count > 1").select(*group))
+
+    # No id is empty, so the empty text lets the null keys of a table join as one group.
+    keys = normalized_cells(records, modes, PRIMARY_KEYS, ["record_id", "delivery", "line"])
+    keys, unsound = (rows.fillna("", ["id"]) for rows in (keys, unsound))
+    measures = ("min(record_id) AS first_record_id", "count(*) AS record_count", "count(DISTINCT line) AS variants")
     return (
         splittable_join(keys, unsound, group, "left_semi")
-        .groupBy("delivery", "table_name", "id")
-        .agg(F.min("record_id").alias("first"), F.count("*").alias("uses"), F.count_distinct("line").alias("variants"))
+        .groupBy(*group)
+        .agg(*map(F.expr, measures))
         .selectExpr(
-            "first AS first_record_id",
+            "first_record_id",
             "delivery",
-            "table_name",
-            "id AS key_value",
-            "uses AS record_count",
-            "uses - 1 AS duplicates",
+            field_labels(PRIMARY_KEYS)[0],
+            "nullif(id, '') AS key_value",
+            "record_count",
+            "record_count - 1 AS duplicates",
             "variants",
         )
     )
 
 
 def orphan_records(records: DataFrame) -> DataFrame:
-    """One row for each record and foreign key whose value has no parent in the same delivery."""
-    modes = id_modes(records, KEY_FIELDS)
-    children = normalized_cells(records, modes, list(FOREIGN_KEYS))
-    parents = normalized_cells(records, modes, PRIMARY_KEYS)
+    """One row for each record and foreign key whose value has no parent in the same delivery.
+
+    The unknown ids are found by counting. They are normally few, and then the records are not shuffled.
+    """
+    modes, key = id_modes(records, KEY_FIELDS), ["delivery", "family", "id"]
+    unsound = _unsound_ids(normalized_cells(records, modes, KEY_FIELDS, ["delivery"]), ["delivery"])
+    unknown = materialize(unsound.where("id IS NOT NULL AND uses_0 = 0").select(*key))
+
+    children = normalized_cells(records, modes, list(FOREIGN_KEYS), ["record_id", "delivery"])
+    orphans = splittable_join(children.selectExpr("*", f"{_FAMILY_OF_CELL} AS family"), unknown, key, "left_semi")
+    table_name, column_name = field_labels(list(FOREIGN_KEYS))
     parent_table = by_field({key: f"'{parent.name}'" for key, parent in FOREIGN_KEYS.items()})
-    return orphan_rows(children, parents, ["delivery", "column_name", "id"]).selectExpr(
-        "record_id", "column_name", "delivery", "table_name", f"{parent_table} AS parent_table", "id AS orphan_value"
+    return orphans.selectExpr(
+        "record_id", column_name, "delivery", table_name, f"{parent_table} AS parent_table", "id AS orphan_value"
     )

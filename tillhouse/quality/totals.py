@@ -11,17 +11,15 @@ from tillhouse.functions import values
 from tillhouse.functions.money import TOTAL, exact_money
 from tillhouse.operators.frames import compute_once
 from tillhouse.schema import ITEMS
-from tillhouse.sources.csv_records import of_tables, text_columns, well_formed
+from tillhouse.sources.csv_records import text_columns
 
 
 def line_amounts(records: DataFrame, whole_quantities: bool = False) -> DataFrame:
     """The quantity, price and total of delivered lines. `whole_quantities` takes a fraction for unreadable."""
-    origin = ["record_id", "delivery"]
     amounts = {name: values.number(name) for name in ("quantity", "unit_price", "line_total")}
     if whole_quantities:
         amounts["quantity"] = f"double({values.whole_text('quantity')})"
-    texts = text_columns(well_formed(of_tables(records, [ITEMS.name])), list(amounts), origin)
-    return compute_once(texts, origin, amounts)
+    return compute_once(text_columns(records, [ITEMS.name], list(amounts), ["record_id", "delivery"]), amounts)
 
 
 def wrong_line_totals(lines: DataFrame) -> DataFrame:

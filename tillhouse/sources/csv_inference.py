@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.operators.frames import compute_once
-from tillhouse.sources.csv_records import FIELD_TEXTS, field_value, of_tables, well_formed
+from tillhouse.sources.csv_records import field_value, split_lines
 
 _COLUMN = ("delivery", "table_name", "column_name")
 _SQL_TYPES = {"integer": "decimal(20,0)", "double": "double", "boolean": "boolean"}
 
+# Each way of spelling a value is one bit, so a column's spellings combine in a single number.
+_INTEGER, _FRACTION, _BOOLEAN, _OTHER = 1, 2, 4, 8
+_SPELLING = rf"""CASE WHEN value IS NULL THEN 0
+    WHEN {values.is_number('value')} THEN if({values.is_integer_spelling('value')}, {_INTEGER}, {_FRACTION})
+    WHEN value RLIKE r'(?i)^(true|false)\z' THEN {_BOOLEAN} ELSE {_OTHER} END"""
+_NARROWEST_TYPE = f"""CASE WHEN spellings = 0 THEN 'empty' WHEN spellings = {_INTEGER} THEN 'integer'
+    WHEN spellings < {_BOOLEAN} THEN 'double' WHEN spellings = {_BOOLEAN} THEN 'boolean' ELSE 'string' END"""
+
 
 def infer_schemas(records: DataFrame) -> DataFrame:
     """The narrowest type that holds every value of each column that a header names, and its gaps.
@@ -20,47 +28,42 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     read, so a single stray value changes the type.
     """
     texts = (
-        well_formed(of_tables(records))
-        .selectExpr("*", f"{FIELD_TEXTS} AS texts")
+        split_lines(records)
+        .where("NOT malformed")
         .selectExpr("*", "posexplode(split(header, ',', -1)) AS (place, column_name)")
         .where("find_in_set(column_name, header) = place + 1")
-        .selectExpr(*_COLUMN, "get(texts, place) AS text")
+        .selectExpr(*_COLUMN, "get(texts, place) AS value")
+    )
+    measures = (
+        "count(*) AS record_count",
+        "count_if(value IS NULL) AS missing_count",
+        f"bit_or({_SPELLING}) AS spellings",
+        "bigint(max(length(value))) AS max_length",
     )
-    spelling = rf"""CASE WHEN value IS NULL THEN NULL
-        WHEN {values.is_number('value')} THEN if({values.is_integer_spelling('value')}, 'integer', 'double')
-        WHEN value RLIKE r'(?i)^(true|false)\z' THEN 'boolean' ELSE 'string' END AS spelling"""
-    narrowest = """CASE WHEN count(size) = 0 THEN 'empty' WHEN bool_and(spelling = 'integer') THEN 'integer'
-        WHEN bool_and(spelling IN ('integer', 'double')) THEN 'double'
-        WHEN bool_and(spelling = 'boolean') THEN 'boolean' ELSE 'string' END"""
     return (
-        compute_once(texts, _COLUMN, {"value": field_value("text")})
-        .selectExpr(*_COLUMN, spelling, "bigint(length(value)) AS size")
+        compute_once(texts, {"value": field_value("value")})
         .groupBy(*_COLUMN)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.expr("count(*) - count(size)").alias("missing_count"),
-            F.expr(narrowest).alias("inferred_type"),
-            F.max("size").alias("max_length"),
-        )
+        .agg(*map(F.expr, measures))
+        .selectExpr(*_COLUMN, "record_count", "missing_count", f"{_NARROWEST_TYPE} AS inferred_type", "max_length")
     )
 
 
 def read_inferred(records: DataFrame, delivery: str) -> dict[str, DataFrame]:
     """The tables of one delivery with all their columns, declared or not, in their inferred types."""
-    records = well_formed(records.where(F.col("delivery") == delivery))
+    records = records.where(F.col("delivery") == delivery)
     columns: dict[str, dict[str, str]] = {}
     for column in infer_schemas(records).orderBy("column_name").collect():
         columns.setdefault(column.table_name, {})[column.column_name] = column.inferred_type
-    return {table: _typed(of_tables(records, [table]), types) for table, types in columns.items()}
+    return {table: _typed(records, table, types) for table, types in columns.items()}
 
 
-def _typed(records: DataFrame, types: dict[str, str]) -> DataFrame:
-    texts = records.withColumn("texts", F.expr(FIELD_TEXTS)).select(
-        *(F.get("texts", F.find_in_set(F.lit(name), "header") - 1).alias(f"text_{i}") for i, name in enumerate(types))
-    )
-    return texts.select(
-        *(
-            F.expr(field_value(f"text_{i}")).cast(_SQL_TYPES.get(kind, "string")).alias(name)
-            for i, (name, kind) in enumerate(types.items())
-        )
+def _typed(records: DataFrame, table: str, types: dict[str, str]) -> DataFrame:
+    # Header names are arbitrary text, so they are never spliced into SQL.
+    picks = (F.get("texts", F.find_in_set(F.lit(name), "header") - 1) for name in types)
+    texts = split_lines(records, [table]).where("NOT malformed").select(*picks)
+    texts = texts.toDF(*(f"text_{place}" for place in range(len(types))))
+    casts = (
+        f"cast({field_value(text)} AS {_SQL_TYPES.get(kind, 'string')})"
+        for text, kind in zip(texts.columns, types.values())
     )
+    return texts.selectExpr(*casts).toDF(*types)

@@ -18,8 +18,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import values
-from tillhouse.operators.frames import compute_once
-from tillhouse.schema import FIELDS, TABLES, Field, Table
+from tillhouse.operators.frames import compute_once, fan_out
+from tillhouse.schema import FIELDS, TABLES, Field, Kind, Table
 
 # What spreadsheets and data-frame libraries write for a missing value, matched exactly.
 PLACEHOLDERS = (
@@ -27,62 +27,61 @@ PLACEHOLDERS = (
     "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+ORIGIN = ("record_id", "delivery", "table_name")
+
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"\r\n]*+)'
-_IS_PLAIN = r"""NOT (contains(line, '"') OR contains(line, '\r') OR contains(line, '\n'))"""
-_IS_RECORD = rf"line RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'"
-_QUOTED_FIELDS = rf"""regexp_extract_all(concat(line, ','), r'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?,', 1)"""
-
-# Both are null for a line that cannot be split. Counting is kept apart from splitting, so that a
-# filter on the count costs no second split.
-FIELD_TEXTS = f"CASE WHEN {_IS_PLAIN} THEN split(line, ',', -1) WHEN {_IS_RECORD} THEN {_QUOTED_FIELDS} END"
-_FIELD_COUNT = f"""CASE WHEN {_IS_PLAIN} THEN octet_length(line) - octet_length(replace(line, ',')) + 1
-    WHEN {_IS_RECORD} THEN size({_QUOTED_FIELDS}) END"""
-IS_MALFORMED = f"coalesce({_FIELD_COUNT} > octet_length(header) - octet_length(replace(header, ',')) + 1, true)"
-
-ORIGIN = ("record_id", "delivery", "table_name")
+_FIELD_TEXTS = rf"""CASE
+    WHEN NOT (contains(line, '"') OR contains(line, '\r') OR contains(line, '\n')) THEN split(line, ',', -1)
+    WHEN line RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
+    THEN regexp_extract_all(concat(line, ','), r'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?,', 1) END"""
+_HEADER_WIDTH = "octet_length(header) - octet_length(replace(header, ',')) + 1"
 
 
-def header_names(column: str) -> str:
-    """SQL for whether a record's header has the column."""
-    return f"(find_in_set('{column}', header) > 0)"
+def of_tables(records: DataFrame, names: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    return records.where(f"table_name IN ({_listed(sorted(set(names)))})")
 
 
-def field_value(text: str) -> str:
-    """SQL for the value of a split field: inner quotes undoubled, and null if it is missing."""
-    return f"""CASE WHEN {text} NOT IN ({_listed(("", *PLACEHOLDERS))}) THEN replace({text}, '""', '"') END"""
+def deliveries(records: DataFrame) -> DataFrame:
+    return records.select("delivery").distinct()
 
 
-def of_tables(records: DataFrame, names: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    return records.where(f"table_name IN ({_listed(sorted(set(names)))})")
+def split_lines(records: DataFrame, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    """The records of `tables` with their field `texts`, null if the line cannot be split, and `malformed`."""
+    # As the output of a generator, the split is done once however many filters read it.
+    split = of_tables(records, tables).selectExpr("*", f"explode(array({_FIELD_TEXTS})) AS texts")
+    return split.selectExpr("*", f"texts IS NULL OR size(texts) > {_HEADER_WIDTH} AS malformed")
 
 
-def well_formed(records: DataFrame) -> DataFrame:
-    return records.where(f"NOT {IS_MALFORMED}")
+def header_names(column: str) -> str:
+    """SQL for whether a record's header has the column."""
+    return f"(find_in_set('{column}', header) > 0)"
 
 
-def deliveries(records: DataFrame) -> DataFrame:
-    return records.select("delivery").distinct()
+def field_value(text: str) -> str:
+    """SQL for the value of one of a record's `texts`: inner quotes undoubled, and null if it is missing."""
+    return f"""CASE WHEN contains({text}, '"') THEN replace({text}, '""', '"')
+        WHEN {text} NOT IN ({_listed(("", *PLACEHOLDERS))}) THEN {text} END"""
 
 
-def cells(records: DataFrame, fields: Sequence[Field] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+def cells(records: DataFrame, fields: Sequence[Field] = FIELDS, keep: Sequence[str] = ORIGIN) -> DataFrame:
     """One row for each well-formed record and each of `fields` that its table declares.
 
-    Beside the record's origin a cell has `column_name`, `field_no` (see `by_field`), `named` (whether
-    the header has the column) and the text `value`. In this form one scan serves all eight tables.
+    Beside the `keep` columns a cell has `field_no` (see `by_field`), `named` (whether the header has
+    the column) and the text `value`. In this form one scan serves all eight tables.
     """
     choices = []
     for table, members in groupby(sorted(fields, key=FIELDS.index), lambda field: field.table):
-        structs = (f"named_struct('column_name', '{f.name}', 'field_no', {FIELDS.index(f)})" for f in members)
+        structs = (f"named_struct('field_name', '{f.name}', 'field_no', {FIELDS.index(f)})" for f in members)
         choices.append(f"WHEN '{table}' THEN array({', '.join(structs)})")
-    split = (
-        well_formed(of_tables(records, (field.table for field in fields)))
-        .selectExpr("*", f"{FIELD_TEXTS} AS texts")
+    located = (
+        split_lines(records, (field.table for field in fields))
+        .where("NOT malformed")
         .selectExpr("*", f"inline(CASE table_name {' '.join(choices)} END)")
-        .selectExpr("*", "find_in_set(column_name, header) AS place")
-        .selectExpr("*", "place > 0 AS named", "get(texts, place - 1) AS text")
+        .selectExpr(*keep, "field_no", "texts", "find_in_set(field_name, header) AS place")
+        .selectExpr(*keep, "field_no", "place > 0 AS named", "get(texts, place - 1) AS value")
     )
-    return compute_once(split, [*ORIGIN, *keep, "column_name", "field_no", "named"], {"value": field_value("text")})
+    return compute_once(located, {"value": field_value("value")})
 
 
 def by_field(expressions: Mapping[Field, str]) -> str:
@@ -94,9 +93,27 @@ def by_field(expressions: Mapping[Field, str]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def text_columns(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ORIGIN) -> DataFrame:
-    """The named values of each record as text columns, found through its own header."""
-    return _split(records, {name: f"find_in_set('{name}', header) - 1" for name in columns}, keep)
+def field_labels(fields: Sequence[Field]) -> list[str]:
+    """SQL for a cell's `table_name` and `column_name`, best applied once the cells have been summed or sifted."""
+    return [
+        by_field({field: f"'{field.table}'" for field in fields}) + " AS table_name",
+        by_field({field: f"'{field.name}'" for field in fields}) + " AS column_name",
+    ]
+
+
+def for_every_column(counts: DataFrame, records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Label counts by `delivery` and `field_no`, with a row of nulls for each column that has none."""
+    labels = (
+        {"table_name": f"'{field.table}'", "column_name": f"'{field.name}'", "field_no": str(FIELDS.index(field))}
+        for field in fields
+    )
+    grid = fan_out(deliveries(records), ["delivery"], labels)
+    return grid.join(counts, ["delivery", "field_no"], "left").drop("field_no")
+
+
+def text_columns(records: DataFrame, tables: Iterable[str], columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The named values of the well-formed records of `tables` as text columns, found through each header."""
+    return _pick(split_lines(records, tables).where("NOT malformed"), _by_header(columns), keep)
 
 
 def typed_records(records: DataFrame, table: Table, keep: Sequence[str] = ORIGIN) -> DataFrame:
@@ -105,26 +122,25 @@ def typed_records(records: DataFrame, table: Table, keep: Sequence[str] = ORIGIN
     `fault` is null for a record that fits, or else the first of `malformed`, `missing_value` (in a
     mandatory column) and `bad_value` (unreadable, out of range or too long) that applies.
     """
-    own = of_tables(records, [table.name]).selectExpr("*", f"{IS_MALFORMED} AS malformed")
-    texts = text_columns(own, table.columns, list(dict.fromkeys([*keep, "header", "malformed"])))
+    carried = list(dict.fromkeys([*keep, "header", "malformed"]))
+    texts = _pick(split_lines(records, [table.name]), _by_header(table.columns), carried)
 
     typed, missing, bad = {}, [], []
     for field in table.fields:
-        value, absent = values.fitted(field.name, field.domain), f"{field.name} IS NULL"
+        value, absent = values.typed(field.name, field.domain), f"{field.name} IS NULL"
         if field.default is not None:
-            default = f"cast({field.default} AS {field.domain.sql_type})"
-            value = f"if({header_names(field.name)}, {value}, {default})"
+            value = f"if({header_names(field.name)}, {value}, cast({field.default} AS {field.domain.sql_type}))"
             absent = f"{absent} AND {header_names(field.name)}"
-        typed[f"typed_{field.name}"] = value
-        bad.append(f"{field.name} IS NOT NULL AND typed_{field.name} IS NULL")
+        if field.kind is not Kind.TEXT:
+            typed[_typed_name(field)] = value
         if not field.nullable:
             missing.append(absent)
+        bad.append(f"{field.name} IS NOT NULL AND NOT {values.in_domain(_typed_name(field), field.domain)}")
 
     fault = f"""CASE WHEN malformed THEN 'malformed' WHEN {' OR '.join(missing)} THEN 'missing_value'
-        WHEN {' OR '.join(bad)} THEN 'bad_value' END AS fault"""
-    return compute_once(texts, texts.columns, typed).selectExpr(
-        *keep, *(f"typed_{name} AS {name}" for name in table.columns), fault
-    )
+        WHEN {' OR '.join(bad)} THEN 'bad_value' END"""
+    results = {name: name for name in keep} | {field.name: _typed_name(field) for field in table.fields}
+    return fan_out(compute_once(texts, typed), [], [{**results, "fault": fault}])
 
 
 def read_by_position(records: DataFrame, table: Table) -> DataFrame:
@@ -134,15 +150,24 @@ def read_by_position(records: DataFrame, table: Table) -> DataFrame:
     """
     width = len(table.fields)
     places = {name: f"if(size(texts) <= {width}, {place}, -1)" for place, name in enumerate(table.columns)}
-    texts = _split(of_tables(records, [table.name]), places, ORIGIN)
-    return compute_once(texts, ORIGIN, {f.name: values.fitted(f.name, f.domain) for f in table.fields})
+    texts = _pick(split_lines(records, [table.name]), places, ORIGIN)
+    typed = compute_once(texts, {field.name: values.typed(field.name, field.domain) for field in table.fields})
+    return typed.selectExpr(
+        *ORIGIN, *(f"if({values.in_domain(f.name, f.domain)}, {f.name}, NULL) AS {f.name}" for f in table.fields)
+    )
 
 
-def _split(records: DataFrame, places: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    picked = records.selectExpr("*", f"{FIELD_TEXTS} AS texts").selectExpr(
-        *keep, *(f"get(texts, {place}) AS text_{number}" for number, place in enumerate(places.values()))
-    )
-    return compute_once(picked, keep, {name: field_value(f"text_{number}") for number, name in enumerate(places)})
+def _typed_name(field: Field) -> str:
+    return field.name if field.kind is Kind.TEXT else f"typed_{field.name}"
+
+
+def _by_header(columns: Iterable[str]) -> dict[str, str]:
+    return {name: f"find_in_set('{name}', header) - 1" for name in columns}
+
+
+def _pick(split: DataFrame, places: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    picked = split.selectExpr(*keep, *(f"get(texts, {place}) AS {name}" for name, place in places.items()))
+    return fan_out(picked, [], [{name: name for name in keep} | {name: field_value(name) for name in places}])
 
 
 def _listed(texts: Iterable[str]) -> str:
