@@ -6,31 +6,25 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import frequent_pairs, item_counts
+from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.scratch import materialize
 
 
-def _members(items: DataFrame) -> DataFrame:
-    return materialize(items.selectExpr("transaction_id AS basket", "product_id AS item").distinct())
-
-
-def _basket_count(members: DataFrame) -> DataFrame:
-    return members.agg(F.count_distinct("basket"))
+def _lines(items: DataFrame) -> DataFrame:
+    return items.selectExpr("transaction_id AS basket", "product_id AS item")
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
-    members = _members(items)
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    baskets = Baskets.gather(_lines(items), min_baskets)
+    counts = materialize(baskets.item_counts())
+    pairs = baskets.frequent_pairs().toDF("product_a", "product_b", "pair_baskets")
     for side in "ab":
-        counts = item_counts(members).toDF(f"product_{side}", f"baskets_{side}")
-        pairs = splittable_join(pairs, counts, [f"product_{side}"])
-    return pairs.withColumn("all_baskets", _basket_count(members).scalar()).selectExpr(
+        pairs = pairs.join(counts.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    return pairs.selectExpr(
         "product_a",
         "product_b",
         "pair_baskets",
@@ -38,21 +32,20 @@ def product_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
         "baskets_b",
         "pair_baskets / baskets_a AS confidence_a_to_b",
         "pair_baskets / baskets_b AS confidence_b_to_a",
-        "double(pair_baskets) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+        f"double(pair_baskets) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
 def product_centrality(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     """The PageRank of each product in the network whose edges weigh the baskets that two products share."""
-    edges = frequent_pairs(_members(items), min_baskets).withColumnRenamed("baskets", "weight")
+    edges = Baskets.gather(_lines(items), min_baskets).frequent_pairs().withColumnRenamed("baskets", "weight")
     return pagerank(edges).withColumnRenamed("node", "product_id")
 
 
 def product_sets(items: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 500)) -> DataFrame:
     """All sets of products, of any size, that lie in at least `min_baskets` and `min_support` of the baskets."""
-    members = _members(items)
-    (all_baskets,) = _basket_count(members).first()
-    return frequent_sets(members, max(min_baskets, math.ceil(all_baskets * min_support))).selectExpr(
+    all_baskets = items.select("transaction_id").distinct().count()
+    return frequent_sets(_lines(items), max(min_baskets, math.ceil(all_baskets * min_support))).selectExpr(
         "array_join(cast(items AS array<string>), ',') AS product_ids",
         "bigint(size(items)) AS set_size",
         "baskets AS basket_count",

@@ -56,7 +56,7 @@ def _with_quintiles(rows: DataFrame, merits: Mapping[str, str]) -> DataFrame:
     Only the distinct values are ranked, to find the four at which a score steps up. The rows are then
     compared with those, and are never sorted or joined on a value that many of them share.
     """
-    rows, seen = materialize_and_measure(rows, count=F.count("*"))
+    rows, seen = materialize_and_measure(rows, count="count(*)")
     values = fan_out(rows, [], ({"merit": f"'{name}'", "value": f"cast({sql} AS {TOTAL})"} for name, sql in merits.items()))
     ranked = scan(
         values.groupBy("merit", "value").count(), by=["merit"], order=["value"], so_far=running_sum(F.col("count"))

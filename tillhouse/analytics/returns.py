@@ -98,12 +98,12 @@ def returned_by_category(returns: DataFrame, dim_product: DataFrame, period: Per
     )
 
 
-def monthly_category_returns(returns: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_category_returns(returns: DataFrame, products: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Returns, units and paid refunds by month of return and category, for dated returns of known products."""
     return (
         returns.where("return_date IS NOT NULL")
         .join(products.select("product_id", "category_id"), "product_id")
-        .groupBy(month_of("return_date").alias("month"), "category_id")
+        .groupBy(*per, month_of("return_date").alias("month"), "category_id")
         .agg(
             F.count("*").alias("return_count"),
             or_zero(F.sum("return_quantity")).alias("returned_quantity"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
+    def new_temporary(self, prefix: str) -> Folder:
+        """Create a sub-folder with a name of its own, which is removed when the program ends."""
+        made = self / f"{prefix}-{uuid4().hex}"
+        made.create()
+        made._system.deleteOnExit(made._location)
+        return made
+
     def move_to(self, target: Folder) -> None:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import purchase_summary
 from tillhouse.operators.frames import fan_out
-from tillhouse.period import day_literal
 from tillhouse.scratch import materialize_and_measure
 
 LAPSE_DAYS = 90
@@ -26,7 +25,7 @@ def segments(transactions: DataFrame, count: int = 5, seed: int = 0) -> DataFram
     """Each buyer's k-means `segment`, from 1, by the standardised logarithms of recency, frequency and spend."""
     logs = {name: f"log1p(greatest(double({name}), 0))" for name in ("recency_days", "transaction_count", "spend")}
     buyers, seen = materialize_and_measure(
-        purchase_summary(transactions), **{name: F.expr(f"stddev_pop({log})") for name, log in logs.items()}
+        purchase_summary(transactions), **{name: f"stddev_pop({log})" for name, log in logs.items()}
     )
     # Distances do not depend on the mean, so scaling is all that standardising has to do.
     axes = [F.expr(log) / seen[name] for name, log in logs.items() if seen[name]]
@@ -44,11 +43,11 @@ def lapse_risk(customers: DataFrame, transactions: DataFrame, cutoff: date) -> D
     `cutoff` affects a risk. `lapsed` says what happened.
     """
     cutoffs = [cutoff - timedelta(lag) for lag in (0, *_TRAINING_LAGS)]
-    is_training = F.col("cutoff") < day_literal(cutoff)
+    is_training = f"cutoff < DATE'{cutoff}'"
     standings, seen = materialize_and_measure(
         _standings(transactions, cutoffs).join(customers, "customer_id", "left_semi"),
-        examples=F.count_if(is_training),
-        lapses=F.count_if(is_training & F.col("lapsed")),
+        examples=f"count_if({is_training})",
+        lapses=f"count_if({is_training} AND lapsed)",
     )
     risk = F.lit((seen["lapses"] + 1) / (seen["examples"] + 2))
     if 0 < seen["lapses"] < seen["examples"]:
@@ -59,7 +58,7 @@ def lapse_risk(customers: DataFrame, transactions: DataFrame, cutoff: date) -> D
         model = LogisticRegression(regParam=1 / seen["examples"], tol=1e-4).fit(training)
         odds = sum((float(weight) * value for weight, value in zip(model.coefficients, features)), model.intercept)
         risk = 1 / (1 + F.exp(-odds))
-    return standings.where(~is_training).select("customer_id", "recency_days", "lapsed", risk.alias("risk"))
+    return standings.where(f"NOT {is_training}").select("customer_id", "recency_days", "lapsed", risk.alias("risk"))
 
 
 def _standings(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

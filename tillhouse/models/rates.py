@@ -24,6 +24,6 @@ def relative_rates(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     # Groups are weighted alike once they expect an event or more, so that one huge group cannot decide.
     weight = "pow(1 + expected, -2)"
     excess = f"try_divide(sum({weight} * (pow(observed - expected, 2) - observed)), sum({weight} * pow(expected, 2)))"
-    groups, seen = materialize_and_measure(groups.dropna(), variance=F.expr(excess))
+    groups, seen = materialize_and_measure(groups.dropna(), variance=excess)
     prior = 1 / max(seen["variance"] or 0, _MIN_VARIANCE)
     return groups.select(*by, ((F.col("observed") + prior) / (F.col("expected") + prior)).alias(name))

@@ -28,10 +28,10 @@ def refund_anomalies(returns: DataFrame, items: DataFrame, transactions: DataFra
         .join(claims, "item_id", "left")
         .select("customer_id", "store_id", "product_id", "line_total", "observed", "refunded")
         .fillna(0, ["observed"]),
-        member_rate=F.expr("coalesce(avg(if(customer_id IS NULL, NULL, observed)), 0)"),
-        guest_rate=F.expr("coalesce(avg(if(customer_id IS NULL, observed, NULL)), 0)"),
-        share=F.expr("coalesce(try_divide(double(sum(refunded)), sum(observed * double(line_total))), 1)"),
-        squared_refund=F.expr("coalesce(avg(pow(try_divide(refunded, observed), 2)), 0)"),
+        member_rate="coalesce(avg(if(customer_id IS NULL, NULL, observed)), 0)",
+        guest_rate="coalesce(avg(if(customer_id IS NULL, observed, NULL)), 0)",
+        share="coalesce(try_divide(double(sum(refunded)), sum(observed * double(line_total))), 1)",
+        squared_refund="coalesce(avg(pow(try_divide(refunded, observed), 2)), 0)",
     )
     base = F.when(F.col("customer_id").isNull(), usual["guest_rate"]).otherwise(usual["member_rate"])
     lines = lines.withColumn("expected", base)

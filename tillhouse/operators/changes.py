@@ -6,8 +6,11 @@ changes to one key the highest `change_id` is the latest. Rows may arrive late a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.joins import KeyedRows
 
 LOG_COLUMNS = ("change_id", "changed_at", "is_deleted")
 
@@ -18,29 +21,39 @@ def latest(rows: DataFrame, key: str, version: str = "change_id") -> DataFrame:
     Spark applies the limit of one row per key before the shuffle as well as after it, so a key with
     very many rows sends only one from each task.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.desc(version))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    age = f"row_number() OVER (PARTITION BY {key} ORDER BY {version} DESC) AS _age"
+    return rows.selectExpr("*", age).where("_age = 1").drop("_age")
+
+
+def deciding_changes(changes: DataFrame, key: str) -> KeyedRows:
+    """The latest change to each key of a log."""
+    return KeyedRows(latest(changes, key), key)
 
 
-def effects(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """What a log does to a table: the `key`, the deciding `change_id` and the row `before` and `after`.
+def effects(current: DataFrame, changes: KeyedRows, columns: Sequence[str]) -> DataFrame:
+    """What deciding changes do to a table: the key, the `change_id` and the row `before` and `after`.
 
     `current` is the table in log form: a null `change_id` marks a row that was never changed, and
-    deletes and superseded versions may be among its rows. Both images are structs, null where there
-    is no row. Changes no newer than what the table holds have no effect, so a log can be replayed.
-    Only the rows of changed keys leave the scan of `current`.
+    deletes and superseded versions may be among its rows. `before` is a struct of its columns and
+    `after` one of `columns`, each null where there is no row. Changes no newer than what the table
+    holds have no effect, so a log can be replayed.
     """
-    columns = [name for name in current.columns if name not in LOG_COLUMNS]
-    image = F.when(~F.col("is_deleted"), F.struct(*columns))
-    incoming = latest(changes, key).select(key, "change_id", image.alias("after"))
-    held = latest(current.join(changes.select(key).distinct(), key, "left_semi"), key)
+    key, held_columns = changes.key, [name for name in current.columns if name not in LOG_COLUMNS]
+    held = latest(changes.matching(current), key).selectExpr(
+        key, "change_id AS _held", f"{_image(held_columns)} AS before"
+    )
     return (
-        incoming.join(held.select(key, F.col("change_id").alias("_held"), image.alias("before")), key, "left")
+        changes.rows.selectExpr(key, "change_id", f"{_image(columns)} AS after")
+        .join(held, key, "left")
         .where("_held IS NULL OR change_id > _held")
         .select(key, "change_id", "before", "after")
     )
 
 
+def _image(columns: Sequence[str]) -> str:
+    return f"if(is_deleted, NULL, struct({', '.join(columns)}))"
+
+
 def as_log(rows: DataFrame) -> DataFrame:
     """A table that was never changed, in log form."""
-    return rows.withColumns({"change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)})
+    return rows.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted")

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(ends.where("high > low").distinct())
     while True:
-        edges, seen = materialize_and_measure(_small_star(_large_star(edges)), moved=F.bool_or("moved"))
+        edges, seen = materialize_and_measure(_small_star(_large_star(edges)), moved="bool_or(moved)")
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
 

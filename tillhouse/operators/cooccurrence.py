@@ -9,9 +9,12 @@ within them, tile by tile, spread over the cluster.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import splittable_join
 from tillhouse.scratch import materialize, materialize_and_measure
@@ -19,50 +22,74 @@ from tillhouse.scratch import materialize, materialize_and_measure
 TILE_SIZE = 256
 
 
-def item_counts(members: DataFrame) -> DataFrame:
-    """`baskets` per `item`, from distinct rows of `basket` and `item`."""
-    return members.groupBy("item").agg(F.count("*").alias("baskets"))
-
-
-def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each pair `a` < `b` that shares at least `min_baskets` baskets, with that number as `baskets`.
-
-    `members` has distinct rows of `basket` and `item`. It is read several times and should be stored.
-    """
-    sizes = members.groupBy("basket").count()
-    wide, seen = materialize_and_measure(sizes.where(F.col("count") > tile_size), found=F.count("*"))
-    frequent = item_counts(members).where(F.col("baskets") >= min_baskets)
-    members = splittable_join(members, frequent, ["item"], "left_semi")
-    if seen["found"]:
-        ordinary = _ordinary_pairs(splittable_join(members, wide, ["basket"], "left_anti"))
-        in_wide = splittable_join(members, wide, ["basket"], "left_semi")
-        pairs = _with_wide_baskets(ordinary, in_wide, min_baskets, tile_size)
-    else:
-        pairs = _ordinary_pairs(members)
-    return _summed(pairs).where(F.col("baskets") >= min_baskets)
+@dataclass(frozen=True)
+class Baskets:
+    """Stored baskets, without the items that are on too few lines to be in `min_baskets` of them."""
+
+    count: int
+    """The number of baskets before any item was removed."""
+    min_baskets: int
+    tile_size: int
+    ordinary: DataFrame
+    """The sorted, distinct `items` of each basket of at most `tile_size` lines."""
+    wide: DataFrame | None
+    """A row for each `basket` and `item` of the larger ones, if there are any."""
+
+    @classmethod
+    def gather(cls, lines: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> Baskets:
+        """From rows of `basket` and `item`, which may repeat."""
+        too_long = f"count > {tile_size}"
+        first_passes = [
+            lambda: materialize_and_measure(
+                lines.groupBy("basket").count(), keep=too_long, baskets="count(*)", wide=f"count_if({too_long})"
+            ),
+            lambda: without_rare_items(lines, min_baskets),
+        ]
+        (large, seen), common = run_together(lines.sparkSession, lambda job: job(), first_passes)
+        wide = None
+        if seen["wide"]:
+            wide = materialize(splittable_join(common, large, ["basket"], "left_semi").distinct())
+            common = splittable_join(common, large, ["basket"], "left_anti")
+        return cls(seen["baskets"], min_baskets, tile_size, materialize(item_arrays(common)), wide)
+
+    def item_counts(self) -> DataFrame:
+        """The number of `baskets` that hold each `item`."""
+        members = [self.ordinary.selectExpr("explode(items) AS item"), self.wide]
+        return _item_counts(union_all(members))
+
+    def frequent_pairs(self) -> DataFrame:
+        """Each pair `a` < `b` that shares at least `min_baskets` baskets, with that number as `baskets`."""
+        pairs = (
+            self.ordinary.selectExpr("explode(items) AS a", "items")
+            .selectExpr("a", "explode(items) AS b", "1L AS baskets")
+            .where("a < b")
+        )
+        if self.wide is not None:
+            pairs = _with_wide_baskets(pairs, self.wide, self.min_baskets, self.tile_size)
+        return _summed(pairs).where(f"baskets >= {self.min_baskets}")
+
+
+def without_rare_items(lines: DataFrame, min_lines: int) -> DataFrame:
+    common = materialize(lines.groupBy("item").count().where(f"count >= {min_lines}").select("item"))
+    return lines.join(common, "item", "left_semi")
+
+
+def item_arrays(lines: DataFrame) -> DataFrame:
+    """Each basket as its sorted, distinct `items`. The caller must have bounded their number."""
+    return lines.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items")).select("items")
+
+
+def _item_counts(members: DataFrame) -> DataFrame:
+    return members.groupBy("item").agg(F.expr("count(*) AS baskets"))
 
 
 def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
-
-
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle into a fixed number of tasks: Spark would merge them, judging by the size before expansion."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    baskets = _spread(members, "basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return (
-        baskets.selectExpr("explode(items) AS a", "items")
-        .selectExpr("a", "explode(items) AS b", "1L AS baskets")
-        .where("a < b")
-    )
+    return pairs.groupBy("a", "b").agg(F.expr("sum(baskets) AS baskets"))
 
 
 def _with_wide_baskets(pairs: DataFrame, members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
     """Add what the wide baskets, whose `members` are given, contribute to any pair that can be frequent."""
-    recurrence = item_counts(members).select("item", (F.col("baskets") >= min_baskets).alias("recurs"))
+    recurrence = _item_counts(members).selectExpr("item", f"baskets >= {min_baskets} AS recurs")
     members = materialize(splittable_join(members, recurrence, ["item"]))
     candidates = materialize(_summed(union_all([pairs, _tiled_pairs(members.where("recurs"), tile_size)])))
 
@@ -75,17 +102,19 @@ def _with_wide_baskets(pairs: DataFrame, members: DataFrame, min_baskets: int, t
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """The pairs of wide baskets, with no task holding more than two tiles of a basket at a time."""
-    tile_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tile_counts = members.groupBy("basket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
     tiles = (
         splittable_join(members, tile_counts, ["basket"])
         .groupBy("basket", "tiles", F.expr("pmod(xxhash64(item), tiles) AS tile"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.expr("collect_list(item) AS items"))
     )
     lower = tiles.selectExpr("basket", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items")
     upper = tiles.selectExpr("basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS partners")
     meeting = ["basket", "low", "high"]
+    # The number of tasks is fixed because Spark would merge them, judging by the size before expansion.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _spread(lower, *meeting)
+        lower.repartition(tasks, *meeting)
         .join(upper, meeting)
         .selectExpr("low < high AS apart", "explode(items) AS item", "partners")
         .selectExpr("apart", "item", "explode(partners) AS partner")

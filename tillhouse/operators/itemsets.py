@@ -9,41 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import item_counts
+from tillhouse.operators.cooccurrence import item_arrays, without_rare_items
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import splittable_join
 from tillhouse.scratch import materialize, materialize_and_measure
 
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """Each sorted array of `items` that lies in at least `min_baskets` baskets, and that number of `baskets`.
 
-    `members` has distinct rows of `basket` and `item`. Baskets are cut down to their frequent items
-    before they are gathered. With a threshold of a share s of all baskets there are at most
-    (mean basket size) / s such items, which bounds even the widest basket.
+    `lines` has rows of `basket` and `item`. Baskets are cut down to their common items before they
+    are gathered. With a threshold of a share s of all baskets there are at most (mean lines per
+    basket) / s such items, which bounds even the widest basket.
     """
-    singles = materialize(item_counts(members).where(F.col("baskets") >= min_baskets))
-    levels = [singles.select(F.array("item").alias("items"), "baskets")]
-
-    baskets = (
-        splittable_join(members, singles, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where("size(rest) > 1")
-    )
     # A branch is a frequent set, the higher items that follow it in a basket, and the number of such baskets.
-    distinct_baskets = materialize(baskets.groupBy("rest").agg(F.count("*").alias("baskets")))
-    branches = _grow(distinct_baskets.withColumn("items", F.slice("rest", 1, 0)))
+    baskets = item_arrays(without_rare_items(lines, min_baskets))
+    branches = _merged(baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS baskets"))
+    levels: list[DataFrame] = []
     while True:
         grown = _grow(branches)
-        counted = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        level, seen = materialize_and_measure(counted.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
+        counted = grown.groupBy("items").agg(F.expr("sum(baskets) AS baskets"))
+        level, seen = materialize_and_measure(counted.where(f"baskets >= {min_baskets}"), sets="count(*)")
         levels.append(level)
         # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
         if seen["sets"] <= len(levels):
             return union_all(levels)
-        alive = splittable_join(grown.where("size(rest) > 0"), level, ["items"], "left_semi")
-        branches = materialize(alive.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
+        branches = grown.where("size(rest) > 0")
+        # Nearly all single items are frequent by now, so sifting them would cost more than it saves.
+        if len(levels) > 1:
+            branches = _merged(branches.join(level, "items", "left_semi"))
+
+
+def _merged(branches: DataFrame) -> DataFrame:
+    # Grouping by one struct keeps the join before it free to split a hot set.
+    merged = branches.groupBy(F.expr("struct(items, rest) AS branch")).agg(F.expr("sum(baskets) AS baskets"))
+    return materialize(merged.select("branch.*", "baskets"))
 
 
 def _grow(branches: DataFrame) -> DataFrame:

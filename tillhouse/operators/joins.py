@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows, and cheap when one side is small."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+from tillhouse.scratch import materialize_and_measure
+
+# As a hash table, this many rows of one or two numbers take under 200 MB.
+BROADCAST_ROWS = 2_000_000
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,8 +21,8 @@ def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: s
     that key afterwards, silently turns the splitting off. A hash of the key as a further join column
     gives the join a partitioning of its own, which nothing before or after it can share.
     """
-    tag = F.xxhash64(*on)
-    return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*on, "_tag"], how).drop("_tag")
+    tag = f"xxhash64({', '.join(on)}) AS _tag"
+    return rows.selectExpr("*", tag).join(other.selectExpr("*", tag), [*on, "_tag"], how).drop("_tag")
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -27,11 +30,6 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
-def orphan_rows(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The child rows whose key has no parent. A key with a null in it passes."""
-    return splittable_join(children.dropna(subset=list(on)), parents.select(*on).distinct(), on, "left_anti")
-
-
 def within_range_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
     """The rows of `history` that can match `probe` on an integer column; None if there are none.
 
@@ -39,5 +37,30 @@ def within_range_of(history: DataFrame | None, probe: DataFrame, column: str) ->
     """
     if history is None:
         return None
-    lowest, highest = probe.agg(F.min(column), F.max(column)).first()
+    lowest, highest = probe.selectExpr(f"min({column})", f"max({column})").first()
     return None if lowest is None else history.where(F.col(column).between(lowest, highest))
+
+
+class KeyedRows:
+    """Stored rows with a unique key, such as a day's changes, for looking them up in a much larger table.
+
+    The large table is read only within the range of the keys, and is not shuffled if they are few.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, **measures: str):
+        self.key = key
+        self.rows, self.measured = materialize_and_measure(
+            rows, keys="count(*)", lowest=f"min({key})", highest=f"max({key})", **measures
+        )
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that have one of the keys."""
+        in_range = F.col(self.key).between(self.measured["lowest"], self.measured["highest"])
+        return table.where(in_range).join(self._keys(), self.key, "left_semi")
+
+    def excluding(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that have none of the keys."""
+        return table.join(self._keys(), self.key, "left_anti")
+
+    def _keys(self) -> DataFrame:
+        return broadcast_if_small(self.rows.select(self.key), self.measured["keys"])

@@ -27,22 +27,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     """
     arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("degree"))
-    degrees, graph = materialize_and_measure(degrees, nodes=F.count("*"), weight=F.sum("degree"))
+    degrees, graph = materialize_and_measure(degrees, nodes="count(*)", weight="sum(degree)")
 
     # Starting from scores in proportion to the weights keeps their sum at 1 through every step.
     teleport = (1 - damping) / max(graph["nodes"], 1)
     start = 1 / (graph["weight"] or 1)
-    residual = teleport - (1 - damping) * start * F.col("degree")
-    state = degrees.withColumns({"y": F.lit(start), "residual": residual, "step": residual / F.col("degree")})
+    residual = f"({teleport}D - {(1 - damping) * start}D * degree)"
+    state = degrees.selectExpr("*", f"{start}D AS y", f"{residual} AS residual", f"{residual} / degree AS step")
 
     for _ in range(MAX_PASSES):
         state, sums = materialize_and_measure(
             _with_effect(state, arcs, damping, graph["nodes"]),
-            worst=F.expr("max(abs(residual))"),
-            gap=F.expr("sum(residual * residual / degree)"),
-            overlap=F.expr("sum(residual * effect / degree)"),
-            effect=F.expr("sum(effect * effect / degree)"),
-            curvature=F.expr("sum(step * effect)"),
+            worst="max(abs(residual))",
+            gap="sum(residual * residual / degree)",
+            overlap="sum(residual * effect / degree)",
+            effect="sum(effect * effect / degree)",
+            curvature="sum(step * effect)",
         )
         if (sums["worst"] or 0) <= tolerance * teleport:
             return state.selectExpr("node", "neighbour_count", "degree AS total_weight", "y * degree AS score")
@@ -54,8 +54,8 @@ def _with_effect(state: DataFrame, arcs: DataFrame, damping: float, node_count:
     """Add `effect`, the system's matrix applied to `step`. Messages to a hub are summed before the shuffle."""
     steps = broadcast_if_small(state.selectExpr("node AS neighbour", "step"), node_count)
     messages = arcs.join(steps, "neighbour").selectExpr("node", f"-{damping}D * weight * step AS effect")
-    own = state.withColumn("effect", F.expr("degree * step"))
-    kept = [f"max({name}) AS {name}" for name in own.columns if name not in ("node", "effect")]
+    own = state.selectExpr("*", "degree * step AS effect")
+    kept = [f"max({name}) AS {name}" for name in state.columns if name != "node"]
     return union_all([own, messages]).groupBy("node").agg(*map(F.expr, [*kept, "sum(effect) AS effect"]))
 
 
@@ -63,11 +63,12 @@ def _advance(state: DataFrame, sums: dict) -> DataFrame:
     """Move along `step` as far as helps, and choose the next step."""
     length = sums["gap"] / sums["curvature"]
     next_gap = sums["gap"] - 2 * length * sums["overlap"] + length**2 * sums["effect"]
-    residual = F.col("residual") - length * F.col("effect")
-    return state.withColumns(
-        {
-            "y": F.col("y") + length * F.col("step"),
-            "residual": residual,
-            "step": residual / F.col("degree") + max(next_gap, 0) / sums["gap"] * F.col("step"),
-        }
+    residual = f"(residual - {length}D * effect)"
+    return state.selectExpr(
+        "node",
+        "neighbour_count",
+        "degree",
+        f"y + {length}D * step AS y",
+        f"{residual} AS residual",
+        f"{residual} / degree + {max(next_gap, 0) / sums['gap']}D * step AS step",
     )

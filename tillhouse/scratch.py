@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="tillhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
+_workspaces: dict[tuple[str, str | None], str] = {}
+_workspaces_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, unused place in this application's part of the shared folder."""
-    application = shared_folder(spark) / f"tillhouse-{spark.sparkContext.applicationId}"
-    return application / f"{label}-{uuid4().hex[:12]}"
+    """A new, unused place under the folder named by `spark.checkpoint.dir`. It lasts until the program ends."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    owner = (context.applicationId, shared)
+    with _workspaces_lock:
+        if owner not in _workspaces:
+            _workspaces[owner] = Folder(spark, shared or tempfile.gettempdir()).new_temporary("tillhouse").path
+    return Folder(spark, f"{_workspaces[owner]}/{label}-{uuid4().hex[:12]}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,8 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return aggregates that are taken while the rows are written."""
+def materialize_and_measure(rows: DataFrame, *, keep: str = "true", **measures: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return SQL aggregates that are taken on the way, at no further pass.
+
+    All rows are measured, but only those that meet the condition `keep` are stored.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return materialize(observed.where(keep)), observation.get

@@ -34,7 +34,7 @@ def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None)
     """
     folder = Folder(spark, path)
     lines = materialize(stack({table: _lines(spark, file) for table, file in _table_files(folder).items()}))
-    splits, seen = materialize_and_measure(_splits(lines), multiline=F.bool_or("multiline"))
+    splits, seen = materialize_and_measure(_splits(lines), multiline="bool_or(multiline)")
 
     numbered = (
         lines.join(splits, ["file", "split"])

@@ -29,14 +29,17 @@ SCHEMAS = {
 
 
 class Extract(Mapping[str, DataFrame]):
-    """The operational tables, their change logs and the CSV deliveries, each opened when asked for."""
+    """The operational tables, their change logs and the CSV deliveries, each opened when first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

@@ -18,13 +18,17 @@ _PENDING = "pending.json"
 class StoredTable:
     """A table, optionally partitioned by one column and clustered by others.
 
-    Partition values must be usable as folder names as they stand, as dates are.
+    Partition values must be usable as folder names as they stand, as dates are. `gather` brings the
+    rows of each partition together before they are written, for input that does not arrive so.
     """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None, cluster_by: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, partition_by: str | None = None, cluster_by: Sequence[str] = (), gather: bool = False
+    ):
         self.folder = folder
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self.gather = gather
         parent, _, name = folder.path.rpartition("/")
         self.workspace = Folder(folder.spark, parent or ".") / "_work" / name
         self._schema: StructType | None = None
@@ -36,16 +40,17 @@ class StoredTable:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the whole table, or only the named partitions; one that gets no row is left empty."""
         self._schema = rows.schema
-        layout = [*filter(None, [self.partition_by]), *self.cluster_by]
-        arranged = rows
+        # The first column, a key, lets a busy date or value be cut into several files, and orders each file.
+        layout = list(dict.fromkeys([*filter(None, [self.partition_by]), *self.cluster_by, rows.columns[0]]))
+        arranged, written = rows, Observation()
         if self.cluster_by:
-            # The first column, a key, lets a busy date or value be cut into several files.
-            arranged = arranged.repartitionByRange(*dict.fromkeys([*layout, rows.columns[0]]))
+            arranged = arranged.repartitionByRange(*layout)
+        elif self.gather:
+            arranged = arranged.hint("rebalance", self.partition_by)
         if self.partition_by:
-            written = Observation()
             names = F.expr(f"collect_set(coalesce(string({self.partition_by}), '{NULL_PARTITION}')) AS names")
             arranged = arranged.observe(written, names)
-        if self.cluster_by:
+        if self.cluster_by or self.gather:
             arranged = arranged.sortWithinPartitions(*layout)
         writer = arranged.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition_by)

@@ -109,7 +109,7 @@ class CategoryReturns(StreamJob):
             folder,
             returns.drop("transaction_id", "item_id", "customer_id", "return_reason"),
             key="return_id",
-            summarize=lambda rows: monthly_category_returns(rows, products),
+            summarize=lambda rows, per: monthly_category_returns(rows, products, per),
             by=["month", "category_id"],
             count="return_count",
         )

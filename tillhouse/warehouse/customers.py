@@ -9,6 +9,7 @@ from tillhouse.folders import Folder
 from tillhouse.functions.calendar import moment
 from tillhouse.operators.changes import as_log, latest
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import KeyedRows
 from tillhouse.operators.ordered import as_of, next_row, previous_row, running_sum, scan, surrogate_keys
 from tillhouse.schema import CUSTOMERS
 from tillhouse.scratch import materialize
@@ -39,8 +40,8 @@ class CustomerDimension:
         """
         self._table.recover()
         stored = self._table.read()
-        touched = changes.select("customer_id").distinct()
-        known = stored.join(touched, "customer_id", "left_semi")
+        touched = KeyedRows(changes.select("customer_id").distinct(), "customer_id")
+        known = touched.matching(stored)
         newest = materialize(
             latest(union_all([known.drop("customer_key"), changes.where("NOT is_deleted")]), "customer_id")
             .join(known.select("customer_id", "customer_key"), "customer_id", "left")
@@ -53,7 +54,7 @@ class CustomerDimension:
         parts = [
             newest.where("customer_key IS NOT NULL"),
             added.withColumn("customer_key", F.col("customer_key") + highest_key),
-            stored.join(touched, "customer_id", "left_anti"),
+            touched.excluding(stored),
         ]
         self._table.rewrite(union_all(parts))
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
-from tillhouse.operators.changes import effects
+from tillhouse.operators.changes import deciding_changes, effects
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import KeyedRows
 from tillhouse.period import Period
-from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.stored import NULL_PARTITION, StoredTable
 
 DAILY_FROM_ROWS = 100_000_000
@@ -38,13 +38,13 @@ class Grain(Enum):
 
 
 class DatedTable:
-    """A fact partitioned by `date_column`, or by its month, and clustered within each partition."""
+    """A fact partitioned by `date_column`, or by its month, and in each partition clustered or in key order."""
 
     def __init__(self, folder: Folder, date_column: str, key: str, cluster_by: Sequence[str] = ()):
         self.folder = folder
         self.date_column = date_column
         self.key = key
-        self.cluster_by = tuple(cluster_by) or (key,)
+        self.cluster_by = tuple(cluster_by)
         self._month_column = f"{date_column.removesuffix('_date')}_month"
         daily = any(name.startswith(f"{date_column}=") for name in folder.names())
         self._use(Grain.DAY if daily else Grain.MONTH)
@@ -52,7 +52,7 @@ class DatedTable:
     def _use(self, grain: Grain) -> None:
         self.grain = grain
         self._partition_column = self.date_column if grain is Grain.DAY else self._month_column
-        self._stored = StoredTable(self.folder, self._partition_column, self.cluster_by)
+        self._stored = StoredTable(self.folder, self._partition_column, self.cluster_by, gather=True)
 
     def create(self, rows: DataFrame, grain: Grain | None = None) -> None:
         """Replace the whole table. Without a `grain`, the number of rows decides it."""
@@ -84,37 +84,44 @@ class DatedTable:
         else:
             self._stored.replace(self._partitioned(fresh.to(self.read().schema)), partitions)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a change log to a table with a `last_change_id` column.
+    def merge(self, changes: DataFrame | KeyedRows) -> None:
+        """Apply a change log, or its deciding changes, to a table with a `last_change_id` column.
 
         The table remembers the last change to each row, and beside it the deletes, so a log may be
         merged twice or after a newer one. A merge that was stopped is completed by the next.
         """
         self.recover()
-        old, new = (f"{image}.{self.date_column}" for image in ("before", "after"))
-        plan = effects(self._as_log(), changes, self.key).selectExpr(
-            self.key, "change_id", "after", f"if(before IS NULL, NULL, {self._partition_name(old)}) AS leaves"
+        if isinstance(changes, DataFrame):
+            changes = deciding_changes(changes, self.key)
+        stored = self.read()
+        columns = [name for name in stored.columns if name != "last_change_id"]
+        left, entered = (
+            f"collect_set(if({image} IS NULL, NULL, {self._partition_name(f'{image}.{self.date_column}')}))"
+            for image in ("before", "after")
         )
-        plan, seen = materialize_and_measure(
-            plan,
-            left=F.collect_set("leaves"),
-            entered=F.expr(f"collect_set(if(after IS NULL, NULL, {self._partition_name(new)}))"),
-            deletes=F.expr("count_if(after IS NULL)"),
+        plan = KeyedRows(
+            effects(self._versions(stored), changes, columns),
+            self.key,
+            left=left,
+            entered=entered,
+            deletes="count_if(after IS NULL)",
         )
-        if partitions := {*seen["left"], *seen["entered"]}:
-            untouched = self._rows_in(partitions).join(plan, self.key, "left_anti")
-            written = plan.where("after IS NOT NULL").selectExpr("after.*", "change_id AS last_change_id")
-            self._stored.rewrite(self._partitioned(untouched.unionByName(written)), partitions)
+        if partitions := {*plan.measured["left"], *plan.measured["entered"]}:
+            written = plan.rows.where("after IS NOT NULL").selectExpr("after.*", "change_id AS last_change_id")
+            merged = plan.excluding(self._rows_in(partitions)).unionByName(written)
+            self._stored.rewrite(self._partitioned(merged), partitions)
         # Recorded last: a delete that is remembered before it is carried out would be skipped by a rerun.
-        if seen["deletes"]:
-            plan.where("after IS NULL").select(self.key, "change_id").write.parquet(self._deletes.path, mode="append")
+        if plan.measured["deletes"]:
+            deletes = plan.rows.where("after IS NULL").select(self.key, "change_id")
+            deletes.write.parquet(self._deletes.path, mode="append")
 
     @property
     def _deletes(self) -> Folder:
         return self.folder / "_merged" / "deletes"
 
-    def _as_log(self) -> DataFrame:
-        rows = self.read().withColumnRenamed("last_change_id", "change_id").withColumn("is_deleted", F.lit(False))
+    def _versions(self, stored: DataFrame) -> DataFrame:
+        """The key, date and last change of every stored or deleted row, in log form."""
+        rows = stored.selectExpr(self.key, self.date_column, "last_change_id AS change_id", "false AS is_deleted")
         if not self._deletes.exists():
             return rows
         deletes = self.folder.spark.read.schema(rows.select(self.key, "change_id").schema).parquet(self._deletes.path)

@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.calendar import date_key, moment
-from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.ordered import surrogate_keys
+from tillhouse.scratch import materialize
 from tillhouse.warehouse import star
 
 
@@ -34,19 +35,23 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def dimension_keys(source: Mapping[str, DataFrame], *subjects: str) -> dict[str, DataFrame]:
-    """Just the ids and keys of some of `store`, `customer` and `product`, for building one fact alone."""
+    """Just the ids and keys of some of `store`, `customer` and `product`, for building one fact alone.
+
+    They are stored like the dimensions themselves, so a fact is shuffled only for those that are large.
+    """
     origins = {"store": "sales_transactions", "customer": "customers", "product": "products"}
-    keys = {}
-    for subject in subjects:
-        ids = source[origins[subject]].select(f"{subject}_id")
-        ids = star.dim_store(ids) if subject == "store" else ids
-        keys[f"dim_{subject}"] = surrogate_keys(ids, f"{subject}_id", f"{subject}_key")
-    return keys
+    ids = {subject: source[origins[subject]].select(f"{subject}_id") for subject in subjects}
+
+    def numbered(subject: str) -> DataFrame:
+        distinct_ids = star.dim_store(ids[subject]) if subject == "store" else ids[subject]
+        return materialize(surrogate_keys(distinct_ids, f"{subject}_id", f"{subject}_key"))
+
+    keys = run_together(ids[subjects[0]].sparkSession, numbered, subjects)
+    return {f"dim_{subject}": rows for subject, rows in zip(subjects, keys)}
 
 
 def _with_key(rows: DataFrame, dimensions: Mapping[str, DataFrame], subject: str, how: str) -> DataFrame:
-    keys = dimensions[f"dim_{subject}"].select(f"{subject}_id", f"{subject}_key")
-    return splittable_join(rows, keys, [f"{subject}_id"], how)
+    return rows.join(dimensions[f"dim_{subject}"].select(f"{subject}_id", f"{subject}_key"), f"{subject}_id", how)
 
 
 def fact_sales(transactions: DataFrame, items: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sales import monthly_sales
 from tillhouse.folders import Folder
 from tillhouse.functions.money import TOTAL, or_zero, percent_change, processed_refund, total
+from tillhouse.operators.changes import deciding_changes
 from tillhouse.operators.frames import add_up
 from tillhouse.schema import RETURNS
 from tillhouse.scratch import materialize
@@ -30,7 +31,7 @@ def monthly_sales_totals(folder: Folder, fact_sales: DataFrame) -> MaintainedTot
         folder,
         fact_sales.drop("customer_id", "store_id", "transaction_time", "payment_method"),
         key="transaction_id",
-        summarize=lambda rows: monthly_sales(rows.where("transaction_date IS NOT NULL")),
+        summarize=lambda rows, per: monthly_sales(rows.where("transaction_date IS NOT NULL"), per=per),
         by=["month"],
         count="transaction_count",
     )
@@ -49,21 +50,20 @@ def restated_months(totals: MaintainedTotals) -> DataFrame:
 
 def merge_returns(fact: DatedTable, changes: DataFrame) -> DataFrame:
     """Merge a log into the stored returns fact; for each return in it, report the effect on paid refunds."""
-    logged = changes.select("return_id").distinct()
+    logged = deciding_changes(changes, "return_id")
 
     def stored(name: str) -> DataFrame:
-        rows = fact.read().join(logged, "return_id", "left_semi")
-        return rows.select("return_id", F.struct(*RETURNS.columns).alias(name))
+        return logged.matching(fact.read()).selectExpr("return_id", f"struct({', '.join(RETURNS.columns)}) AS {name}")
 
     fact.recover()
     before = materialize(stored("old"))
-    fact.merge(changes)
+    fact.merge(logged)
 
     paid = {row: or_zero(processed_refund(f"{row}.refund_amount", f"{row}.refund_status")) for row in ("old", "new")}
     outcome = """CASE WHEN old IS NULL THEN if(new IS NULL, 'ignored', 'inserted') WHEN new IS NULL THEN 'deleted'
         WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
     return (
-        logged.join(before, "return_id", "left")
+        logged.rows.join(before, "return_id", "left")
         .join(stored("new"), "return_id", "left")
         .select(
             "return_id",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.folders import Folder
-from tillhouse.operators.changes import as_log, effects
+from tillhouse.operators.changes import as_log, deciding_changes, effects
 from tillhouse.operators.frames import add_up, union_all
 from tillhouse.sources.batches import BatchTable
 
@@ -15,9 +15,10 @@ from tillhouse.sources.batches import BatchTable
 class MaintainedTotals:
     """Totals over a `base` table with all logs applied to it so far.
 
-    `summarize` turns rows into sums grouped by `by`; one of the sums, `count`, counts the rows. Each
-    log adds the summary of the rows it brings and takes back that of the rows it replaces. Which
-    changes took effect is stored too, so one that comes again, or too late, counts for nothing.
+    `summarize` turns rows into sums grouped by `by` and by any further columns that it is given; one
+    of the sums, `count`, counts the rows. Each log adds the summary of the rows it brings and takes
+    back that of the rows it replaces. Which changes took effect is stored too, so one that comes
+    again, or too late, counts for nothing.
     """
 
     def __init__(
@@ -26,7 +27,7 @@ class MaintainedTotals:
         base: DataFrame,
         *,
         key: str,
-        summarize: Callable[[DataFrame], DataFrame],
+        summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
         by: Sequence[str],
         count: str,
     ):
@@ -35,7 +36,7 @@ class MaintainedTotals:
         self._totals = BatchTable(folder / "totals")
         self._effects = BatchTable(folder / "effects")
         if not self._totals.numbers():
-            self._totals.write(0, summarize(base))
+            self._totals.write(0, summarize(base, []))
 
     def initial(self) -> DataFrame:
         return self._totals.read(before=1)
@@ -46,12 +47,13 @@ class MaintainedTotals:
     def apply(self, changes: DataFrame) -> None:
         """Bring the totals up to date. The new totals are the commit: if they are not stored, nothing counts."""
         version = self._totals.numbers()[-1] + 1
-        applied = self._effects.write(version, effects(self._history(version), changes, self._key))
-        gained, lost = (
-            self._summarize(applied.where(f"{image} IS NOT NULL").select(f"{image}.*")) for image in ("after", "before")
-        )
-        taken_back = lost.selectExpr(*(name if name in self._by else f"-{name} AS {name}" for name in lost.columns))
-        totals = add_up([self._totals.read_last(before=version), gained, taken_back], self._by)
+        deciding = deciding_changes(changes.select("change_id", "is_deleted", *self._base.columns), self._key)
+        applied = self._effects.write(version, effects(self._history(version), deciding, self._base.columns))
+        signed = applied.selectExpr("stack(2, 1, after, -1, before) AS (sign, image)").where("image IS NOT NULL")
+        moves = self._summarize(signed.select("sign", "image.*"), ["sign"])
+        sums = (name for name in moves.columns if name not in (*self._by, "sign"))
+        moves = moves.selectExpr(*self._by, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in sums))
+        totals = add_up([self._totals.read_last(before=version), moves], self._by)
         self._totals.write(version, totals.where(f"{self._count} > 0"))
 
     def _history(self, version: int) -> DataFrame:
