@@ -17,8 +17,6 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.scratch import materialize
 
-_IDS_PER_BLOCK_BITS = 14
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -114,16 +112,21 @@ def _carried_between_slices(sliced: DataFrame, order: Sequence[str], scans: dict
 
 
 def surrogate_keys(rows: DataFrame, id_column: str, key_column: str) -> DataFrame:
-    """Number rows 1, 2, ... by a unique integer id, in a new first column.
+    """Number rows 1, 2, ... by a unique id, in a new first column.
 
-    Ids are ranked within blocks of 16,384 consecutive values and shifted by the size of the earlier
-    blocks, of which 32-bit ids fill at most 262,144. Unlike `scan`, this samples and stores nothing.
+    The sorted rows are numbered within each slice and stored. Only the size of each slice is fetched,
+    to shift its numbers past those of the slices before it.
     """
-    blocked = rows.withColumn("_block", F.shiftright(id_column, _IDS_PER_BLOCK_BITS))
-    earlier = or_zero(F.sum("count").over(_before(Window.orderBy("_block"))))
-    offsets = blocked.groupBy("_block").count().select("_block", earlier.alias("_offset"))
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(id_column))
-    return blocked.join(offsets, "_block").select((F.col("_offset") + rank).alias(key_column), *rows.columns)
+    ordered = rows.repartitionByRange(id_column).sortWithinPartitions(id_column)
+    numbered = ordered.selectExpr("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _n", "*")
+    sliced = materialize(numbered)
+    slices = sliced.groupBy("_slice").agg(F.expr("min(_n)"), F.expr("count(*)")).collect()
+    shifts, next_key = {}, 1
+    for number, first, size in sorted(slices):
+        shifts[number] = next_key - first
+        next_key += size
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return sliced.selectExpr(f"_n + array({by_slice})[_slice] AS {key_column}", *rows.columns)
 
 
 def as_of(

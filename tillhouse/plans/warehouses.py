@@ -53,15 +53,15 @@ def build_keyed(source: Mapping[str, DataFrame], warehouse: Layer, grain: Grain
     spark, transactions, items = warehouse.spark, source["sales_transactions"], source["sales_items"]
     grain = grain or Grain.for_rows(transactions.count())
     dimensions = {
-        "dim_date": calendar(spark),
-        "dim_store": keyed.dim_store(transactions),
-        "dim_customer": keyed.dim_customer(source["customers"]),
-        "dim_product": keyed.dim_product(source["products"], source["categories"]),
+        "dim_date": lambda: calendar(spark),
+        "dim_store": lambda: keyed.dim_store(transactions),
+        "dim_customer": lambda: keyed.dim_customer(source["customers"]),
+        "dim_product": lambda: keyed.dim_product(source["products"], source["categories"]),
     }
 
     def store_dimension(name: str) -> DataFrame:
         table = StoredTable(warehouse.folder / name, cluster_by=DIMENSION_CLUSTERING.get(name, ()))
-        table.create(dimensions[name])
+        table.create(dimensions[name]())
         return table.read()
 
     stored = dict(zip(dimensions, run_together(spark, store_dimension, dimensions)))

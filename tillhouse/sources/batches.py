@@ -20,11 +20,14 @@ class BatchTable:
         self.folder = folder
         self._schema: StructType | None = None
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return it as stored."""
+    def write(self, number: int, rows: DataFrame) -> None:
         self._schema = rows.schema
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._batch(number).path, mode="overwrite")
+
+    def write_and_read(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store a batch and return it as stored."""
+        self.write(number, rows)
         return self._read([number])
 
     def numbers(self, before: int | None = None) -> list[int]:

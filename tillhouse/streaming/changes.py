@@ -28,7 +28,7 @@ def append_first_arrivals(log: BatchTable, batch: DataFrame, number: int) -> Dat
     seen = within_range_of(log.read(before=number), batch, "change_id")
     if seen is not None:
         fresh = fresh.join(seen, "change_id", "left_anti")
-    return log.write(number, fresh.sortWithinPartitions("change_id"))
+    return log.write_and_read(number, fresh.sortWithinPartitions("change_id"))
 
 
 class ChangeMonitor(StreamJob):

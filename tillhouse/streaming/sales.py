@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.sales import monthly_sales
@@ -76,7 +75,7 @@ class LineFact(StreamJob):
         arrived = batch.where("NOT is_line").select(*self.HEADER).sortWithinPartitions("transaction_id")
         new_lines = batch.where("is_line").select(*self.LINE)
         earlier = within_range_of(self.headers.read(before=number), new_lines, "transaction_id")
-        headers = union_all([self.headers.write(number, arrived), earlier]).withColumn("matched", F.lit(True))
+        headers = union_all([self.headers.write_and_read(number, arrived), earlier]).selectExpr("*", "true AS matched")
 
         lines = union_all([new_lines, self.waiting.read_last(before=number)])
         joined = lines.join(headers, "transaction_id", "left").persist()

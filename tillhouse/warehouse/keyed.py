@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.calendar import date_key, moment
 from tillhouse.operators.ordered import surrogate_keys
-from tillhouse.scratch import materialize
 from tillhouse.warehouse import star
 
 
@@ -44,7 +43,7 @@ def dimension_keys(source: Mapping[str, DataFrame], *subjects: str) -> dict[str,
 
     def numbered(subject: str) -> DataFrame:
         distinct_ids = star.dim_store(ids[subject]) if subject == "store" else ids[subject]
-        return materialize(surrogate_keys(distinct_ids, f"{subject}_id", f"{subject}_key"))
+        return surrogate_keys(distinct_ids, f"{subject}_id", f"{subject}_key")
 
     keys = run_together(ids[subjects[0]].sparkSession, numbered, subjects)
     return {f"dim_{subject}": rows for subject, rows in zip(subjects, keys)}

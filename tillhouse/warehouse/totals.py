@@ -48,7 +48,7 @@ class MaintainedTotals:
         """Bring the totals up to date. The new totals are the commit: if they are not stored, nothing counts."""
         version = self._totals.numbers()[-1] + 1
         deciding = deciding_changes(changes.select("change_id", "is_deleted", *self._base.columns), self._key)
-        applied = self._effects.write(version, effects(self._history(version), deciding, self._base.columns))
+        applied = self._effects.write_and_read(version, effects(self._history(version), deciding, self._base.columns))
         signed = applied.selectExpr("stack(2, 1, after, -1, before) AS (sign, image)").where("image IS NOT NULL")
         moves = self._summarize(signed.select("sign", "image.*"), ["sign"])
         sums = (name for name in moves.columns if name not in (*self._by, "sign"))
