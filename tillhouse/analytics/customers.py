@@ -57,7 +57,8 @@ def _with_quintiles(rows: DataFrame, merits: Mapping[str, str]) -> DataFrame:
     compared with those, and are never sorted or joined on a value that many of them share.
     """
     rows, seen = materialize_and_measure(rows, count="count(*)")
-    values = fan_out(rows, [], ({"merit": f"'{name}'", "value": f"cast({sql} AS {TOTAL})"} for name, sql in merits.items()))
+    variants = ({"merit": f"'{name}'", "value": f"cast({sql} AS {TOTAL})"} for name, sql in merits.items())
+    values = fan_out(rows, [], variants)
     ranked = scan(
         values.groupBy("merit", "value").count(), by=["merit"], order=["value"], so_far=running_sum(F.col("count"))
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, procedures, products, returns, sales, vouchers
-from tillhouse.period import CALENDAR, REPORT_YEAR
+from tillhouse.analytics import baskets, customers, estimates, growth, procedures, products, returns, sales, vouchers
+from tillhouse.period import CALENDAR, REPORT_YEAR, Period
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
 from tillhouse.warehouse.star import StarSchema
@@ -49,6 +49,22 @@ def daily_store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_store_trend(_star(spark, data_dir)["fact_sales"], CALENDAR)
 
 
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth of each month of 2024 on the year before, in all stores and in those that traded in both."""
+    return growth.like_for_like(_star(spark, data_dir)["fact_sales"], REPORT_YEAR.start.year)
+
+
+def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of two weeks or more in which a store sent no receipt."""
+    return growth.store_closures(_star(spark, data_dir)["fact_sales"])
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in gross sales from 2023 to 2024, by price, volume and range."""
+    star = _star(spark, data_dir)
+    return growth.revenue_bridge(star["fact_sales_item"], star["dim_product"], Period.years(2023, 2023), REPORT_YEAR)
+
+
 def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales, returns and processed refunds in 2024."""
     star = _star(spark, data_dir)

@@ -29,7 +29,9 @@ _WHOLE_RANGE = "all"
 _PAGE = 1_000
 
 
-def recommend(items: DataFrame, transactions: DataFrame, products: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend(
+    items: DataFrame, transactions: DataFrame, products: DataFrame, cutoff: date, count: int = 10
+) -> DataFrame:
     """Each customer's `count` best active products, learned from the purchases before `cutoff`.
 
     `bought_later` says whether the customer bought the product from `cutoff` on.

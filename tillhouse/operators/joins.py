@@ -25,6 +25,15 @@ def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: s
     return rows.selectExpr("*", tag).join(other.selectExpr("*", tag), [*on, "_tag"], how).drop("_tag")
 
 
+def repeats(rows: DataFrame, key: Sequence[str], *, position: str, first: str) -> DataFrame:
+    """The rows that share `key` with one at a lower `position`, and the lowest such position as `first`.
+
+    Only the keys that repeat are joined back, and no group is sorted. A key with a null never repeats.
+    """
+    uses = rows.groupBy(*key).agg(F.min(position).alias(first), F.count("*").alias("_uses"))
+    return splittable_join(rows, uses.where("_uses > 1").drop("_uses"), key).where(F.col(position) > F.col(first))
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

@@ -16,7 +16,7 @@ from tillhouse.operators.frames import add_up, row_counts, stack
 from tillhouse.quality.findings import QualityError, log_failures
 from tillhouse.quality.gate import delivery_report, table_report
 from tillhouse.quality.inputs import missing_inputs, required_inputs
-from tillhouse.schema import ITEMS, TABLES, Table
+from tillhouse.schema import TABLES, Table
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.database import Database
@@ -25,8 +25,6 @@ from tillhouse.sources.profiles import null_cells
 
 log = logging.getLogger(__name__)
 
-_INTEGER_TYPES = {"int", "bigint", "decimal(20,0)"}
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -38,7 +36,7 @@ class LoadResult:
     """Every failed check, in words."""
 
 
-def load_csv_folder(spark: SparkSession, folder: str, target: str, strict: bool = False) -> LoadResult:
+def load_csv_folder(spark: SparkSession, folder: str, target: str, *, strict: bool = False) -> LoadResult:
     """Load one folder of headed CSV files; see `load_deliveries`."""
     return load_deliveries(read_csv_folder(spark, folder), Layer(spark, target), strict=strict)
 
@@ -91,22 +89,18 @@ def _readable_deliveries(inputs: DataFrame) -> tuple[list[str], list[str]]:
     return sorted({row.delivery for row in tables} - {row.delivery for row in faulty}), issues
 
 
-def load_database(database: Database, raw: Layer) -> LoadResult:
+def load_database(database: Database, raw: Layer, *, strict: bool = False) -> LoadResult:
     """Load from a live database. It is read once, so the rows that are checked are the rows that are stored."""
     snapshots = run_together(raw.spark, lambda table: materialize(database.read(table)), TABLES.values())
-    return load_tables(dict(zip(TABLES, snapshots)), raw)
+    return load_tables(dict(zip(TABLES, snapshots)), raw, strict=strict)
 
 
-def load_tables(source: Mapping[str, DataFrame], raw: Layer) -> LoadResult:
+def load_tables(source: Mapping[str, DataFrame], raw: Layer, *, strict: bool = False) -> LoadResult:
     """Replace the raw layer with the eight cleaned tables of `source`, or leave it alone if a check fails."""
     if missing := missing_inputs(source):
         raise QualityError(missing)
     cleaned = {name: clean_table(source[name], table) for name, table in TABLES.items()}
-    # Cleaning only respells integer ids, and they are much cheaper to compare as numbers.
-    id_types = {kind for name in TABLES for column, kind in source[name].dtypes if column.endswith("_id")}
-    amount_types = {kind for column, kind in source[ITEMS.name].dtypes if not column.endswith("_id")}
-    already_typed = id_types <= _INTEGER_TYPES and "string" not in amount_types
-    report = materialize(table_report(source if already_typed else cleaned))
+    report = materialize(table_report(source, strict=strict))
     issues = log_failures(report)
 
     profiles = {

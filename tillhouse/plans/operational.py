@@ -7,7 +7,7 @@ are normally few enough for the full rows to reach their table without a shuffle
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.text import folded
 from tillhouse.operators.frames import add_up, row_counts, union_all
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import repeats
 from tillhouse.quality.inputs import for_every_table
 from tillhouse.schema import TABLES, Table, load_order
 from tillhouse.scratch import materialize
@@ -82,21 +82,18 @@ def _orphans(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
 
 
 def _repeats(rows: DataFrame, table: Table) -> DataFrame:
-    """All but the first record of each primary and unique key. Only the keys that repeat are joined back."""
-    later = []
-    for columns in filter(None, [(table.key,), table.unique]):
-        key = [name if table.field(name).is_id else folded(name).alias(name) for name in columns]
-        keyed, group = rows.select("record_id", "delivery", *key), ["delivery", *columns]
-        uses = keyed.groupBy(*group).agg(F.expr("min(record_id) AS first_record"), F.expr("count(*) AS uses"))
-        later.append(
-            splittable_join(keyed, uses.where("uses > 1"), group)
-            .where("record_id > first_record")
-            .selectExpr("record_id", f"'{','.join(columns)} of record ' || first_record AS reason")
-        )
-    repeats = union_all(later)
+    """All but the first record of each primary and unique key."""
+
+    def later_records(columns: Sequence[str]) -> DataFrame:
+        key = (name if table.field(name).is_id else folded(name).alias(name) for name in columns)
+        keyed = rows.select("record_id", "delivery", *key)
+        later = repeats(keyed, ["delivery", *columns], position="record_id", first="first_record")
+        return later.selectExpr("record_id", f"'{','.join(columns)} of record ' || first_record AS reason")
+
+    later = later_records([table.key])
     if table.unique:
-        repeats = repeats.groupBy("record_id").agg(F.expr("min(reason) AS reason"))
-    return repeats.selectExpr("record_id", "'repeated' AS outcome", "reason")
+        later = later.union(later_records(table.unique)).groupBy("record_id").agg(F.min("reason").alias("reason"))
+    return later.selectExpr("record_id", "'repeated' AS outcome", "reason")
 
 
 def _audit(records: DataFrame, layer: Layer) -> DataFrame:

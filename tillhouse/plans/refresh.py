@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.calendar import month_of
 from tillhouse.functions.money import TOTAL, exact_money
 from tillhouse.operators.frames import add_up, stack
+from tillhouse.period import Period
 from tillhouse.plans.etl import LoadResult, load_deliveries
 from tillhouse.plans.warehouses import build_star
-from tillhouse.period import Period
 from tillhouse.schema import TABLES
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.layer import Layer
@@ -38,6 +38,9 @@ class Target:
     def at(cls, spark: SparkSession, path: str) -> Target:
         return cls(*(Layer(spark, f"{path}/{name}") for name in ("raw", "warehouse", "results")))
 
+    def for_deliveries(self, names: Collection[str]) -> Target:
+        return Target(*(layer.for_deliveries(names) for layer in (self.raw, self.warehouse, self.results)))
+
 
 def refresh_from_csv_folder(
     spark: SparkSession, folder: str, target: str, start: str, end: str
@@ -56,7 +59,8 @@ def refresh_deliveries(records: DataFrame, target: Target, period: Period) -> tu
     load = load_deliveries(records, target.raw, whole_quantities=True)
     if load.loaded is None:
         return load, None
-    warehouse, results = (layer.for_deliveries(load.loaded.names) for layer in (target.warehouse, target.results))
+    target = target.for_deliveries(load.loaded.names)
+    warehouse, results = target.warehouse, target.results
     build_star(load.loaded, warehouse)
     results.replace_all(
         {

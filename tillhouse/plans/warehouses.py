@@ -31,6 +31,8 @@ FACT_LAYOUTS = {
 
 def build_star(raw: Mapping[str, DataFrame], warehouse: Layer) -> None:
     """Replace the seven tables of the reporting warehouse. Other tables in the layer are left alone."""
+    if "delivery" in raw["sales_transactions"].columns and not warehouse.per:
+        raise ValueError("ids mean nothing across the deliveries in the raw layer; name those to build for")
     warehouse.replace_all(StarSchema(warehouse.spark, raw, warehouse.per))
 
 

@@ -10,13 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.cleaning.ids import id_modes, normalized_cells
-from tillhouse.cleaning.tables import clean_records
+from tillhouse.cleaning.tables import clean_records, clean_table
 from tillhouse.operators.frames import fan_out, stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
 from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_cells, key_findings
+from tillhouse.quality.table_constraints import constraint_findings
 from tillhouse.quality.totals import line_amounts, wrong_line_totals, wrong_transaction_totals
-from tillhouse.schema import ITEMS, TRANSACTIONS
+from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS
 from tillhouse.sources.csv_records import deliveries
 
 LINE_TOTAL = Check("line_total", ITEMS.name, "line_total")
@@ -24,13 +25,28 @@ TRANSACTION_TOTAL = Check("transaction_total", TRANSACTIONS.name, "total_amount"
 GATE_CHECKS = (*KEY_CHECKS, LINE_TOTAL)
 
 
-def table_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The gate's report on one set of typed tables. A check whose columns are absent finds nothing."""
-    items = tables[ITEMS.name]
-    findings = [key_findings(key_cells(tables))]
+def table_report(tables: Mapping[str, DataFrame], *, strict: bool = False) -> DataFrame:
+    """The gate's report on one set of tables as cleaning leaves them. A check whose columns are absent finds nothing.
+
+    `strict` adds the declared constraints, judged on the values as given, and holds receipts to their lines.
+    """
+    cleaned = tables if _is_typed(tables) else {name: clean_table(tables[name], TABLES[name]) for name in TABLES}
+    items, checks = cleaned[ITEMS.name], list(GATE_CHECKS)
+    findings = [key_findings(key_cells(cleaned))]
     if {"quantity", "unit_price", "line_total"} <= set(items.columns):
         findings.append(fan_out(wrong_line_totals(items), [], [LINE_TOTAL.finding("1")]))
-    return tabulate(findings, GATE_CHECKS, items.sparkSession.range(1, numPartitions=1).select())
+    if strict:
+        wrong_receipts = wrong_transaction_totals(cleaned[TRANSACTIONS.name], items)
+        findings += [*constraint_findings(tables), fan_out(wrong_receipts, [], [TRANSACTION_TOTAL.finding("1")])]
+        checks.append(TRANSACTION_TOTAL)
+    return tabulate(findings, checks, items.sparkSession.range(1, numPartitions=1).select())
+
+
+def _is_typed(tables: Mapping[str, DataFrame]) -> bool:
+    """Whether cleaning would only respell what the gate reads. Ids are much cheaper to compare as numbers."""
+    id_types = {kind for name in TABLES for column, kind in tables[name].dtypes if column.endswith("_id")}
+    amount_types = {kind for column, kind in tables[ITEMS.name].dtypes if not column.endswith("_id")}
+    return id_types <= INTEGER_TYPES and "string" not in amount_types
 
 
 def delivery_report(

@@ -70,6 +70,16 @@ def operational_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.table_report(Extract(spark, data_dir))
 
 
+def strict_operational_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load gate together with all declared constraints and receipt totals, on the operational tables."""
+    return gate.table_report(Extract(spark, data_dir), strict=True)
+
+
+def double_entered_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns entered again under a new id, and whether the second refund was paid."""
+    return receipts.double_entered(Extract(spark, data_dir)["product_returns"])
+
+
 def double_rung_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts rung twice under a new id within two minutes."""
     extract = Extract(spark, data_dir)

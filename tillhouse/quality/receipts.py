@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment, seconds_between
+from tillhouse.functions.money import is_processed
+from tillhouse.operators.joins import repeats
 from tillhouse.operators.ordered import previous_row, running_sum, scan
+from tillhouse.schema import RETURNS
 
 # Each problem, and the condition that shows it.
 RETURN_PROBLEMS = {
@@ -66,6 +69,14 @@ def improper_redemptions(redemptions: DataFrame, vouchers: DataFrame, transactio
     )
 
 
+def double_entered(returns: DataFrame) -> DataFrame:
+    """Returns that repeat one with a lower id: the same line, customer, day, quantity and refund."""
+    claim = [name for name in RETURNS.columns if name not in ("return_id", "return_reason", "refund_status")]
+    return repeats(returns, claim, position="return_id", first="first_return_id").select(
+        "return_id", "first_return_id", "item_id", "return_date", "refund_amount", is_processed().alias("is_processed")
+    )
+
+
 def double_rung(transactions: DataFrame, items: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Receipts that repeat, within moments, the one before with the same store, customer and lines."""
     receipts = transactions.select(

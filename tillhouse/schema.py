@@ -39,6 +39,9 @@ DATE = Domain(Kind.DATE, "date")
 TIME = Domain(Kind.TIME, "string")
 BOOLEAN = Domain(Kind.BOOLEAN, "boolean")
 
+# The Spark types in which Parquet and JDBC deliver the whole-number domains.
+INTEGER_TYPES = frozenset({"int", "bigint", "decimal(20,0)"})
+
 
 def text(max_length: int) -> Domain:
     return Domain(Kind.TEXT, "string", max_length=max_length)

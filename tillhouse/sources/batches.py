@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.sources.stored import StoredTable
 
 
 class BatchTable:
@@ -53,3 +54,28 @@ class BatchTable:
 
     def _batch(self, number: int) -> Folder:
         return self.folder / f"batch={number}"
+
+
+class SnapshotTable:
+    """A Parquet table of which each of a run of consecutive batches stores a whole new version.
+
+    Versions take turns in two slots. A batch overwrites the version before last, so the one that it is
+    computed from survives a failure, and the table does not grow with the number of batches.
+    """
+
+    _MARK = "_COMPLETE_BATCH_"
+
+    def __init__(self, folder: Folder):
+        self._slots = [StoredTable(folder / name) for name in ("even", "odd")]
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        slot = self._slots[number % 2]
+        slot.replace(rows)
+        slot.folder.write_note(f"{self._MARK}{number}", "")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest complete version, or the latest before a batch; None if there is none."""
+        marks = (name for slot in self._slots for name in slot.folder.names() if name.startswith(self._MARK))
+        numbers = [int(mark.removeprefix(self._MARK)) for mark in marks]
+        latest = max((number for number in numbers if before is None or number < before), default=None)
+        return None if latest is None else self._slots[latest % 2].read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import row_counts
 from tillhouse.schema import ITEMS, TABLES
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.csv_export import export_tables
@@ -15,6 +16,12 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.profiles import column_profiles, table_profiles
 
 
+def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the eight operational tables."""
+    extract = Extract(spark, data_dir)
+    return row_counts({name: extract[name] for name in TABLES})
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and the missing values of every column of every delivery."""
     return infer_schemas(Extract(spark, data_dir)["csv_records"])

@@ -12,7 +12,7 @@ from tillhouse.functions.money import TOTAL, is_processed
 from tillhouse.operators.changes import latest
 from tillhouse.operators.frames import add_up, union_all
 from tillhouse.operators.joins import within_range_of
-from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.batches import BatchTable, SnapshotTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import with_category_name
 from tillhouse.warehouse.totals import MaintainedTotals
@@ -37,7 +37,7 @@ class ChangeMonitor(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.log = BatchTable(folder / "change_log")
-        self.hours = BatchTable(folder / "hours")
+        self.hours = SnapshotTable(folder / "hours")
 
     def store(self, batch: DataFrame, number: int) -> None:
         hour = hour_of("changed_at").alias("window_start")
@@ -49,10 +49,10 @@ class ChangeMonitor(StreamJob):
             F.expr("bigint(NOT is_deleted AND transaction_date < date(changed_at)) AS backdated_count"),
             F.expr(f"cast(if(is_deleted, NULL, net_amount) AS {TOTAL}) AS net_total"),
         )
-        self.hours.write(number, add_up([received, changes, self.hours.read_last(before=number)], ["window_start"]))
+        self.hours.write(number, add_up([received, changes, self.hours.read(before=number)], ["window_start"]))
 
     def result(self) -> DataFrame:
-        return self.hours.read_last()
+        return self.hours.read()
 
 
 class RefundSettlement(StreamJob):

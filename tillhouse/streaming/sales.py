@@ -10,8 +10,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import within_range_of
-from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.batches import BatchTable, SnapshotTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import fact_sales
 
@@ -26,7 +25,7 @@ class MonthlyStoreSales(StreamJob):
     def __init__(self, folder: Folder, state_partitions: int = 4):
         super().__init__(folder)
         self.state_partitions = state_partitions
-        self.totals = StoredTable(folder / "monthly_sales")
+        self.totals = SnapshotTable(folder / "monthly_sales")
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query keeps the shuffle width it first starts with and commits that many stores in every
@@ -43,7 +42,7 @@ class MonthlyStoreSales(StreamJob):
         return monthly_sales(fact_sales(transactions), per=["store_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.totals.replace(batch)
+        self.totals.write(number, batch)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -65,7 +64,7 @@ class LineFact(StreamJob):
         super().__init__(folder)
         self.fact = BatchTable(folder / "fact_sales_item")
         self.headers = BatchTable(folder / "headers")
-        self.waiting = BatchTable(folder / "waiting_lines")
+        self.waiting = SnapshotTable(folder / "waiting_lines")
 
     def prepare(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         tagged = [lines.selectExpr(*self.LINE, "true AS is_line"), headers.selectExpr(*self.HEADER, "false AS is_line")]
@@ -77,7 +76,7 @@ class LineFact(StreamJob):
         earlier = within_range_of(self.headers.read(before=number), new_lines, "transaction_id")
         headers = union_all([self.headers.write_and_read(number, arrived), earlier]).selectExpr("*", "true AS matched")
 
-        lines = union_all([new_lines, self.waiting.read_last(before=number)])
+        lines = union_all([new_lines, self.waiting.read(before=number)])
         joined = lines.join(headers, "transaction_id", "left").persist()
         outputs = {
             self.fact: joined.where("matched").select(*self.FACT),
