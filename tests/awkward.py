@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 from random import Random
 
 from tillhouse.schema import TABLES
@@ -12,7 +13,10 @@ from tillhouse.schema import TABLES
 SOUND_DELIVERY = {
     "categories": ["1,Tea,", '2.0,"Pots, pans","two\nlines"', "3,Idle,NA"],
     "products": ["10,Green,1,2.50,1.00,5,yes", "011,Wok,2,30,12.5,1e1, N ", "12,Stray,,1,1,2.5,t"],
-    "customers": ["1,Ada,Ash,ada@x.example,+0155,Oslo,2023-01-02T09:00,Plus", "2,Bo,Birch,bo@x.example,5-5,,2023-02-03,"],
+    "customers": [
+        "1,Ada,Ash,ada@x.example,+0155,Oslo,2023-01-02T09:00,Plus",
+        "2,Bo,Birch,bo@x.example,5-5,,2023-02-03,",
+    ],
     "sales_transactions": [
         "100,1.0,7,2024-01-31,10:00:00,Cash,5.00,0,0.5,5.50",
         "101,,7,2024-02-01,10:00:00,Card,30,0,3,33",
@@ -37,7 +41,9 @@ ODD_FIELDS = [
 ]
 TEXTS = ["Plus", " plus\r", "", "PLUS\t", 'a "b", c', "two\nlines", "x\r\ny", "Ås", "\U0001f600", "NA", "\\", '"', "#"]
 STATUSES = ["Processed", "PROCESSED", "Processed\r", " Processed", "Open", ""]
-TIMES = ["10:00:00", "10:02:00", "10:04:01", "23:59:30", "00:00:30", "02:30:00", "24:00:00", "9:00:00", "", "10:00:00\n"]
+TIMES = [
+    "10:00:00", "10:02:00", "10:04:01", "23:59:30", "00:00:30", "02:30:00", "24:00:00", "9:00:00", "", "10:00:00\n",
+]
 PHONES = [None, "", "+00 555 0100 1", "555-01001", "55501001", "0000000001", "1e3", "7.5", "555 0199 22", "n/a"]
 
 
@@ -56,6 +62,14 @@ def delivery_records(**deliveries: dict[str, list[str]]) -> list[tuple]:
     ]
 
 
+def write_csv_folder(folder: Path, tables: dict[str, list[str]]) -> str:
+    """A delivery given as lines by table, as files under the declared headers."""
+    folder.mkdir(parents=True)
+    for table, lines in tables.items():
+        (folder / f"{table}.csv").write_bytes("\n".join([header_of(table), *lines, ""]).encode())
+    return str(folder)
+
+
 def with_lines(**extra: list[str]) -> dict[str, list[str]]:
     return {table: lines + extra.get(table, []) for table, lines in SOUND_DELIVERY.items()}
 
@@ -128,9 +142,11 @@ def tables() -> dict[str, list[tuple]]:
         for key in [*range(1, 20), 2**31 + 5]
     ]
     customer_ids = [*range(1, 25), -3, 40_000, 2**40]
-    emails = ["a@x.example", " A+shop@X.example\n", "a+b@c@x.example", "nobody", "", *(f"{n}@y.example" for n in range(30))]
+    emails = ["a@x.example", " A+shop@X.example\n", "a+b@c@x.example", "nobody", ""]
+    emails += [f"{number}@y.example" for number in range(30)]
+    cities, tiers = [*TEXTS, None], [*TEXTS[:3], None]
     customers = [
-        (key, pick(TEXTS), pick(TEXTS), pick(emails), pick(PHONES), pick([*TEXTS, None]), day(), pick([*TEXTS[:3], None]))
+        (key, pick(TEXTS), pick(TEXTS), pick(emails), pick(PHONES), pick(cities), day(), pick(tiers))
         for key in customer_ids
     ]
     buyers = [*customer_ids[:20], *[None] * 5, *[1] * 10, 777, 2**40]
@@ -162,7 +178,8 @@ def tables() -> dict[str, list[tuple]]:
         item, receipt, product, *_ = pick([*items, *[items[0]] * 200, *[(-1, 1, 1)] * 30, *[items[-200]] * 30])
         when = sold_on.get(receipt, day()) + timedelta(pick([-1, 0, 5, 30, 31]))
         claim = (pick([1, 2, 0, -1]), pick(TEXTS), money(), pick(STATUSES))
-        returns.append((key, pick([receipt] * 5 + [3]), item, pick([1, 2, 777]), pick([product] * 5 + [4]), when, *claim))
+        ids = (pick([receipt] * 5 + [3]), item, pick([1, 2, 777]), pick([product] * 5 + [4]))
+        returns.append((key, *ids, when, *claim))
 
     return {
         "categories": categories,

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from tests import awkward
+from tests.support import settings, write_extract
 from tillhouse.folders import Folder
 from tillhouse.session import build_session
 
@@ -25,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # The tests run many short jobs, for which quick compilation beats optimised code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-            "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+            "-XX:+UseParallelGC -XX:ParallelGCThreads=3 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -48,6 +49,16 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

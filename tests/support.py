@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.extract import SCHEMAS
@@ -47,8 +50,8 @@ def write_extract(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str):
-    connection = duckdb.connect()
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
@@ -80,15 +83,46 @@ def _close(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+class Fetched(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+def fetch(result: DataFrame) -> Fetched:
+    return Fetched(result.dtypes, list(zip(*(column.to_pylist() for column in result.toArrow().columns))))
+
+
+def assert_matches_sql(result: Fetched, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    connection = duck(data_dir)
+    expected = duck(data_dir).sql(sql)
     spelling = {"varchar": "string", "timestamp": "timestamp_ntz"}
-    described = [(row[0], row[1].lower()) for row in connection.sql(f"DESCRIBE {sql}").fetchall()]
-    expected_types = [(name, spelling.get(kind, kind)) for name, kind in described]
+    kinds = (str(kind).lower() for kind in expected.types)
+    expected_types = [(name, spelling.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
     assert result.dtypes == expected_types, f"{result.dtypes} != {expected_types}"
-    columns = [column.to_pylist() for column in result.toArrow().columns]
-    assert_same_rows(zip(*columns), connection.sql(sql).fetchall())
+    assert_same_rows(result.rows, expected.fetchall())
+
+
+def stored_files(folder: Path) -> dict[str, int]:
+    """The data files under a folder and when each was written."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+
+
+class Crash(Exception):
+    """Stands for a program that dies."""
+
+
+@contextmanager
+def crashing(owner: type, method: str, when: Callable[..., bool] = lambda *arguments: True) -> Iterator[None]:
+    """Expects the block to fail because a method raises `Crash` when its arguments meet a condition."""
+    original = getattr(owner, method)
+
+    def crash(*arguments):
+        if when(*arguments):
+            raise Crash("made-up crash")
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, crash), pytest.raises(Exception, match="made-up crash"):
+        yield
 
 
 @contextmanager

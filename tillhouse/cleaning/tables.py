@@ -7,6 +7,7 @@ Each step skips the columns that a table lacks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,23 @@ from tillhouse.sources.csv_records import text_columns
 
 _RAW_TYPES = {Kind.WHOLE: "bigint", Kind.MONEY: "double", Kind.DATE: "date", Kind.BOOLEAN: "boolean"}
 
+# The Spark types whose values need no checking to be of a kind.
+_TRUSTED_TYPES = {
+    Kind.WHOLE: re.compile(r"\w*int|decimal\(\d+,0\)"),
+    Kind.MONEY: re.compile(r"\w*int|decimal.*"),
+    Kind.TEXT: re.compile("string"),
+    Kind.DATE: re.compile("date|timestamp.*"),
+    Kind.TIME: re.compile("timestamp.*"),
+    Kind.BOOLEAN: re.compile("boolean"),
+}
+
+
+def _spell_untrusted(rows: DataFrame, table: Table) -> DataFrame:
+    """Turn columns of a surprising type, such as floating-point quantities, into text for the strict readers."""
+    declared = ((name, kind) for name, kind in rows.dtypes if name in table.columns and kind != "string")
+    loose = [name for name, kind in declared if not _TRUSTED_TYPES[table.field(name).kind].fullmatch(kind)]
+    return rows.withColumns({name: F.col(name).cast("string") for name in loose}) if loose else rows
+
 
 def _read_text(rows: DataFrame, columns: Iterable[str], reader: Callable[[str], str]) -> DataFrame:
     """Apply a reader to those of `columns` that are still text."""
@@ -69,7 +87,8 @@ def _as_raw(field: Field, current_type: str) -> str:
     if field.kind is Kind.TIME and current_type.startswith("timestamp"):
         # JDBC delivers a time of day as a timestamp on the first day of 1970.
         return f"date_format({field.name}, 'HH:mm:ss') AS {field.name}"
-    return f"cast({field.name} AS {'string' if field.is_id else _RAW_TYPES.get(field.kind, 'string')}) AS {field.name}"
+    raw_type = "string" if field.is_id else _RAW_TYPES.get(field.kind, "string")
+    return f"try_cast({field.name} AS {raw_type}) AS {field.name}"
 
 
 def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
@@ -78,7 +97,7 @@ def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: D
     def declared(kind: Kind) -> list[str]:
         return [field.name for field in table.fields if field.kind is kind and not field.is_id]
 
-    rows = normalize_ids(rows, table, per, modes)
+    rows = normalize_ids(_spell_untrusted(rows, table), table, per, modes)
     rows = coerce_dates(rows, declared(Kind.DATE))
     rows = parse_booleans(rows, declared(Kind.BOOLEAN))
     rows = coerce_numerics(rows, declared(Kind.MONEY))

@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, *, keep: str = "true", **measures: str) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, *, keep: str = "true", **measures: str) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return SQL aggregates that are taken on the way, at no further pass.
 
     All rows are measured, but only those that meet the condition `keep` are stored.

@@ -27,7 +27,10 @@ class CustomerDimension:
         self._closures = self._table.workspace / "closures"
 
     def create(self, customers: DataFrame) -> None:
+        """Replace the dimension with newly numbered customers, forgetting every change applied so far."""
         self._table.create(as_log(keyed.dim_customer(customers)))
+        if self._closures.exists():
+            _closures(as_log(customers)).write.parquet(self._closures.path, mode="overwrite")
 
     def read(self) -> DataFrame:
         return self._table.read().select("customer_key", *CUSTOMERS.columns, "is_deleted")
@@ -60,12 +63,16 @@ class CustomerDimension:
 
     def _record_closures(self, changes: DataFrame) -> DataFrame:
         """Store the log's closures and return the latest ever seen for each customer, as `closed_by`."""
-        closures = changes.where("is_deleted").groupBy("customer_id").agg(F.max("change_id").alias("closed_by"))
+        closures = _closures(changes)
         closures.write.parquet(self._closures.path, mode="append")
         stored = changes.sparkSession.read.schema(closures.schema).parquet(self._closures.path)
         return stored.groupBy("customer_id").agg(F.max("closed_by").alias("closed_by"))
 
 
+def _closures(changes: DataFrame) -> DataFrame:
+    return changes.where("is_deleted").groupBy("customer_id").agg(F.max("change_id").alias("closed_by"))
+
+
 def tier_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """The periods in which each customer held a loyalty tier and lived in a city.
 
