@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import bitmaps
 from tillhouse.functions.calendar import is_weekend, month_of, sunday_week
 from tillhouse.functions.money import TOTAL, as_doubles, exact_money, percent_change, total
 from tillhouse.functions.text import label
@@ -58,14 +60,14 @@ def subtotals(sales: DataFrame) -> DataFrame:
     """Receipts, customers, revenue and discounts for every combination of month, store and payment method.
 
     `subtotal_level` adds 4, 2 and 1 where month, store and payment method are left out. The sums are
-    rolled up from the finest groups, so only the narrow rows of the customer count are expanded.
+    rolled up from the finest groups, and customers are counted exactly with bitmaps.
     """
     axes = ["month", "store_id", "payment_method"]
     sales = sales.withColumns({"month": month_of("transaction_date"), "payment_method": label("payment_method")})
-    level = F.grouping_id().alias("subtotal_level")
     finest = sales.groupBy(*axes).agg(
         F.count("*").alias("receipts"), F.sum("net_amount").alias("net"), F.sum("discount_amount").alias("discount")
     )
+    level = F.grouping_id().alias("subtotal_level")
     sums = finest.cube(*axes).agg(
         level,
         F.sum("receipts").alias("transaction_count"),
@@ -73,8 +75,14 @@ def subtotals(sales: DataFrame) -> DataFrame:
         total("net").alias("total_revenue"),
         total("discount").alias("discounts"),
     )
-    visits = sales.select(*axes, "customer_id").where("customer_id IS NOT NULL")
-    customers = visits.cube(*axes).agg(level, F.count_distinct("customer_id").alias("customer_count"))
+    subsets = [["block", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    customers = (
+        sales.where("customer_id IS NOT NULL")
+        .selectExpr(*axes, f"{bitmaps.block_of('customer_id')} AS block", f"{bitmaps.bit_of('customer_id')} AS bit")
+        .groupingSets(subsets, "block", *axes)
+        .agg(level, F.bit_count(F.bit_or("bit")).alias("customer_count"))
+        .drop("block")
+    )
     return add_up([sums, customers], ["subtotal_level", *axes])
 
 

@@ -93,6 +93,11 @@ def _as_raw(field: Field, current_type: str) -> str:
 
 def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
     """All the cleaning steps, for a table whose columns may be text or already typed."""
+    return conform_raw(clean_values(rows, table, per, modes), table)
+
+
+def clean_values(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
+    """The cleaning steps that can lose a value. Columns that arrive in a fitting type keep that type."""
 
     def declared(kind: Kind) -> list[str]:
         return [field.name for field in table.fields if field.kind is kind and not field.is_id]
@@ -102,7 +107,7 @@ def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: D
     rows = parse_booleans(rows, declared(Kind.BOOLEAN))
     rows = coerce_numerics(rows, declared(Kind.MONEY))
     rows = coerce_quantities(rows, declared(Kind.WHOLE))
-    return conform_raw(normalize_phone(rows), table)
+    return normalize_phone(rows)
 
 
 def clean_records(records: DataFrame, table: Table, modes: DataFrame | None = None) -> DataFrame:

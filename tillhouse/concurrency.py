@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,3 +22,8 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [each.result() for each in running]
+
+
+def run_all(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run different jobs at once and return their results in order."""
+    return run_together(spark, lambda job: job(), jobs)

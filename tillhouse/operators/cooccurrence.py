@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
+from tillhouse.concurrency import run_all
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import KeyedRows, splittable_join
 from tillhouse.scratch import materialize, materialize_and_measure
 
 TILE_SIZE = 256
@@ -24,7 +24,7 @@ TILE_SIZE = 256
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored baskets, without the items that are on too few lines to be in `min_baskets` of them."""
+    """Stored baskets. Items that are on too few lines to be in `min_baskets` of them may be left out."""
 
     count: int
     """The number of baskets before any item was removed."""
@@ -32,25 +32,24 @@ class Baskets:
     tile_size: int
     ordinary: DataFrame
     """The sorted, distinct `items` of each basket of at most `tile_size` lines."""
+    wide_count: int
     wide: DataFrame | None
     """A row for each `basket` and `item` of the larger ones, if there are any."""
 
     @classmethod
     def gather(cls, lines: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> Baskets:
         """From rows of `basket` and `item`, which may repeat."""
-        too_long = f"count > {tile_size}"
-        first_passes = [
-            lambda: materialize_and_measure(
-                lines.groupBy("basket").count(), keep=too_long, baskets="count(*)", wide=f"count_if({too_long})"
-            ),
-            lambda: without_rare_items(lines, min_baskets),
-        ]
-        (large, seen), common = run_together(lines.sparkSession, lambda job: job(), first_passes)
+        sizes, too_long = lines.groupBy("basket").count(), f"count > {tile_size}"
+        (large, seen), common = run_all(
+            lines.sparkSession,
+            lambda: materialize_and_measure(sizes, keep=too_long, baskets="count(*)", wide=f"count_if({too_long})"),
+            lambda: _thinned(lines, min_baskets),
+        )
         wide = None
         if seen["wide"]:
             wide = materialize(splittable_join(common, large, ["basket"], "left_semi").distinct())
             common = splittable_join(common, large, ["basket"], "left_anti")
-        return cls(seen["baskets"], min_baskets, tile_size, materialize(item_arrays(common)), wide)
+        return cls(seen["baskets"], min_baskets, tile_size, materialize(item_arrays(common)), seen["wide"], wide)
 
     def item_counts(self) -> DataFrame:
         """The number of `baskets` that hold each `item`."""
@@ -65,13 +64,32 @@ class Baskets:
             .where("a < b")
         )
         if self.wide is not None:
-            pairs = _with_wide_baskets(pairs, self.wide, self.min_baskets, self.tile_size)
+            pairs = self._with_wide_baskets(pairs)
         return _summed(pairs).where(f"baskets >= {self.min_baskets}")
 
+    def _with_wide_baskets(self, pairs: DataFrame) -> DataFrame:
+        """Add what the wide baskets contribute to any pair that can be frequent."""
+        recurrence = _item_counts(self.wide).selectExpr("item", f"baskets >= {self.min_baskets} AS recurs")
+        members = materialize(splittable_join(self.wide, recurrence, ["item"]))
+        counted = _summed(union_all([pairs, _tiled_pairs(members.where("recurs"), self.tile_size)]))
+        candidates = materialize(counted.where(f"baskets + {self.wide_count} >= {self.min_baskets}"))
+
+        # An item that does not recur lies in fewer than `min_baskets` wide baskets: look for its partner there.
+        sides = candidates.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")
+        probes = sides.join(members.where("NOT recurs").select("item", "basket"), "item")
+        found = probes.join(members.withColumnRenamed("item", "partner"), ["basket", "partner"])
+        return union_all([candidates, found.where("recurs OR item = a").selectExpr("a", "b", "1L AS baskets")])
+
+
+def common_items(lines: DataFrame, min_lines: int) -> KeyedRows:
+    """The items that are on at least `min_lines` lines. No other can be in that many baskets."""
+    return KeyedRows(lines.groupBy("item").count().where(f"count >= {min_lines}").select("item"), "item")
 
-def without_rare_items(lines: DataFrame, min_lines: int) -> DataFrame:
-    common = materialize(lines.groupBy("item").count().where(f"count >= {min_lines}").select("item"))
-    return lines.join(common, "item", "left_semi")
+
+def _thinned(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Without the rare items, unless removing them would take a shuffle, which costs more than their pairs."""
+    common = common_items(lines, min_lines)
+    return common.matching(lines) if common.are_few else lines
 
 
 def item_arrays(lines: DataFrame) -> DataFrame:
@@ -87,19 +105,6 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.expr("sum(baskets) AS baskets"))
 
 
-def _with_wide_baskets(pairs: DataFrame, members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
-    """Add what the wide baskets, whose `members` are given, contribute to any pair that can be frequent."""
-    recurrence = _item_counts(members).selectExpr("item", f"baskets >= {min_baskets} AS recurs")
-    members = materialize(splittable_join(members, recurrence, ["item"]))
-    candidates = materialize(_summed(union_all([pairs, _tiled_pairs(members.where("recurs"), tile_size)])))
-
-    # An item that does not recur lies in fewer than `min_baskets` wide baskets: look for its partner there.
-    sides = candidates.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")
-    probes = sides.join(members.where("NOT recurs").select("item", "basket"), "item")
-    found = probes.join(members.withColumnRenamed("item", "partner"), ["basket", "partner"])
-    return union_all([candidates, found.where("recurs OR item = a").selectExpr("a", "b", "1L AS baskets")])
-
-
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """The pairs of wide baskets, with no task holding more than two tiles of a basket at a time."""
     tile_counts = members.groupBy("basket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))

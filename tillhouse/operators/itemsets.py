@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import item_arrays, without_rare_items
+from tillhouse.operators.cooccurrence import common_items, item_arrays
 from tillhouse.operators.frames import union_all
 from tillhouse.scratch import materialize, materialize_and_measure
 
@@ -22,7 +22,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     basket) / s such items, which bounds even the widest basket.
     """
     # A branch is a frequent set, the higher items that follow it in a basket, and the number of such baskets.
-    baskets = item_arrays(without_rare_items(lines, min_baskets))
+    baskets = item_arrays(common_items(lines, min_baskets).matching(lines))
     branches = _merged(baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS baskets"))
     levels: list[DataFrame] = []
     while True:

@@ -34,9 +34,9 @@ def repeats(rows: DataFrame, key: Sequence[str], *, position: str, first: str) -
     return splittable_join(rows, uses.where("_uses > 1").drop("_uses"), key).where(F.col(position) > F.col(first))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, row_count: int, limit: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if their counted number allows it. The default `limit` suits narrow rows."""
+    return F.broadcast(rows) if row_count <= (limit or BROADCAST_ROWS) else rows
 
 
 def within_range_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
@@ -62,6 +62,11 @@ class KeyedRows:
             rows, keys="count(*)", lowest=f"min({key})", highest=f"max({key})", **measures
         )
 
+    @property
+    def are_few(self) -> bool:
+        """Whether the keys are broadcast."""
+        return self.measured["keys"] <= BROADCAST_ROWS
+
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
         in_range = F.col(self.key).between(self.measured["lowest"], self.measured["highest"])

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.ids import id_modes
-from tillhouse.cleaning.tables import clean_records, clean_table
-from tillhouse.concurrency import run_together
+from tillhouse.cleaning.tables import clean_records, clean_values, conform_raw
+from tillhouse.concurrency import run_all, run_together
 from tillhouse.operators.frames import add_up, row_counts, stack
 from tillhouse.quality.findings import QualityError, log_failures
 from tillhouse.quality.gate import delivery_report, table_report
@@ -49,8 +49,7 @@ def load_deliveries(
     A delivery that is `unreadable` or `rejected` keeps whatever it had in the raw layer. The options
     are those of `quality.gate.delivery_report`.
     """
-    first_passes = [lambda: materialize(required_inputs(records)), lambda: id_modes(records)]
-    inputs, modes = run_together(raw.spark, lambda job: job(), first_passes)
+    inputs, modes = run_all(raw.spark, lambda: materialize(required_inputs(records)), lambda: id_modes(records))
     readable, issues = _readable_deliveries(inputs)
 
     checked = records.where(F.col("delivery").isin(readable))
@@ -99,7 +98,7 @@ def load_tables(source: Mapping[str, DataFrame], raw: Layer, *, strict: bool = F
     """Replace the raw layer with the eight cleaned tables of `source`, or leave it alone if a check fails."""
     if missing := missing_inputs(source):
         raise QualityError(missing)
-    cleaned = {name: clean_table(source[name], table) for name, table in TABLES.items()}
+    cleaned = {name: clean_values(source[name], table) for name, table in TABLES.items()}
     report = materialize(table_report(source, strict=strict))
     issues = log_failures(report)
 
@@ -112,7 +111,7 @@ def load_tables(source: Mapping[str, DataFrame], raw: Layer, *, strict: bool = F
         report.selectExpr("table_name", "bigint(violations > 0) AS failed_checks", "0L AS rows_loaded"),
     ]
     if not issues:
-        raw.replace_all(cleaned)
+        raw.replace_all({name: conform_raw(rows, TABLES[name]) for name, rows in cleaned.items()})
         counts.append(_stored_rows(raw))
     return LoadResult(add_up(counts, ["table_name"]), None if issues else raw, issues)
 

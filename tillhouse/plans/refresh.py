@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.returns import returns_analysis
@@ -13,7 +13,7 @@ from tillhouse.analytics.sales import sales_metrics
 from tillhouse.cleaning.tables import clean_table
 from tillhouse.concurrency import run_together
 from tillhouse.functions.calendar import month_of
-from tillhouse.functions.money import TOTAL, exact_money
+from tillhouse.functions.money import TOTAL
 from tillhouse.operators.frames import add_up, stack
 from tillhouse.period import Period
 from tillhouse.plans.etl import LoadResult, load_deliveries
@@ -97,34 +97,45 @@ def reconcile(source: Mapping[str, DataFrame], target: Target) -> DataFrame:
 
     Lines of unknown receipts have no month and never reach the warehouse; everything else must agree.
     """
-    warehouse = target.warehouse
-    layers = [
-        _by_month("source", *_subjects(source)),
-        _by_month("raw", *_subjects(target.raw)).drop("raw_amount"),
-        _by_month("warehouse", warehouse["fact_sales"], warehouse["fact_sales_item"], warehouse["fact_returns"]),
-    ]
-    return add_up(layers, ["subject", "month"]).select(
+    layers = {
+        "source": _operational_months(source),
+        "raw": _operational_months(target.raw),
+        "warehouse": _warehouse_months(target.warehouse),
+    }
+    sides = (
+        months.withColumnsRenamed({"rows": f"{layer}_rows", "amount": f"{layer}_amount"})
+        for layer, months in layers.items()
+    )
+    return add_up(sides, ["subject", "month"]).select(
         "subject", "month", "source_rows", "raw_rows", "warehouse_rows", "source_amount", "warehouse_amount"
     )
 
 
-def _subjects(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _operational_months(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Lines have no date here. They are summed by receipt before they fetch it."""
     receipts = tables["sales_transactions"]
-    lines = tables["sales_items"].join(receipts.select("transaction_id", "transaction_date"), "transaction_id", "left")
-    return receipts, lines, tables["product_returns"]
+    baskets = add_up([_measured(tables["sales_items"], "transaction_id", "line_total")], ["transaction_id"])
+    lines = baskets.join(receipts, "transaction_id", "left").select(_month("transaction_date"), "rows", "amount")
+    return _subjects(receipts, lines, tables["product_returns"])
 
 
-def _by_month(layer: str, receipts: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
-    def measured(rows: DataFrame, day: str, amount: str) -> DataFrame:
-        return exact_money(rows).select(
-            month_of(day).alias("month"),
-            F.expr(f"1L AS {layer}_rows"),
-            F.expr(f"cast({amount} AS {TOTAL}) AS {layer}_amount"),
-        )
+def _warehouse_months(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    lines = _measured(warehouse["fact_sales_item"], _month("transaction_date"), "line_total")
+    return _subjects(warehouse["fact_sales"], lines, warehouse["fact_returns"])
 
+
+def _subjects(receipts: DataFrame, measured_lines: DataFrame, returns: DataFrame) -> DataFrame:
     subjects = {
-        "transactions": measured(receipts, "transaction_date", "net_amount"),
-        "lines": measured(lines, "transaction_date", "line_total"),
-        "returns": measured(returns, "return_date", "refund_amount"),
+        "transactions": _measured(receipts, _month("transaction_date"), "net_amount"),
+        "lines": measured_lines,
+        "returns": _measured(returns, _month("return_date"), "refund_amount"),
     }
     return stack(subjects, "subject")
+
+
+def _measured(rows: DataFrame, by: Column | str, amount: str) -> DataFrame:
+    return rows.select(by, F.expr("1L AS rows"), F.col(amount).try_cast(TOTAL).alias("amount"))
+
+
+def _month(day: str) -> Column:
+    return month_of(day).alias("month")

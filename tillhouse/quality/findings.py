@@ -35,7 +35,7 @@ class QualityError(ValueError):
         self.issue_count = len(issues)
 
 
-def tabulate(findings: Iterable[DataFrame], checks: Iterable[Check], scopes: DataFrame) -> DataFrame:
+def tabulate(findings: Iterable[DataFrame | None], checks: Iterable[Check], scopes: DataFrame) -> DataFrame:
     """A report: the violations of each check in each of `scopes`, zeros included.
 
     `issue_count` is the number of checks, not of rows, that failed in the scope.

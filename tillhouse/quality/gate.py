@@ -14,7 +14,7 @@ from tillhouse.cleaning.tables import clean_records, clean_table
 from tillhouse.operators.frames import fan_out, stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
-from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_cells, key_findings
+from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
 from tillhouse.quality.table_constraints import constraint_findings
 from tillhouse.quality.totals import line_amounts, wrong_line_totals, wrong_transaction_totals
 from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS
@@ -32,7 +32,7 @@ def table_report(tables: Mapping[str, DataFrame], *, strict: bool = False) -> Da
     """
     cleaned = tables if _is_typed(tables) else {name: clean_table(tables[name], TABLES[name]) for name in TABLES}
     items, checks = cleaned[ITEMS.name], list(GATE_CHECKS)
-    findings = [key_findings(key_cells(cleaned))]
+    findings = [table_key_findings(cleaned)]
     if {"quantity", "unit_price", "line_total"} <= set(items.columns):
         findings.append(fan_out(wrong_line_totals(items), [], [LINE_TOTAL.finding("1")]))
     if strict:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.ids import id_modes, normalized_cells
+from tillhouse.functions import bitmaps
 from tillhouse.operators.frames import fan_out, union_all
 from tillhouse.operators.joins import splittable_join
 from tillhouse.quality.findings import Check
-from tillhouse.schema import FIELDS, TABLES
+from tillhouse.schema import FIELDS, INTEGER_TYPES, TABLES, Field
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_records import by_field, field_labels
 
@@ -30,14 +32,38 @@ _FAMILY_OF_CELL = by_field({key: str(number) for number, family in enumerate(_FA
 _MEMBER_OF_CELL = by_field({key: str(place) for family in _FAMILIES for place, key in enumerate(family)})
 
 
-def key_cells(tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
-    """Every primary and foreign key value of a set of tables, as `field_no` and `id`."""
-    unpivoted = []
-    for name in TABLES:
-        rows = tables[name]
-        keys = [key for key in KEY_FIELDS if key.table == name and key.name in rows.columns]
-        unpivoted.append(fan_out(rows, per, ({"field_no": str(FIELDS.index(key)), "id": key.name} for key in keys)))
-    return union_all(unpivoted)
+def table_key_findings(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """The null keys, repeated keys and orphans of a set of tables; None if there are known to be none.
+
+    Integer ids are first screened with bitmaps, so that only the keys with a fault are counted row by row.
+    """
+    keys = [key for key in KEY_FIELDS if key.name in tables[key.table].columns]
+    ids = _key_cells(tables, keys)
+    if dict(ids.dtypes)["id"] not in INTEGER_TYPES:
+        return key_findings(ids)
+    faulty = [key for family in _faulty_families(ids) for key in family if key in keys]
+    return key_findings(_key_cells(tables, faulty)) if faulty else None
+
+
+def _key_cells(tables: Mapping[str, DataFrame], keys: Sequence[Field]) -> DataFrame:
+    """Every value of the given key columns, as `field_no` and `id`."""
+    by_table = defaultdict(list)
+    for key in keys:
+        by_table[key.table].append({"field_no": str(FIELDS.index(key)), "id": key.name})
+    return union_all(fan_out(tables[name], [], cells) for name, cells in by_table.items())
+
+
+def _faulty_families(ids: DataFrame) -> list[list[Field]]:
+    """The families with fewer distinct primary keys than rows, or with an id in use that no row defines."""
+    bit = bitmaps.bit_of("id")
+    measures = ("count_if(defines) AS rows", f"bit_or(if(defines, {bit}, 0)) AS defined", f"bit_or({bit}) AS used")
+    faulty = (
+        ids.selectExpr(f"{_FAMILY_OF_CELL} AS family", f"{_MEMBER_OF_CELL} = 0 AS defines", "id")
+        .groupBy("family", F.expr(bitmaps.block_of("id")))
+        .agg(*map(F.expr, measures))
+        .where("bit_count(defined) != rows OR used != defined")
+    )
+    return [_FAMILIES[number] for number in faulty.agg(F.collect_set("family")).first()[0]]
 
 
 def _unsound_ids(ids: DataFrame, per: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment, seconds_between
@@ -88,7 +88,7 @@ def double_rung(transactions: DataFrame, items: DataFrame, within_seconds: int =
     ).where("rung_at IS NOT NULL")
     ordered = scan(
         receipts.join(_basket_fingerprints(items), "transaction_id"),
-        by=["fingerprint", "store_id", "customer_id"],
+        by=["digest_1", "digest_2", "store_id", "customer_id"],
         order=["rung_at", "transaction_id"],
         previous=previous_row("transaction_id", "rung_at"),
     )
@@ -102,10 +102,13 @@ def double_rung(transactions: DataFrame, items: DataFrame, within_seconds: int =
 
 
 def _basket_fingerprints(items: DataFrame) -> DataFrame:
-    """A 128-bit digest of each receipt's lines, whatever their order.
+    """Two independent 64-bit digests of each receipt's lines, whatever their order.
 
-    It is made of sums of line hashes, so it is built before the shuffle and no basket is ever gathered.
+    They are sums of line hashes, so they are built before the shuffle and no basket is ever gathered.
     """
-    sums = (f"sum(cast(xxhash64({salt}, product_id, quantity, unit_price) AS decimal(19,0)))" for salt in (1, 2))
-    fingerprint = "named_struct('first', {}, 'second', {}, 'lines', count(*))".format(*sums)
-    return items.groupBy("transaction_id").agg(F.expr(fingerprint).alias("fingerprint"))
+
+    def digest(salt: int) -> Column:
+        line = F.xxhash64(F.lit(salt), "product_id", "quantity", "unit_price")
+        return F.xxhash64(F.sum(line.cast("decimal(19,0)"))).alias(f"digest_{salt}")
+
+    return items.groupBy("transaction_id").agg(digest(1), digest(2))

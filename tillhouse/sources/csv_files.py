@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
 from tillhouse.operators.frames import stack, union_all
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import running_max, scan
 from tillhouse.schema import TABLES
 from tillhouse.scratch import materialize, materialize_and_measure
@@ -23,6 +24,9 @@ FILE_ALIASES = {"product_returns": ("returns",)}
 # is returned in pieces, which count as malformed.
 MAX_RECORD_LINES = 10_000
 
+# The row of a split holds a path and a header. This many take about 300 MB and stand for over 100 TB.
+_BROADCAST_SPLITS = 1_000_000
+
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|[^,"]*+),)*+"{QUOTED_TEXT}\z'
 
 
@@ -34,10 +38,10 @@ def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None)
     """
     folder = Folder(spark, path)
     lines = materialize(stack({table: _lines(spark, file) for table, file in _table_files(folder).items()}))
-    splits, seen = materialize_and_measure(_splits(lines), multiline="bool_or(multiline)")
+    splits, seen = materialize_and_measure(_splits(lines), count="count(*)", multiline="bool_or(multiline)")
 
     numbered = (
-        lines.join(splits, ["file", "split"])
+        lines.join(broadcast_if_small(splits, seen["count"], _BROADCAST_SPLITS), ["file", "split"])
         .where("split > 0 OR place > first_place")
         .withColumn("record_id", F.expr("lines_before + place - first_place + 1"))
     )

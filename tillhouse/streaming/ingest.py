@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,29 +27,19 @@ class CsvIngest(StreamJob):
         self.tables = {name: BatchTable(folder / name) for name in TABLES}
         self.quarantine = BatchTable(folder / "quarantine")
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """Each record with its fault and text, or with its typed row in a struct named after its table."""
-
-        def judged(table: Table) -> DataFrame:
-            return typed_records(records, table, keep=[*ORIGIN, "header", "line"]).selectExpr(
-                *ORIGIN,
-                "if(fault IS NULL, NULL, struct(header, line, fault AS outcome)) AS refusal",
-                f"if(fault IS NULL, struct({', '.join(table.columns)}), NULL) AS {table.name}",
-            )
-
-        return union_all(map(judged, TABLES.values()))
-
     def store(self, batch: DataFrame, number: int) -> None:
-        def write(name: str) -> None:
-            own = batch.where(f"table_name = '{name}' AND refusal IS NULL")
-            self.tables[name].write(number, own.select("record_id", "delivery", f"{name}.*"))
+        with ExitStack() as caches:
+
+            def accept(table: Table) -> DataFrame:
+                """Store a table's sound records and return the others. The cache saves parsing them again."""
+                judged = _judged(batch, table).persist()
+                caches.callback(judged.unpersist)
+                sound = judged.where("refusal IS NULL").select("record_id", "delivery", *table.columns)
+                self.tables[table.name].write(number, sound)
+                return judged.where("refusal IS NOT NULL").select(*ORIGIN, "refusal.*")
 
-        batch.persist()
-        try:
-            self.quarantine.write(number, batch.where("refusal IS NOT NULL").select(*ORIGIN, "refusal.*"))
-            run_together(batch.sparkSession, write, TABLES)
-        finally:
-            batch.unpersist()
+            refused = union_all(run_together(batch.sparkSession, accept, TABLES.values()))
+            self.quarantine.write(number, refused.hint("rebalance", "record_id"))
 
     def result(self) -> DataFrame:
         """The number and id range of the stored records by delivery, table and outcome."""
@@ -62,3 +54,9 @@ class CsvIngest(StreamJob):
                 F.max("record_id").alias("last_record_id"),
             )
         )
+
+
+def _judged(records: DataFrame, table: Table) -> DataFrame:
+    """A table's typed records. Only one that has a fault keeps its text, in `refusal`."""
+    refusal = "if(fault IS NULL, NULL, struct(header, line, fault AS outcome)) AS refusal"
+    return typed_records(records, table, keep=[*ORIGIN, "header", "line"]).selectExpr(*ORIGIN, *table.columns, refusal)
