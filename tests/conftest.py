@@ -17,7 +17,7 @@ from tillhouse.session import build_session
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),

@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from tests.awkward import SOUND_DELIVERY, with_lines, write_csv_folder
-from tests.rows import customer, line, product, receipt, refund
-from tests.support import crashing, rows_of, stored_files, write_extract
+from tests.rows import change, customer, line, product, receipt, refund
+from tests.support import crashing, frame, rows_of, stored_files, write_extract
 from tillhouse.cli import CHECK_FAILED, SUCCESS, main
+from tillhouse.folders import Folder
 from tillhouse.plans import etl
 from tillhouse.plans.refresh import Target, reconcile, resumable_refresh
 from tillhouse.quality.findings import QualityError
@@ -17,6 +18,7 @@ from tillhouse.schema import TABLES
 from tillhouse.sources.database import configured_database
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
+from tillhouse.streaming.sales import MonthlyStoreSales
 from tillhouse.warehouse.star import DIMENSIONS, FACTS
 
 SOUND_TABLES = {
@@ -158,6 +160,38 @@ def test_a_stopped_refresh_resumes_with_the_tables_it_had_not_finished(spark, ex
     assert len(resumable_refresh(source, target, "tuesday")) == 15
 
 
+def test_merges_follow_logs_and_then_the_differences_between_extracts(spark, tmp_path):
+    def extract_with(name: str, **tables: list[tuple]) -> str:
+        return write_extract(tmp_path / name, SOUND_TABLES | tables)
+
+    first = extract_with("first", transaction_changes=[change(1, receipt(3, "2024-03-01", 5))])
+    second = extract_with("second", sales_transactions=[receipt(2, "2024-01-09", 7)], customers=[customer(2)])
+    assert run("merge", "--extract", first, "--target", tmp_path) == SUCCESS
+    assert run("merge", "--extract", second, "--previous", first, "--version", 2, "--target", tmp_path) == SUCCESS
+
+    current = Layer(spark, str(tmp_path / "current"))
+    assert rows_of(current["fact_sales"], "transaction_id", "net_amount", "last_change_id") == [(2, 7, 2), (3, 5, 1)]
+    assert rows_of(current["fact_returns"], "return_id", "last_change_id") == [(1, None)]
+    assert rows_of(current["dim_customer"], "customer_key", "is_deleted") == [(1, True), (2, False)]
+
+
+def test_the_keyed_warehouse_can_be_queried_by_name(spark, extract, tmp_path):
+    assert run("build-keyed", "--extract", extract, "--target", tmp_path) == SUCCESS
+    assert run("publish", "--layer", tmp_path / "keyed", "--schema", "keyed") == SUCCESS
+    sql = "SELECT month_name, net_amount FROM keyed.fact_sales JOIN keyed.dim_date USING (date_key)"
+    assert rows_of(spark.sql(sql)) == [("February", 1800), ("January", 1200)]
+
+
+def test_a_stream_takes_each_landed_file_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for key in (1, 2):
+        receipts = frame(spark, "sales_transactions", [receipt(key, "2024-01-05")])
+        receipts.write.parquet(str(landing / "sales_transactions"), mode="append")
+        assert run("stream", "monthly_sales", "--landing", landing, "--target", tmp_path) == SUCCESS
+    totals = MonthlyStoreSales(Folder(spark, str(tmp_path / "streams" / "monthly_sales"))).result()
+    assert rows_of(totals, "transaction_count", "total_revenue") == [(2, 20)]
+
+
 def test_a_query_and_an_export_write_where_they_are_told(spark, extract, tmp_path):
     assert run("query", "dim_store", "--extract", extract, "--output", tmp_path / "stores") == SUCCESS
     assert run("export", "--extract", extract, "--output", tmp_path / "csv") == SUCCESS

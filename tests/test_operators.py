@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import KeyedRows, repeats, splittable_join
 from tillhouse.operators.ordered import as_of, next_row, previous_row, running_max, running_sum, scan, surrogate_keys
 from tillhouse.operators.pagerank import pagerank
+from tillhouse.scratch import materialize_and_measure
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,18 @@ def test_surrogate_keys_follow_the_ids_in_any_layout(spark, many_slices):
     assert rows_of(surrogate_keys(rows.where("id IS NULL"), "id", "key")) == []
 
 
+def test_a_task_that_dies_midway_changes_no_row_and_no_measure(spark, many_slices):
+    @F.udf("bigint")
+    def dies_once(value):
+        if value % 250 == 249 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up failure")
+        return value
+
+    rows = spark.range(500, numPartitions=2).select(dies_once("id").alias("id"))
+    assert materialize_and_measure(rows, count="count(*)")[1] == {"count": 500}
+    assert rows_of(surrogate_keys(rows, "id", "key")) == list(enumerate(range(500), 1))
+
+
 def test_as_of_takes_the_highest_version_so_far_and_not_the_latest_time(spark, many_slices):
     random = Random(5)
     events = [(random.choice([1, 1, 1, 2]), version, random.randrange(10, 30)) for version in range(60)]

@@ -9,6 +9,7 @@ from tests.rows import line, product, receipt
 from tests.support import frame, rows_of, write_extract
 from tillhouse.quality.findings import CHECK_COLUMNS, QualityError, enforce
 from tillhouse.quality.gate import GATE_CHECKS, delivery_report, table_report
+from tillhouse.quality.keys import table_key_findings
 from tillhouse.quality.receipts import double_rung
 from tillhouse.quality.totals import wrong_line_totals
 from tillhouse.scratch import materialize
@@ -55,6 +56,23 @@ def test_line_totals_are_compared_in_cents_with_nulls_as_zero(spark):
     assert rows_of(wrong, "expected_total", "actual_total") == [(10.0, 0.0), (10.0, 10.01)]
 
 
+@pytest.mark.parametrize(
+    ("keys", "used", "expected"),
+    [
+        ([-1, 0, 63, 64, 2**63 - 1, -(2**63)], [64, None, -1], []),
+        ([63], [-1, -1, 63, 127], [("orphan", "products", "category_id", 3)]),
+        ([5, 5, 69], [5], [("duplicate_key", "categories", "category_id", 1)]),
+        ([None], [None], [("null_key", "categories", "category_id", 1)]),
+    ],
+    ids=["sound", "orphans on the same bit", "repeat", "null"],
+)
+def test_the_bitmap_screen_misses_no_faulty_key(spark, tmp_path, keys, used, expected):
+    products = [product(key, category) for key, category in enumerate(used)]
+    tables = {"categories": [(key, "Tea", None) for key in keys], "products": products}
+    findings = table_key_findings(Extract(spark, write_extract(tmp_path, tables)))
+    assert findings is None if not expected else failures(findings) == expected
+
+
 def test_strict_checks_see_the_values_that_cleaning_would_hide(spark, tmp_path):
     sound = {"sales_transactions": [receipt(1, "2024-01-01", 3)], "sales_items": [line(1, 1, 1)]}
     categories = [(1, "Café", None), (2, "CAFE", None)]

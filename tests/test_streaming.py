@@ -14,28 +14,27 @@ from tillhouse.streaming.ingest import CsvIngest
 from tillhouse.streaming.replay import Feed
 from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
 
-# For each job: its class, its streams, and the kind of table and a column of the write at which it dies.
+# For each job: its class, and the kind of table and a column of the write at which it dies.
 JOBS = {
-    "stream_csv_ingest": (CsvIngest, ["csv_records"], BatchTable, "line_total"),
-    "stream_monthly_sales": (MonthlyStoreSales, ["sales_transactions"], SnapshotTable, "month"),
-    "stream_fact_sales_item": (LineFact, ["sales_items", "sales_transactions"], BatchTable, "line_total"),
-    "stream_category_returns": (CategoryReturns, ["return_changes"], BatchTable, "revenue_impact"),
-    "stream_change_monitor": (ChangeMonitor, ["transaction_changes"], SnapshotTable, "window_start"),
-    "stream_refund_settlement": (RefundSettlement, ["return_changes"], BatchTable, "change_count"),
+    "stream_csv_ingest": (CsvIngest, BatchTable, "line_total"),
+    "stream_monthly_sales": (MonthlyStoreSales, SnapshotTable, "month"),
+    "stream_fact_sales_item": (LineFact, BatchTable, "line_total"),
+    "stream_category_returns": (CategoryReturns, BatchTable, "revenue_impact"),
+    "stream_change_monitor": (ChangeMonitor, SnapshotTable, "window_start"),
+    "stream_refund_settlement": (RefundSettlement, BatchTable, "change_count"),
 }
-STATIC_INPUTS = {CategoryReturns: ["product_returns", "products", "categories"]}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward_dir, folder, name):
-    kind, streams, table_kind, column = JOBS[name]
+    kind, table_kind, column = JOBS[name]
     extract = Extract(spark, awkward_dir)
-    feeds = [Feed(extract[table], waves=2) for table in streams]
+    feeds = [Feed(extract[table], waves=2) for table in kind.sources]
 
     def run(wave: int):
         for feed in feeds:
             feed.release(wave)
-        job = kind(folder, *(extract[table] for table in STATIC_INPUTS.get(kind, [])))
+        job = kind(folder, extract) if kind is CategoryReturns else kind(folder)
         job.start(*(feed.stream for feed in feeds)).awaitTermination()
         return job
 

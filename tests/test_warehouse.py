@@ -9,7 +9,6 @@ import pytest
 
 from tests.rows import change, customer, deletion, receipt
 from tests.support import crashing, frame, rows_of, stored_files
-from tillhouse.operators.changes import LOG_COLUMNS
 from tillhouse.period import Period
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.stored import StoredTable
@@ -126,7 +125,7 @@ def test_a_rebuilt_dimension_forgets_the_closures_of_the_old_one(spark, folder):
 def test_totals_count_nothing_twice_after_a_crash_a_repeat_or_a_stale_log(spark, folder):
     def apply(log: list[tuple]) -> list[tuple]:
         totals = monthly_sales_totals(folder, star.fact_sales(frame(spark, "sales_transactions", RECEIPTS)))
-        totals.apply(star.fact_sales(frame(spark, "transaction_changes", log), LOG_COLUMNS))
+        totals.apply(star.with_gross_amount(frame(spark, "transaction_changes", log)))
         return rows_of(totals.current().selectExpr("month(month)", "total_revenue", "transaction_count"))
 
     with crashing(BatchTable, "write", lambda table, number, rows: number == 1 and "total_revenue" in rows.columns):

@@ -1,7 +1,7 @@
 """Run the warehouse jobs from a shell or a scheduler.
 
-A target is a folder that holds the layers `operational`, `raw`, `warehouse` and `results`. The exit
-status is 0 on success, 1 if the data failed a check and 2 for a wrong call.
+A target is a folder in which each job keeps its layers, such as `raw`, `warehouse` and `results`. The
+exit status is 0 on success, 3 if the data failed a check, and another number on any other error.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
+from tillhouse.folders import Folder
 from tillhouse.period import REPORT_YEAR
 from tillhouse.plans import etl, operational, warehouses
+from tillhouse.plans.incremental import CurrentWarehouse, logs_between
 from tillhouse.plans.refresh import Target, refresh_from_csv_folder, resumable_refresh
 from tillhouse.plans.report import publish_report
 from tillhouse.schema import TABLES
@@ -25,10 +27,22 @@ from tillhouse.session import build_session
 from tillhouse.sources.csv_export import export_tables
 from tillhouse.sources.database import Database
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.layer import Layer
 from tillhouse.sources.profiles import table_profiles
+from tillhouse.streaming.changes import CategoryReturns, ChangeMonitor, RefundSettlement
+from tillhouse.streaming.ingest import CsvIngest
+from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
 
-SUCCESS, CHECK_FAILED = 0, 1
+SUCCESS, CHECK_FAILED = 0, 3
 SHOWN_ROWS = 200
+STREAM_JOBS = {
+    "csv_ingest": CsvIngest,
+    "monthly_sales": MonthlyStoreSales,
+    "fact_sales_item": LineFact,
+    "category_returns": CategoryReturns,
+    "change_monitor": ChangeMonitor,
+    "refund_settlement": RefundSettlement,
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -57,6 +71,18 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
     return _finish(warehouses.audit_star(target.warehouse))
 
 
+def build_keyed(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rebuild the partitioned, clustered star schema with surrogate keys from an extract."""
+    stored = warehouses.build_keyed(Extract(spark, options.extract), Layer(spark, f"{options.target}/keyed"))
+    return _finish(warehouses.audit_keyed(stored))
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Name the tables of a layer in Spark's catalog, for SQL users."""
+    Layer(spark, options.layer).publish(options.schema)
+    return SUCCESS
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the sales and returns report of a period from the warehouse."""
     target = _target(spark, options)
@@ -76,6 +102,25 @@ def resume(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def merge(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge an extract's change logs, or its differences from the previous extract, into the current tables."""
+    warehouse, extract = CurrentWarehouse(Folder(spark, options.target) / "current"), Extract(spark, options.extract)
+    warehouse.seed(extract)
+    if options.previous:
+        warehouse.apply(logs_between(Extract(spark, options.previous), extract, options.version))
+    else:
+        warehouse.apply(extract)
+    return _finish(warehouse.audit())
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a streaming job on the files in a landing folder, resuming where it last stopped."""
+    kind, folder = STREAM_JOBS[options.job], Folder(spark, options.target) / "streams" / options.job
+    job = kind(folder, Extract(spark, options.extract)) if kind is CategoryReturns else kind(folder)
+    job.follow(options.landing, options.every).awaitTermination()
+    return SUCCESS
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the operational tables of an extract as canonical CSV, and profile the files."""
     extract = Extract(spark, options.extract)
@@ -138,8 +183,19 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--start", type=date.fromisoformat, default=REPORT_YEAR.start)
         each.add_argument("--end", type=date.fromisoformat, default=REPORT_YEAR.end)
     command(resume, "extract", "target").add_argument("--run-id", required=True)
+    command(build_keyed, "extract", "target")
+    command(publish, "layer").add_argument("--schema", required=True)
     command(export, "extract", "output")
 
+    merging = command(merge, "extract", "target")
+    merging.add_argument("--previous", metavar="FOLDER", help="the extract of the last run, if there are no logs")
+    merging.add_argument("--version", type=int, help="with --previous: a number that rises with every extract")
+
+    streaming = command(stream, "landing", "target")
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
+    streaming.add_argument("--extract", metavar="FOLDER", help="the extract that category_returns starts from")
+
     querying = command(query, "extract")
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     querying.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
@@ -151,5 +207,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if "end" in options and options.end < options.start:
         parser.error("--end lies before --start")
+    if options.run is merge and (options.previous is None) != (options.version is None):
+        parser.error("--previous and --version go together")
+    if options.run is stream and STREAM_JOBS[options.job] is CategoryReturns and not options.extract:
+        parser.error(f"{options.job} needs --extract")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     return options.run(build_session(options.master), options)

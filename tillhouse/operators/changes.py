@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeyedRows
 
@@ -57,3 +58,18 @@ def _image(columns: Sequence[str]) -> str:
 def as_log(rows: DataFrame) -> DataFrame:
     """A table that was never changed, in log form."""
     return rows.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted")
+
+
+def changes_between(earlier: DataFrame, later: DataFrame, key: str, version: int) -> DataFrame:
+    """The changes that turn one full copy of a table into another, ready to be merged.
+
+    There is at most one for each key. All have `version` as their `change_id`, and none has a time.
+    """
+    details = [name for name in later.columns if name != key]
+    before = earlier.select(key, F.struct(*details).alias("before"))
+    after = later.select(key, F.struct(*details).alias("after"))
+    return (
+        before.join(after, key, "full")
+        .where("NOT before <=> after")
+        .selectExpr(f"{version}L AS change_id", "after IS NULL AS is_deleted", key, "after.*")
+    )

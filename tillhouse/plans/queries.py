@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.period import REPORT_YEAR
 from tillhouse.plans import etl, operational, refresh, report, warehouses
+from tillhouse.plans.incremental import CurrentWarehouse
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
@@ -53,3 +54,11 @@ def full_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = refresh.Target.at(spark, scratch_folder(spark, "refresh").path)
     _, results = refresh.refresh_deliveries(Extract(spark, data_dir)["csv_records"], target, REPORT_YEAR)
     return spark.createDataFrame([], _RETURNS_BY_DELIVERY) if results is None else results["returns_analysis"]
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed both facts and the customer dimension, merge all three change logs and audit the stored tables."""
+    extract, warehouse = Extract(spark, data_dir), CurrentWarehouse(scratch_folder(spark, "current"))
+    warehouse.seed(extract)
+    warehouse.apply(extract)
+    return warehouse.audit()

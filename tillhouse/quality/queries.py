@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import constraints, gate, inputs, keys, receipts, totals
+from tillhouse.quality import constraints, gate, inputs, keys, monitoring, receipts, totals
 from tillhouse.sources.extract import Extract
 
 
@@ -100,3 +100,18 @@ def audit_voucher_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.improper_redemptions(
         extract["voucher_redemptions"], extract["vouchers"], extract["sales_transactions"]
     )
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's receipts against the usual number, to show missed, partial and doubled loads."""
+    return monitoring.daily_volume(Extract(spark, data_dir)["sales_transactions"])
+
+
+def late_keyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts that were keyed in a week or more after the sale, going by their ids."""
+    return monitoring.late_keyed(Extract(spark, data_dir)["sales_transactions"])
+
+
+def stray_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities, tiers, payment methods, reasons and statuses that stray from their usual spelling."""
+    return monitoring.stray_spellings(Extract(spark, data_dir))

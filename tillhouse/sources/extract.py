@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import CUSTOMERS, RETURNS, TABLES, TRANSACTIONS, Kind, Table
 
+# Each change log and the table that it changes.
+CHANGE_LOGS = {"transaction_changes": TRANSACTIONS, "customer_changes": CUSTOMERS, "return_changes": RETURNS}
+
 
 def _columns(table: Table) -> str:
     return ", ".join(
@@ -22,9 +25,7 @@ def _change_log(table: Table) -> str:
 SCHEMAS = {
     **{name: _columns(table) for name, table in TABLES.items()},
     "csv_records": "record_id bigint, delivery string, table_name string, header string, line string",
-    "transaction_changes": _change_log(TRANSACTIONS),
-    "customer_changes": _change_log(CUSTOMERS),
-    "return_changes": _change_log(RETURNS),
+    **{name: _change_log(table) for name, table in CHANGE_LOGS.items()},
 }
 
 

@@ -57,6 +57,16 @@ class Layer(Mapping[str, DataFrame]):
         """Replace the given tables, side by side. Other tables of the layer are left alone."""
         run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def publish(self, schema: str) -> None:
+        """Let SQL users read each table as `schema.table`, creating the schema in Spark's catalog if it is absent.
+
+        The catalog gets views, so it sees every later replacement, and dropping them deletes no data.
+        """
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+        for name in self:
+            view, files = f"{_quoted(schema)}.{_quoted(name)}", _quoted((self.folder / name).uri)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
     def for_deliveries(self, names: Collection[str]) -> DeliveryLayer:
         return DeliveryLayer(self.spark, self.folder.path, names)
 
@@ -95,3 +105,7 @@ class DeliveryLayer(Layer):
 def _delivery_folder(name: str) -> str:
     """Delivery names are arbitrary text; one that would not make a safe folder name is hashed."""
     return f"of-{name}" if re.fullmatch(_PLAIN_NAME, name) else f"sha-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ def append_first_arrivals(log: BatchTable, batch: DataFrame, number: int) -> Dat
 class ChangeMonitor(StreamJob):
     """Stores each transaction change once, and counts volume, repeats, voids and back-dated sales by hour."""
 
+    sources = ("transaction_changes",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.log = BatchTable(folder / "change_log")
@@ -62,6 +66,8 @@ class RefundSettlement(StreamJob):
     any order, so its history is never gathered. A batch stores only the returns that it touches.
     """
 
+    sources = ("return_changes",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.log = BatchTable(folder / "change_log")
@@ -102,14 +108,16 @@ class RefundSettlement(StreamJob):
 class CategoryReturns(StreamJob):
     """Keeps returned units and paid refunds by month and category current, starting from an extract."""
 
-    def __init__(self, folder: Folder, returns: DataFrame, products: DataFrame, categories: DataFrame):
+    sources = ("return_changes",)
+
+    def __init__(self, folder: Folder, extract: Mapping[str, DataFrame]):
         super().__init__(folder)
-        self.categories = categories
+        self.categories = extract["categories"]
         self.totals = MaintainedTotals(
             folder,
-            returns.drop("transaction_id", "item_id", "customer_id", "return_reason"),
+            extract["product_returns"].drop("transaction_id", "item_id", "customer_id", "return_reason"),
             key="return_id",
-            summarize=lambda rows, per: monthly_category_returns(rows, products, per),
+            summarize=lambda rows, per: monthly_category_returns(rows, extract["products"], per),
             by=["month", "category_id"],
             count="return_count",
         )

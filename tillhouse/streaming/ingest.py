@@ -22,6 +22,8 @@ class CsvIngest(StreamJob):
     Records are judged alone, so keys and value rules are left to the batch checks.
     """
 
+    sources = ("csv_records",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.tables = {name: BatchTable(folder / name) for name in TABLES}

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.sources.extract import SCHEMAS
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere under a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 class StreamJob(ABC):
@@ -17,11 +24,18 @@ class StreamJob(ABC):
     What has to be remembered without limit is therefore kept in Parquet and not in the state store.
     """
 
+    sources: tuple[str, ...]
+    """The tables whose rows the job takes, in the order of its streams."""
     output_mode = "append"
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """`start` on the Parquet files that arrive in the folder `landing/<table>` of each source."""
+        streams = (file_stream(self.folder.spark, f"{landing}/{table}", SCHEMAS[table]) for table in self.sources)
+        return self.start(*streams, every=every)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The job takes a batch `every` interval, or else what has arrived and stops."""
         writer = (

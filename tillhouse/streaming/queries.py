@@ -14,35 +14,30 @@ from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV records into typed tables and a quarantine, and count what each holds."""
-    return replay(CsvIngest(scratch_folder(spark, "ingest")), Extract(spark, data_dir)["csv_records"])
+    return replay(CsvIngest(scratch_folder(spark, "ingest")), Extract(spark, data_dir))
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly totals after all receipts have arrived."""
-    job = MonthlyStoreSales(scratch_folder(spark, "monthly_sales"))
-    return replay(job, Extract(spark, data_dir)["sales_transactions"])
+    return replay(MonthlyStoreSales(scratch_folder(spark, "monthly_sales")), Extract(spark, data_dir))
 
 
 def stream_fact_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact, matched from separate streams of lines and headers."""
-    extract = Extract(spark, data_dir)
-    return replay(LineFact(scratch_folder(spark, "line_fact")), extract["sales_items"], extract["sales_transactions"])
+    return replay(LineFact(scratch_folder(spark, "line_fact")), Extract(spark, data_dir))
 
 
 def stream_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns by month and category after all changes to returns have arrived."""
-    extract, folder = Extract(spark, data_dir), scratch_folder(spark, "category_returns")
-    job = CategoryReturns(folder, extract["product_returns"], extract["products"], extract["categories"])
-    return replay(job, extract["return_changes"])
+    extract = Extract(spark, data_dir)
+    return replay(CategoryReturns(scratch_folder(spark, "category_returns"), extract), extract)
 
 
 def stream_change_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume, repeats, voids and back-dated sales of the transaction change stream."""
-    job = ChangeMonitor(scratch_folder(spark, "change_monitor"))
-    return replay(job, Extract(spark, data_dir)["transaction_changes"])
+    return replay(ChangeMonitor(scratch_folder(spark, "change_monitor")), Extract(spark, data_dir))
 
 
 def stream_refund_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each logged refund stands and how long it took to be processed."""
-    job = RefundSettlement(scratch_folder(spark, "refund_settlement"))
-    return replay(job, Extract(spark, data_dir)["return_changes"])
+    return replay(RefundSettlement(scratch_folder(spark, "refund_settlement")), Extract(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.scratch import scratch_folder
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, file_stream
 
 
 class Feed:
@@ -22,8 +24,7 @@ class Feed:
         if not any(name.startswith("wave=") for name in self._held.names()):
             # An empty file still makes a batch, so that the job creates its tables.
             rows.write.parquet((self._held / "wave=0").path)
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(self._landing.path)
+        self.stream = file_stream(spark, self._landing.path, rows.schema)
 
     def release(self, wave: int) -> None:
         files = self._held / f"wave={wave}"
@@ -31,12 +32,12 @@ class Feed:
             files.move_to(self._landing / str(wave))
 
 
-def replay(job: StreamJob, *tables: DataFrame, waves: int = 3) -> DataFrame:
-    """Feed every row of the tables to the job, out of order, and return the job's result.
+def replay(job: StreamJob, tables: Mapping[str, DataFrame], waves: int = 3) -> DataFrame:
+    """Feed every row of the job's source tables to it, out of order, and return its result.
 
     The job stops after each wave and resumes from its checkpoint for the next.
     """
-    feeds = run_together(job.folder.spark, lambda rows: Feed(rows, waves), tables)
+    feeds = run_together(job.folder.spark, lambda name: Feed(tables[name], waves), job.sources)
     for wave in range(waves):
         for feed in feeds:
             feed.release(wave)

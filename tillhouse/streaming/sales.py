@@ -20,6 +20,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class MonthlyStoreSales(StreamJob):
     """Keeps each store's monthly totals current. The state is one row per store and month, summed map-side."""
 
+    sources = ("sales_transactions",)
     output_mode = "complete"
 
     def __init__(self, folder: Folder, state_partitions: int = 4):
@@ -56,6 +57,8 @@ class LineFact(StreamJob):
     the parts of them that its new lines can match.
     """
 
+    sources = ("sales_items", "sales_transactions")
+
     LINE = ("item_id", "transaction_id", "product_id", "quantity", "line_total")
     HEADER = ("transaction_id", "transaction_date", "store_id", "customer_id")
     FACT = (*LINE[:3], *HEADER[1:], *LINE[3:])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.tables import clean_table, conform_raw
-from tillhouse.operators.changes import LOG_COLUMNS
 from tillhouse.schema import CUSTOMERS, ITEMS, PRODUCTS, RETURNS, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
@@ -97,7 +96,7 @@ def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     fact = DatedTable(scratch_folder(spark, "fact_sales"), "transaction_date", "transaction_id")
     fact.create(mergeable(star.fact_sales(extract["sales_transactions"])))
-    fact.merge(star.fact_sales(extract["transaction_changes"], LOG_COLUMNS))
+    fact.merge(star.with_gross_amount(extract["transaction_changes"]))
     return fact.read()
 
 
@@ -114,7 +113,7 @@ def incremental_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     folder = scratch_folder(spark, "monthly_sales")
     totals = restatements.monthly_sales_totals(folder, star.fact_sales(extract["sales_transactions"]))
-    totals.apply(star.fact_sales(extract["transaction_changes"], LOG_COLUMNS))
+    totals.apply(star.with_gross_amount(extract["transaction_changes"]))
     return restatements.restated_months(totals)
 
 

@@ -54,7 +54,12 @@ def dim_product(products: DataFrame, categories: DataFrame, per: Sequence[str] =
 
 
 def fact_sales(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    return transactions.select(*per, *TRANSACTIONS.columns).withColumnRenamed("total_amount", "gross_amount")
+    return with_gross_amount(transactions.select(*per, *TRANSACTIONS.columns))
+
+
+def with_gross_amount(receipts: DataFrame) -> DataFrame:
+    """Receipts, or changes to them, with their total under the name that the warehouse gives it."""
+    return receipts.withColumnRenamed("total_amount", "gross_amount")
 
 
 def fact_sales_item(items: DataFrame, transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
