@@ -17,7 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.frames import row_counts
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import KeyedRows, repeats, splittable_join
+from tillhouse.operators.joins import KeyedRows, repeats, splittable_join, within_ranges_of
 from tillhouse.operators.ordered import as_of, next_row, previous_row, running_max, running_sum, scan, surrogate_keys
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.scratch import materialize_and_measure
@@ -106,6 +106,15 @@ def test_keyed_rows_divide_a_table(spark, keys):
     assert rows_of(keyed.excluding(table)) == [(key,) for key in range(6) if key not in keys]
 
 
+@pytest.mark.parametrize(("probed", "read"), [([0, 90, 91], 3), (list(range(0, 160, 2)), 159)], ids=["few", "many"])
+def test_history_is_narrowed_to_clusters_of_ids_and_never_loses_a_match(spark, probed, read):
+    history = spark.range(200).selectExpr("id * 5000000 AS id")
+    probe = history.where((F.col("id") / 5_000_000).isin(probed))
+    narrowed = rows_of(within_ranges_of(history, probe, "id"))
+    assert len(narrowed) == read
+    assert set(rows_of(probe)) <= set(narrowed)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = Random(6).sample(range(1_000), 400)
     links = [*pairwise(nodes[:100]), *((nodes[100], leaf) for leaf in nodes[101:390]), *pairwise(nodes[390:] * 2)]

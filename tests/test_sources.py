@@ -103,6 +103,13 @@ def test_the_database_gives_back_exactly_what_was_appended(spark, awkward_dir):
     database.append_all(Extract(spark, awkward_dir))
     for name, back in database.read_all().items():
         assert rows_of(back) == in_order(rows[name])
+
+
+def test_a_stopped_append_is_completed_by_a_rerun_and_read_in_parallel(spark, medium_dir):
+    database, items = configured_database(spark), Extract(spark, medium_dir)["sales_items"]
+    database.append(ITEMS, items.where("quantity > 1"))
+    database.append(ITEMS, items)
+    assert rows_of(database.read(ITEMS)) == rows_of(items)
     assert database.read(ITEMS).selectExpr("spark_partition_id()").distinct().count() > 1
 
 

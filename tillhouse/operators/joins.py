@@ -12,6 +12,10 @@ from tillhouse.scratch import materialize_and_measure
 # As a hash table, this many rows of one or two numbers take under 200 MB.
 BROADCAST_ROWS = 2_000_000
 
+# About the ids of one Parquet row group, and as many ranges as are still cheap to test on every row.
+_IDS_PER_RANGE = 1_000_000
+_MAX_RANGES = 50
+
 
 def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
@@ -39,15 +43,25 @@ def broadcast_if_small(rows: DataFrame, row_count: int, limit: int | None = None
     return F.broadcast(rows) if row_count <= (limit or BROADCAST_ROWS) else rows
 
 
-def within_range_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
+def within_ranges_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
     """The rows of `history` that can match `probe` on an integer column; None if there are none.
 
-    The bounds reach the Parquet scan, which skips the files and row groups that lie outside them.
+    The ranges reach the Parquet scan, which skips the files and row groups outside them. Each cluster
+    of ids gets its own, so a few old ids in a batch do not make it read everything since. Ids that are
+    scattered more widely than that are covered by one range.
     """
     if history is None:
         return None
-    lowest, highest = probe.selectExpr(f"min({column})", f"max({column})").first()
-    return None if lowest is None else history.where(F.col(column).between(lowest, highest))
+    clusters = (
+        probe.dropna(subset=column)
+        .groupBy(F.expr(f"{column} DIV {_IDS_PER_RANGE}"))
+        .agg(F.min(column).alias("lowest"), F.max(column).alias("highest"))
+    )
+    ranges = clusters.take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = clusters.selectExpr("min(lowest) AS lowest", "max(highest) AS highest").collect()
+    wanted = " OR ".join(f"({column} >= {each.lowest} AND {column} <= {each.highest})" for each in ranges)
+    return history.where(wanted) if ranges else None
 
 
 class KeyedRows:

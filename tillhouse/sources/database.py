@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.schema import TABLES, Table, load_order
+from tillhouse.scratch import materialize
 
 URL_SETTING = "spark.tillhouse.database.url"
 ROWS_PER_CALL = 10_000
 
 
+class _Extent(NamedTuple):
+    """A table's number of rows and the range of its primary key."""
+
+    rows: int
+    lowest: int | None
+    highest: int | None
+
+
 @dataclass(frozen=True)
 class Database:
     """A database address, JDBC `options` such as user and password, and its own names for the tables.
@@ -30,31 +41,36 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """Every row and column, read in parallel over ranges of the primary key."""
-        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.key)
-        bounds = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {self._name(table)}) bounds"
-        lowest, highest = self._load(bounds).first()
-        if lowest is None:
+        extent = self._extent(table)
+        if extent.lowest is None:
             return self._load(self._name(table))
         return self._load(
             self._name(table),
             partitionColumn=table.key,
             # The bounds only place the cuts, and Spark takes them as signed 64-bit numbers.
-            lowerBound=min(int(lowest), 2**63 - 1),
-            upperBound=min(int(highest), 2**63 - 1),
-            numPartitions=self.connections,
+            lowerBound=min(int(extent.lowest), 2**63 - 1),
+            upperBound=min(int(extent.highest), 2**63 - 1),
+            numPartitions=min(self.connections, math.ceil(extent.rows / ROWS_PER_CALL)),
         )
 
     def read_all(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, run_together(self.spark, self.read, TABLES.values())))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append rows, creating the table if it is absent.
+        """Append the rows whose primary key is not stored yet, creating the table if it is absent.
 
-        Each task commits once, so a task that dies leaves nothing behind. Only a primary key in the
-        database guards against the task that is lost just after its commit and then runs again.
+        Each task commits once, so a load that stopped is completed by running it again. A task that is
+        lost just after its commit runs twice. A primary key in the database refuses the second copy;
+        where there is none, the final count shows it and the load fails.
         """
-        writer = rows.write.options(batchsize=ROWS_PER_CALL, numPartitions=self.connections)
-        writer.jdbc(self.url, self._name(table), mode="append", properties=dict(self.options))
+        self._write(table, rows.limit(0))
+        before = self._extent(table).rows
+        if before:
+            rows = materialize(rows.join(self.read(table).select(table.key), table.key, "left_anti"))
+        self._write(table, rows)
+        expected, stored = before + rows.count(), self._extent(table).rows
+        if stored != expected:
+            raise RuntimeError(f"{self._name(table)} holds {stored} rows after the load instead of {expected}")
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append the eight tables, parents before children."""
@@ -64,6 +80,15 @@ class Database:
     def _name(self, table: Table) -> str:
         return self.table_names.get(table.name, table.name)
 
+    def _extent(self, table: Table) -> _Extent:
+        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.key)
+        measures = f"count(*) AS row_total, min({key}) AS lowest, max({key}) AS highest"
+        return _Extent(*self._load(f"(SELECT {measures} FROM {self._name(table)}) measured").first())
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        writer = rows.write.options(batchsize=ROWS_PER_CALL, numPartitions=self.connections)
+        writer.jdbc(self.url, self._name(table), mode="append", properties=dict(self.options))
+
     def _load(self, relation: str, **options) -> DataFrame:
         reader = self.spark.read.options(fetchsize=ROWS_PER_CALL, **options)
         return reader.jdbc(self.url, relation, properties=dict(self.options))

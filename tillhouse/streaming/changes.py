@@ -13,7 +13,7 @@ from tillhouse.functions.calendar import hour_of
 from tillhouse.functions.money import TOTAL, is_processed
 from tillhouse.operators.changes import latest
 from tillhouse.operators.frames import add_up, union_all
-from tillhouse.operators.joins import within_range_of
+from tillhouse.operators.joins import within_ranges_of
 from tillhouse.sources.batches import BatchTable, SnapshotTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import with_category_name
@@ -27,7 +27,7 @@ def append_first_arrivals(log: BatchTable, batch: DataFrame, number: int) -> Dat
     the shuffle, which a streaming `dropDuplicates` would not do.
     """
     fresh = batch.distinct()
-    seen = within_range_of(log.read(before=number), batch, "change_id")
+    seen = within_ranges_of(log.read(before=number), batch, "change_id")
     if seen is not None:
         fresh = fresh.join(seen, "change_id", "left_anti")
     return log.write_and_read(number, fresh.sortWithinPartitions("change_id"))
@@ -84,7 +84,7 @@ class RefundSettlement(StreamJob):
             "struct(change_id, state) AS newest",
             "if(state = 'processed', struct(change_id, changed_at, return_date), NULL) AS processed",
         )
-        stored = within_range_of(self.status.read(before=number), progress, "return_id")
+        stored = within_ranges_of(self.status.read(before=number), progress, "return_id")
         if stored is not None:
             touched = stored.join(progress.select("return_id").distinct(), "return_id", "left_semi")
             progress = union_all([progress, latest(touched, "return_id", version="change_count")])
@@ -93,7 +93,7 @@ class RefundSettlement(StreamJob):
             F.max("newest").alias("newest"),
             F.min("processed").alias("processed"),
         )
-        self.status.write(number, combined)
+        self.status.write(number, combined.sortWithinPartitions("return_id"))
 
     def result(self) -> DataFrame:
         return latest(self.status.read(), "return_id", version="change_count").selectExpr(

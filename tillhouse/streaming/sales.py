@@ -9,7 +9,7 @@ from tillhouse.analytics.sales import monthly_sales
 from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import within_range_of
+from tillhouse.operators.joins import within_ranges_of
 from tillhouse.sources.batches import BatchTable, SnapshotTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import fact_sales
@@ -76,7 +76,7 @@ class LineFact(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = batch.where("NOT is_line").select(*self.HEADER).sortWithinPartitions("transaction_id")
         new_lines = batch.where("is_line").select(*self.LINE)
-        earlier = within_range_of(self.headers.read(before=number), new_lines, "transaction_id")
+        earlier = within_ranges_of(self.headers.read(before=number), new_lines, "transaction_id")
         headers = union_all([self.headers.write_and_read(number, arrived), earlier]).selectExpr("*", "true AS matched")
 
         lines = union_all([new_lines, self.waiting.read(before=number)])
