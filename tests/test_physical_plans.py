@@ -24,6 +24,13 @@ def test_the_period_of_a_sql_call_reaches_the_scan_which_reads_only_what_it_need
     assert "customer_id" not in plan
 
 
+@pytest.mark.parametrize("name", ["returns_analysis", "top_products_by_store", "stock_cover"])
+def test_lines_are_read_only_within_the_receipt_ids_of_the_period(spark, small_dir, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = executed_plan(QUERIES[name](spark, small_dir))
+    assert re.search(r"sales_items.parquet.*PushedFilters.*GreaterThanOrEqual\(transaction_id", plan)
+
+
 def test_a_period_prunes_the_partitions_of_a_monthly_fact(spark, folder):
     fact = DatedTable(folder / "fact", "transaction_date", "transaction_id")
     fact.create(frame(spark, "sales_transactions", [receipt(1, "2024-01-05"), receipt(2, "2024-02-05")]))

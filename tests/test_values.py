@@ -14,6 +14,7 @@ from tests.awkward import ODD_FIELDS
 from tests.support import frame, rows_of
 from tillhouse.functions import values
 from tillhouse.functions.display import format_for_display
+from tillhouse.functions.money import exact_money
 from tillhouse.functions.text import folded, label
 
 
@@ -60,6 +61,12 @@ def test_money_is_rounded_half_up_and_null_beyond_its_precision(spark, numerals)
     assert read(spark, values.decimal("text", "decimal(12,2)"), numerals) == dict.fromkeys(numerals) | fitting
 
 
+def test_floating_point_amounts_become_the_decimals_they_print_as(spark):
+    amounts = ["0.1", "-19.99", "1.015", "999999999999.99", "1e19", "0", "1e-7"]
+    rows = frame(spark, "text string, amount double", zip(amounts, amounts))
+    assert dict(exact_money(rows).collect()) == {text: Decimal(text) for text in amounts}
+
+
 def test_only_real_iso_days_are_dates(spark):
     readable = ["2024-02-29", " 2024-02-29\r", "2024-02-29T25:00", "2024-02-29 soon"]
     unreadable = ["2023-02-29", "2024", "2024-2-9", "29/02/2024", "2024-02-29x", "0000-01-01", ""]

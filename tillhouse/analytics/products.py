@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.returns import product_activity
 from tillhouse.functions.calendar import month_of
 from tillhouse.functions.money import or_zero, percent, ratio, total
 from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.ordered import running_sum, scan
-from tillhouse.warehouse.star import fact_sales_item, with_category_name
+from tillhouse.period import Period
+from tillhouse.warehouse.star import fact_sales_item, sold_in, with_category_name
 
 
 def category_margin(items: DataFrame, transactions: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -70,24 +75,13 @@ def revenue_share(items: DataFrame) -> DataFrame:
     )
 
 
-def stock_cover(
-    products: DataFrame, items: DataFrame, transactions: DataFrame, returns: DataFrame, days: int = 90
-) -> DataFrame:
+def stock_cover(source: Mapping[str, DataFrame], days: int = 90) -> DataFrame:
     """How long each active product's stock lasts at its net sales of the last `days` days of trading."""
-    last_day = transactions.agg(F.max("transaction_date")).scalar()
-
-    def recent(rows: DataFrame, column: str) -> DataFrame:
-        return rows.where(F.datediff(last_day, column).between(0, days - 1))
-
-    lines = fact_sales_item(items, recent(transactions, "transaction_date"))
-    sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("sold_qty"))
-    returned = recent(returns, "return_date").groupBy("product_id").agg(F.sum("return_quantity").alias("returned_qty"))
-    cover = f"CASE WHEN sold_qty > returned_qty THEN stock_quantity * {days}D / (sold_qty - returned_qty) END"
-    return (
-        products.where("is_active")
-        .select("product_id", "stock_quantity")
-        .join(sold, "product_id", "left")
-        .join(returned, "product_id", "left")
-        .fillna(0, ["sold_qty", "returned_qty"])
-        .withColumn("days_of_cover", F.expr(cover))
-    )
+    last_day = source["sales_transactions"].agg(F.max("transaction_date")).first()[0] or date.max
+    recent = Period(last_day - timedelta(days - 1), last_day)
+    sales = sold_in(source, recent)
+    lines = fact_sales_item(sales["sales_items"], sales["sales_transactions"])
+    activity = product_activity(source["products"].where("is_active"), lines, source["product_returns"], recent)
+    net_units = F.col("sold_qty") - F.col("returned_qty")
+    cover = F.when(net_units > 0, F.col("stock_quantity").cast("double") * days / net_units)
+    return activity.select("product_id", "stock_quantity", "sold_qty", "returned_qty", cover.alias("days_of_cover"))

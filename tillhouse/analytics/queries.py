@@ -8,7 +8,7 @@ from tillhouse.analytics import baskets, customers, estimates, growth, procedure
 from tillhouse.period import CALENDAR, REPORT_YEAR, Period
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
-from tillhouse.warehouse.star import StarSchema
+from tillhouse.warehouse.star import StarSchema, sold_in
 
 
 def _star(spark: SparkSession, data_dir: str) -> StarSchema:
@@ -23,7 +23,7 @@ def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return rate and processed refunds by category in 2024, called from SQL."""
-    procedures.register(spark, _star(spark, data_dir), "returns_analysis")
+    procedures.register(spark, StarSchema(spark, sold_in(Extract(spark, data_dir), REPORT_YEAR)), "returns_analysis")
     return procedures.call(spark, "returns_analysis", REPORT_YEAR)
 
 
@@ -67,8 +67,8 @@ def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales, returns and processed refunds in 2024."""
-    star = _star(spark, data_dir)
-    catalogue = Extract(spark, data_dir)["products"].select("product_id", "category_id")
+    source = sold_in(Extract(spark, data_dir), REPORT_YEAR)
+    star, catalogue = StarSchema(spark, source), source["products"].select("product_id", "category_id")
     return returns.product_activity(catalogue, star["fact_sales_item"], star["fact_returns"], REPORT_YEAR)
 
 
@@ -101,9 +101,8 @@ def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten products with the highest gross sales in 2024."""
-    extract = Extract(spark, data_dir)
-    receipts = extract["sales_transactions"].where(REPORT_YEAR.holds("transaction_date"))
-    return products.top_by_store(extract["sales_items"], receipts, extract["products"])
+    source = sold_in(Extract(spark, data_dir), REPORT_YEAR)
+    return products.top_by_store(source["sales_items"], source["sales_transactions"], source["products"])
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +112,7 @@ def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each active product's stock lasts at its net sales of the last 90 days."""
-    extract = Extract(spark, data_dir)
-    return products.stock_cover(
-        extract["products"], extract["sales_items"], extract["sales_transactions"], extract["product_returns"]
-    )
+    return products.stock_cover(Extract(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

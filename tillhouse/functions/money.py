@@ -13,7 +13,15 @@ UNROUNDED = "decimal(30,10)"
 def exact_money(rows: DataFrame) -> DataFrame:
     """Turn the raw layer's floating-point amounts into decimals. Decimal amounts stay as they are."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: F.col(name).try_cast(UNROUNDED) for name in doubles}) if doubles else rows
+    return rows.withColumns({name: _as_decimal(name) for name in doubles}) if doubles else rows
+
+
+def _as_decimal(amount: str) -> Column:
+    # Spark casts a double by way of its text, which is slow. Whole cents, the usual case, go by way of an integer.
+    cents = f"rint({amount} * 100)"
+    quickly = f"cast(cast(bigint({cents}) AS decimal(15,0)) * 0.01 AS {UNROUNDED})"
+    is_usual = f"abs({amount}) < 1e12 AND {cents} / 100 = {amount}"
+    return F.expr(f"if({is_usual}, {quickly}, try_cast({amount} AS {UNROUNDED}))")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.operators.joins import KeyedRows
 
 LOG_COLUMNS = ("change_id", "changed_at", "is_deleted")
@@ -26,9 +27,9 @@ def latest(rows: DataFrame, key: str, version: str = "change_id") -> DataFrame:
     return rows.selectExpr("*", age).where("_age = 1").drop("_age")
 
 
-def deciding_changes(changes: DataFrame, key: str) -> KeyedRows:
+def deciding_changes(changes: DataFrame, key: str, into: Folder | None = None) -> KeyedRows:
     """The latest change to each key of a log."""
-    return KeyedRows(latest(changes, key), key)
+    return KeyedRows(latest(changes, key), key, into=into)
 
 
 def effects(current: DataFrame, changes: KeyedRows, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.scratch import materialize_and_measure
 
 # As a hash table, this many rows of one or two numbers take under 200 MB.
@@ -43,24 +44,27 @@ def broadcast_if_small(rows: DataFrame, row_count: int, limit: int | None = None
     return F.broadcast(rows) if row_count <= (limit or BROADCAST_ROWS) else rows
 
 
+def within_span_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies between its lowest and highest value in `probe`; no other can match.
+
+    The bounds are fetched at once, because only constants reach the Parquet scan and let it skip files.
+    """
+    return rows.where(F.col(column).between(*probe.agg(F.min(column), F.max(column)).first()))
+
+
 def within_ranges_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
-    """The rows of `history` that can match `probe` on an integer column; None if there are none.
+    """Like `within_span_of`, for a small batch of integer ids; None if no row of `history` can match.
 
-    The ranges reach the Parquet scan, which skips the files and row groups outside them. Each cluster
-    of ids gets its own, so a few old ids in a batch do not make it read everything since. Ids that are
-    scattered more widely than that are covered by one range.
+    Each cluster of ids gets a range of its own, so that a few old ids do not make a batch read
+    everything that was stored since. Ids that are scattered too widely for that share one range.
     """
     if history is None:
         return None
-    clusters = (
-        probe.dropna(subset=column)
-        .groupBy(F.expr(f"{column} DIV {_IDS_PER_RANGE}"))
-        .agg(F.min(column).alias("lowest"), F.max(column).alias("highest"))
-    )
-    ranges = clusters.take(_MAX_RANGES + 1)
+    clusters = probe.dropna(subset=column).groupBy(F.expr(f"{column} DIV {_IDS_PER_RANGE}"))
+    ranges = clusters.agg(F.min(column), F.max(column)).take(_MAX_RANGES + 1)
     if len(ranges) > _MAX_RANGES:
-        ranges = clusters.selectExpr("min(lowest) AS lowest", "max(highest) AS highest").collect()
-    wanted = " OR ".join(f"({column} >= {each.lowest} AND {column} <= {each.highest})" for each in ranges)
+        return within_span_of(history, probe, column)
+    wanted = " OR ".join(f"({column} >= {lowest} AND {column} <= {highest})" for _, lowest, highest in ranges)
     return history.where(wanted) if ranges else None
 
 
@@ -68,12 +72,13 @@ class KeyedRows:
     """Stored rows with a unique key, such as a day's changes, for looking them up in a much larger table.
 
     The large table is read only within the range of the keys, and is not shuffled if they are few.
+    `into` and `measures` are those of `scratch.materialize_and_measure`.
     """
 
-    def __init__(self, rows: DataFrame, key: str, **measures: str):
+    def __init__(self, rows: DataFrame, key: str, *, into: Folder | None = None, **measures: str):
         self.key = key
         self.rows, self.measured = materialize_and_measure(
-            rows, keys="count(*)", lowest=f"min({key})", highest=f"max({key})", **measures
+            rows, into=into, keys="count(*)", lowest=f"min({key})", highest=f"max({key})", **measures
         )
 
     @property

@@ -10,7 +10,7 @@ from tillhouse.plans.incremental import CurrentWarehouse
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
-from tillhouse.warehouse.star import StarSchema
+from tillhouse.warehouse.star import StarSchema, sold_in
 
 _RETURNS_BY_DELIVERY = """delivery string, category_id string, category_name string, sold_quantity bigint,
     returned_quantity bigint, return_rate_pct double, revenue_impact double"""
@@ -45,7 +45,7 @@ def build_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales and returns report for 2024."""
-    star = StarSchema(spark, Extract(spark, data_dir))
+    star = StarSchema(spark, sold_in(Extract(spark, data_dir), REPORT_YEAR))
     return report.publish_report(star, Layer.scratch(spark, "reports"))
 
 

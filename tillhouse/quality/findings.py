@@ -25,6 +25,10 @@ class Check(NamedTuple):
         """The SQL of a finding's columns, given that of its number of violations."""
         return {**{key: f"'{value}'" for key, value in zip(CHECK_COLUMNS, self)}, "violations": f"bigint({violations})"}
 
+    def broken_by(self, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+        """The finding that each of `rows` is a violation."""
+        return fan_out(rows.groupBy(*per).count(), per, [self.finding("count")])
+
 
 class QualityError(ValueError):
     """Raised by a gate. `issues` describes each failed check."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.cleaning.ids import id_modes, normalized_cells
 from tillhouse.cleaning.tables import clean_records, clean_table
-from tillhouse.operators.frames import fan_out, stack
+from tillhouse.operators.frames import stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
 from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
@@ -34,10 +34,10 @@ def table_report(tables: Mapping[str, DataFrame], *, strict: bool = False) -> Da
     items, checks = cleaned[ITEMS.name], list(GATE_CHECKS)
     findings = [table_key_findings(cleaned)]
     if {"quantity", "unit_price", "line_total"} <= set(items.columns):
-        findings.append(fan_out(wrong_line_totals(items), [], [LINE_TOTAL.finding("1")]))
+        findings.append(LINE_TOTAL.broken_by(wrong_line_totals(items)))
     if strict:
         wrong_receipts = wrong_transaction_totals(cleaned[TRANSACTIONS.name], items)
-        findings += [*constraint_findings(tables), fan_out(wrong_receipts, [], [TRANSACTION_TOTAL.finding("1")])]
+        findings += [*constraint_findings(tables), TRANSACTION_TOTAL.broken_by(wrong_receipts)]
         checks.append(TRANSACTION_TOTAL)
     return tabulate(findings, checks, items.sparkSession.range(1, numPartitions=1).select())
 
@@ -62,7 +62,7 @@ def delivery_report(
     wrong_lines = wrong_line_totals(line_amounts(records, whole_quantities))
     findings = [
         key_findings(normalized_cells(records, modes, KEY_FIELDS, per), per),
-        fan_out(wrong_lines, per, [LINE_TOTAL.finding("1")]),
+        LINE_TOTAL.broken_by(wrong_lines, per),
     ]
     if not strict:
         return tabulate(findings, GATE_CHECKS, deliveries(records))
@@ -81,5 +81,5 @@ def _strict_findings(records: DataFrame, modes: DataFrame) -> list[DataFrame]:
     wrong_receipts = wrong_transaction_totals(receipts, lines, ["delivery"])
     return [
         stack(declared, "check_name").select("delivery", *CHECK_COLUMNS, "violations"),
-        fan_out(wrong_receipts, ["delivery"], [TRANSACTION_TOTAL.finding("1")]),
+        TRANSACTION_TOTAL.broken_by(wrong_receipts, ["delivery"]),
     ]

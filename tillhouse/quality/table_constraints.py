@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillhouse.cleaning.tables import apply_defaults
 from tillhouse.functions import values
 from tillhouse.functions.text import folded
 from tillhouse.operators.frames import fan_out
@@ -20,7 +21,7 @@ def constraint_findings(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The breaches, zeros included, of each mandatory column, domain, value rule and unique key."""
     findings = []
     for name, table in TABLES.items():
-        rows = _with_declared_types(tables[name], table)
+        rows = _with_declared_types(apply_defaults(tables[name], table), table)
         findings.append(_row_findings(rows, table))
         if table.unique:
             findings.append(_unique_key_finding(rows, table))
@@ -34,7 +35,7 @@ def _with_declared_types(rows: DataFrame, table: Table) -> DataFrame:
         if field.name in types:
             given, value = field.name, _declared_value(field, types[field.name])
         else:
-            given = value = f"cast({field.default or 'NULL'} AS {field.domain.sql_type})"
+            given = value = f"cast(NULL AS {field.domain.sql_type})"
         columns += [f"{given} IS NOT NULL AS has_{field.name}", f"{value} AS {field.name}"]
     return rows.selectExpr(*columns)
 

@@ -17,11 +17,16 @@ _workspaces: dict[tuple[str, str | None], str] = {}
 _workspaces_lock = Lock()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this program, and so see its machine's own files."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, unused place under the folder named by `spark.checkpoint.dir`. It lasts until the program ends."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared and context.master.partition("[")[0] != "local":
+    if not shared and not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     owner = (context.applicationId, shared)
     with _workspaces_lock:
@@ -30,23 +35,27 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, f"{_workspaces[owner]}/{label}-{uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, into: Folder | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back.
 
     Besides cutting the lineage, this tells Spark the true size of the result, so a later join
-    broadcasts it if it is small and shuffles it if it is not.
+    broadcasts it if it is small and shuffles it if it is not. A job that never ends names a folder
+    to write `into` again and again, so that its scratch tables do not pile up.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    path = (into or scratch_folder(spark, "rows")).path
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, mode="overwrite" if into else "error")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, /, *, keep: str = "true", **measures: str) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, /, *, keep: str = "true", into: Folder | None = None, **measures: str
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return SQL aggregates that are taken on the way, at no further pass.
 
     All rows are measured, but only those that meet the condition `keep` are stored.
     """
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return materialize(observed.where(keep)), observation.get
+    return materialize(observed.where(keep), into), observation.get

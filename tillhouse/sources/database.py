@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
+from tillhouse.folders import Folder
 from tillhouse.schema import TABLES, Table, load_order
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, runs_in_one_process
 
 URL_SETTING = "spark.tillhouse.database.url"
 ROWS_PER_CALL = 10_000
@@ -97,14 +98,14 @@ class Database:
 def configured_database(spark: SparkSession) -> Database:
     """The database at `spark.tillhouse.database.url`.
 
-    A single-process session without the setting gets a new, embedded Derby database. No other
-    process can open that, so a cluster has to name a real one.
+    A single-process session without the setting gets a new, embedded Derby database, which lasts until
+    the program ends. No other process can open that, so a cluster has to name a real one.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    home = tempfile.mkdtemp(prefix="tillhouse-derby-")
+    home = Folder(spark, f"file:{tempfile.gettempdir()}").new_temporary("tillhouse-derby").path.removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     url = f"jdbc:derby:{home}/operational"
     spark.read.jdbc(f"{url};create=true", "sys.systables")

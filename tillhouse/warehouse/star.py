@@ -6,10 +6,13 @@ operational tables alike. `per` names columns, such as `delivery`, within which
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import within_span_of
+from tillhouse.period import Period
 from tillhouse.schema import CUSTOMERS, TRANSACTIONS
 from tillhouse.warehouse.calendar import calendar
 
@@ -76,6 +79,17 @@ def fact_returns(returns: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return returns.select(*per, *ids, *details)
 
 
+def sold_in(source: Mapping[str, DataFrame], period: Period) -> Mapping[str, DataFrame]:
+    """The source tables with only the receipts of a period, for reports that do not read stored facts.
+
+    Lines have no date to filter on. Receipt ids roughly follow dates, though, so the span of the
+    period's ids keeps most other lines from being read and shuffled. The join drops the rest.
+    """
+    receipts = source["sales_transactions"].where(period.holds("transaction_date"))
+    lines = within_span_of(source["sales_items"], receipts, "transaction_id")
+    return ChainMap({"sales_transactions": receipts, "sales_items": lines}, source)
+
+
 class StarSchema(Mapping[str, DataFrame]):
     """The seven tables as queries over source tables, each planned when asked for."""
 

@@ -35,6 +35,7 @@ class MaintainedTotals:
         self._summarize, self._by, self._count = summarize, list(by), count
         self._totals = BatchTable(folder / "totals")
         self._effects = BatchTable(folder / "effects")
+        self._incoming = folder / "_incoming"
         if not self._totals.numbers():
             self._totals.write(0, summarize(base, []))
 
@@ -47,14 +48,18 @@ class MaintainedTotals:
     def apply(self, changes: DataFrame) -> None:
         """Bring the totals up to date. The new totals are the commit: if they are not stored, nothing counts."""
         version = self._totals.numbers()[-1] + 1
-        deciding = deciding_changes(changes.select("change_id", "is_deleted", *self._base.columns), self._key)
+        log = changes.select("change_id", "is_deleted", *self._base.columns)
+        deciding = deciding_changes(log, self._key, into=self._incoming)
         applied = self._effects.write_and_read(version, effects(self._history(version), deciding, self._base.columns))
+        totals = add_up([self._totals.read_last(before=version), self._adjustments(applied)], self._by)
+        self._totals.write(version, totals.where(f"{self._count} > 0"))
+
+    def _adjustments(self, applied: DataFrame) -> DataFrame:
+        """The sums of the rows that the changes bring, and the negated sums of those that they replace."""
         signed = applied.selectExpr("stack(2, 1, after, -1, before) AS (sign, image)").where("image IS NOT NULL")
         moves = self._summarize(signed.select("sign", "image.*"), ["sign"])
         sums = (name for name in moves.columns if name not in (*self._by, "sign"))
-        moves = moves.selectExpr(*self._by, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in sums))
-        totals = add_up([self._totals.read_last(before=version), moves], self._by)
-        self._totals.write(version, totals.where(f"{self._count} > 0"))
+        return moves.selectExpr(*self._by, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in sums))
 
     def _history(self, version: int) -> DataFrame:
         """The base rows and every change that took effect before `version`, in log form."""
