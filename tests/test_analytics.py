@@ -39,7 +39,7 @@ def test_a_month_without_sales_shifts_the_yearly_comparison_but_not_like_for_lik
     assert [row.prior_year_revenue for row in metrics.collect()] == [None] * 12 + [1]
 
     with_new_store = sales_fact(spark, [*receipts, receipt(99, "2024-02-01", 7, store=2)])
-    february = growth.like_for_like(with_new_store, 2024).where("month = DATE'2024-02-01'")
+    february = growth.like_for_like(with_new_store, REPORT_YEAR).where("month = DATE'2024-02-01'")
     assert rows_of(february, "prior_year_revenue", "growth_pct", "like_for_like_pct") == [(2, 900, 550)]
 
 

@@ -152,7 +152,10 @@ def test_a_stopped_refresh_resumes_with_the_tables_it_had_not_finished(spark, ex
     target.warehouse.replace("fact_sales", spark.range(1))
     with crashing(Layer, "replace", lambda layer, name, rows: name == "fact_sales"):
         run("resume", "--extract", extract, "--target", tmp_path, "--run-id", "monday")
+    with pytest.raises(RuntimeError, match="did not finish"):
+        run("report", "--target", tmp_path)
     assert resumable_refresh(source, target, "monday") == ["fact_sales"]
+    target.warehouse.require_complete()
     months = reconcile(source, target).collect()
     assert len(months) == 4
     assert all(row.source_rows == row.raw_rows == row.warehouse_rows for row in months)
@@ -199,7 +202,22 @@ def test_a_query_and_an_export_write_where_they_are_told(spark, extract, tmp_pat
     assert {folder.name for folder in (tmp_path / "csv").iterdir()} == set(TABLES)
 
 
-def test_a_reversed_period_is_refused_before_spark_starts(tmp_path, capsys):
+def test_a_query_takes_a_period(spark, extract, tmp_path):
+    february = ("--start", "2024-02-01", "--end", "2024-02-29")
+    assert run("query", "sales_metrics", *february, "--extract", extract, "--output", tmp_path / "out") == SUCCESS
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "total_revenue", "mom_revenue_pct") == [(1800, None)]
+
+
+@pytest.mark.parametrize(
+    ("call", "message"),
+    [
+        ("report --target t --start 2024-02-01 --end 2024-01-01", "before it starts"),
+        ("query dim_store --extract e --start 2024-01-01 --end 2024-02-01", "takes no period"),
+        ("merge --extract e --target t --previous p", "go together"),
+        ("stream category_returns --landing l --target t", "needs --extract"),
+    ],
+)
+def test_a_wrong_call_is_refused_before_spark_starts(capsys, call, message):
     with pytest.raises(SystemExit):
-        run("report", "--target", tmp_path, "--start", "2024-02-01", "--end", "2024-01-01")
-    assert "--end lies before --start" in capsys.readouterr().err
+        run(*call.split())
+    assert message in capsys.readouterr().err

@@ -52,6 +52,18 @@ def test_a_period_cannot_end_before_it_starts():
         Period.parse("2024-03-02", "2024-03-01")
 
 
+@pytest.mark.parametrize(
+    ("days", "earlier"),
+    [
+        ("2024-02-29 2024-02-29", "2023-02-28 2023-02-28"),
+        ("2024-02-01 2024-02-28", "2023-02-01 2023-02-28"),
+        ("2025-02-01 2025-02-28", "2024-02-01 2024-02-29"),
+    ],
+)
+def test_a_year_before_allows_for_leap_days(days, earlier):
+    assert Period.parse(*days.split()).year_before() == Period.parse(*earlier.split())
+
+
 @pytest.mark.parametrize("grain", Grain)
 def test_a_merge_moves_rows_between_partitions_and_leaves_the_others_alone(spark, folder, tmp_path, grain):
     sales_fact(folder).create(mergeable(frame(spark, "sales_transactions", RECEIPTS)), grain)

@@ -10,24 +10,20 @@ from tillhouse.functions.money import or_zero, percent, ratio, total
 from tillhouse.period import Period
 
 
-def like_for_like(sales: DataFrame, year: int) -> DataFrame:
+def like_for_like(sales: DataFrame, period: Period) -> DataFrame:
     """Each month's growth on the same calendar month a year before: in all stores, and in comparable ones.
 
     A store is comparable if it traded in both months, so openings and closures do not count as growth.
     """
-    this_year = F.year("month") == year
-    stores = (
-        monthly_sales(sales, Period.years(year - 1, year), per=["store_id"])
-        .groupBy("store_id", F.make_date(F.lit(year), F.month("month"), F.lit(1)).alias("calendar_month"))
-        .agg(
-            F.sum(F.when(this_year, F.col("total_revenue"))).alias("now"),
-            F.sum(F.when(~this_year, F.col("total_revenue"))).alias("before"),
-        )
+    recent = monthly_sales(sales, period, ["store_id"]).selectExpr("store_id", "month", "total_revenue AS now")
+    earlier = monthly_sales(sales, period.year_before(), ["store_id"]).selectExpr(
+        "store_id", "add_months(month, 12) AS month", "total_revenue AS before"
     )
+    stores = recent.join(earlier, ["store_id", "month"], "full")
     comparable = F.col("now").isNotNull() & F.col("before").isNotNull()
     now, before = total("now"), total("before")
     same_now, same_before = (total(F.when(comparable, F.col(name))) for name in ("now", "before"))
-    return stores.groupBy(F.col("calendar_month").alias("month")).agg(
+    return stores.groupBy("month").agg(
         now.alias("total_revenue"),
         before.alias("prior_year_revenue"),
         percent(now - before, before).alias("growth_pct"),

@@ -15,21 +15,21 @@ def _star(spark: SparkSession, data_dir: str) -> StarSchema:
     return StarSchema(spark, Extract(spark, data_dir))
 
 
-def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales of 2023 and 2024 with month-over-month and year-over-year change, called from SQL."""
+def sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
+    """Monthly sales of a period with month-over-month and year-over-year change, called from SQL."""
     procedures.register(spark, _star(spark, data_dir), "sales_metrics")
-    return procedures.call(spark, "sales_metrics", CALENDAR)
+    return procedures.call(spark, "sales_metrics", period)
 
 
-def returns_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return rate and processed refunds by category in 2024, called from SQL."""
-    procedures.register(spark, StarSchema(spark, sold_in(Extract(spark, data_dir), REPORT_YEAR)), "returns_analysis")
-    return procedures.call(spark, "returns_analysis", REPORT_YEAR)
+def returns_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Return rate and processed refunds by category in a period, called from SQL."""
+    procedures.register(spark, StarSchema(spark, sold_in(Extract(spark, data_dir), period)), "returns_analysis")
+    return procedures.call(spark, "returns_analysis", period)
 
 
-def store_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every store's monthly revenue of 2023 and 2024, with both comparisons."""
-    metrics = sales.sales_metrics(_star(spark, data_dir)["fact_sales"], CALENDAR, per=["store_id"])
+def store_sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
+    """Every store's monthly revenue in a period, with month-over-month and year-over-year change."""
+    metrics = sales.sales_metrics(_star(spark, data_dir)["fact_sales"], period, per=["store_id"])
     return metrics.drop("gross_sales", "discounts", "tax_amount")
 
 
@@ -38,20 +38,20 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.subtotals(_star(spark, data_dir)["fact_sales"])
 
 
-def weekly_sales_by_tier_and_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and weekend revenue of 2023 and 2024 by loyalty tier and city."""
+def weekly_sales_by_tier_and_city(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
+    """Weekly and weekend revenue of a period by loyalty tier and city."""
     star = _star(spark, data_dir)
-    return sales.weekly_by_tier_and_city(star["fact_sales"], star["dim_customer"], CALENDAR)
+    return sales.weekly_by_tier_and_city(star["fact_sales"], star["dim_customer"], period)
 
 
-def daily_store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily revenue series per store for 2023 and 2024, with running totals."""
-    return sales.daily_store_trend(_star(spark, data_dir)["fact_sales"], CALENDAR)
+def daily_store_revenue_trend(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
+    """A gap-free daily revenue series per store for a period, with trailing-week and year-to-date sums."""
+    return sales.daily_store_trend(_star(spark, data_dir)["fact_sales"], period)
 
 
-def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth of each month of 2024 on the year before, in all stores and in those that traded in both."""
-    return growth.like_for_like(_star(spark, data_dir)["fact_sales"], REPORT_YEAR.start.year)
+def like_for_like_sales(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """The growth of each month of a period on the year before, in all stores and in those that traded in both."""
+    return growth.like_for_like(_star(spark, data_dir)["fact_sales"], period)
 
 
 def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,23 +59,23 @@ def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.store_closures(_star(spark, data_dir)["fact_sales"])
 
 
-def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's change in gross sales from 2023 to 2024, by price, volume and range."""
+def category_revenue_bridge(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Each category's change in gross sales from a year before a period to it, by price, volume and range."""
     star = _star(spark, data_dir)
-    return growth.revenue_bridge(star["fact_sales_item"], star["dim_product"], Period.years(2023, 2023), REPORT_YEAR)
+    return growth.revenue_bridge(star["fact_sales_item"], star["dim_product"], period.year_before(), period)
 
 
-def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's sales, returns and processed refunds in 2024."""
-    source = sold_in(Extract(spark, data_dir), REPORT_YEAR)
+def product_activity(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Every product's sales, returns and processed refunds in a period: the detail behind `returns_analysis`."""
+    source = sold_in(Extract(spark, data_dir), period)
     star, catalogue = StarSchema(spark, source), source["products"].select("product_id", "category_id")
-    return returns.product_activity(catalogue, star["fact_sales_item"], star["fact_returns"], REPORT_YEAR)
+    return returns.product_activity(catalogue, star["fact_sales_item"], star["fact_returns"], period)
 
 
-def returned_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of the units returned in 2024, as the slices of a chart."""
+def returned_share(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Each category's share of the units returned in a period, as the slices of a chart."""
     star = _star(spark, data_dir)
-    return returns.returned_share(returns.returned_by_category(star["fact_returns"], star["dim_product"], REPORT_YEAR))
+    return returns.returned_share(returns.returned_by_category(star["fact_returns"], star["dim_product"], period))
 
 
 def return_rate_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +99,9 @@ def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's ten products with the highest gross sales in 2024."""
-    source = sold_in(Extract(spark, data_dir), REPORT_YEAR)
+def top_products_by_store(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Each store's ten products with the highest gross sales in a period."""
+    source = sold_in(Extract(spark, data_dir), period)
     return products.top_by_store(source["sales_items"], source["sales_transactions"], source["products"])
 
 

@@ -10,18 +10,19 @@ import argparse
 import configparser
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
 from tillhouse.folders import Folder
-from tillhouse.period import REPORT_YEAR
+from tillhouse.period import CALENDAR, REPORT_YEAR, Period
 from tillhouse.plans import etl, operational, warehouses
 from tillhouse.plans.incremental import CurrentWarehouse, logs_between
 from tillhouse.plans.refresh import Target, refresh_from_csv_folder, resumable_refresh
 from tillhouse.plans.report import publish_report
+from tillhouse.quality.findings import QualityError
 from tillhouse.schema import TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.csv_export import export_tables
@@ -67,13 +68,15 @@ def bulk_load(spark: SparkSession, options: argparse.Namespace) -> int:
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the star schema from the raw layer."""
     target = _target(spark, options)
-    warehouses.build_star(target.raw, target.warehouse)
+    target.raw.require_complete()
+    warehouses.build_star(target.raw, target.warehouse, options.period)
     return _finish(warehouses.audit_star(target.warehouse))
 
 
 def build_keyed(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the partitioned, clustered star schema with surrogate keys from an extract."""
-    stored = warehouses.build_keyed(Extract(spark, options.extract), Layer(spark, f"{options.target}/keyed"))
+    keyed = Layer(spark, f"{options.target}/keyed")
+    stored = warehouses.build_keyed(Extract(spark, options.extract), keyed, options.period)
     return _finish(warehouses.audit_keyed(stored))
 
 
@@ -86,12 +89,13 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> int:
 def report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the sales and returns report of a period from the warehouse."""
     target = _target(spark, options)
-    return _finish(publish_report(target.warehouse, target.results, str(options.start), str(options.end)))
+    target.warehouse.require_complete()
+    return _finish(publish_report(target.warehouse, target.results, options.start, options.end))
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take CSV files through the raw layer and the warehouse to the stored sales and returns results."""
-    result, _ = refresh_from_csv_folder(spark, options.csv, options.target, str(options.start), str(options.end))
+    result, _ = refresh_from_csv_folder(spark, options.csv, options.target, options.start, options.end)
     return _finish(result.audit, result.issues)
 
 
@@ -129,7 +133,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query on an extract, and store its result as Parquet or show its first rows."""
-    result = QUERIES[options.name](spark, options.extract)
+    dates = {"period": options.period} if options.period else {}
+    result = QUERIES[options.name](spark, options.extract, **dates)
     if not options.output:
         return _finish(result)
     result.write.parquet(options.output)
@@ -159,6 +164,7 @@ def _database(spark: SparkSession, path: str) -> Database:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name it")
+    parser.set_defaults(start=None, end=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Command, *folders: str) -> argparse.ArgumentParser:
@@ -175,16 +181,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", metavar="FILE", help="an INI file with the JDBC settings")
     loading.add_argument("--strict", action="store_true", help="also check declared constraints and receipt totals")
 
-    command(bulk_load, "csv", "target")
-    building, reporting = command(build, "target"), command(report, "target")
-    for each in (building, reporting):
-        each.add_argument("--delivery", help="the delivery to work on, if the target was loaded from CSV")
-    for each in (reporting, command(refresh, "csv", "target")):
-        each.add_argument("--start", type=date.fromisoformat, default=REPORT_YEAR.start)
-        each.add_argument("--end", type=date.fromisoformat, default=REPORT_YEAR.end)
+    for run, period in ((build, CALENDAR), (report, REPORT_YEAR)):
+        step = _with_dates(command(run, "target"), period)
+        step.add_argument("--delivery", help="the delivery to work on, if the target was loaded from CSV")
+    _with_dates(command(refresh, "csv", "target"), REPORT_YEAR)
+    _with_dates(command(build_keyed, "extract", "target"), CALENDAR)
     command(resume, "extract", "target").add_argument("--run-id", required=True)
-    command(build_keyed, "extract", "target")
     command(publish, "layer").add_argument("--schema", required=True)
+    command(bulk_load, "csv", "target")
     command(export, "extract", "output")
 
     merging = command(merge, "extract", "target")
@@ -196,20 +200,41 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
     streaming.add_argument("--extract", metavar="FOLDER", help="the extract that category_returns starts from")
 
-    querying = command(query, "extract")
+    querying = _with_dates(command(query, "extract"), None)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     querying.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if "end" in options and options.end < options.start:
-        parser.error("--end lies before --start")
+def _with_dates(command: argparse.ArgumentParser, default: Period | None) -> argparse.ArgumentParser:
+    command.add_argument("--start", metavar="DATE", default=default and str(default.start), help="the first day")
+    command.add_argument("--end", metavar="DATE", default=default and str(default.end), help="the last day")
+    return command
+
+
+def _checked(options: argparse.Namespace) -> argparse.Namespace:
+    """The options with their `period`; raises ValueError if they do not fit together."""
+    if (options.start is None) != (options.end is None):
+        raise ValueError("--start and --end go together")
+    options.period = options.start and Period.parse(options.start, options.end)
+    if options.run is query and options.period and "period" not in signature(QUERIES[options.name]).parameters:
+        raise ValueError(f"{options.name} covers all dates and takes no period")
     if options.run is merge and (options.previous is None) != (options.version is None):
-        parser.error("--previous and --version go together")
+        raise ValueError("--previous and --version go together")
     if options.run is stream and STREAM_JOBS[options.job] is CategoryReturns and not options.extract:
-        parser.error(f"{options.job} needs --extract")
+        raise ValueError(f"{options.job} needs --extract")
+    return options
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    try:
+        options = _checked(parser.parse_args(arguments))
+    except ValueError as mistake:
+        parser.error(str(mistake))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    return options.run(build_session(options.master), options)
+    try:
+        return options.run(build_session(options.master), options)
+    except QualityError as failure:
+        logging.error("%s", failure)
+        return CHECK_FAILED

@@ -1,4 +1,4 @@
-"""The models, trained on an extract folder up to the autumn of 2024 and shown beside what happened next."""
+"""The models, trained on an extract folder. Predictions are shown beside what really happened."""
 
 from __future__ import annotations
 
@@ -18,23 +18,24 @@ from tillhouse.period import Period, day_literal
 from tillhouse.scratch import materialize
 from tillhouse.sources.extract import Extract
 
+# By default the models are judged on the last quarter of 2024, and the forecast on its first four weeks.
 HELD_OUT = Period(date(2024, 10, 1), date(2024, 12, 31))
+FORECAST_WEEKS = Period(date(2024, 10, 1), date(2024, 10, 28))
 
 
-def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each line sold in the last quarter of 2024 comes back within 30 days."""
+def return_risk_model(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
+    """The chance that each line sold in a period comes back within 30 days, learned from earlier lines."""
     extract = Extract(spark, data_dir)
     tables = (extract[name] for name in ("sales_items", "sales_transactions", "products", "product_returns"))
     lines = materialize(labelled_lines(*tables))
-    settled = F.col("transaction_date") < day_literal(HELD_OUT.start - timedelta(QUICK_RETURN_DAYS))
+    settled = F.col("transaction_date") < day_literal(period.start - timedelta(QUICK_RETURN_DAYS))
     model = ReturnRisk.fit(lines.where(settled))
-    return model.score(lines.where(HELD_OUT.holds("transaction_date"))).select("item_id", "returned", "risk")
+    return model.score(lines.where(period.holds("transaction_date"))).select("item_id", "returned", "risk")
 
 
-def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's forecast and actual revenue for the first four weeks of October 2024."""
-    horizon = Period(HELD_OUT.start, HELD_OUT.start + timedelta(weeks=4, days=-1))
-    return forecast_revenue(Extract(spark, data_dir)["sales_transactions"], horizon)
+def store_revenue_forecast(spark: SparkSession, data_dir: str, period: Period = FORECAST_WEEKS) -> DataFrame:
+    """Each store's forecast and actual revenue for every day of a period, learned from the days before it."""
+    return forecast_revenue(Extract(spark, data_dir)["sales_transactions"], period)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +43,16 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segments(Extract(spark, data_dir)["sales_transactions"])
 
 
-def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each customer does not buy in the 90 days after September 2024."""
+def customer_lapse_model(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
+    """The chance that each customer does not buy in the 90 days from the start of a period."""
     extract = Extract(spark, data_dir)
-    return customers.lapse_risk(extract["customers"], extract["sales_transactions"], HELD_OUT.start - timedelta(1))
+    return customers.lapse_risk(extract["customers"], extract["sales_transactions"], period.start - timedelta(1))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, from the purchases before October 2024."""
+def product_recommendations(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
+    """Ten new products for each customer, from the purchases before a period."""
     extract = Extract(spark, data_dir)
-    return recommend(extract["sales_items"], extract["sales_transactions"], extract["products"], HELD_OUT.start)
+    return recommend(extract["sales_items"], extract["sales_transactions"], extract["products"], period.start)
 
 
 def price_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,6 +15,10 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE'{day.isoformat()}'")
 
 
+def _year_before(day: date) -> date:
+    return date(day.year - 1, day.month, min(day.day, monthrange(day.year - 1, day.month)[1]))
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from `start` to `end`, both included."""
@@ -33,6 +38,11 @@ class Period:
     def years(cls, first: int, last: int) -> Period:
         return cls(date(first, 1, 1), date(last, 12, 31))
 
+    def year_before(self) -> Period:
+        """The same days a year earlier. A period that ends with February still does."""
+        end = max(_year_before(self.end), _year_before(self.end + timedelta(1)) - timedelta(1))
+        return Period(_year_before(self.start), end)
+
     def neighbours(self) -> tuple[date, date]:
         """The day before the period and the day after it."""
         return self.start - timedelta(1), self.end + timedelta(1)

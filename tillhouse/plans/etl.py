@@ -66,7 +66,8 @@ def load_deliveries(
         def load(table: Table) -> None:
             loaded.replace(table.name, clean_records(accepted, table, modes).drop("record_id"))
 
-        run_together(raw.spark, load, TABLES.values())
+        with loaded.updating():
+            run_together(raw.spark, load, TABLES.values())
         counts.append(_stored_rows(loaded))
 
     status = "CASE WHEN failed_checks = 0 THEN 'loaded' WHEN failed_checks > 0 THEN 'rejected' ELSE 'unreadable' END"

@@ -50,8 +50,9 @@ def load_records(records: DataFrame, target: Layer) -> DataFrame:
         layer.replace(table.name, accepted.select("delivery", *table.columns))
         return refused
 
-    refused = [rows for level in load_order() for rows in run_together(spark, load, level)]
-    layer.replace(REJECTED, records.join(union_all(refused), "record_id"))
+    with layer.updating():
+        refused = [rows for level in load_order() for rows in run_together(spark, load, level)]
+        layer.replace(REJECTED, records.join(union_all(refused), "record_id"))
     return _audit(records, layer)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.period import REPORT_YEAR
+from tillhouse.period import REPORT_YEAR, Period
 from tillhouse.plans import etl, operational, refresh, report, warehouses
 from tillhouse.plans.incremental import CurrentWarehouse
 from tillhouse.scratch import scratch_folder
@@ -43,16 +43,16 @@ def build_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouses.audit_keyed(warehouses.build_keyed(Extract(spark, data_dir), Layer.scratch(spark, "warehouse")))
 
 
-def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sales and returns report for 2024."""
-    star = StarSchema(spark, sold_in(Extract(spark, data_dir), REPORT_YEAR))
-    return report.publish_report(star, Layer.scratch(spark, "reports"))
+def analytics_report(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Publish the sales and returns report of a period, formatted for display."""
+    star = StarSchema(spark, sold_in(Extract(spark, data_dir), period))
+    return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
 
 
-def full_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each sound CSV delivery from its records to the stored results, and return its returns of 2024."""
+def full_refresh_from_csv(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+    """Run each sound CSV delivery from its records to the stored results, and return its returns by category."""
     target = refresh.Target.at(spark, scratch_folder(spark, "refresh").path)
-    _, results = refresh.refresh_deliveries(Extract(spark, data_dir)["csv_records"], target, REPORT_YEAR)
+    _, results = refresh.refresh_deliveries(Extract(spark, data_dir)["csv_records"], target, period)
     return spark.createDataFrame([], _RETURNS_BY_DELIVERY) if results is None else results["returns_analysis"]
 
 

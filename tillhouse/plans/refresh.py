@@ -88,7 +88,8 @@ def _store_unmarked(layer: Layer, names: Iterable[str], plan: Callable[[str], Da
         layer.table(name).folder.write_note(_RUN_MARKER, run_id)
 
     unmarked = [name for name in names if layer.table(name).folder.read_note(_RUN_MARKER) != run_id]
-    run_together(layer.spark, store, unmarked)
+    with layer.updating():
+        run_together(layer.spark, store, unmarked)
     return unmarked
 
 

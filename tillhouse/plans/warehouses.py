@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.money import TOTAL, exact_money, total
 from tillhouse.operators.frames import stack
+from tillhouse.period import CALENDAR, Period
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.stored import StoredTable
 from tillhouse.warehouse import customers, keyed
@@ -29,11 +30,14 @@ FACT_LAYOUTS = {
 }
 
 
-def build_star(raw: Mapping[str, DataFrame], warehouse: Layer) -> None:
-    """Replace the seven tables of the reporting warehouse. Other tables in the layer are left alone."""
+def build_star(raw: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR) -> None:
+    """Replace the seven tables of the reporting warehouse. Other tables in the layer are left alone.
+
+    The calendar covers `days`; facts dated outside it are kept all the same.
+    """
     if "delivery" in raw["sales_transactions"].columns and not warehouse.per:
         raise ValueError("ids mean nothing across the deliveries in the raw layer; name those to build for")
-    warehouse.replace_all(StarSchema(warehouse.spark, raw, warehouse.per))
+    warehouse.replace_all(StarSchema(warehouse.spark, raw, warehouse.per, days))
 
 
 def audit_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +50,9 @@ def audit_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: audit(name) for name in (*DIMENSIONS, *FACTS)}).orderBy("table_name")
 
 
-def build_keyed(source: Mapping[str, DataFrame], warehouse: Layer, grain: Grain | None = None) -> dict[str, DataFrame]:
+def build_keyed(
+    source: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR, grain: Grain | None = None
+) -> dict[str, DataFrame]:
     """Replace the seven tables of the keyed warehouse from tables with integer ids, and return them as stored.
 
     Facts take their keys from the stored dimensions. Without a `grain`, they are partitioned by day
@@ -55,7 +61,7 @@ def build_keyed(source: Mapping[str, DataFrame], warehouse: Layer, grain: Grain
     spark, transactions, items = warehouse.spark, source["sales_transactions"], source["sales_items"]
     grain = grain or Grain.for_rows(transactions.count())
     dimensions = {
-        "dim_date": lambda: calendar(spark),
+        "dim_date": lambda: calendar(spark, days),
         "dim_store": lambda: keyed.dim_store(transactions),
         "dim_customer": lambda: keyed.dim_customer(source["customers"]),
         "dim_product": lambda: keyed.dim_product(source["products"], source["categories"]),

@@ -1,16 +1,18 @@
 """The constraints that the operational database enforces, checked on CSV deliveries that bypass it.
 
-Each check reads the records once, skips malformed ones, and reports zeros too.
+Each check parses a record once, skips malformed ones, and reports zeros too.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.functions.text import folded
-from tillhouse.operators.frames import compute_once, fan_out
+from tillhouse.operators.frames import add_up, compute_once, fan_out
 from tillhouse.schema import FIELDS, TABLES, Field, Kind, Table
 from tillhouse.sources.csv_records import by_field, cells, deliveries, for_every_column, text_columns
 
@@ -71,19 +73,22 @@ def _unique_key(table: Table) -> str:
 
 def value_rules(records: DataFrame) -> DataFrame:
     """Breaches of each declared rule. Numbers are compared unrounded; missing and unreadable values pass."""
-    rules = [(table, name, rule) for table in TABLES.values() for name, rule in table.rules.items()]
-    operands = {field.name: _operand(field) for table, _, rule in rules for field in table.fields if field.name in rule}
-    texts = text_columns(records, (table.name for table, *_ in rules), list(operands), _SCOPE)
-    breaches = (
-        f"count_if(table_name = '{table.name}' AND NOT ({rule})) AS broken_{number}"
-        for number, (table, _, rule) in enumerate(rules)
-    )
-    counts = compute_once(texts, operands).groupBy("delivery").agg(*map(F.expr, breaches))
-    findings = (
-        {"table_name": f"'{table.name}'", "rule_name": f"'{name}'", "violations": f"coalesce(broken_{number}, 0)"}
-        for number, (table, name, _) in enumerate(rules)
-    )
-    return fan_out(deliveries(records).join(counts, "delivery", "left"), ["delivery"], findings)
+    tables = [table for table in TABLES.values() if table.rules]
+    zeros = fan_out(deliveries(records), ["delivery"], (_rule_row(t, name, "0L") for t in tables for name in t.rules))
+    return add_up([zeros, *(_broken_rules(records, table) for table in tables)], [*_SCOPE, "rule_name"])
+
+
+def _broken_rules(records: DataFrame, table: Table) -> DataFrame:
+    mentioned = set(re.findall(r"\w+", " ".join(table.rules.values())))
+    operands = {field.name: _operand(field) for field in table.fields if field.name in mentioned}
+    rows = compute_once(text_columns(records, [table.name], list(operands), ["delivery"]), operands)
+    breaches = (F.expr(f"count_if(NOT ({rule})) AS {name}") for name, rule in table.rules.items())
+    counts = rows.groupBy("delivery").agg(*breaches)
+    return fan_out(counts, ["delivery"], (_rule_row(table, name, name) for name in table.rules))
+
+
+def _rule_row(table: Table, rule_name: str, violations: str) -> dict[str, str]:
+    return {"table_name": f"'{table.name}'", "rule_name": f"'{rule_name}'", "violations": violations}
 
 
 def _operand(field: Field) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillhouse.scratch import scratch_folder
 from tillhouse.sources.stored import StoredTable
 
 _PLAIN_NAME = "[a-z0-9_-]{1,60}"
+_COMPLETE = "complete"
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -55,7 +57,25 @@ class Layer(Mapping[str, DataFrame]):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, side by side. Other tables of the layer are left alone."""
-        run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        with self.updating():
+            run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    @contextmanager
+    def updating(self) -> Iterator[None]:
+        """Brackets the replacement of several tables. If it stops midway, `require_complete` fails."""
+        for note in self._state_notes():
+            self.folder.write_note(note, "updating")
+        yield
+        for note in self._state_notes():
+            self.folder.write_note(note, _COMPLETE)
+
+    def require_complete(self) -> None:
+        """Refuse a layer in which a stopped job may have left old, new and half-written tables side by side."""
+        if any(self.folder.read_note(note) not in (None, _COMPLETE) for note in self._state_notes()):
+            raise RuntimeError(f"the last update of {self.folder.path} did not finish; run it again first")
+
+    def _state_notes(self) -> list[str]:
+        return ["_STATE"]
 
     def publish(self, schema: str) -> None:
         """Let SQL users read each table as `schema.table`, creating the schema in Spark's catalog if it is absent.
@@ -101,6 +121,9 @@ class DeliveryLayer(Layer):
         self._tables[name] = StoredTable(self.folder / name, partition_by="part")
         self._tables[name].replace(own, self._folders)
 
+    def _state_notes(self) -> list[str]:
+        return [f"_STATE-{folder}" for folder in self._folders]
+
 
 def _delivery_folder(name: str) -> str:
     """Delivery names are arbitrary text; one that would not make a safe folder name is hashed."""

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import within_span_of
-from tillhouse.period import Period
+from tillhouse.period import CALENDAR, Period
 from tillhouse.schema import CUSTOMERS, TRANSACTIONS
 from tillhouse.warehouse.calendar import calendar
 
@@ -20,8 +20,8 @@ DIMENSIONS = ("dim_date", "dim_store", "dim_customer", "dim_product")
 FACTS = ("fact_sales", "fact_sales_item", "fact_returns")
 
 
-def dim_date(spark: SparkSession) -> DataFrame:
-    return calendar(spark).selectExpr(
+def dim_date(spark: SparkSession, days: Period = CALENDAR) -> DataFrame:
+    return calendar(spark, days).selectExpr(
         "date_key",
         "full_date AS calendar_date",
         "day_of_week",
@@ -91,11 +91,13 @@ def sold_in(source: Mapping[str, DataFrame], period: Period) -> Mapping[str, Dat
 
 
 class StarSchema(Mapping[str, DataFrame]):
-    """The seven tables as queries over source tables, each planned when asked for."""
+    """The seven tables as queries over source tables, each planned when asked for. The calendar has `days`."""
 
-    def __init__(self, spark: SparkSession, source: Mapping[str, DataFrame], per: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, source: Mapping[str, DataFrame], per: Sequence[str] = (), days: Period = CALENDAR
+    ):
         self._plans = {
-            "dim_date": lambda: dim_date(spark),
+            "dim_date": lambda: dim_date(spark, days),
             "dim_store": lambda: dim_store(source["sales_transactions"], per),
             "dim_customer": lambda: dim_customer(source["customers"], per),
             "dim_product": lambda: dim_product(source["products"], source["categories"], per),
