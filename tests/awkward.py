@@ -125,8 +125,8 @@ def _log(random: Random, rows: list[tuple], new_keys: list[int]) -> list[tuple]:
     return log
 
 
-def tables() -> dict[str, list[tuple]]:
-    random = Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    random = Random(seed)
     pick = random.choice
 
     def money() -> Decimal:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,8 +15,8 @@ from tillhouse.folders import Folder
 from tillhouse.plans import etl
 from tillhouse.plans.refresh import Target, reconcile, resumable_refresh
 from tillhouse.quality.findings import QualityError
-from tillhouse.schema import TABLES
-from tillhouse.sources.database import configured_database
+from tillhouse.schema import ITEMS, PRODUCTS, TABLES
+from tillhouse.sources.database import Database, configured_database
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
 from tillhouse.streaming.sales import MonthlyStoreSales
@@ -35,6 +36,11 @@ def run(*arguments: object) -> int:
     return main([str(argument) for argument in arguments])
 
 
+def ini_file(database: Database, folder: Path) -> Path:
+    (folder / "database.ini").write_text(f"[jdbc]\nurl = {database.url}\n")
+    return folder / "database.ini"
+
+
 @pytest.fixture(scope="module")
 def extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("extract"), SOUND_TABLES)
@@ -101,11 +107,10 @@ def test_deliveries_are_never_mixed(refreshed, command):
 def test_from_a_database_to_the_report(spark, extract, tmp_path):
     database = configured_database(spark)
     database.append_all(Extract(spark, extract))
-    (tmp_path / "database.ini").write_text(f"[jdbc]\nurl = {database.url}\n")
     target = Target.at(spark, str(tmp_path))
     target.warehouse.replace("budget", spark.range(3))
 
-    assert run("load", "--database", tmp_path / "database.ini", "--target", tmp_path) == SUCCESS
+    assert run("load", "--database", ini_file(database, tmp_path), "--target", tmp_path) == SUCCESS
     assert run("build", "--target", tmp_path) == SUCCESS
     assert run("report", "--target", tmp_path, "--start", "2023-01-01", "--end", "2023-12-31") == SUCCESS
     assert run("report", "--target", tmp_path) == SUCCESS
@@ -136,9 +141,11 @@ def test_missing_tables_and_keys_stop_all_other_checks(spark, extract, tmp_path)
 
 def test_a_bulk_load_keeps_refused_records_with_their_reason(spark, tmp_path):
     faults = with_lines(categories=["4,TÉA,"], products=["13,Cup,4,1,1,1,1", "14,Lid,1,-1,1,1,1"])
-    assert run("bulk-load", "--csv", write_csv_folder(tmp_path / "north", faults), "--target", tmp_path) == SUCCESS
+    files, database = write_csv_folder(tmp_path / "north", faults), configured_database(spark)
+    assert run("bulk-load", "--csv", files, "--target", tmp_path, "--database", ini_file(database, tmp_path)) == SUCCESS
     stored = Layer(spark, str(tmp_path / "operational"))
-    assert rows_of(stored["products"], "product_id") == [(10,), (11,)]
+    assert rows_of(stored["products"], "product_id") == rows_of(database.read(PRODUCTS), "product_id") == [(10,), (11,)]
+    assert rows_of(database.read(ITEMS), "item_id") == [(1,), (2,), (9007199254740993,)]
     assert rows_of(stored["rejected_records"], "line", "outcome", "reason") == [
         ("12,Stray,,1,1,2.5,t", "invalid", "missing_value"),
         ("13,Cup,4,1,1,1,1", "orphaned", "unknown category_id"),

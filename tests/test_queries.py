@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -47,5 +48,6 @@ def test_query_matches_its_sql(request, results, name, data):
     assert_matches_sql(results[name, data].result(), request.getfixturevalue(data), STATEMENTS[name])
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"`{name}` | {query.__doc__}" not in guide] == []

@@ -100,16 +100,21 @@ def returned_by_category(returns: DataFrame, dim_product: DataFrame, period: Per
 
 def monthly_category_returns(returns: DataFrame, products: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Returns, units and paid refunds by month of return and category, for dated returns of known products."""
-    return (
+    by_product = (
         returns.where("return_date IS NOT NULL")
-        .join(products.select("product_id", "category_id"), "product_id")
-        .groupBy(*per, month_of("return_date").alias("month"), "category_id")
+        .groupBy(*per, month_of("return_date").alias("month"), "product_id")
         .agg(
             F.count("*").alias("return_count"),
-            or_zero(F.sum("return_quantity")).alias("returned_quantity"),
+            F.sum("return_quantity").alias("returned_quantity"),
             total(processed_refund()).alias("revenue_impact"),
         )
     )
+    return add_up([_under_category(by_product, products)], [*per, "month", "category_id"])
+
+
+def _under_category(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums of known products, labelled with the category instead. Summed first, a hot product is no burden."""
+    return sums.join(products.select("product_id", "category_id"), "product_id").drop("product_id")
 
 
 def rate_by_sale_month(lines: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
@@ -142,14 +147,11 @@ def reasons_by_category(returns: DataFrame, products: DataFrame) -> DataFrame:
     """Returns by category and reason. `missed_refunds` were paid but have a padded status, so reports omit them."""
     exact, tidied = is_processed(), is_processed(trimmed("refund_status"))
     refund = F.col("refund_amount")
-    return (
-        returns.join(products.select("product_id", "category_id"), "product_id")
-        .groupBy("category_id", label("return_reason").alias("reason"))
-        .agg(
-            F.count("*").alias("return_count"),
-            F.sum("return_quantity").alias("returned_quantity"),
-            total(F.when(exact, refund)).alias("processed_refunds"),
-            total(F.when(tidied & ~exact, refund)).alias("missed_refunds"),
-            total(F.when(~tidied, refund)).alias("other_refunds"),
-        )
+    by_product = returns.groupBy("product_id", label("return_reason").alias("reason")).agg(
+        F.count("*").alias("return_count"),
+        F.sum("return_quantity").alias("returned_quantity"),
+        total(F.when(exact, refund)).alias("processed_refunds"),
+        total(F.when(tidied & ~exact, refund)).alias("missed_refunds"),
+        total(F.when(~tidied, refund)).alias("other_refunds"),
     )
+    return add_up([_under_category(by_product, products)], ["category_id", "reason"])

@@ -62,7 +62,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def bulk_load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load CSV files into the operational tables, setting aside the records that break a constraint."""
-    return _finish(operational.load_csv_folder(spark, options.csv, f"{options.target}/operational"))
+    database = _database(spark, options.database) if options.database else None
+    return _finish(operational.load_csv_folder(spark, options.csv, f"{options.target}/operational", database))
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -188,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     _with_dates(command(build_keyed, "extract", "target"), CALENDAR)
     command(resume, "extract", "target").add_argument("--run-id", required=True)
     command(publish, "layer").add_argument("--schema", required=True)
-    command(bulk_load, "csv", "target")
+    command(bulk_load, "csv", "target").add_argument("--database", metavar="FILE", help="append the sound rows here")
     command(export, "extract", "output")
 
     merging = command(merge, "extract", "target")

@@ -34,6 +34,10 @@ class Folder:
         """The path in full, so that it means the same to any other program."""
         return self._system.makeQualified(self._location).toString()
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

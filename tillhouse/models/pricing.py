@@ -2,27 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 
 
 def price_response(items: DataFrame, products: DataFrame, min_lines: int = 30, min_spread: float = 0.01) -> DataFrame:
-    """For each category, the least-squares line of ln(quantity) on ln(price paid / list price).
+    """For each category, the least-squares line of y = ln(quantity) on x = ln(price paid / list price).
 
     Its slope is the price `elasticity`. A category with too few lines, or whose prices hardly vary,
-    gets no line. The fit comes from moments that are summed before the shuffle.
+    gets no line. The list price only shifts a product's x, so lines are reduced to each product's
+    moments before they meet it, and those are then pooled.
     """
-    listed = products.selectExpr("product_id", "category_id", "unit_price AS list_price")
-    points = (
-        items.join(listed, "product_id")
-        .where("quantity > 0 AND unit_price > 0 AND list_price > 0")
-        .select("category_id", F.log(ratio("unit_price", "list_price")).alias("x"), F.log("quantity").alias("y"))
+    x, y = F.col("mean_log_price") - F.log("unit_price"), F.col("mean_y")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("lines")) / F.sum("lines")
+
+    covariance = mean(F.col("covariance") + x * y) - mean(x) * mean(y)
+    variance = mean(F.col("variance") + x * x) - mean(x) * mean(x)
+    slope = F.try_divide(covariance, variance)
+    spread = F.max(F.log(ratio("highest_price", "unit_price"))) - F.min(F.log(ratio("lowest_price", "unit_price")))
+    fits = (F.sum("lines") >= min_lines) & (spread >= min_spread)
+    return (
+        _product_moments(items)
+        .join(products.where("unit_price > 0"), "product_id")
+        .groupBy("category_id")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.when(fits, slope).alias("elasticity"),
+            F.when(fits, mean(y) - slope * mean(x)).alias("intercept"),
+        )
     )
-    fits = (F.count("*") >= min_lines) & (F.max("x") - F.min("x") >= min_spread)
-    return points.groupBy("category_id").agg(
-        F.count("*").alias("line_count"),
-        F.when(fits, F.regr_slope("y", "x")).alias("elasticity"),
-        F.when(fits, F.regr_intercept("y", "x")).alias("intercept"),
+
+
+def _product_moments(items: DataFrame) -> DataFrame:
+    log_price, y = F.log("unit_price"), F.log("quantity")
+    return (
+        items.where("quantity > 0 AND unit_price > 0")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.avg(log_price).alias("mean_log_price"),
+            F.avg(y).alias("mean_y"),
+            F.var_pop(log_price).alias("variance"),
+            F.covar_pop(log_price, y).alias("covariance"),
+            F.min("unit_price").alias("lowest_price"),
+            F.max("unit_price").alias("highest_price"),
+        )
     )

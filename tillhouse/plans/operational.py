@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.folders import Folder
 from tillhouse.functions.text import folded
 from tillhouse.operators.frames import add_up, row_counts, union_all
 from tillhouse.operators.joins import repeats
@@ -21,15 +22,21 @@ from tillhouse.schema import TABLES, Table, load_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.csv_records import deliveries, of_tables, typed_records
+from tillhouse.sources.database import Database
 from tillhouse.sources.layer import Layer
 
 REJECTED = "rejected_records"
 OUTCOMES = ("invalid", "orphaned", "repeated")
 
 
-def load_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Load one folder of headed CSV files; see `load_records`."""
-    return load_records(read_csv_folder(spark, folder), Layer(spark, target))
+def load_csv_folder(spark: SparkSession, folder: str, target: str, database: Database | None = None) -> DataFrame:
+    """Load one folder of headed CSV files as `load_records` does, and append the sound rows to a `database`."""
+    delivery, layer = Folder(spark, folder).name, Layer(spark, target)
+    audit = load_records(read_csv_folder(spark, folder, delivery), layer)
+    if database:
+        loaded = layer.for_deliveries([delivery])
+        database.append_all({name: loaded[name].drop("delivery") for name in TABLES})
+    return audit
 
 
 def load_records(records: DataFrame, target: Layer) -> DataFrame:

@@ -50,7 +50,7 @@ def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None)
         records = union_all([numbered.where("NOT multiline"), _join_lines(numbered.where("multiline"))])
     return records.select(
         "record_id",
-        F.lit(delivery or folder.path.rpartition("/")[2]).alias("delivery"),
+        F.lit(delivery or folder.name).alias("delivery"),
         "table_name",
         "header",
         F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"),
