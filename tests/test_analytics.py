@@ -76,6 +76,14 @@ def test_the_sql_procedures_give_the_same_rows_in_the_same_order(spark, awkward_
         assert (called.dtypes, called.collect()) == (rows.dtypes, rows.collect())
 
 
+def test_a_procedure_that_a_query_registered_answers_for_other_periods_too(spark, small_dir):
+    star, earlier = StarSchema(spark, Extract(spark, small_dir)), REPORT_YEAR.year_before()
+    asked = queries.returns_analysis(spark, small_dir)
+    called_later = procedures.call(spark, "returns_analysis", earlier)
+    assert rows_of(called_later) == rows_of(returns.returns_analysis(star, earlier))
+    assert rows_of(asked) == rows_of(returns.returns_analysis(star, REPORT_YEAR))
+
+
 def test_an_unknown_procedure_is_refused(spark):
     with pytest.raises(ValueError, match="unknown procedure"):
         procedures.call(spark, "range", REPORT_YEAR)

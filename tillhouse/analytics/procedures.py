@@ -7,13 +7,15 @@ They give the same rows as `sales.sales_metrics` and `returns.returns_analysis`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import exact_money
 from tillhouse.period import Period
+from tillhouse.warehouse.star import StarSchema, sold_in
 
 # Each procedure and the warehouse tables that it reads.
 PROCEDURES = {
@@ -25,8 +27,7 @@ PROCEDURES = {
 def register(spark: SparkSession, warehouse: Mapping[str, DataFrame], *names: str) -> None:
     """Define the named procedures, by default both, in the session, over temporary views of `warehouse`."""
     for name in names or PROCEDURES:
-        for table in PROCEDURES[name]:
-            exact_money(warehouse[table]).createOrReplaceTempView(table)
+        _create_views(warehouse, PROCEDURES[name])
         spark.sql(files(__package__).joinpath("routines", f"{name}.sql").read_text(encoding="utf-8"))
 
 
@@ -35,3 +36,20 @@ def call(spark: SparkSession, name: str, period: Period) -> DataFrame:
     if name not in PROCEDURES:
         raise ValueError(f"unknown procedure {name!r}; choose from {', '.join(PROCEDURES)}")
     return spark.sql(f"SELECT * FROM {name}(DATE'{period.start}', DATE'{period.end}')")
+
+
+@contextmanager
+def narrowed_to(spark: SparkSession, source: Mapping[str, DataFrame], period: Period) -> Iterator[StarSchema]:
+    """A star schema over source tables that is cheap to query for one period, and right for no other.
+
+    Register it and call the procedures within the block. After it, their views cover all dates again.
+    """
+    try:
+        yield StarSchema(spark, sold_in(source, period))
+    finally:
+        _create_views(StarSchema(spark, source), ["fact_sales", "fact_sales_item"])
+
+
+def _create_views(warehouse: Mapping[str, DataFrame], tables: Iterable[str]) -> None:
+    for table in tables:
+        exact_money(warehouse[table]).createOrReplaceTempView(table)

@@ -23,8 +23,9 @@ def sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR)
 
 def returns_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Return rate and processed refunds by category in a period, called from SQL."""
-    procedures.register(spark, StarSchema(spark, sold_in(Extract(spark, data_dir), period)), "returns_analysis")
-    return procedures.call(spark, "returns_analysis", period)
+    with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
+        procedures.register(spark, star, "returns_analysis")
+        return procedures.call(spark, "returns_analysis", period)
 
 
 def store_sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
@@ -91,6 +92,11 @@ def return_reasons_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.reasons_by_category(extract["product_returns"], extract["products"])
 
 
+def unpaid_refund_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that were claimed and not paid, by status and age."""
+    return returns.unpaid_by_age(Extract(spark, data_dir)["product_returns"])
+
+
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross margin by category, after discounts."""
     extract = Extract(spark, data_dir)

@@ -14,6 +14,8 @@ from tillhouse.operators.frames import add_up
 from tillhouse.period import Period
 
 QUICK_RETURN_DAYS = 30
+# The age in days at which each band of unpaid refunds begins.
+AGE_BANDS = (0, 7, 30, 90, 365)
 
 
 def sold_by_product(lines: DataFrame, period: Period, per: Sequence[str] = ()) -> DataFrame:
@@ -155,3 +157,22 @@ def reasons_by_category(returns: DataFrame, products: DataFrame) -> DataFrame:
         total(F.when(~tidied, refund)).alias("other_refunds"),
     )
     return add_up([_under_category(by_product, products)], ["category_id", "reason"])
+
+
+def unpaid_by_age(returns: DataFrame, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
+    """The refunds that were claimed and not paid, by status and by their age on the day of the latest return.
+
+    The other reports count these as returned units but not as money. The open ones are a liability.
+    """
+    age = F.datediff(returns.agg(F.max("return_date")).scalar(), "return_date")
+    band = F.coalesce(*(F.when(F.col("age") >= days, days) for days in sorted(bands, reverse=True)))
+    return (
+        returns.withColumns({"age": age, "status": label("refund_status")})
+        .where(~is_processed("status"))
+        .groupBy("status", band.cast("bigint").alias("min_age_days"))
+        .agg(
+            F.count("*").alias("return_count"),
+            total("refund_amount").alias("claimed_amount"),
+            F.min("return_date").alias("oldest_return_date"),
+        )
+    )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics import procedures
 from tillhouse.period import REPORT_YEAR, Period
 from tillhouse.plans import etl, operational, refresh, report, warehouses
 from tillhouse.plans.incremental import CurrentWarehouse
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
-from tillhouse.warehouse.star import StarSchema, sold_in
 
 _RETURNS_BY_DELIVERY = """delivery string, category_id string, category_name string, sold_quantity bigint,
     returned_quantity bigint, return_rate_pct double, revenue_impact double"""
@@ -45,8 +45,8 @@ def build_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_report(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Publish the sales and returns report of a period, formatted for display."""
-    star = StarSchema(spark, sold_in(Extract(spark, data_dir), period))
-    return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
+    with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
+        return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
 
 
 def full_refresh_from_csv(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:

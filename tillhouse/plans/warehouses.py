@@ -16,9 +16,7 @@ from tillhouse.sources.stored import StoredTable
 from tillhouse.warehouse import customers, keyed
 from tillhouse.warehouse.calendar import calendar
 from tillhouse.warehouse.dated import DatedTable, Grain
-from tillhouse.warehouse.star import DIMENSIONS, FACTS, StarSchema
-
-CONTROL_AMOUNTS = {"fact_sales": "net_amount", "fact_sales_item": "line_total", "fact_returns": "refund_amount"}
+from tillhouse.warehouse.star import DIMENSIONS, FACT_AMOUNTS, FACTS, StarSchema
 
 # The keyed warehouse's layout: the columns that queries filter on most.
 DIMENSION_CLUSTERING = {"dim_customer": customers.CLUSTERING, "dim_product": ("category_id", "product_id")}
@@ -44,7 +42,7 @@ def audit_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each stored table and, for facts, an exact sum to compare with the source."""
 
     def audit(name: str) -> DataFrame:
-        control = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None).cast(TOTAL)
+        control = total(FACT_AMOUNTS[name]) if name in FACT_AMOUNTS else F.lit(None).cast(TOTAL)
         return exact_money(warehouse[name]).agg(F.count("*").alias("row_count"), control.alias("control_total"))
 
     return stack({name: audit(name) for name in (*DIMENSIONS, *FACTS)}).orderBy("table_name")

@@ -9,7 +9,7 @@ from tillhouse.schema import CUSTOMERS, ITEMS, PRODUCTS, RETURNS, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.stored import StoredTable
-from tillhouse.warehouse import customers, keyed, restatements, star
+from tillhouse.warehouse import coverage, customers, keyed, restatements, star
 from tillhouse.warehouse.calendar import calendar_covering
 from tillhouse.warehouse.dated import DatedTable, mergeable
 
@@ -53,6 +53,11 @@ def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_returns(conform_raw(Extract(spark, data_dir)["product_returns"], RETURNS))
 
 
+def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and money of each fact that a join to one of its dimensions would leave out."""
+    return coverage.dimension_coverage(star.StarSchema(spark, Extract(spark, data_dir)))
+
+
 def keyed_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store dimension with surrogate keys."""
     return keyed.dim_store(Extract(spark, data_dir)["sales_transactions"])

@@ -18,6 +18,8 @@ from tillhouse.warehouse.calendar import calendar
 
 DIMENSIONS = ("dim_date", "dim_store", "dim_customer", "dim_product")
 FACTS = ("fact_sales", "fact_sales_item", "fact_returns")
+# The amount by which each fact is audited.
+FACT_AMOUNTS = {"fact_sales": "net_amount", "fact_sales_item": "line_total", "fact_returns": "refund_amount"}
 
 
 def dim_date(spark: SparkSession, days: Period = CALENDAR) -> DataFrame:
