@@ -50,4 +50,5 @@ def test_query_matches_its_sql(request, results, name, data):
 
 def test_every_query_is_documented():
     guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert [name for name, query in QUERIES.items() if f"`{name}` | {query.__doc__}" not in guide] == []
+    entries = (f"`{name}` | {' '.join(query.__doc__.split())}" for name, query in QUERIES.items())
+    assert [entry for entry in entries if entry not in guide] == []

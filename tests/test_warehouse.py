@@ -111,7 +111,7 @@ def test_clustering_sorts_each_file_and_cuts_a_busy_day_into_several(spark, fold
     assert stores == sorted(stores)
 
 
-def test_customer_keys_outlast_repeated_and_late_logs(spark, folder):
+def test_customer_keys_outlast_repeated_and_late_logs(spark, folder, tmp_path):
     dimension = CustomerDimension(folder / "dim")
     dimension.create(frame(spark, "customers", [customer(10), customer(30)]))
     first = [change(5, customer(20, "Plus")), deletion(6, customer(30)), deletion(9, customer(5))]
@@ -124,6 +124,9 @@ def test_customer_keys_outlast_repeated_and_late_logs(spark, folder):
         (3, 20, "Plus", False),
         (4, 5, "Basic", True),
     ]
+    files = stored_files(tmp_path / "dim")
+    dimension.upsert(frame(spark, "customer_changes", late + first))
+    assert stored_files(tmp_path / "dim") == files
 
 
 def test_a_rebuilt_dimension_forgets_the_closures_of_the_old_one(spark, folder):

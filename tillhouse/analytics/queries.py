@@ -16,89 +16,135 @@ def _star(spark: SparkSession, data_dir: str) -> StarSchema:
 
 
 def sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
-    """Monthly sales of a period with month-over-month and year-over-year change, called from SQL."""
+    """Monthly sales of a period with month-over-month and year-over-year change, called from SQL.
+
+    Revenue is net of discounts and includes tax. The comparisons count rows, so a month without sales shifts
+    them.
+    """
     procedures.register(spark, _star(spark, data_dir), "sales_metrics")
     return procedures.call(spark, "sales_metrics", period)
 
 
 def returns_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Return rate and processed refunds by category in a period, called from SQL."""
+    """Return rate and processed refunds by category in a period, called from SQL.
+
+    It shows where returns cost most. Sales and returns go by their own dates, so a rate can exceed 100.
+    """
     with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
         procedures.register(spark, star, "returns_analysis")
         return procedures.call(spark, "returns_analysis", period)
 
 
 def store_sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
-    """Every store's monthly revenue in a period, with month-over-month and year-over-year change."""
+    """Every store's monthly revenue in a period, with month-over-month and year-over-year change.
+
+    It shows which stores are behind a move in the chain's figures.
+    """
     metrics = sales.sales_metrics(_star(spark, data_dir)["fact_sales"], period, per=["store_id"])
     return metrics.drop("gross_sales", "discounts", "tax_amount")
 
 
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, discounts and customers by month, store and payment method, with every subtotal."""
+    """Revenue, discounts and customers by month, store and payment method, with every subtotal.
+
+    Distinct customers cannot be added up afterwards, so a pivot table needs every level ready-made.
+    """
     return sales.subtotals(_star(spark, data_dir)["fact_sales"])
 
 
 def weekly_sales_by_tier_and_city(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
-    """Weekly and weekend revenue of a period by loyalty tier and city."""
+    """Weekly and weekend revenue of a period by loyalty tier and city.
+
+    Labels are tidied first. Guests count as `unknown`, so the rows add up to all revenue.
+    """
     star = _star(spark, data_dir)
     return sales.weekly_by_tier_and_city(star["fact_sales"], star["dim_customer"], period)
 
 
 def daily_store_revenue_trend(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
-    """A gap-free daily revenue series per store for a period, with trailing-week and year-to-date sums."""
+    """A gap-free daily revenue series per store for a period, with trailing-week and year-to-date sums.
+
+    Days without sales appear as 0, so that charts and moving sums do not skip them.
+    """
     return sales.daily_store_trend(_star(spark, data_dir)["fact_sales"], period)
 
 
 def like_for_like_sales(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """The growth of each month of a period on the year before, in all stores and in those that traded in both."""
+    """The growth of each month of a period on the year before, in all stores and in those that traded in both.
+
+    The second figure is growth without the effect of openings and closures.
+    """
     return growth.like_for_like(_star(spark, data_dir)["fact_sales"], period)
 
 
 def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of two weeks or more in which a store sent no receipt."""
+    """The runs of two weeks or more in which a store sent no receipt.
+
+    A run is a closure or a feed that stopped. Either way it distorts that store's comparisons.
+    """
     return growth.store_closures(_star(spark, data_dir)["fact_sales"])
 
 
 def category_revenue_bridge(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Each category's change in gross sales from a year before a period to it, by price, volume and range."""
+    """Each category's change in gross sales from a year before a period to it, by price, volume and range.
+
+    The four parts add up to the change, and tell dearer goods from more goods.
+    """
     star = _star(spark, data_dir)
     return growth.revenue_bridge(star["fact_sales_item"], star["dim_product"], period.year_before(), period)
 
 
 def product_activity(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Every product's sales, returns and processed refunds in a period: the detail behind `returns_analysis`."""
+    """Every product's sales, returns and processed refunds in a period: the detail behind `returns_analysis`.
+
+    Idle products appear with zeros. Use it to find the articles behind a category's return rate.
+    """
     source = sold_in(Extract(spark, data_dir), period)
     star, catalogue = StarSchema(spark, source), source["products"].select("product_id", "category_id")
     return returns.product_activity(catalogue, star["fact_sales_item"], star["fact_returns"], period)
 
 
 def returned_share(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Each category's share of the units returned in a period, as the slices of a chart."""
+    """Each category's share of the units returned in a period, as the slices of a chart.
+
+    Slices come in the order of the returns report, with where each starts and ends.
+    """
     star = _star(spark, data_dir)
     return returns.returned_share(returns.returned_by_category(star["fact_returns"], star["dim_product"], period))
 
 
 def return_rate_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's sales came back, by category, and how much of it within 30 days."""
+    """How much of each month's sales came back, by category, and how much of it within 30 days.
+
+    Unlike `returns_analysis`, it charges January's returns of Christmas goods to December.
+    """
     extract = Extract(spark, data_dir)
     lines = StarSchema(spark, extract)["fact_sales_item"]
     return returns.rate_by_sale_month(lines, extract["products"], extract["product_returns"])
 
 
 def return_reasons_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns by category and reason, with the refunds that a padded status hides."""
+    """Returns by category and reason, with the refunds that a padded status hides.
+
+    The returns report takes only an exact `processed` for paid; `missed_refunds` is what it understates.
+    """
     extract = Extract(spark, data_dir)
     return returns.reasons_by_category(extract["product_returns"], extract["products"])
 
 
 def unpaid_refund_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds that were claimed and not paid, by status and age."""
+    """Refunds that were claimed and not paid, by status and age.
+
+    Old open claims are money still owed and customers still waiting.
+    """
     return returns.unpaid_by_age(Extract(spark, data_dir)["product_returns"])
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly gross margin by category, after discounts."""
+    """Monthly gross margin by category, after discounts.
+
+    A receipt's discount is shared among its lines by value. Tax and returns are left out.
+    """
     extract = Extract(spark, data_dir)
     return products.category_margin(
         extract["sales_items"], extract["sales_transactions"], extract["products"], extract["categories"]
@@ -106,38 +152,59 @@ def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_store(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Each store's ten products with the highest gross sales in a period."""
+    """Each store's ten products with the highest gross sales in a period.
+
+    It shows what a store must never run out of. Returns are not deducted.
+    """
     source = sold_in(Extract(spark, data_dir), period)
     return products.top_by_store(source["sales_items"], source["sales_transactions"], source["products"])
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole range ranked by gross sales, with cumulative shares."""
+    """The whole range ranked by gross sales, with cumulative shares.
+
+    Cut it at a cumulative share to part the core range from the long tail.
+    """
     return products.revenue_share(Extract(spark, data_dir)["sales_items"])
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each active product's stock lasts at its net sales of the last 90 days."""
+    """The days that each active product's stock lasts at its net sales of the last 90 days.
+
+    A low figure calls for an order. It is null where nothing is going out.
+    """
     return products.stock_cover(Extract(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products bought together at least five times, with confidence and lift."""
+    """Pairs of products bought together at least five times, with confidence and lift.
+
+    A lift above 1 means that they meet more often than their popularity explains, a hint for shelf placement.
+    """
     return baskets.product_pairs(Extract(spark, data_dir)["sales_items"])
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of goods bought together."""
+    """How central each product is in the network of goods bought together.
+
+    A high weighted PageRank marks goods that draw others into the basket, whatever their own sales.
+    """
     return baskets.product_centrality(Extract(spark, data_dir)["sales_items"])
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of products that are often bought together, as candidates for bundles."""
+    """All sets of products that are often bought together, as candidates for bundles.
+
+    A set must lie in at least ten baskets and in one of every 500. Its size is not limited.
+    """
     return baskets.product_sets(Extract(spark, data_dir)["sales_items"])
 
 
 def voucher_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use, cost and attached revenue of every voucher."""
+    """Use, cost and attached revenue of every voucher.
+
+    Unused vouchers appear with zeros. A receipt with two vouchers counts in full for both.
+    """
     extract = Extract(spark, data_dir)
     return vouchers.voucher_performance(
         extract["vouchers"], extract["voucher_redemptions"], extract["sales_transactions"]
@@ -145,23 +212,35 @@ def voucher_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buying customer's scores for recency, frequency and spend after refunds."""
+    """Every buying customer's scores for recency, frequency and spend after refunds.
+
+    Each score is a quintile from 1 to 5, for choosing whom to address. Equal values score alike.
+    """
     extract = Extract(spark, data_dir)
     return customers.value_scores(extract["customers"], extract["sales_transactions"], extract["product_returns"])
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each first-purchase cohort, followed month by month."""
+    """Each first-purchase cohort, followed month by month.
+
+    It shows whether newer customers stay as well as older ones did.
+    """
     return customers.cohort_retention(Extract(spark, data_dir)["sales_transactions"])
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loyalty accounts grouped by shared phones and mailboxes, through chains of any length."""
+    """Loyalty accounts grouped by shared phones and mailboxes, through chains of any length.
+
+    One person with several accounts otherwise counts as several customers.
+    """
     return customers.identity_groups(Extract(spark, data_dir)["customers"])
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers by category and month, and their roll-ups, from stored sketches."""
+    """Estimated distinct buyers by category and month, and their roll-ups, from stored sketches.
+
+    Sketches can be merged, so any roll-up is answered without reading the lines again.
+    """
     extract, summaries = Extract(spark, data_dir), Layer.scratch(spark, "summaries")
     sketches = estimates.customer_sketches(extract["sales_items"], extract["sales_transactions"], extract["products"])
     summaries.replace("buyer_sketches", sketches)
@@ -169,15 +248,24 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of receipt value by store and year."""
+    """Estimated median and upper percentiles of receipt value by store and year.
+
+    A few trade receipts pull the mean far from what a typical customer spends.
+    """
     return estimates.basket_quantiles(Extract(spark, data_dir)["sales_transactions"])
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products on at least half a percent of all lines, found with a sketch."""
+    """The products on at least half a percent of all lines, found with a sketch.
+
+    Its memory is fixed, however large the range is.
+    """
     return estimates.best_sellers(Extract(spark, data_dir)["sales_items"])
 
 
 def sample_transactions_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of five receipts from every store and month."""
+    """A repeatable random sample of five receipts from every store and month.
+
+    `weight` scales what an auditor finds in the sample up to all receipts.
+    """
     return estimates.audit_sample(Extract(spark, data_dir)["sales_transactions"])

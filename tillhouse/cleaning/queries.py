@@ -11,30 +11,49 @@ from tillhouse.sources.extract import Extract
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer records with canonical ids, numeric phones and real dates."""
+    """Customer records with canonical ids, numeric phones and real dates.
+
+    No record is dropped, not even a repeat, so that the gate can judge them all.
+    """
     return clean_records(Extract(spark, data_dir)["csv_records"], CUSTOMERS)
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product records with text ids, floating-point prices, integer stock and a boolean flag."""
+    """Product records with text ids, floating-point prices, integer stock and a boolean flag.
+
+    An unreadable value becomes null. Negative prices stay, for the value rules to find.
+    """
     return clean_records(Extract(spark, data_dir)["csv_records"], PRODUCTS)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt headers in raw-layer types, with ids that were exported as floats repaired."""
+    """Receipt headers in raw-layer types, with ids that were exported as floats repaired.
+
+    A tool that meets a guest's missing id tends to write the whole column as 7.0, which would match no
+    customer.
+    """
     return clean_records(Extract(spark, data_dir)["csv_records"], TRANSACTIONS)
 
 
 def audit_id_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How normalisation treats each id column, and how many ids it rewrites, merges or loses."""
+    """How normalisation treats each id column, and how many ids it rewrites, merges or loses.
+
+    A foreign key that is lost to null passes the gate unnoticed, so this is the only place where it shows.
+    """
     return audits.id_normalization(Extract(spark, data_dir)["csv_records"])
 
 
 def audit_coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates, numbers, booleans and phones that cleaning turns into null, by column."""
+    """The dates, numbers, booleans and phones that cleaning turns into null, by column.
+
+    Cleaning never fails, so a changed export format shows only here. The first lost record gives a lead.
+    """
     return audits.coercion_losses(Extract(spark, data_dir)["csv_records"])
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared defaults supplied for omitted columns; explicit nulls stay."""
+    """The declared defaults supplied for omitted columns; explicit nulls stay.
+
+    It tells a zero that a chain reported from one that merely stands in for a column it does not export.
+    """
     return audits.defaulted_values(Extract(spark, data_dir)["csv_records"])

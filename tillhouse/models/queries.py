@@ -24,7 +24,10 @@ FORECAST_WEEKS = Period(date(2024, 10, 1), date(2024, 10, 28))
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
-    """The chance that each line sold in a period comes back within 30 days, learned from earlier lines."""
+    """The chance that each line sold in a period comes back within 30 days, learned from earlier lines.
+
+    Weighted by value, the risks give a provision for the refunds still to come.
+    """
     extract = Extract(spark, data_dir)
     tables = (extract[name] for name in ("sales_items", "sales_transactions", "products", "product_returns"))
     lines = materialize(labelled_lines(*tables))
@@ -34,34 +37,54 @@ def return_risk_model(spark: SparkSession, data_dir: str, period: Period = HELD_
 
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str, period: Period = FORECAST_WEEKS) -> DataFrame:
-    """Each store's forecast and actual revenue for every day of a period, learned from the days before it."""
+    """Each store's forecast and actual revenue for every day of a period, learned from the days before it.
+
+    It serves staffing and cash planning. The mean of the last eight weeks is given as the mark to beat.
+    """
     return forecast_revenue(Extract(spark, data_dir)["sales_transactions"], period)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer segments by recency, frequency and spend."""
+    """Five customer segments by recency, frequency and spend.
+
+    They are found by k-means, so unlike fixed score bands they follow the shape of the customer base.
+    """
     return customers.segments(Extract(spark, data_dir)["sales_transactions"])
 
 
 def customer_lapse_model(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
-    """The chance that each customer does not buy in the 90 days from the start of a period."""
+    """The chance that each customer does not buy in the 90 days from the start of a period.
+
+    It picks out whom to win back. Only earlier receipts affect a risk; `lapsed` says what happened.
+    """
     extract = Extract(spark, data_dir)
     return customers.lapse_risk(extract["customers"], extract["sales_transactions"], period.start - timedelta(1))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
-    """Ten new products for each customer, from the purchases before a period."""
+    """Ten new products for each customer, from the purchases before a period.
+
+    They follow the customer's taste in categories. `bought_later` says whether the advice came true.
+    """
     extract = Extract(spark, data_dir)
     return recommend(extract["sales_items"], extract["sales_transactions"], extract["products"], period.start)
 
 
 def price_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's price elasticity."""
+    """Each category's price elasticity.
+
+    It is the slope of log quantity on the log of price paid over list price, and shows where markdowns move
+    goods.
+    """
     extract = Extract(spark, data_dir)
     return price_response(extract["sales_items"], extract["products"])
 
 
 def refund_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and stores ranked by how unusual their refunds are, for loss prevention."""
+    """Customers and stores ranked by how unusual their refunds are, for loss prevention.
+
+    The score is the excess over the refunds to be expected from what they bought or sold, in standard
+    deviations.
+    """
     extract = Extract(spark, data_dir)
     return refund_anomalies(extract["product_returns"], extract["sales_items"], extract["sales_transactions"])

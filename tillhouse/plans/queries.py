@@ -17,47 +17,71 @@ _RETURNS_BY_DELIVERY = """delivery string, category_id string, category_name str
 
 
 def load_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the CSV deliveries under the declared constraints, and count what was loaded and refused."""
+    """Bulk-load the CSV deliveries under the declared constraints, and count what was loaded and refused.
+
+    One bad record need not hold up a delivery: it is set aside with its reason, and so are its children.
+    """
     return operational.load_records(Extract(spark, data_dir)["csv_records"], Layer.scratch(spark, "operational"))
 
 
 def etl_csv_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and check each CSV delivery, and load those that pass into the raw layer."""
+    """Clean and check each CSV delivery, and load those that pass into the raw layer.
+
+    A delivery is taken whole or not at all, so reports never rest on half of an export.
+    """
     return etl.load_deliveries(Extract(spark, data_dir)["csv_records"], Layer.scratch(spark, "raw")).audit
 
 
 def etl_database_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and check the operational tables, and load them into the raw layer if they pass."""
+    """Clean and check the operational tables, and load them into the raw layer if they pass.
+
+    All checks run before the first write, so a faulty extract leaves the last good raw layer in place.
+    """
     return etl.load_tables(Extract(spark, data_dir), Layer.scratch(spark, "raw")).audit
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the reporting star schema and audit the stored tables."""
+    """Rebuild the reporting star schema and audit the stored tables.
+
+    The row counts and exact sums are read back from storage, to be set against the source.
+    """
     warehouse = Layer.scratch(spark, "warehouse")
     warehouses.build_star(Extract(spark, data_dir), warehouse)
     return warehouses.audit_star(warehouse)
 
 
 def build_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the keyed, partitioned and clustered star schema and audit the stored tables."""
+    """Rebuild the keyed, partitioned and clustered star schema and audit the stored tables.
+
+    This layout costs more to write, and pays off when many queries ask for a few days, stores or products.
+    """
     return warehouses.audit_keyed(warehouses.build_keyed(Extract(spark, data_dir), Layer.scratch(spark, "warehouse")))
 
 
 def analytics_report(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Publish the sales and returns report of a period, formatted for display."""
+    """Publish the sales and returns report of a period, formatted for display.
+
+    It is the management summary: one formatted row per month, then one per category.
+    """
     with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
         return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
 
 
 def full_refresh_from_csv(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
-    """Run each sound CSV delivery from its records to the stored results, and return its returns by category."""
+    """Run each sound CSV delivery from its records to the stored results, and return its returns by category.
+
+    This is the nightly run. Each step reads what the one before it stored; a refused delivery gives no rows.
+    """
     target = refresh.Target.at(spark, scratch_folder(spark, "refresh").path)
     _, results = refresh.refresh_deliveries(Extract(spark, data_dir)["csv_records"], target, period)
     return spark.createDataFrame([], _RETURNS_BY_DELIVERY) if results is None else results["returns_analysis"]
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed both facts and the customer dimension, merge all three change logs and audit the stored tables."""
+    """Seed both facts and the customer dimension, merge all three change logs and audit the stored tables.
+
+    This is the cheap alternative to a nightly rebuild once the facts are large.
+    """
     extract, warehouse = Extract(spark, data_dir), CurrentWarehouse(scratch_folder(spark, "current"))
     warehouse.seed(extract)
     warehouse.apply(extract)

@@ -9,85 +9,133 @@ from tillhouse.sources.extract import Extract
 
 
 def check_required_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing tables, missing key columns and malformed records in each delivery."""
+    """Missing tables, missing key columns and malformed records in each delivery.
+
+    Any of these makes a delivery unreadable, and no further check is run on it.
+    """
     return inputs.required_inputs(Extract(spark, data_dir)["csv_records"])
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and repeated primary keys of each delivery."""
+    """The null and repeated primary keys of each delivery.
+
+    With one variant, the repeats are plain copies and can be dropped; with more, someone has to choose.
+    """
     return keys.unsound_primary_keys(Extract(spark, data_dir)["csv_records"])
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered record whose foreign key has no parent."""
+    """Every delivered record whose foreign key has no parent.
+
+    The gate only counts these. This lists them, with the value to look for in the source.
+    """
     return keys.orphan_records(Extract(spark, data_dir)["csv_records"])
 
 
 def check_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered receipt lines whose total is not quantity times unit price."""
+    """Delivered receipt lines whose total is not quantity times unit price.
+
+    Both sides are rounded to cents, and a missing value counts as 0.
+    """
     wrong = totals.wrong_line_totals(totals.line_amounts(Extract(spark, data_dir)["csv_records"]))
     return wrong.select("record_id", "delivery", "expected_total", "actual_total")
 
 
 def check_mandatory_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values in every mandatory column of each delivery."""
+    """Missing values in every mandatory column of each delivery.
+
+    The raw layer accepts these nulls, but the operational database would refuse their records.
+    """
     return constraints.mandatory_columns(Extract(spark, data_dir)["csv_records"])
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of the four unique keys in each delivery."""
+    """Breaches of the four unique keys in each delivery.
+
+    Names, mailboxes and codes that differ only in case or accents count as the same.
+    """
     return constraints.unique_keys(Extract(spark, data_dir)["csv_records"])
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of the ten rules on prices, amounts, quantities and voucher dates in each delivery."""
+    """Breaches of the ten rules on prices, amounts, quantities and voucher dates in each delivery.
+
+    As with a CHECK constraint, a missing or unreadable value breaks no rule.
+    """
     return constraints.value_rules(Extract(spark, data_dir)["csv_records"])
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that do not fit their declared type, for every column of each delivery."""
+    """Values that do not fit their declared type, for every column of each delivery.
+
+    These are the values that a database would refuse, or cut short without a word.
+    """
     return constraints.domains(Extract(spark, data_dir)["csv_records"])
 
 
 def check_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt headers that disagree with the sum of their lines."""
+    """Receipt headers that disagree with the sum of their lines.
+
+    Revenue comes from headers and product figures from lines, so each such receipt sets two reports at odds.
+    """
     extract = Extract(spark, data_dir)
     return totals.wrong_transaction_totals(extract["sales_transactions"], extract["sales_items"])
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load gate's 28 checks for each delivery. `findings.enforce` turns the report into a gate."""
+    """The load gate's 28 checks for each delivery. `findings.enforce` turns the report into a gate.
+
+    It is a dry run of the load: a delivery with no issue has sound keys and line totals.
+    """
     return gate.delivery_report(Extract(spark, data_dir)["csv_records"])
 
 
 def strict_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load gate together with all declared constraints and receipt totals, for each delivery."""
+    """The load gate together with all declared constraints and receipt totals, for each delivery.
+
+    A delivery without an issue here would also be accepted by the operational database.
+    """
     return gate.delivery_report(Extract(spark, data_dir)["csv_records"], strict=True)
 
 
 def operational_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load gate's 28 checks on the operational tables."""
+    """The load gate's 28 checks on the operational tables.
+
+    It is a dry run of the load from the database, with the count behind each failed check.
+    """
     return gate.table_report(Extract(spark, data_dir))
 
 
 def strict_operational_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load gate together with all declared constraints and receipt totals, on the operational tables."""
+    """The load gate together with all declared constraints and receipt totals, on the operational tables.
+
+    Use it on a source whose constraints are declared but not enforced, such as a Parquet extract.
+    """
     return gate.table_report(Extract(spark, data_dir), strict=True)
 
 
 def double_entered_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns entered again under a new id, and whether the second refund was paid."""
+    """Returns entered again under a new id, and whether the second refund was paid.
+
+    Each one inflates the return rate, and a processed one may be money paid twice.
+    """
     return receipts.double_entered(Extract(spark, data_dir)["product_returns"])
 
 
 def double_rung_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts rung twice under a new id within two minutes."""
+    """Receipts rung twice under a new id within two minutes.
+
+    They have keys of their own, so no key check sees them, yet their revenue counts twice.
+    """
     extract = Extract(spark, data_dir)
     return receipts.double_rung(extract["sales_transactions"], extract["sales_items"])
 
 
 def audit_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns that contradict the sale they point to."""
+    """Returns that contradict the sale they point to.
+
+    All their ids may exist and still not belong together, or more may come back than was bought.
+    """
     extract = Extract(spark, data_dir)
     return receipts.contradictory_returns(
         extract["product_returns"], extract["sales_items"], extract["sales_transactions"]
@@ -95,7 +143,10 @@ def audit_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_voucher_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redemptions that break their voucher's terms or name another customer than the receipt."""
+    """Redemptions that break their voucher's terms or name another customer than the receipt.
+
+    Each row is a discount that the till should not have granted as it did.
+    """
     extract = Extract(spark, data_dir)
     return receipts.improper_redemptions(
         extract["voucher_redemptions"], extract["vouchers"], extract["sales_transactions"]
@@ -103,15 +154,24 @@ def audit_voucher_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's receipts against the usual number, to show missed, partial and doubled loads."""
+    """Each day's receipts against the usual number, to show missed, partial and doubled loads.
+
+    Row checks cannot see rows that never arrived. Real peaks, as before Christmas, are marked too.
+    """
     return monitoring.daily_volume(Extract(spark, data_dir)["sales_transactions"])
 
 
 def late_keyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts that were keyed in a week or more after the sale, going by their ids."""
+    """Receipts that were keyed in a week or more after the sale, going by their ids.
+
+    They explain why a closed month's figures moved, and which stores are behind.
+    """
     return monitoring.late_keyed(Extract(spark, data_dir)["sales_transactions"])
 
 
 def stray_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities, tiers, payment methods, reasons and statuses that stray from their usual spelling."""
+    """Cities, tiers, payment methods, reasons and statuses that stray from their usual spelling.
+
+    Each stray spelling makes a group of its own in any report that does not tidy its labels.
+    """
     return monitoring.stray_spellings(Extract(spark, data_dir))

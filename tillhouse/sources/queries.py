@@ -17,18 +17,27 @@ from tillhouse.sources.profiles import column_profiles, table_profiles
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each of the eight operational tables."""
+    """The number of rows in each of the eight operational tables.
+
+    It is the first thing to compare after a load. An empty table reports 0.
+    """
     extract = Extract(spark, data_dir)
     return row_counts({name: extract[name] for name in TABLES})
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred type and the missing values of every column of every delivery."""
+    """The inferred type and the missing values of every column of every delivery.
+
+    Run it on a new export: a numeric column that comes out as text holds a stray value somewhere.
+    """
     return infer_schemas(Extract(spark, data_dir)["csv_records"])
 
 
 def read_typed_sales_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt lines read by position into their fixed types, with a count of the cells that stayed null."""
+    """Receipt lines read by position into their fixed types, with a count of the cells that stayed null.
+
+    It shows what a loader that ignores headers would store. Long ids keep every digit.
+    """
     lines = read_by_position(Extract(spark, data_dir)["csv_records"], ITEMS).drop("table_name")
     ids = {name: F.col(name).try_cast("bigint") for name in ("item_id", "transaction_id")}
     nulls = " + ".join(f"bigint({name} IS NULL)" for name in ITEMS.columns)
@@ -36,14 +45,20 @@ def read_typed_sales_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Append the operational tables to an empty database, extract them again and profile the extract."""
+    """Append the operational tables to an empty database, extract them again and profile the extract.
+
+    Equal profiles before and after show that a database keeps empty text, padding and Unicode intact.
+    """
     database = Database(spark, url) if url else configured_database(spark)
     database.append_all(Extract(spark, data_dir))
     return table_profiles(database.read_all())
 
 
 def export_canonical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the operational tables as canonical CSV and profile every column as it reads back."""
+    """Export the operational tables as canonical CSV and profile every column as it reads back.
+
+    The files suit other warehouses' bulk loaders. Only empty text does not survive; it returns as null.
+    """
     extract = Extract(spark, data_dir)
     tables = {name: extract[name] for name in TABLES}
     return column_profiles(export_tables(spark, tables, scratch_folder(spark, "export").path))

@@ -13,31 +13,49 @@ from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the CSV records into typed tables and a quarantine, and count what each holds."""
+    """Ingest the CSV records into typed tables and a quarantine, and count what each holds.
+
+    Sound records are usable as soon as they land, and the others keep their text for repair.
+    """
     return replay(CsvIngest(scratch_folder(spark, "ingest")), Extract(spark, data_dir))
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's monthly totals after all receipts have arrived."""
+    """Each store's monthly totals after all receipts have arrived.
+
+    A receipt counts in its own month however late it comes, so the totals equal those of a batch run.
+    """
     return replay(MonthlyStoreSales(scratch_folder(spark, "monthly_sales")), Extract(spark, data_dir))
 
 
 def stream_fact_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line fact, matched from separate streams of lines and headers."""
+    """The line fact, matched from separate streams of lines and headers.
+
+    A line waits for its header for as long as that takes, and is then stored once.
+    """
     return replay(LineFact(scratch_folder(spark, "line_fact")), Extract(spark, data_dir))
 
 
 def stream_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns by month and category after all changes to returns have arrived."""
+    """Returns by month and category after all changes to returns have arrived.
+
+    A change first takes back what its return had counted, so decisions and cancellations move the totals.
+    """
     extract = Extract(spark, data_dir)
     return replay(CategoryReturns(scratch_folder(spark, "category_returns"), extract), extract)
 
 
 def stream_change_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume, repeats, voids and back-dated sales of the transaction change stream."""
+    """Hourly volume, repeats, voids and back-dated sales of the transaction change stream.
+
+    A surge of repeats points to the feed, and one of voids or back-dating to a till.
+    """
     return replay(ChangeMonitor(scratch_folder(spark, "change_monitor")), Extract(spark, data_dir))
 
 
 def stream_refund_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each logged refund stands and how long it took to be processed."""
+    """Where each logged refund stands and how long it took to be processed.
+
+    It measures how fast customers get their money, whatever order the changes arrive in.
+    """
     return replay(RefundSettlement(scratch_folder(spark, "refund_settlement")), Extract(spark, data_dir))

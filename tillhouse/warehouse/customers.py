@@ -12,7 +12,6 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import KeyedRows
 from tillhouse.operators.ordered import as_of, next_row, previous_row, running_sum, scan, surrogate_keys
 from tillhouse.schema import CUSTOMERS
-from tillhouse.scratch import materialize
 from tillhouse.sources.stored import StoredTable
 from tillhouse.warehouse import keyed
 
@@ -39,27 +38,31 @@ class CustomerDimension:
         """Apply a change log, which may overlap earlier ones or be older than them.
 
         A row stores the id of the change that gave it its values. Closures are kept beside the
-        table, because one may arrive before the change that opens the account.
+        table, because one may arrive before the change that opens the account. A log that holds
+        nothing new rewrites nothing.
         """
         self._table.recover()
         stored = self._table.read()
-        touched = KeyedRows(changes.select("customer_id").distinct(), "customer_id")
-        known = touched.matching(stored)
-        newest = materialize(
+        known = KeyedRows(changes.select("customer_id").distinct(), "customer_id").matching(stored)
+        altered = KeyedRows(self._altered(known, changes), "customer_id", added="count_if(customer_key IS NULL)")
+        if not altered.measured["keys"]:
+            return
+        parts = [altered.rows.where("customer_key IS NOT NULL"), altered.excluding(stored)]
+        if altered.measured["added"]:
+            parts.append(_keyed_after(stored, altered.rows.where("customer_key IS NULL")))
+        self._table.rewrite(union_all(parts))
+
+    def _altered(self, known: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new state of each customer for whom the log holds news. A new customer has no key yet."""
+        held = known.selectExpr("customer_id", "customer_key", "change_id AS held_change", "is_deleted AS was_deleted")
+        return (
             latest(union_all([known.drop("customer_key"), changes.where("NOT is_deleted")]), "customer_id")
-            .join(known.select("customer_id", "customer_key"), "customer_id", "left")
+            .join(held, "customer_id", "left")
             .join(self._record_closures(changes), "customer_id", "left")
             .withColumn("is_deleted", F.expr("closed_by IS NOT NULL AND (change_id IS NULL OR closed_by > change_id)"))
-            .select(stored.columns)
+            .where("NOT (change_id <=> held_change AND is_deleted <=> was_deleted)")
+            .select("customer_key", *CUSTOMERS.columns, "change_id", "is_deleted")
         )
-        highest_key = stored.selectExpr("coalesce(max(customer_key), 0)").scalar()
-        added = surrogate_keys(newest.where("customer_key IS NULL").drop("customer_key"), "customer_id", "customer_key")
-        parts = [
-            newest.where("customer_key IS NOT NULL"),
-            added.withColumn("customer_key", F.col("customer_key") + highest_key),
-            touched.excluding(stored),
-        ]
-        self._table.rewrite(union_all(parts))
 
     def _record_closures(self, changes: DataFrame) -> DataFrame:
         """Store the log's closures and return the latest ever seen for each customer, as `closed_by`."""
@@ -69,6 +72,12 @@ class CustomerDimension:
         return stored.groupBy("customer_id").agg(F.max("closed_by").alias("closed_by"))
 
 
+def _keyed_after(stored: DataFrame, added: DataFrame) -> DataFrame:
+    highest_key = stored.selectExpr("coalesce(max(customer_key), 0)").scalar()
+    numbered = surrogate_keys(added.drop("customer_key"), "customer_id", "customer_key")
+    return numbered.withColumn("customer_key", F.col("customer_key") + highest_key)
+
+
 def _closures(changes: DataFrame) -> DataFrame:
     return changes.where("is_deleted").groupBy("customer_id").agg(F.max("change_id").alias("closed_by"))
 

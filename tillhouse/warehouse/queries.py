@@ -15,89 +15,134 @@ from tillhouse.warehouse.dated import DatedTable, mergeable
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar, with Sunday-based weeks, wide enough for every sale and return."""
+    """The calendar, with Sunday-based weeks, wide enough for every sale and return.
+
+    It always has 2023 and 2024, and grows at either end so that no fact drops out of a join with it.
+    """
     extract = Extract(spark, data_dir)
     sold = extract["sales_transactions"].select("transaction_date")
     return calendar_covering(sold.union(extract["product_returns"].select("return_date")))
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores that the receipts name, as the reporting warehouse holds them."""
+    """The stores that the receipts name, as the reporting warehouse holds them.
+
+    There is no store table, so a store exists from its first receipt on.
+    """
     return conform_raw(star.dim_store(Extract(spark, data_dir)["sales_transactions"]), TRANSACTIONS)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned customers, as the reporting warehouse holds them."""
+    """The cleaned customers, as the reporting warehouse holds them.
+
+    It keeps no history; see `customer_tier_history` for that.
+    """
     return star.dim_customer(clean_table(Extract(spark, data_dir)["customers"], CUSTOMERS))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with their category's name, as the reporting warehouse holds them."""
+    """The products with their category's name, as the reporting warehouse holds them.
+
+    A product of an unknown category stays, with a null name, so that its sales still count.
+    """
     extract = Extract(spark, data_dir)
     return conform_raw(star.dim_product(extract["products"], extract["categories"]), PRODUCTS)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts, as the reporting warehouse holds them."""
+    """The receipts, as the reporting warehouse holds them.
+
+    The total before discount and tax is named `gross_amount` here; revenue is `net_amount`.
+    """
     return star.fact_sales(conform_raw(Extract(spark, data_dir)["sales_transactions"], TRANSACTIONS))
 
 
 def fact_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipt lines with their sale date, as the reporting warehouse holds them."""
+    """The receipt lines with their sale date, as the reporting warehouse holds them.
+
+    With the date on the line, product reports need no join to the receipts. Lines without a receipt drop out.
+    """
     extract = Extract(spark, data_dir)
     return conform_raw(star.fact_sales_item(extract["sales_items"], extract["sales_transactions"]), ITEMS)
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns, as the reporting warehouse holds them."""
+    """The returns, as the reporting warehouse holds them.
+
+    Every status is kept, because reports count all returned units but only paid refunds.
+    """
     return star.fact_returns(conform_raw(Extract(spark, data_dir)["product_returns"], RETURNS))
 
 
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and money of each fact that a join to one of its dimensions would leave out."""
+    """The rows and money of each fact that a join to one of its dimensions would leave out.
+
+    It explains why totals by week, customer or category fall short of the overall total.
+    """
     return coverage.dimension_coverage(star.StarSchema(spark, Extract(spark, data_dir)))
 
 
 def keyed_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store dimension with surrogate keys."""
+    """The store dimension with surrogate keys.
+
+    Name, city and active flag are null until a store master exists.
+    """
     return keyed.dim_store(Extract(spark, data_dir)["sales_transactions"])
 
 
 def keyed_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension with surrogate keys, stored clustered by tier and city and read back."""
+    """The customer dimension with surrogate keys, stored clustered by tier and city and read back.
+
+    Keys follow the order of the ids, so a rebuild from the same customers gives the same keys.
+    """
     table = StoredTable(scratch_folder(spark, "dim_customer"), cluster_by=customers.CLUSTERING)
     table.replace(keyed.dim_customer(Extract(spark, data_dir)["customers"]))
     return table.read()
 
 
 def keyed_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension with surrogate keys and the category name."""
+    """The product dimension with surrogate keys and the category name.
+
+    Unlike the reporting dimension, it has the cost price and the active flag.
+    """
     extract = Extract(spark, data_dir)
     return keyed.dim_product(extract["products"], extract["categories"])
 
 
 def keyed_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipt fact with dimension keys, a timestamp and a line count."""
+    """The receipt fact with dimension keys, a timestamp and a line count.
+
+    Guests and unknown customers have no customer key, and their receipts stay.
+    """
     extract = Extract(spark, data_dir)
     keys = keyed.dimension_keys(extract, "store", "customer")
     return keyed.fact_sales(extract["sales_transactions"], extract["sales_items"], keys)
 
 
 def keyed_fact_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line fact with the keys of its receipt and its product."""
+    """The line fact with the keys of its receipt and its product.
+
+    Lines can thus be sliced by store or customer without the receipt fact. Receipt and product must exist.
+    """
     extract = Extract(spark, data_dir)
     keys = keyed.dimension_keys(extract, "store", "customer", "product")
     return keyed.fact_sales_item(extract["sales_items"], extract["sales_transactions"], keys)
 
 
 def keyed_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns fact with date, customer and product keys."""
+    """The returns fact with date, customer and product keys.
+
+    The keys are the return's own, even where they differ from those of the sale. Its product must exist.
+    """
     extract = Extract(spark, data_dir)
     return keyed.fact_returns(extract["product_returns"], keyed.dimension_keys(extract, "customer", "product"))
 
 
 def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales fact after new, corrected and voided receipts have been merged into it."""
+    """The stored sales fact after new, corrected and voided receipts have been merged into it.
+
+    Only the partitions that gain or lose a row are rewritten, and merging a log again changes nothing.
+    """
     extract = Extract(spark, data_dir)
     fact = DatedTable(scratch_folder(spark, "fact_sales"), "transaction_date", "transaction_id")
     fact.create(mergeable(star.fact_sales(extract["sales_transactions"])))
@@ -106,7 +151,10 @@ def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the returns log into the stored fact does to each return and to processed refunds."""
+    """What merging the returns log into the stored fact does to each return and to processed refunds.
+
+    The sum of `processed_delta` is what finance has to book for the log.
+    """
     extract = Extract(spark, data_dir)
     fact = DatedTable(scratch_folder(spark, "fact_returns"), "return_date", "return_id")
     fact.create(mergeable(star.fact_returns(extract["product_returns"])))
@@ -114,7 +162,10 @@ def merge_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored monthly sales totals before and after the change log is applied to them."""
+    """Stored monthly sales totals before and after the change log is applied to them.
+
+    Only changed receipts are summed again. The difference shows how far each month was restated.
+    """
     extract = Extract(spark, data_dir)
     folder = scratch_folder(spark, "monthly_sales")
     totals = restatements.monthly_sales_totals(folder, star.fact_sales(extract["sales_transactions"]))
@@ -123,7 +174,10 @@ def incremental_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer dimension after the change log is upserted, with existing keys unchanged."""
+    """The stored customer dimension after the change log is upserted, with existing keys unchanged.
+
+    Facts point to these keys, so new customers are numbered after the old and closed accounts are only flagged.
+    """
     extract = Extract(spark, data_dir)
     dimension = customers.CustomerDimension(scratch_folder(spark, "dim_customer"))
     dimension.create(extract["customers"])
@@ -132,7 +186,10 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validity periods of each customer's tier and city, stored and read back."""
+    """The validity periods of each customer's tier and city, stored and read back.
+
+    With it, a past sale can be reported under the tier of its day and not of today.
+    """
     extract = Extract(spark, data_dir)
     table = StoredTable(scratch_folder(spark, "customer_history"))
     table.replace(customers.tier_history(extract["customers"], extract["customer_changes"]))
@@ -140,6 +197,9 @@ def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_sales_tier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged sale with the loyalty tier that its customer held at the time of sale."""
+    """Each logged sale with the loyalty tier that its customer held at the time of sale.
+
+    A late or corrected receipt would otherwise be credited to whatever tier the customer has by now.
+    """
     extract = Extract(spark, data_dir)
     return customers.tier_at_sale(extract["transaction_changes"], extract["customer_changes"], extract["customers"])
