@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from dataclasses import replace
 from decimal import Decimal
 from random import Random
 
@@ -113,6 +114,21 @@ def test_a_stopped_append_is_completed_by_a_rerun_and_read_in_parallel(spark, me
     assert database.read(ITEMS).selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_task_that_runs_again_after_its_commit_stores_nothing_twice(spark, small_dir, monkeypatch, caplog):
+    database, items = replace(configured_database(spark), declares_keys=True), Extract(spark, small_dir)["sales_items"]
+    write, lost = Database._write, [items.where("quantity > 1")]
+
+    def write_after_a_lost_commit(self, table, rows, mode="append"):
+        if mode == "append" and lost:
+            write(self, table, lost.pop())
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(Database, "_write", write_after_a_lost_commit)
+    database.append(ITEMS, items)
+    assert "attempt 1 to append to sales_items failed" in caplog.text
+    assert rows_of(database.read(ITEMS)) == rows_of(items)
+
+
 def test_database_credentials_stay_out_of_logs(spark):
     assert "made-up" not in repr(Database(spark, "jdbc:x://host?password=made-up", {"password": "made-up"}))
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder
 from tillhouse.schema import TABLES, Table, load_order
 from tillhouse.scratch import materialize, runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tillhouse.database.url"
 ROWS_PER_CALL = 10_000
+WRITE_ATTEMPTS = 3
 
 
 class _Extent(NamedTuple):
@@ -31,7 +38,8 @@ class _Extent(NamedTuple):
 class Database:
     """A database address, JDBC `options` such as user and password, and its own names for the tables.
 
-    `connections` limits how many tasks read or write one table at a time.
+    `connections` limits how many tasks read or write one table at a time. `declares_keys` gives the
+    tables that `append` creates a primary key.
     """
 
     spark: SparkSession
@@ -39,6 +47,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    declares_keys: bool = True
 
     def read(self, table: Table) -> DataFrame:
         """Every row and column, read in parallel over ranges of the primary key."""
@@ -60,17 +69,24 @@ class Database:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose primary key is not stored yet, creating the table if it is absent.
 
-        Each task commits once, so a load that stopped is completed by running it again. A task that is
-        lost just after its commit runs twice. A primary key in the database refuses the second copy;
-        where there is none, the final count shows it and the load fails.
+        A task that is lost just after its commit runs twice. The table's primary key then refuses the
+        second copy, which fails the write, and the next attempt stores what is still missing. If a
+        table has no primary key, the final count shows the surplus.
         """
-        self._write(table, rows.limit(0))
+        self._create_if_absent(table, rows)
         before = self._extent(table).rows
-        if before:
-            rows = materialize(rows.join(self.read(table).select(table.key), table.key, "left_anti"))
-        self._write(table, rows)
-        expected, stored = before + rows.count(), self._extent(table).rows
-        if stored != expected:
+        pending = self._missing(table, rows) if before else rows
+        expected = before + pending.count()
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
+            try:
+                self._write(table, pending)
+                break
+            except Py4JJavaError:
+                if attempt == WRITE_ATTEMPTS:
+                    raise
+                log.warning("attempt %d to append to %s failed; trying the missing rows", attempt, self._name(table))
+                pending = self._missing(table, pending)
+        if (stored := self._extent(table).rows) != expected:
             raise RuntimeError(f"{self._name(table)} holds {stored} rows after the load instead of {expected}")
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -81,17 +97,37 @@ class Database:
     def _name(self, table: Table) -> str:
         return self.table_names.get(table.name, table.name)
 
+    def _quoted_key(self, table: Table) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.key)
+
+    def _create_if_absent(self, table: Table, rows: DataFrame) -> None:
+        # A constant makes Spark declare the key NOT NULL. It has no way to declare the primary key itself.
+        never_null = F.lit(0).cast(rows.schema[table.key].dataType)
+        try:
+            self._write(table, rows.limit(0).withColumn(table.key, never_null), mode="error")
+        except AnalysisException as refusal:
+            if "already exists" not in str(refusal):
+                raise
+            return
+        if self.declares_keys:
+            add_key = f"ALTER TABLE {self._name(table)} ADD PRIMARY KEY ({self._quoted_key(table)})"
+            # Without a fetch size the connection stays in auto-commit mode, so the statement takes effect.
+            self._load(self._name(table), sessionInitStatement=add_key, fetchsize=0).count()
+
+    def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        return materialize(rows.join(self.read(table).select(table.key), table.key, "left_anti"))
+
     def _extent(self, table: Table) -> _Extent:
-        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.key)
+        key = self._quoted_key(table)
         measures = f"count(*) AS row_total, min({key}) AS lowest, max({key}) AS highest"
         return _Extent(*self._load(f"(SELECT {measures} FROM {self._name(table)}) measured").first())
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str = "append") -> None:
         writer = rows.write.options(batchsize=ROWS_PER_CALL, numPartitions=self.connections)
-        writer.jdbc(self.url, self._name(table), mode="append", properties=dict(self.options))
+        writer.jdbc(self.url, self._name(table), mode=mode, properties=dict(self.options))
 
     def _load(self, relation: str, **options) -> DataFrame:
-        reader = self.spark.read.options(fetchsize=ROWS_PER_CALL, **options)
+        reader = self.spark.read.option("fetchsize", ROWS_PER_CALL).options(**options)
         return reader.jdbc(self.url, relation, properties=dict(self.options))
 
 
@@ -109,4 +145,5 @@ def configured_database(spark: SparkSession) -> Database:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     url = f"jdbc:derby:{home}/operational"
     spark.read.jdbc(f"{url};create=true", "sys.systables")
-    return Database(spark, url)
+    # One process has no executor that could be lost on its own, and Derby is slow to index parallel writes.
+    return Database(spark, url, declares_keys=False)
