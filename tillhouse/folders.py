@@ -62,9 +62,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Store a small text file in the folder, such as a completion marker."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._system.create((self / name)._location, True)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
