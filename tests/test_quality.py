@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pytest
 
 from tests.awkward import SOUND_DELIVERY, delivery_records, with_lines
 from tests.rows import line, product, receipt
 from tests.support import frame, rows_of, write_extract
+from tillhouse.functions.text import folded
 from tillhouse.quality.findings import CHECK_COLUMNS, QualityError, enforce
 from tillhouse.quality.gate import GATE_CHECKS, delivery_report, table_report
 from tillhouse.quality.keys import table_key_findings
@@ -88,6 +91,12 @@ def test_strict_checks_see_the_values_that_cleaning_would_hide(spark, tmp_path):
     ]
 
 
+def test_composed_and_decomposed_hangul_are_the_same_key(spark):
+    texts = ["한글 가 힣 É", unicodedata.normalize("NFD", "한글 가 힣 É"), "한글 각 힣 É"]
+    keys = frame(spark, "name string", [(text,) for text in texts]).select(folded("name")).collect()
+    assert keys[0] == keys[1] != keys[2]
+
+
 def test_a_receipt_rung_twice_is_found_across_midnight_and_in_any_line_order(spark):
     rung = [("2024-01-01", "23:59:30"), ("2024-01-02", "00:01:30"), ("2024-01-02", "00:01:40")]
     receipts = [(key, None, 1, *moment, "Cash", 4, 0, 0, 4) for key, moment in enumerate(rung)]

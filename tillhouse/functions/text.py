@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 PADDING = " \t\r\n"
 _END_OF_COMPOSED_CHARACTERS = 0x30000
 
+# Hangul syllables run through all leading consonants, vowels and trailing consonants, of which there may be none.
+_FIRST_SYLLABLE, _SYLLABLE = 0xAC00, r"[\uAC00-\uD7A3]"
+_LEADS, _VOWELS, _TAILS = (
+    "".join(map(chr, range(first, first + count))) for first, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27))
+)
+
+
+def quoted(identifier: str) -> str:
+    """Any name as a SQL identifier."""
+    return f"`{identifier.replace('`', '``')}`"
+
+
+def literal(text: str) -> str:
+    """Any text as a SQL string."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
 
 def trimmed(text: Column | str) -> Column:
     """Without outer spaces, tabs and line breaks; Spark's own `trim` removes spaces only."""
@@ -30,10 +46,24 @@ def folded(text: Column | str) -> Column:
     """
     composed, bare = _base_letters()
     lowered = F.lower(text)
-    unaccented = F.regexp_replace(F.translate(lowered, composed, bare), r"\p{M}", "")
+    unaccented = F.regexp_replace(F.translate(_spell_out_hangul(lowered), composed, bare), r"\p{M}", "")
     return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(unaccented)
 
 
+def _spell_out_hangul(text: Column) -> Column:
+    def letters(character: Column) -> Column:
+        number, endings = F.ascii(character) - _FIRST_SYLLABLE, len(_TAILS) + 1
+        lead, vowel = (number / (len(_VOWELS) * endings)).cast("int"), (number / endings).cast("int") % len(_VOWELS)
+        spelled = F.concat(
+            F.substring(F.lit(_LEADS), lead + 1, 1),
+            F.substring(F.lit(_VOWELS), vowel + 1, 1),
+            F.substring(F.lit(_TAILS), number % endings, F.least(number % endings, F.lit(1))),
+        )
+        return F.when(character.rlike(_SYLLABLE), spelled).otherwise(character)
+
+    return F.when(text.rlike(_SYLLABLE), F.array_join(F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 @cache
 def _base_letters() -> tuple[str, str]:
     """The composed characters, and what remains of each after decomposing it and dropping the marks."""

@@ -9,6 +9,8 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import literal, quoted
+
 # The JVM interprets any method of over 8,000 bytes, ten times slower. Three value readers stay below that.
 _READERS_PER_METHOD = 3
 
@@ -47,12 +49,12 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     names = rows.columns
     for step in batched(columns.items(), _READERS_PER_METHOD):
-        members = {name: f"`{name}`" for name in names} | dict(step)
+        members = {name: quoted(name) for name in names} | dict(step)
         rows, names = fan_out(rows, [], [members]), list(members)
     return rows
 
 
 def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]) -> DataFrame:
     """One row for each row and each of a fixed list of variants, which map column names to SQL."""
-    structs = (", ".join(f"'{name}', {sql}" for name, sql in variant.items()) for variant in variants)
+    structs = (", ".join(f"{literal(name)}, {sql}" for name, sql in variant.items()) for variant in variants)
     return rows.selectExpr(*keep, f"inline(array({', '.join(f'named_struct({each})' for each in structs)}))")
