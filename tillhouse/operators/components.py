@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable_join
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import alternating_folders, materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for every linked node but the roots."""
     ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(ends.where("high > low").distinct())
+    folders = alternating_folders(links.sparkSession, "edges")
     while True:
-        edges, seen = materialize_and_measure(_small_star(_large_star(edges)), moved="bool_or(moved)")
+        stars = _small_star(_large_star(edges))
+        edges, seen = materialize_and_measure(stars, into=next(folders), moved="bool_or(moved)")
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
 

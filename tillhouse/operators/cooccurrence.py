@@ -43,7 +43,7 @@ class Baskets:
         (large, seen), common = run_all(
             lines.sparkSession,
             lambda: materialize_and_measure(sizes, keep=too_long, baskets="count(*)", wide=f"count_if({too_long})"),
-            lambda: _thinned(lines, min_baskets),
+            lambda: _common_items(lines, min_baskets).matching(lines),
         )
         wide = None
         if seen["wide"]:
@@ -58,11 +58,8 @@ class Baskets:
 
     def frequent_pairs(self) -> DataFrame:
         """Each pair `a` < `b` that shares at least `min_baskets` baskets, with that number as `baskets`."""
-        pairs = (
-            self.ordinary.selectExpr("explode(items) AS a", "items")
-            .selectExpr("a", "explode(items) AS b", "1L AS baskets")
-            .where("a < b")
-        )
+        firsts = self.ordinary.selectExpr("posexplode(items) AS (place, a)", "items")
+        pairs = firsts.selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "1L AS baskets")
         if self.wide is not None:
             pairs = self._with_wide_baskets(pairs)
         return _summed(pairs).where(f"baskets >= {self.min_baskets}")
@@ -81,17 +78,11 @@ class Baskets:
         return union_all([candidates, found.where("recurs OR item = a").selectExpr("a", "b", "1L AS baskets")])
 
 
-def common_items(lines: DataFrame, min_lines: int) -> KeyedRows:
+def _common_items(lines: DataFrame, min_lines: int) -> KeyedRows:
     """The items that are on at least `min_lines` lines. No other can be in that many baskets."""
     return KeyedRows(lines.groupBy("item").count().where(f"count >= {min_lines}").select("item"), "item")
 
 
-def _thinned(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Without the rare items, unless removing them would take a shuffle, which costs more than their pairs."""
-    common = common_items(lines, min_lines)
-    return common.matching(lines) if common.are_few else lines
-
-
 def item_arrays(lines: DataFrame) -> DataFrame:
     """Each basket as its sorted, distinct `items`. The caller must have bounded their number."""
     return lines.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items")).select("items")

@@ -9,43 +9,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import common_items, item_arrays
+from tillhouse.folders import Folder
+from tillhouse.operators.cooccurrence import TILE_SIZE, Baskets, item_arrays
 from tillhouse.operators.frames import union_all
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.scratch import alternating_folders, materialize, materialize_and_measure
 
 
-def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each sorted array of `items` that lies in at least `min_baskets` baskets, and that number of `baskets`.
 
     `lines` has rows of `basket` and `item`. Baskets are cut down to their common items before they
     are gathered. With a threshold of a share s of all baskets there are at most (mean lines per
-    basket) / s such items, which bounds even the widest basket.
+    basket) / s such items, which bounds even the widest basket. Pairs are counted first, and a set
+    then grows only by items that form a frequent pair with each of its members.
     """
-    # A branch is a frequent set, the higher items that follow it in a basket, and the number of such baskets.
-    baskets = item_arrays(common_items(lines, min_baskets).matching(lines))
-    branches = _merged(baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS baskets"))
-    levels: list[DataFrame] = []
-    while True:
-        grown = _grow(branches)
+    baskets, is_frequent = Baskets.gather(lines, min_baskets, tile_size), f"baskets >= {min_baskets}"
+    pairs, seen = materialize_and_measure(baskets.frequent_pairs(), sets="count(*)")
+    levels = [
+        baskets.item_counts().where(is_frequent).selectExpr("array(item) AS items", "baskets"),
+        pairs.selectExpr("array(a, b) AS items", "baskets"),
+    ]
+    higher_partners = pairs.groupBy(F.col("a").alias("item")).agg(F.collect_list("b").alias("partners"))
+    partners = broadcast_if_small(materialize(higher_partners), seen["sets"])
+
+    # A branch is a frequent set, the items of a basket by which it may grow, and the number of such baskets.
+    whole = union_all([baskets.ordinary, baskets.wide and item_arrays(baskets.wide)]).where("size(items) > 2")
+    roots = whole.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS baskets")
+    grown = _grow(_grow(roots, partners).where("size(rest) > 1"), partners)
+    folders = alternating_folders(lines.sparkSession, "branches")
+    # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
+    while seen["sets"] > len(levels):
+        branches = grown.where("size(rest) > 0").join(levels[-1], "items", "left_semi")
+        grown = _grow(_merged(branches, next(folders)), partners)
         counted = grown.groupBy("items").agg(F.expr("sum(baskets) AS baskets"))
-        level, seen = materialize_and_measure(counted.where(f"baskets >= {min_baskets}"), sets="count(*)")
+        level, seen = materialize_and_measure(counted.where(is_frequent), sets="count(*)")
         levels.append(level)
-        # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-        if seen["sets"] <= len(levels):
-            return union_all(levels)
-        branches = grown.where("size(rest) > 0")
-        # Nearly all single items are frequent by now, so sifting them would cost more than it saves.
-        if len(levels) > 1:
-            branches = _merged(branches.join(level, "items", "left_semi"))
+    return union_all(levels)
 
 
-def _merged(branches: DataFrame) -> DataFrame:
+def _merged(branches: DataFrame, into: Folder) -> DataFrame:
     # Grouping by one struct keeps the join before it free to split a hot set.
     merged = branches.groupBy(F.expr("struct(items, rest) AS branch")).agg(F.expr("sum(baskets) AS baskets"))
-    return materialize(merged.select("branch.*", "baskets"))
+    return materialize(merged.select("branch.*", "baskets"), into)
 
 
-def _grow(branches: DataFrame) -> DataFrame:
-    return branches.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-        "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
+def _grow(branches: DataFrame, partners: DataFrame) -> DataFrame:
+    return (
+        branches.withColumn("item", F.explode("rest"))
+        .join(partners, "item", "left")
+        .selectExpr("array_append(items, item) AS items", "array_intersect(rest, partners) AS rest", "baskets")
     )

@@ -8,12 +8,14 @@ power iteration needs.
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import alternating_folders, materialize, materialize_and_measure
 
 MAX_PASSES = 500
 
@@ -35,9 +37,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     residual = f"({teleport}D - {(1 - damping) * start}D * degree)"
     state = degrees.selectExpr("*", f"{start}D AS y", f"{residual} AS residual", f"{residual} / degree AS step")
 
-    for _ in range(MAX_PASSES):
+    for folder in islice(alternating_folders(edges.sparkSession, "scores"), MAX_PASSES):
         state, sums = materialize_and_measure(
             _with_effect(state, arcs, damping, graph["nodes"]),
+            into=folder,
             worst="max(abs(residual))",
             gap="sum(residual * residual / degree)",
             overlap="sum(residual * effect / degree)",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from itertools import cycle
 from threading import Lock
 from uuid import uuid4
 
@@ -35,7 +37,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, f"{_workspaces[owner]}/{label}-{uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, into: Folder | None = None) -> DataFrame:
+def alternating_folders(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """Two scratch folders in turn, for a loop in which each table is computed from the last and supersedes it."""
+    return cycle([scratch_folder(spark, label), scratch_folder(spark, label)])
+
+
+def materialize(rows: DataFrame, into: Folder | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back.
 
     Besides cutting the lineage, this tells Spark the true size of the result, so a later join
@@ -45,7 +52,7 @@ def materialize(rows: DataFrame, into: Folder | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = (into or scratch_folder(spark, "rows")).path
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, mode="overwrite" if into else "error")
+    writer.parquet(path, mode="overwrite" if into else "error", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
