@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_of
+from tillhouse.operators.joins import join_dimension
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,9 +19,9 @@ _MERGE_GROUPS = 256
 def customer_sketches(items: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the buyers, and the exact number of their lines, by category and month."""
     receipts = transactions.where("customer_id IS NOT NULL").select("transaction_id", "customer_id", "transaction_date")
+    lines, categories = items.join(receipts, "transaction_id"), products.select("product_id", "category_id")
     return (
-        items.join(receipts, "transaction_id")
-        .join(products.select("product_id", "category_id"), "product_id")
+        join_dimension(lines, categories, "product_id", "inner", spread_by="item_id", uses=items)
         .groupBy("category_id", month_of("transaction_date").alias("month"))
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("buyers"))
     )

@@ -25,15 +25,19 @@ def category_margin(items: DataFrame, transactions: DataFrame, products: DataFra
         month_of("transaction_date").alias("month"),
         or_zero(ratio("discount_amount", "basket_total")).alias("discount_rate"),
     )
+    sums = ("sum(quantity) AS units", "sum(line_total) AS sold", "sum(discount_rate * line_total) AS discount")
+    # Summed first, the lines of a hot product meet it as one row a month.
     months = (
         splittable_join(items, receipts, ["transaction_id"])
+        .groupBy("month", "product_id")
+        .agg(*map(F.expr, sums))
         .join(products.select("product_id", "category_id", "cost_price"), "product_id")
         .groupBy("month", "category_id")
         .agg(
-            F.sum("quantity").alias("units"),
-            total("line_total").alias("gross_sales"),
-            total(F.expr("quantity * cost_price")).alias("cost_of_goods"),
-            F.expr("sum(discount_rate * line_total) AS allocated_discount"),
+            F.sum("units").alias("units"),
+            total("sold").alias("gross_sales"),
+            total(F.expr("units * cost_price")).alias("cost_of_goods"),
+            F.sum("discount").alias("allocated_discount"),
         )
         .withColumn("margin", F.expr("gross_sales - cost_of_goods - allocated_discount"))
     )

@@ -131,18 +131,18 @@ def rate_by_sale_month(lines: DataFrame, products: DataFrame, returns: DataFrame
     quick = f"datediff(comeback.return_date, transaction_date) BETWEEN 0 AND {QUICK_RETURN_DAYS}"
     units = (
         lines.join(comebacks, "item_id", "left")
-        .join(products.select("product_id", "category_id"), "product_id")
         .selectExpr("*", "posexplode_outer(comebacks) AS (place, comeback)")
         .selectExpr(
             "trunc(transaction_date, 'month') AS sale_month",
-            "category_id",
+            "product_id",
             "if(place > 0, 0, quantity) AS sold_quantity",
             "comeback.units AS returned_quantity",
             f"if({quick}, comeback.units, 0) AS returned_within_30d",
         )
     )
+    by_product = _under_category(add_up([units], ["sale_month", "product_id"]), products)
     rate = percent("returned_quantity", "sold_quantity")
-    return add_up([units], ["sale_month", "category_id"]).withColumn("return_rate_pct", rate)
+    return add_up([by_product], ["sale_month", "category_id"]).withColumn("return_rate_pct", rate)
 
 
 def reasons_by_category(returns: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.functions.calendar import is_weekend, month_of, sunday_week
 from tillhouse.functions.money import TOTAL, as_doubles, exact_money, percent_change, total
 from tillhouse.functions.text import label
 from tillhouse.operators.frames import add_up
+from tillhouse.operators.joins import join_dimension
 from tillhouse.period import Period
 
 # Each monthly total and the amount that it sums. Revenue is net: gross less discount plus tax.
@@ -90,9 +91,9 @@ def weekly_by_tier_and_city(sales: DataFrame, customers: DataFrame, period: Peri
     """Revenue by Sunday-based week and the customer's tier and city, which are `unknown` for guests."""
     traits = ("loyalty_tier", "city")
     labelled = customers.select("customer_id", *(label(name).alias(name) for name in traits))
+    sales = sales.where(period.holds("transaction_date"))
     return (
-        sales.where(period.holds("transaction_date"))
-        .join(labelled, "customer_id", "left")
+        join_dimension(sales, labelled, "customer_id", "left", spread_by="transaction_id")
         .groupBy(
             F.expr("bigint(year(transaction_date)) AS year"),
             sunday_week("transaction_date").alias("week_of_year"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fan_out
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import join_dimension, splittable_join
 from tillhouse.operators.ordered import running_sum, scan
 from tillhouse.period import day_literal
 from tillhouse.scratch import materialize
@@ -45,7 +45,11 @@ def recommend(
     shelves = [{"shelf": "coalesce(string(category_id), 'none')"}, {"shelf": f"'{_WHOLE_RANGE}'"}]
     owned = fan_out(purchases.where("owned"), ["customer_id", "product_id", "is_active"], shelves)
 
-    offers = _places_to_try(owned, count).join(materialize(_ranked_shelves(owned)), ["shelf", "place"])
+    # Every customer tries the first places of the whole range, which makes those spots hot.
+    spot = F.concat_ws("/", "shelf", "place")
+    tried = _places_to_try(owned, count).select("customer_id", "taste", spot.alias("spot"))
+    ranked = materialize(_ranked_shelves(owned).withColumn("spot", spot).drop("shelf", "place"))
+    offers = join_dimension(tried, ranked, "spot", "inner", spread_by="customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         offers.groupBy("customer_id", "product_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL
 from tillhouse.models.rates import relative_rates
 from tillhouse.operators.frames import add_up, fan_out, union_all
+from tillhouse.operators.joins import join_dimension
 from tillhouse.operators.ordered import running_sum, scan
 from tillhouse.scratch import materialize_and_measure
 
@@ -26,7 +27,7 @@ def refund_anomalies(returns: DataFrame, items: DataFrame, transactions: DataFra
     lines, usual = materialize_and_measure(
         items.join(transactions, "transaction_id")
         .join(claims, "item_id", "left")
-        .select("customer_id", "store_id", "product_id", "line_total", "observed", "refunded")
+        .select("item_id", "customer_id", "store_id", "product_id", "line_total", "observed", "refunded")
         .fillna(0, ["observed"]),
         member_rate="coalesce(avg(if(customer_id IS NULL, NULL, observed)), 0)",
         guest_rate="coalesce(avg(if(customer_id IS NULL, observed, NULL)), 0)",
@@ -37,7 +38,8 @@ def refund_anomalies(returns: DataFrame, items: DataFrame, transactions: DataFra
     lines = lines.withColumn("expected", base)
     refund = F.col("line_total") * usual["share"]
     chance = F.col("expected") * F.col("factor")
-    lines = lines.join(relative_rates(lines, ["product_id"], "factor"), "product_id").withColumns(
+    factors = relative_rates(lines, ["product_id"], "factor")
+    lines = join_dimension(lines, factors, "product_id", "inner", spread_by="item_id").withColumns(
         {"expected_refunds": chance * refund, "variance": chance * refund * refund}
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.returns import QUICK_RETURN_DAYS
 from tillhouse.concurrency import run_together
 from tillhouse.models.rates import relative_rates
+from tillhouse.operators.joins import join_dimension
 
 # The factors of a stage explain what the stages before it have left over.
 STAGES = (("category_id",), ("store_id", "product_id", "customer_id"))
@@ -25,10 +26,10 @@ def labelled_lines(items: DataFrame, transactions: DataFrame, products: DataFram
     # The set holds distinct days, so the calendar bounds it.
     return_days = returns.groupBy("item_id").agg(F.collect_set("return_date").alias("return_days"))
     quick = f"exists(return_days, day -> datediff(day, transaction_date) BETWEEN 0 AND {QUICK_RETURN_DAYS})"
+    lines = items.select("item_id", "transaction_id", "product_id")
     return (
-        items.select("item_id", "transaction_id", "product_id")
+        join_dimension(lines, products.select("product_id", "category_id"), "product_id", "inner", spread_by="item_id")
         .join(transactions.select("transaction_id", "transaction_date", "store_id", "customer_id"), "transaction_id")
-        .join(products.select("product_id", "category_id"), "product_id")
         .join(return_days, "item_id", "left")
         .withColumn("returned", F.expr(f"coalesce({quick}, false)"))
         .drop("transaction_id", "return_days")
@@ -61,8 +62,8 @@ class ReturnRisk:
 
     def _with_expected(self, lines: DataFrame) -> DataFrame:
         base = F.when(F.col("customer_id").isNull(), self.guest_rate).otherwise(self.member_rate)
-        lines = lines.withColumn("expected", base)
+        scored = lines.withColumn("expected", base)
         for by, factors in self.factors.items():
-            adjusted = F.expr("expected * coalesce(factor, 1)")
-            lines = lines.join(factors, by, "left").withColumn("expected", adjusted).drop("factor")
-        return lines
+            scored = join_dimension(scored, factors, by, "left", spread_by="item_id", uses=lines)
+            scored = scored.withColumn("expected", F.expr("expected * coalesce(factor, 1)")).drop("factor")
+        return scored

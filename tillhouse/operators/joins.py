@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ BROADCAST_ROWS = 2_000_000
 # About the ids of one Parquet row group, and as many ranges as are still cheap to test on every row.
 _IDS_PER_RANGE = 1_000_000
 _MAX_RANGES = 50
+# Ids that fall into more clusters than this are clustered more coarsely before the clusters are fetched.
+_MAX_CLUSTERS = 10_000
+
+# A key with this share of a join's rows is dealt over this many tasks.
+HOT_SHARE = 0.001
+_HOT_KEY_PARTS = 512
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,6 +51,24 @@ def broadcast_if_small(rows: DataFrame, row_count: int, limit: int | None = None
     return F.broadcast(rows) if row_count <= (limit or BROADCAST_ROWS) else rows
 
 
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str, *, spread_by: str, uses: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to a few columns of a dimension, in which no task gets all rows of a hot or null key.
+
+    The dimension is counted, and broadcast if it is small. Otherwise the hot keys are found with a sketch over `uses`,
+    by default `rows`. Their rows, and those without a key, are dealt out by the column `spread_by`, and only the
+    hot keys' dimension rows are copied to meet them.
+    """
+    if dimension.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, how)
+    frequent = (uses or rows).dropna(subset=key).freqItems([key], HOT_SHARE).first()[0]
+    is_hot = F.col(key).isin(frequent)
+    part = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(_HOT_KEY_PARTS))).otherwise(0)
+    parts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _HOT_KEY_PARTS - 1).otherwise(0)))
+    return rows.withColumn("_part", part).join(dimension.withColumn("_part", parts), [key, "_part"], how).drop("_part")
+
+
 def within_span_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` lies between its lowest and highest value in `probe`; no other can match.
 
@@ -52,20 +77,27 @@ def within_span_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).between(*probe.agg(F.min(column), F.max(column)).first()))
 
 
-def within_ranges_of(history: DataFrame | None, probe: DataFrame, column: str) -> DataFrame | None:
-    """Like `within_span_of`, for a small batch of integer ids; None if no row of `history` can match.
+def within_ranges_of(history: DataFrame, probe: DataFrame, column: str) -> DataFrame:
+    """Like `within_span_of`, for a batch of integer ids.
 
     Each cluster of ids gets a range of its own, so that a few old ids do not make a batch read
-    everything that was stored since. Ids that are scattered too widely for that share one range.
+    everything that was stored since. Of too many clusters, the nearest share a range.
     """
-    if history is None:
-        return None
-    clusters = probe.dropna(subset=column).groupBy(F.expr(f"{column} DIV {_IDS_PER_RANGE}"))
-    ranges = clusters.agg(F.min(column), F.max(column)).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return within_span_of(history, probe, column)
-    wanted = " OR ".join(f"({column} >= {lowest} AND {column} <= {highest})" for _, lowest, highest in ranges)
-    return history.where(wanted) if ranges else None
+    clusters = _clusters(probe.dropna(subset=column), column)
+    widest_gaps = sorted(range(1, len(clusters)), key=lambda at: clusters[at - 1][1] - clusters[at][0])
+    cuts = sorted({0, *widest_gaps[: _MAX_RANGES - 1], len(clusters)})
+    ranges = ((clusters[start][0], clusters[end - 1][1]) for start, end in pairwise(cuts))
+    return history.where(" OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges) or "false")
+
+
+def _clusters(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """The lowest and highest id of each cluster, in order."""
+    width = _IDS_PER_RANGE
+    while True:
+        found = rows.groupBy(F.expr(f"{column} DIV {width}")).agg(F.min(column), F.max(column)).take(_MAX_CLUSTERS + 1)
+        if len(found) <= _MAX_CLUSTERS:
+            return sorted((lowest, highest) for _, lowest, highest in found)
+        width *= 100
 
 
 class KeyedRows:
@@ -81,11 +113,6 @@ class KeyedRows:
             rows, into=into, keys="count(*)", lowest=f"min({key})", highest=f"max({key})", **measures
         )
 
-    @property
-    def are_few(self) -> bool:
-        """Whether the keys are broadcast."""
-        return self.measured["keys"] <= BROADCAST_ROWS
-
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
         in_range = F.col(self.key).between(self.measured["lowest"], self.measured["highest"])

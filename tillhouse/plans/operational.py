@@ -81,12 +81,15 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
 
 
 def _orphans(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    for parent in table.parents:
-        keys = loaded[parent.name].selectExpr("delivery", parent.key, f"true AS has_{parent.name}")
-        rows = rows.join(keys, ["delivery", parent.key], "left")
-    unknown = (f"if({p.key} IS NOT NULL AND has_{p.name} IS NULL, 'unknown {p.key}', NULL)" for p in table.parents)
-    reason = f"coalesce({', '.join(unknown)}) AS reason"
-    return rows.selectExpr("record_id", "'orphaned' AS outcome", reason).where("reason IS NOT NULL")
+    """Each record with the first of its references that dangles. Null keys, such as guests', never enter a join."""
+    dangling = union_all(
+        rows.where(f"{parent.key} IS NOT NULL")
+        .join(loaded[parent.name], ["delivery", parent.key], "left_anti")
+        .selectExpr("record_id", f"{place} AS place")
+        for place, parent in enumerate(table.parents)
+    )
+    reason = F.lit([f"unknown {parent.key}" for parent in table.parents])[F.min("place")]
+    return dangling.groupBy("record_id").agg(F.lit("orphaned").alias("outcome"), reason.alias("reason"))
 
 
 def _repeats(rows: DataFrame, table: Table) -> DataFrame:
