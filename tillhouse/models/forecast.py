@@ -1,7 +1,7 @@
 """A forecast of each store's daily revenue: its level times a weekday factor.
 
-A small store's own figures are mostly noise. Its recent level is therefore blended with that of the
-last year, and its weekday pattern with the chain's, each according to how many receipts back it up.
+A small store's own figures are mostly noise. Its recent level is therefore blended with that of its
+whole history, and its weekday pattern with the chain's, each according to how many receipts back it up.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from tillhouse.period import Period, day_literal
 from tillhouse.scratch import materialize
 
 RECENT_DAYS = 56
-HISTORY_DAYS = 364
+# History fades by whole weeks, so that no weekday is favoured.
+HALF_LIFE_WEEKS = 26
+_WEEKLY_DECAY = 0.5 ** (1 / HALF_LIFE_WEEKS)
 
 # The numbers of receipts at which an estimate counts as much as what it is blended with.
 _LEVEL_RECEIPTS = 100
@@ -35,10 +37,10 @@ def forecast_revenue(transactions: DataFrame, horizon: Period) -> DataFrame:
         .agg(total("net_amount").alias("revenue"), F.count("*").alias("receipts"))
     )
     past = days.withColumn("age", F.datediff(day_literal(horizon.start), "day")).where("age > 0")
-    chain_days = past.where(f"age <= {HISTORY_DAYS}").groupBy("day").agg(F.sum("receipts").alias("all_receipts"))
+    chain_days = past.groupBy("day").agg(F.sum("receipts").alias("all_receipts"))
     usual_day = chain_days.agg(F.median("all_receipts")).scalar()
     weights = chain_days.select("day", F.least(F.lit(1.0), _SURGE * usual_day / F.col("all_receipts")).alias("weight"))
-    stores = materialize(_store_profiles(past.join(weights, "day", "left").fillna(0, ["weight"])))
+    stores = materialize(_store_profiles(past.join(weights, "day")))
 
     chain = stores.selectExpr(
         f"struct(array({', '.join(f'sum(weekdays[{day}])' for day in range(7))}) AS weekdays,"
@@ -67,15 +69,17 @@ def forecast_revenue(transactions: DataFrame, horizon: Period) -> DataFrame:
 
 def _store_profiles(days: DataFrame) -> DataFrame:
     recent = f"age <= {RECENT_DAYS}"
-    weekdays = ", ".join(f"sum(if(weekday(day) = {day}, weight * revenue, 0))" for day in range(7))
+    faded = f"weight * pow({_WEEKLY_DECAY}D, (age - 1) DIV 7)"
+    weeks = f"greatest(max(age), {RECENT_DAYS}) / 7"
+    weekdays = ", ".join(f"sum(if(weekday(day) = {day}, {faded} * revenue, 0))" for day in range(7))
     measures = (
         f"double(sum(if({recent}, revenue, 0))) / {RECENT_DAYS} AS baseline_revenue",
         f"sum(if({recent}, weight * revenue, 0)) AS recent_revenue",
         f"sum(if({recent}, weight * receipts, 0)) AS recent_receipts",
         f"array({weekdays}) AS weekdays",
-        f"least(greatest(max(age), {RECENT_DAYS}), {HISTORY_DAYS}) AS span",
-        "sum(weight * revenue) AS revenue",
-        "sum(weight * receipts) AS receipts",
+        f"7 * (1 - pow({_WEEKLY_DECAY}D, {weeks})) / {1 - _WEEKLY_DECAY}D AS span",
+        f"sum({faded} * revenue) AS revenue",
+        f"sum({faded} * receipts) AS receipts",
     )
     return days.groupBy("store_id").agg(*map(F.expr, measures))
 
