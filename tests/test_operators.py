@@ -18,7 +18,16 @@ from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.frames import row_counts
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import KeyedRows, repeats, splittable_join, within_ranges_of
-from tillhouse.operators.ordered import as_of, next_row, previous_row, running_max, running_sum, scan, surrogate_keys
+from tillhouse.operators.ordered import (
+    as_of,
+    next_row,
+    previous_row,
+    running_max,
+    running_sum,
+    scan,
+    surrogate_keys,
+    with_neighbourhood,
+)
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.scratch import materialize_and_measure
 
@@ -56,6 +65,12 @@ def test_surrogate_keys_follow_the_ids_in_any_layout(spark, many_slices):
     assert rows_of(surrogate_keys(rows.where("id IS NULL"), "id", "key")) == []
 
 
+def test_neighbourhoods_reach_across_blocks(skewed, many_slices):
+    found = with_neighbourhood(skewed, "place", "value", reach=3, name="nearby", block_rows=7)
+    expected = skewed.select("place", F.collect_list("value").over(Window.orderBy("place").rowsBetween(-3, 3)))
+    assert rows_of(found, "place", "nearby") == rows_of(expected)
+
+
 def test_a_task_that_dies_midway_changes_no_row_and_no_measure(spark, many_slices):
     @F.udf("bigint")
     def dies_once(value):
@@ -106,7 +121,9 @@ def test_keyed_rows_divide_a_table(spark, keys):
     assert rows_of(keyed.excluding(table)) == [(key,) for key in range(6) if key not in keys]
 
 
-@pytest.mark.parametrize(("probed", "read"), [([0, 90, 91], 3), (list(range(0, 160, 2)), 159)], ids=["few", "many"])
+@pytest.mark.parametrize(
+    ("probed", "read"), [([], 0), ([0, 90, 91], 3), ([*range(0, 104, 2), 199], 56)], ids=["none", "few", "many"]
+)
 def test_history_is_narrowed_to_clusters_of_ids_and_never_loses_a_match(spark, probed, read):
     history = spark.range(200).selectExpr("id * 5000000 AS id")
     probe = history.where((F.col("id") / 5_000_000).isin(probed))
@@ -131,8 +148,9 @@ def test_pairs_are_exact_whichever_baskets_count_as_wide(spark, lines, min_baske
     assert rows_of(baskets.frequent_pairs()) == in_order(brute_force.pairs(expected, min_baskets))
 
 
-def test_frequent_sets_of_every_size_are_found(spark, lines):
-    found = frequent_sets(frame(spark, "basket bigint, item bigint", lines), 4)
+@pytest.mark.parametrize("tile_size", [256, 6])
+def test_frequent_sets_of_every_size_are_found(spark, lines, tile_size):
+    found = frequent_sets(frame(spark, "basket bigint, item bigint", lines), 4, tile_size)
     expected = brute_force.frequent_sets(brute_force.baskets_of(lines), 4)
     assert max(map(len, expected)) >= 4
     assert in_order((tuple(items), count) for items, count in found.collect()) == in_order(expected.items())

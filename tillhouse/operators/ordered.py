@@ -129,6 +129,24 @@ def surrogate_keys(rows: DataFrame, id_column: str, key_column: str) -> DataFram
     return sliced.selectExpr(f"_n + array({by_slice})[_slice] AS {key_column}", *rows.columns)
 
 
+def with_neighbourhood(
+    rows: DataFrame, id_column: str, value: str, *, reach: int, name: str, block_rows: int = 100_000
+) -> DataFrame:
+    """Add the array `name`: the non-null `value` of the row and of up to `reach` rows on either side, by a unique id.
+
+    The window runs in blocks of rows, each of which borrows the `reach` rows beyond both of its ends.
+    """
+    blocks = f"explode(sequence((_place - {reach}) DIV {block_rows}, (_place + {reach}) DIV {block_rows})) AS _block"
+    around = Window.partitionBy("_block").orderBy("_place").rowsBetween(-reach, reach)
+    return (
+        surrogate_keys(rows, id_column, "_place")
+        .selectExpr("*", blocks)
+        .withColumn(name, F.collect_list(value).over(around))
+        .where(f"_block = _place DIV {block_rows}")
+        .drop("_place", "_block")
+    )
+
+
 def as_of(
     rows: DataFrame, events: DataFrame, *, by: str, at: str, event_at: str, version: str, name: str
 ) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import label
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, union_all
 from tillhouse.operators.joins import splittable_join
-from tillhouse.operators.ordered import next_row, previous_row, scan
+from tillhouse.operators.ordered import with_neighbourhood
+from tillhouse.period import day_literal
 
 # The columns that hold one of a few labels, typed by hand.
 LABEL_COLUMNS = {
@@ -18,17 +20,28 @@ LABEL_COLUMNS = {
     "sales_transactions": ["payment_method"],
     "product_returns": ["return_reason", "refund_status"],
 }
+# The tables that grow every day, and the column that dates their rows.
+FEED_DATES = {
+    "sales_transactions": "transaction_date",
+    "voucher_redemptions": "redemption_date",
+    "product_returns": "return_date",
+}
 
 
-def daily_volume(transactions: DataFrame, weeks: int = 8, factor: float = 2) -> DataFrame:
-    """Every day's receipts against the median of the same weekday in the `weeks` before.
+def daily_volume(transactions: DataFrame, as_of: date | None = None, weeks: int = 8, factor: float = 2) -> DataFrame:
+    """Every day's receipts against the median of the last `weeks` earlier days of its weekday that had any.
 
-    `status` is `missing` for a day without receipts where some are usual, `low` or `high` for one that
-    is off by more than `factor`, as after a partial or a doubled load, and otherwise `ok`.
+    The days run from the first receipt to `as_of`, or else to the last receipt. `status` is `missing` for a day
+    without receipts where some are usual, `low` or `high` for one that is off by more than `factor`, as after
+    a partial or a doubled load, and otherwise `ok`. However long an outage lasts, it never becomes the usual.
     """
     # The windows see one row per day, however many receipts there are.
-    next_traded = F.lead("traded").over(Window.orderBy("traded"))
-    earlier_weeks = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
+    traded = transactions.groupBy(F.col("transaction_date").alias("day")).count()
+    last_day = day_literal(as_of) if as_of else F.col("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), last_day)
+    same_weekday = Window.partitionBy(F.dayofweek("day")).orderBy("day")
+    median = F.percentile("count", 0.5).over(same_weekday.rowsBetween(1 - weeks, 0))
+    last_median = F.last("median", ignorenulls=True).over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
     count, usual = F.col("transaction_count"), F.col("usual_count")
     status = (
         F.when((count == 0) & (usual > 0), "missing")
@@ -37,29 +50,32 @@ def daily_volume(transactions: DataFrame, weeks: int = 8, factor: float = 2) ->
         .otherwise("ok")
     )
     return (
-        transactions.groupBy(F.col("transaction_date").alias("traded"))
-        .count()
-        .withColumn("until", F.coalesce(F.date_sub(next_traded, 1), "traded"))
-        .withColumn("day", F.explode(F.sequence("traded", "until")))
-        .selectExpr("day", "if(day = traded, count, 0) AS transaction_count")
-        .withColumn("usual_count", F.percentile(count, 0.5).over(earlier_weeks))
+        traded.where(F.col("day") <= last_day)
+        .withColumns({"median": median, "until": until})
+        .selectExpr("count", "median", "posexplode(sequence(day, until)) AS (silent, day)")
+        .selectExpr("day", "if(silent = 0, count, 0) AS transaction_count", "if(silent = 0, median, NULL) AS median")
+        .select("day", count, last_median.alias("usual_count"))
         .withColumn("status", status)
     )
 
 
-def late_keyed(transactions: DataFrame, min_days: int = 7) -> DataFrame:
-    """Receipts dated at least `min_days` before both of their neighbours by id.
+def last_business_day(tables: Mapping[str, DataFrame]) -> date | None:
+    """The latest day on which any feed has a row. One feed that is down falls behind it."""
+    days = union_all(tables[name].select(F.col(column).alias("day")) for name, column in FEED_DATES.items())
+    return days.agg(F.max("day")).first()[0]
+
+
+def late_keyed(transactions: DataFrame, min_days: int = 7, neighbours: int = 10) -> DataFrame:
+    """Receipts dated at least `min_days` before the median date of themselves and `neighbours` ids on either side.
 
-    Ids are handed out as receipts are keyed in, so these restated days that had already been reported.
-    Asking both neighbours keeps one wrong future date from putting others under suspicion.
+    Ids are handed out as receipts are keyed in, so these restated days that had already been reported. A median
+    is not misled by a wrong future date or by a run of late receipts. Of two middle dates the earlier counts.
     """
     receipts = transactions.select("transaction_id", "store_id", "transaction_date", "net_amount")
-    neighbours = {"before": previous_row("transaction_date"), "after": next_row("transaction_date")}
-    keyed_on = F.least("before.transaction_date", "after.transaction_date")
+    keyed_on = "sort_array(nearby)[int((size(nearby) - 1) DIV 2)]"
     return (
-        scan(receipts, order=["transaction_id"], **neighbours)
-        .where("before IS NOT NULL")
-        .select(*receipts.columns, F.datediff(keyed_on, "transaction_date").cast("bigint").alias("days_late"))
+        with_neighbourhood(receipts, "transaction_id", "transaction_date", reach=neighbours, name="nearby")
+        .selectExpr(*receipts.columns, f"bigint(datediff({keyed_on}, transaction_date)) AS days_late")
         .where(F.col("days_late") >= min_days)
     )
 

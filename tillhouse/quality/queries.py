@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import constraints, gate, inputs, keys, monitoring, receipts, totals
@@ -153,12 +155,14 @@ def audit_voucher_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each day's receipts against the usual number, to show missed, partial and doubled loads.
 
-    Row checks cannot see rows that never arrived. Real peaks, as before Christmas, are marked too.
+    Row checks cannot see rows that never arrived. Real peaks, as before Christmas, are marked too. The days run
+    to `as_of`, by default the last with a receipt, redemption or return, so a feed that stays down shows.
     """
-    return monitoring.daily_volume(Extract(spark, data_dir)["sales_transactions"])
+    extract = Extract(spark, data_dir)
+    return monitoring.daily_volume(extract["sales_transactions"], as_of or monitoring.last_business_day(extract))
 
 
 def late_keyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment, seconds_between
 from tillhouse.functions.money import is_processed
+from tillhouse.functions.text import trimmed
 from tillhouse.operators.joins import repeats
 from tillhouse.operators.ordered import previous_row, running_sum, scan
 from tillhouse.schema import RETURNS
@@ -70,10 +71,14 @@ def improper_redemptions(redemptions: DataFrame, vouchers: DataFrame, transactio
 
 
 def double_entered(returns: DataFrame) -> DataFrame:
-    """Returns that repeat one with a lower id: the same line, customer, day, quantity and refund."""
+    """Returns that repeat one with a lower id: the same line, customer, day, quantity and refund.
+
+    `is_processed` ignores padding, since money has gone out however its status was typed.
+    """
     claim = [name for name in RETURNS.columns if name not in ("return_id", "return_reason", "refund_status")]
+    was_paid = is_processed(trimmed("refund_status")).alias("is_processed")
     return repeats(returns, claim, position="return_id", first="first_return_id").select(
-        "return_id", "first_return_id", "item_id", "return_date", "refund_amount", is_processed().alias("is_processed")
+        "return_id", "first_return_id", "item_id", "return_date", "refund_amount", was_paid
     )
 
 

@@ -1,5 +1,5 @@
 SELECT transaction_id, store_id, transaction_date, net_amount,
-       least(lag(transaction_date) OVER by_id, lead(transaction_date) OVER by_id) - transaction_date AS days_late
+       quantile_disc(transaction_date, 0.5) OVER nearby - transaction_date AS days_late
 FROM sales_transactions
-WINDOW by_id AS (ORDER BY transaction_id)
-QUALIFY days_late >= 7 AND row_number() OVER by_id > 1
+WINDOW nearby AS (ORDER BY transaction_id ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)
+QUALIFY days_late >= 7
