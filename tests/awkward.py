@@ -190,6 +190,16 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "vouchers": vouchers,
         "voucher_redemptions": redemptions,
         "product_returns": returns,
+        "stores": [
+            (1, "Open", None, date(2020, 1, 1), None),
+            (2, "Late", "", date(2023, 9, 1), None),
+            (30, "Gone", None, date(2020, 1, 1), date(2024, 5, 1)),
+        ],
+        "store_shutdowns": [
+            (1, 1, date(2023, 8, 1), date(2023, 9, 30), None),
+            (2, 1, date(2023, 8, 1), date(2023, 9, 30), "Entered twice"),
+            (3, 2, date(2025, 2, 1), None, None),
+        ],
         "csv_records": _csv_records(random),
         "transaction_changes": _log(random, transactions, [500, 501, 502, 503]),
         "customer_changes": _log(random, customers, [0, 777, 50_000]),

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tests import awkward, brute_force
-from tests.rows import line, product, receipt, refund
+from tests.rows import customer, line, product, receipt, refund
 from tests.support import assert_same_rows, frame, rows_of, write_extract
 from tillhouse.analytics import growth, procedures, queries, returns, sales
 from tillhouse.period import CALENDAR, REPORT_YEAR, Period
@@ -76,17 +76,50 @@ def test_the_sql_procedures_give_the_same_rows_in_the_same_order(spark, awkward_
         assert (called.dtypes, called.collect()) == (rows.dtypes, rows.collect())
 
 
-def test_a_procedure_that_a_query_registered_answers_for_other_periods_too(spark, small_dir):
-    star, earlier = StarSchema(spark, Extract(spark, small_dir)), REPORT_YEAR.year_before()
-    asked = queries.returns_analysis(spark, small_dir)
-    called_later = procedures.call(spark, "returns_analysis", earlier)
-    assert rows_of(called_later) == rows_of(returns.returns_analysis(star, earlier))
-    assert rows_of(asked) == rows_of(returns.returns_analysis(star, REPORT_YEAR))
+def test_queries_leave_registered_procedures_and_views_alone(spark, small_dir, awkward_dir):
+    star = StarSchema(spark, Extract(spark, small_dir))
+    procedures.register(spark, star)
+    views = spark.catalog.listTables()
+    asked = [query(spark, awkward_dir) for query in (queries.sales_metrics, queries.returns_analysis)]
+    registered = spark.sql("SELECT * FROM sales_metrics(DATE'2023-01-01', DATE'2024-12-31')")
+    assert registered.collect() == sales.sales_metrics(star["fact_sales"], CALENDAR).collect() != asked[0].collect()
+    assert spark.catalog.listTables() == views
 
 
 def test_an_unknown_procedure_is_refused(spark):
     with pytest.raises(ValueError, match="unknown procedure"):
-        procedures.call(spark, "range", REPORT_YEAR)
+        procedures.call(spark, {}, "range", REPORT_YEAR)
+
+
+def test_a_discount_is_spread_over_all_lines_of_its_receipt_by_value(spark, tmp_path):
+    tables = {
+        "products": [product(1), product(2, category=2)],
+        "sales_transactions": [(1, None, 1, "2024-01-05", "12:00:00", "Cash", 20, 5, 0, 15)],
+        "sales_items": [line(1, 1, 1, quantity=3), line(2, 1, 1, quantity=2), line(3, 1, 2), line(4, 1, 99, quantity=4)],
+    }
+    margins = queries.category_margin(spark, write_extract(tmp_path, tables))
+    assert rows_of(margins.drop("month", "category_name")) == [(1, 5, 10, 5, 2.5, 2.5), (2, 1, 2, 1, 0.5, 0.5)]
+
+
+def test_subtotals_count_a_customer_once_at_every_level(spark, tmp_path):
+    receipts = [receipt(1, "2024-01-05", buyer=7), receipt(2, "2024-02-05", store=2, buyer=7), receipt(3, "2024-02-06")]
+    subtotals = queries.sales_subtotals(spark, write_extract(tmp_path, {"sales_transactions": receipts}))
+    by_level = subtotals.groupBy("subtotal_level").sum("customer_count", "total_revenue")
+    assert rows_of(by_level) == [(level, 2 if level < 6 else 1, 30) for level in range(8)]
+
+
+def test_value_scores_count_those_who_are_strictly_worse(spark, tmp_path):
+    bought = [(1, "2024-01-10", 50), (1, "2024-01-01", 50), (2, "2024-01-10", 70), (3, "2024-01-05", 70)]
+    tables = {
+        "customers": [customer(key) for key in range(1, 5)],
+        "sales_transactions": [receipt(key, day, paid, buyer=buyer) for key, (buyer, day, paid) in enumerate(bought)],
+        "product_returns": [refund(1, 1, "2024-01-11", amount=40, status="Processed"), refund(2, 1, "2024-01-11")],
+    }
+    assert rows_of(queries.customer_value_scores(spark, write_extract(tmp_path, tables))) == [
+        (1, 0, 2, 60, 2, 4, 1),
+        (2, 0, 1, 70, 2, 1, 2),
+        (3, 5, 1, 70, 1, 1, 2),
+    ]
 
 
 def test_the_parts_of_the_revenue_bridge_add_up(spark, small_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sales import monthly_sales
 from tillhouse.functions.money import or_zero, percent, ratio, total
 from tillhouse.period import Period
+from tillhouse.scratch import materialize
 
 
 def like_for_like(sales: DataFrame, period: Period) -> DataFrame:
@@ -32,13 +33,28 @@ def like_for_like(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def store_closures(sales: DataFrame, min_days: int = 14) -> DataFrame:
+def store_closures(sales: DataFrame, stores: DataFrame, shutdowns: DataFrame, min_days: int = 14) -> DataFrame:
     """Each run of at least `min_days` days without a receipt, once a store has traded.
 
     A run is a closure or a feed that stopped. One that lasts to the chain's last trading day has not
     `reopened`. `expected_receipts` is what the store takes in as many of its other days; the higher
-    it is, the less the silence can be chance.
+    it is, the less the silence can be chance. `unexplained_days` are those on which the store master has
+    the store open, which point to a stopped feed; null for a store that the master lacks.
     """
+    runs = materialize(_silent_runs(sales, min_days))
+    run = ["store_id", "closed_from"]
+    days = runs.join(stores, "store_id").withColumn("day", F.explode(F.sequence("closed_from", "closed_to")))
+    is_shut = F.expr("store_id = shut_store AND day BETWEEN first_day AND coalesce(last_day, day)")
+    is_open = "day BETWEEN opened_on AND coalesce(closed_on, day) AND shutdown_id IS NULL"
+    unexplained = (
+        days.join(shutdowns.withColumnRenamed("store_id", "shut_store"), is_shut, "left")
+        .groupBy(*run)
+        .agg(F.expr(f"count_if({is_open}) AS unexplained_days"))
+    )
+    return runs.join(unexplained, run, "left")
+
+
+def _silent_runs(sales: DataFrame, min_days: int) -> DataFrame:
     last_day = sales.agg(F.max("transaction_date")).scalar()
     # The windows run over daily rows, so the calendar bounds their groups.
     store = Window.partitionBy("store_id")

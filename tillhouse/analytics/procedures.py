@@ -7,15 +7,15 @@ They give the same rows as `sales.sales_metrics` and `returns.returns_analysis`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from importlib.resources import files
+from string import Template
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import exact_money
 from tillhouse.period import Period
-from tillhouse.warehouse.star import StarSchema, sold_in
 
 # Each procedure and the warehouse tables that it reads.
 PROCEDURES = {
@@ -25,31 +25,30 @@ PROCEDURES = {
 
 
 def register(spark: SparkSession, warehouse: Mapping[str, DataFrame], *names: str) -> None:
-    """Define the named procedures, by default both, in the session, over temporary views of `warehouse`."""
+    """Define the named procedures, by default both, in the session. They read `warehouse` until registered again."""
     for name in names or PROCEDURES:
-        _create_views(warehouse, PROCEDURES[name])
-        spark.sql(files(__package__).joinpath("routines", f"{name}.sql").read_text(encoding="utf-8"))
+        _define(spark, warehouse, name, function=name)
 
 
-def call(spark: SparkSession, name: str, period: Period) -> DataFrame:
-    """Call a registered procedure by name."""
-    if name not in PROCEDURES:
-        raise ValueError(f"unknown procedure {name!r}; choose from {', '.join(PROCEDURES)}")
-    return spark.sql(f"SELECT * FROM {name}(DATE'{period.start}', DATE'{period.end}')")
-
-
-@contextmanager
-def narrowed_to(spark: SparkSession, source: Mapping[str, DataFrame], period: Period) -> Iterator[StarSchema]:
-    """A star schema over source tables that is cheap to query for one period, and right for no other.
-
-    Register it and call the procedures within the block. After it, their views cover all dates again.
-    """
+def call(spark: SparkSession, warehouse: Mapping[str, DataFrame], name: str, period: Period) -> DataFrame:
+    """Call a procedure by name on `warehouse`. The session's views and registered procedures stay as they are."""
+    function = f"{name}_{uuid4().hex}"
+    views = _define(spark, warehouse, name, function)
     try:
-        yield StarSchema(spark, sold_in(source, period))
+        return spark.sql(f"SELECT * FROM {function}(DATE'{period.start}', DATE'{period.end}')")
     finally:
-        _create_views(StarSchema(spark, source), ["fact_sales", "fact_sales_item"])
+        spark.sql(f"DROP TEMPORARY FUNCTION {function}")
+        for view in views:
+            spark.catalog.dropTempView(view)
 
 
-def _create_views(warehouse: Mapping[str, DataFrame], tables: Iterable[str]) -> None:
-    for table in tables:
-        exact_money(warehouse[table]).createOrReplaceTempView(table)
+def _define(spark: SparkSession, warehouse: Mapping[str, DataFrame], name: str, function: str) -> list[str]:
+    """Create `function` over views of its own, and return their names."""
+    if name not in PROCEDURES:
+        raise ValueError(f"unknown procedure {name!r}; choose from {', '.join(PROCEDURES)}")
+    views = {table: f"_{function}_{table}" for table in PROCEDURES[name]}
+    for table, view in views.items():
+        exact_money(warehouse[table]).createOrReplaceTempView(view)
+    routine = files(__package__).joinpath("routines", f"{name}.sql").read_text(encoding="utf-8")
+    spark.sql(Template(routine).substitute(views, function=function))
+    return list(views.values())

@@ -21,8 +21,7 @@ def sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR)
     Revenue is net of discounts and includes tax. The comparisons count rows, so a month without sales shifts
     them.
     """
-    procedures.register(spark, _star(spark, data_dir), "sales_metrics")
-    return procedures.call(spark, "sales_metrics", period)
+    return procedures.call(spark, _star(spark, data_dir), "sales_metrics", period)
 
 
 def returns_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
@@ -30,9 +29,8 @@ def returns_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT
 
     It shows where returns cost most. Sales and returns go by their own dates, so a rate can exceed 100.
     """
-    with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
-        procedures.register(spark, star, "returns_analysis")
-        return procedures.call(spark, "returns_analysis", period)
+    star = StarSchema(spark, sold_in(Extract(spark, data_dir), period))
+    return procedures.call(spark, star, "returns_analysis", period)
 
 
 def store_sales_metrics(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
@@ -80,9 +78,10 @@ def like_for_like_sales(spark: SparkSession, data_dir: str, period: Period = REP
 def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of two weeks or more in which a store sent no receipt.
 
-    A run is a closure or a feed that stopped. Either way it distorts that store's comparisons.
+    Either a closure or a feed that stopped distorts a store's comparisons. The store master tells which it was.
     """
-    return growth.store_closures(_star(spark, data_dir)["fact_sales"])
+    extract = Extract(spark, data_dir)
+    return growth.store_closures(extract["sales_transactions"], extract["stores"], extract["store_shutdowns"])
 
 
 def category_revenue_bridge(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:

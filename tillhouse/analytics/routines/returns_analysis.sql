@@ -1,14 +1,14 @@
 -- Units sold and returned, return rate and paid refunds of each category that has products.
-CREATE OR REPLACE TEMPORARY FUNCTION returns_analysis(start_date DATE, end_date DATE)
+CREATE OR REPLACE TEMPORARY FUNCTION $function(start_date DATE, end_date DATE)
 RETURNS TABLE
 RETURN
 WITH movements AS (
     SELECT product_id, quantity AS units_out, 0L AS units_back, NULL AS paid
-    FROM fact_sales_item
+    FROM $fact_sales_item
     WHERE transaction_date BETWEEN start_date AND end_date
     UNION ALL
     SELECT product_id, 0L, return_quantity, if(refund_status RLIKE r'(?i)^processed\z', refund_amount, NULL)
-    FROM fact_returns
+    FROM $fact_returns
     WHERE return_date BETWEEN start_date AND end_date
 ),
 by_product AS (
@@ -22,7 +22,7 @@ by_category AS (
            coalesce(sum(units_out), 0) AS sold_quantity,
            coalesce(sum(units_back), 0) AS returned_quantity,
            double(coalesce(sum(paid), 0)) AS revenue_impact
-    FROM dim_product LEFT JOIN by_product USING (product_id)
+    FROM $dim_product LEFT JOIN by_product USING (product_id)
     GROUP BY ALL
 )
 SELECT category_id,

@@ -1,5 +1,5 @@
 -- Monthly sales with the change from the row before and from the row twelve back.
-CREATE OR REPLACE TEMPORARY FUNCTION sales_metrics(start_date DATE, end_date DATE)
+CREATE OR REPLACE TEMPORARY FUNCTION $function(start_date DATE, end_date DATE)
 RETURNS TABLE
 RETURN
 WITH months AS (
@@ -9,7 +9,7 @@ WITH months AS (
            coalesce(sum(discount_amount), 0) AS discount,
            coalesce(sum(tax_amount), 0) AS tax,
            count(*) AS receipts
-    FROM fact_sales
+    FROM $fact_sales
     WHERE transaction_date BETWEEN start_date AND end_date
     GROUP BY ALL
 ),

@@ -25,12 +25,14 @@ def _change_log(table: Table) -> str:
 SCHEMAS = {
     **{name: _columns(table) for name, table in TABLES.items()},
     "csv_records": "record_id bigint, delivery string, table_name string, header string, line string",
+    "stores": "store_id bigint, store_name string, city string, opened_on date, closed_on date",
+    "store_shutdowns": "shutdown_id bigint, store_id bigint, first_day date, last_day date, reason string",
     **{name: _change_log(table) for name, table in CHANGE_LOGS.items()},
 }
 
 
 class Extract(Mapping[str, DataFrame]):
-    """The operational tables, their change logs and the CSV deliveries, each opened when first asked for."""
+    """The operational tables, change logs, CSV deliveries and store master, each opened when first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
