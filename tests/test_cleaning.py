@@ -59,6 +59,14 @@ def test_absent_columns_are_skipped_and_undeclared_ones_kept(spark):
     assert rows_of(clean_table(rows, PRODUCTS)) == [("7", 10.0, True, "007")]
 
 
+def test_undeclared_ids_are_repaired_and_other_numbers_become_doubles(spark):
+    schema = "product_id string, supplier_id double, batch_id bigint, shelf_id string, weight bigint, phone string"
+    rows = frame(spark, schema, [("1.0", 7, 8, "A7", 3, "555-0100")]).withColumnRenamed("weight", "it's `net.kg`")
+    cleaned = clean_table(rows, PRODUCTS)
+    assert cleaned.columns == rows.columns and dict(cleaned.dtypes)["it's `net.kg`"] == "double"
+    assert rows_of(cleaned) == [("1", "7", "8", "A7", 3.0, "555-0100")]
+
+
 def test_a_database_time_becomes_text(spark):
     rows = frame(spark, "transaction_id bigint, transaction_time timestamp_ntz", [(1, "1970-01-01 10:11:12")])
     assert rows_of(clean_table(rows, TRANSACTIONS)) == [("1", "10:11:12")]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import values
+from tillhouse.functions.text import quoted
 from tillhouse.operators.frames import compute_once, fan_out
 from tillhouse.schema import FIELDS, Field, Table
 from tillhouse.scratch import materialize
@@ -55,7 +56,7 @@ def normalize_ids(rows: DataFrame, table: Table, per: Sequence[str] = (), modes:
         name: f"if({_as_integer(number)}, {values.whole_text(f'string({name})')}, string({name}))"
         for name, number in numbers.items()
     }
-    return compute_once(decided, rewritten).select(rows.columns)
+    return compute_once(decided, rewritten).select(*map(quoted, rows.columns))
 
 
 def _unpivot(rows: DataFrame, numbers: Mapping[str, int], per: Sequence[str]) -> DataFrame:

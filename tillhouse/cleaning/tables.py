@@ -2,7 +2,7 @@
 
 The raw layer has text ids, dates, booleans, integer quantities and floating-point money, all
 nullable. Cleaning never fails and never drops a row: a value that cannot be read becomes null.
-Each step skips the columns that a table lacks.
+Each step skips the columns that a table lacks, and none drops a column that is not declared.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.ids import id_modes, normalize_ids
+from tillhouse.cleaning.undeclared import clean_undeclared, distinct_names
 from tillhouse.functions import values
+from tillhouse.functions.text import quoted
 from tillhouse.operators.frames import compute_once
 from tillhouse.schema import Field, Kind, Table
 from tillhouse.sources.csv_records import text_columns
 
 _RAW_TYPES = {Kind.WHOLE: "bigint", Kind.MONEY: "double", Kind.DATE: "date", Kind.BOOLEAN: "boolean"}
 
+# The columns that id repair and the storing of a delivery add for a while.
+_WORKING_COLUMNS = ("integer_fields", "part")
+
 # The Spark types whose values need no checking to be of a kind.
 _TRUSTED_TYPES = {
     Kind.WHOLE: re.compile(r"\w*int|decimal\(\d+,0\)"),
@@ -79,7 +84,7 @@ def conform_raw(rows: DataFrame, table: Table) -> DataFrame:
     """Cast the declared columns to their raw-layer types."""
     types = dict(rows.dtypes)
     return rows.selectExpr(
-        *(_as_raw(table.field(name), kind) if name in table.columns else f"`{name}`" for name, kind in types.items())
+        *(_as_raw(table.field(name), kind) if name in table.columns else quoted(name) for name, kind in types.items())
     )
 
 
@@ -91,14 +96,19 @@ def _as_raw(field: Field, current_type: str) -> str:
     return f"try_cast({field.name} AS {raw_type}) AS {field.name}"
 
 
-def clean_table(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
+def clean_table(rows: DataFrame, table: Table) -> DataFrame:
     """All the cleaning steps, for a table whose columns may be text or already typed."""
-    return conform_raw(clean_values(rows, table, per, modes), table)
+    return conform_raw(clean_values(rows, table), table)
+
 
+def clean_values(rows: DataFrame, table: Table) -> DataFrame:
+    """The cleaning steps that can lose a value. Declared columns that arrive in a fitting type keep that type."""
+    return _clean_declared(clean_undeclared(rows, table.columns), table)
 
-def clean_values(rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None) -> DataFrame:
-    """The cleaning steps that can lose a value. Columns that arrive in a fitting type keep that type."""
 
+def _clean_declared(
+    rows: DataFrame, table: Table, per: Sequence[str] = (), modes: DataFrame | None = None
+) -> DataFrame:
     def declared(kind: Kind) -> list[str]:
         return [field.name for field in table.fields if field.kind is kind and not field.is_id]
 
@@ -107,16 +117,25 @@ def clean_values(rows: DataFrame, table: Table, per: Sequence[str] = (), modes:
     rows = parse_booleans(rows, declared(Kind.BOOLEAN))
     rows = coerce_numerics(rows, declared(Kind.MONEY))
     rows = coerce_quantities(rows, declared(Kind.WHOLE))
-    return normalize_phone(rows)
+    return normalize_phone(rows) if "phone" in table.columns else rows
 
 
-def clean_records(records: DataFrame, table: Table, modes: DataFrame | None = None) -> DataFrame:
+def clean_records(
+    records: DataFrame, table: Table, modes: DataFrame | None = None, undeclared: Sequence[str] = ()
+) -> DataFrame:
     """A table's well-formed CSV records in raw-layer types, with their `record_id` and `delivery`.
 
     `modes` is the result of `id_modes`, for callers that clean several tables of the same records.
+    The `undeclared` columns, from `csv_records.undeclared_columns`, follow the declared ones.
     """
     if modes is None:
         modes = id_modes(records, [field for field in table.fields if field.is_id])
-    rows = text_columns(records, [table.name], table.columns, ["record_id", "delivery"])
+    origin, per = ["record_id", "delivery"], ["delivery"]
+    headed = {name: name for name in table.columns} | {f"_extra_{at}": name for at, name in enumerate(undeclared)}
+    rows = text_columns(records, [table.name], headed, origin)
+    if undeclared:
+        known = [*origin, *table.columns]
+        rows = rows.toDF(*known, *distinct_names(undeclared, taken=[*known, *_WORKING_COLUMNS]))
+        rows = clean_undeclared(rows, known, per, infer_numbers=True)
     rows = _read_text(rows, (field.name for field in table.fields if field.kind is Kind.TIME), values.time_of_day)
-    return clean_table(rows, table, ["delivery"], modes)
+    return conform_raw(_clean_declared(rows, table, per, modes), table)

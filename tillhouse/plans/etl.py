@@ -6,19 +6,20 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.ids import id_modes
 from tillhouse.cleaning.tables import clean_records, clean_values, conform_raw
 from tillhouse.concurrency import run_all, run_together
-from tillhouse.operators.frames import add_up, row_counts, stack
+from tillhouse.operators.frames import add_up, fan_out, row_counts, stack
 from tillhouse.quality.findings import QualityError, log_failures
 from tillhouse.quality.gate import delivery_report, table_report
-from tillhouse.quality.inputs import missing_inputs, required_inputs
+from tillhouse.quality.inputs import missing_inputs, missing_references, required_inputs
 from tillhouse.schema import TABLES, Table
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_csv_folder
+from tillhouse.sources.csv_records import split_once, undeclared_columns
 from tillhouse.sources.database import Database
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.profiles import null_cells
@@ -37,20 +38,33 @@ class LoadResult:
 
 
 def load_csv_folder(spark: SparkSession, folder: str, target: str, *, strict: bool = False) -> LoadResult:
-    """Load one folder of headed CSV files; see `load_deliveries`."""
-    return load_deliveries(read_csv_folder(spark, folder), Layer(spark, target), strict=strict)
+    """Load one folder of headed CSV files, which must have all key columns; see `load_deliveries`."""
+    records = read_csv_folder(spark, folder)
+    return load_deliveries(records, Layer(spark, target), strict=strict, require_references=True)
 
 
 def load_deliveries(
-    records: DataFrame, raw: Layer, *, strict: bool = False, whole_quantities: bool = False
+    records: DataFrame,
+    raw: Layer,
+    *,
+    strict: bool = False,
+    whole_quantities: bool = False,
+    require_references: bool = False,
 ) -> LoadResult:
-    """Replace the raw tables of each delivery that is readable and passes the gate.
+    """Replace the raw tables of each delivery that is readable and passes the gate, undeclared columns included.
 
-    A delivery that is `unreadable` or `rejected` keeps whatever it had in the raw layer. The options
-    are those of `quality.gate.delivery_report`.
+    A delivery that is `unreadable` or `rejected` keeps whatever it had in the raw layer. With `require_references`,
+    a header without one of its table's foreign keys makes it unreadable; otherwise those values are just missing.
+    The other options are those of `quality.gate.delivery_report`. Each record is split once.
     """
-    inputs, modes = run_all(raw.spark, lambda: materialize(required_inputs(records)), lambda: id_modes(records))
-    readable, issues = _readable_deliveries(inputs)
+    records = split_once(records)
+    inputs, modes, headers = run_all(
+        raw.spark,
+        lambda: materialize(required_inputs(records)),
+        lambda: id_modes(records),
+        lambda: materialize(records.select("delivery", "table_name", "header").distinct()),
+    )
+    readable, issues = _readable_deliveries(inputs, missing_references(headers) if require_references else None)
 
     checked = records.where(F.col("delivery").isin(readable))
     report = materialize(delivery_report(checked, modes, strict=strict, whole_quantities=whole_quantities))
@@ -61,10 +75,11 @@ def load_deliveries(
     loaded = raw.for_deliveries(sound) if sound else None
     counts = [inputs.selectExpr("delivery", "table_name", "record_count AS rows_read", "0L AS rows_loaded")]
     if loaded is not None:
-        accepted = records.where(F.col("delivery").isin(sound))
+        is_sound = F.col("delivery").isin(sound)
+        accepted, undeclared = records.where(is_sound), undeclared_columns(headers.where(is_sound))
 
         def load(table: Table) -> None:
-            loaded.replace(table.name, clean_records(accepted, table, modes).drop("record_id"))
+            loaded.replace(table.name, clean_records(accepted, table, modes, undeclared[table.name]).drop("record_id"))
 
         with loaded.updating():
             run_together(raw.spark, load, TABLES.values())
@@ -79,14 +94,16 @@ def load_deliveries(
     return LoadResult(audit, loaded, issues)
 
 
-def _readable_deliveries(inputs: DataFrame) -> tuple[list[str], list[str]]:
-    """The names of the readable deliveries, and what is wrong with the others, from eight rows for each."""
+def _readable_deliveries(inputs: DataFrame, lacking: DataFrame | None) -> tuple[list[str], list[str]]:
+    """The names of the readable deliveries, and what is wrong with the others, from a few rows for each."""
     tables = sorted(inputs.collect())
-    faulty = [row for row in tables if row.status != "ok"]
-    issues = [f"delivery {row.delivery}: {row.status} in {row.table_name}" for row in faulty]
+    faults = [(row.delivery, f"{row.status} in {row.table_name}") for row in tables if row.status != "ok"]
+    if lacking is not None:
+        faults += [(name, f"table {table} lacks its reference {key}") for name, table, key in sorted(lacking.collect())]
+    issues = [f"delivery {name}: {fault}" for name, fault in faults]
     for issue in issues:
         log.warning("unreadable: %s", issue)
-    return sorted({row.delivery for row in tables} - {row.delivery for row in faulty}), issues
+    return sorted({row.delivery for row in tables} - {name for name, _ in faults}), issues
 
 
 def load_database(database: Database, raw: Layer, *, strict: bool = False) -> LoadResult:
@@ -103,18 +120,21 @@ def load_tables(source: Mapping[str, DataFrame], raw: Layer, *, strict: bool = F
     report = materialize(table_report(source, strict=strict))
     issues = log_failures(report)
 
-    profiles = {
-        name: rows.selectExpr("count(*) AS rows_read", f"{null_cells(rows)} AS null_cells")
-        for name, rows in cleaned.items()
-    }
-    counts = [
-        stack(profiles),
-        report.selectExpr("table_name", "bigint(violations > 0) AS failed_checks", "0L AS rows_loaded"),
-    ]
-    if not issues:
-        raw.replace_all({name: conform_raw(rows, TABLES[name]) for name, rows in cleaned.items()})
-        counts.append(_stored_rows(raw))
-    return LoadResult(add_up(counts, ["table_name"]), None if issues else raw, issues)
+    failures = report.selectExpr("table_name", "bigint(violations > 0) AS failed_checks", "0L AS rows_loaded")
+    if issues:
+        profiles = stack({name: rows.select(_profile(rows)) for name, rows in cleaned.items()})
+        return LoadResult(add_up([profiles, failures], ["table_name"]), None, issues)
+
+    seen = {name: Observation() for name in TABLES}
+    observed = {name: rows.observe(seen[name], *_profile(rows)) for name, rows in cleaned.items()}
+    raw.replace_all({name: conform_raw(rows, TABLES[name]) for name, rows in observed.items()})
+    figures = ({"table_name": f"'{name}'"} | {key: f"{n}L" for key, n in seen[name].get.items()} for name in TABLES)
+    profiles = fan_out(raw.spark.range(1, numPartitions=1), [], figures)
+    return LoadResult(add_up([profiles, failures, _stored_rows(raw)], ["table_name"]), raw, issues)
+
+
+def _profile(rows: DataFrame) -> list[Column]:
+    return [F.expr("count(*) AS rows_read"), F.expr(f"{null_cells(rows)} AS null_cells")]
 
 
 def _stored_rows(raw: Layer) -> DataFrame:

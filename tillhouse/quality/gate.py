@@ -17,8 +17,8 @@ from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
 from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
 from tillhouse.quality.table_constraints import constraint_findings
 from tillhouse.quality.totals import line_amounts, wrong_line_totals, wrong_transaction_totals
-from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS
-from tillhouse.sources.csv_records import deliveries
+from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS, Table
+from tillhouse.sources.csv_records import deliveries, split_once
 
 LINE_TOTAL = Check("line_total", ITEMS.name, "line_total")
 TRANSACTION_TOTAL = Check("transaction_total", TRANSACTIONS.name, "total_amount")
@@ -30,6 +30,7 @@ def table_report(tables: Mapping[str, DataFrame], *, strict: bool = False) -> Da
 
     `strict` adds the declared constraints, judged on the values as given, and holds receipts to their lines.
     """
+    tables = {name: _declared_part(tables[name], table) for name, table in TABLES.items()}
     cleaned = tables if _is_typed(tables) else {name: clean_table(tables[name], TABLES[name]) for name in TABLES}
     items, checks = cleaned[ITEMS.name], list(GATE_CHECKS)
     findings = [table_key_findings(cleaned)]
@@ -42,6 +43,11 @@ def table_report(tables: Mapping[str, DataFrame], *, strict: bool = False) -> Da
     return tabulate(findings, checks, items.sparkSession.range(1, numPartitions=1).select())
 
 
+def _declared_part(rows: DataFrame, table: Table) -> DataFrame:
+    declared = [name for name in rows.columns if name in table.columns]
+    return rows if declared == rows.columns else rows.select(declared)
+
+
 def _is_typed(tables: Mapping[str, DataFrame]) -> bool:
     """Whether cleaning would only respell what the gate reads. Ids are much cheaper to compare as numbers."""
     id_types = {kind for name in TABLES for column, kind in tables[name].dtypes if column.endswith("_id")}
@@ -57,7 +63,7 @@ def delivery_report(
     `strict` adds what the operational database would enforce, and holds receipts to their lines.
     `whole_quantities` checks line totals as they would be stored, a fractional quantity being null.
     """
-    per = ["delivery"]
+    records, per = split_once(records), ["delivery"]
     modes = id_modes(records) if modes is None else modes
     wrong_lines = wrong_line_totals(line_amounts(records, whole_quantities))
     findings = [

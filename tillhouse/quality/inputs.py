@@ -32,12 +32,24 @@ def required_inputs(records: DataFrame) -> DataFrame:
     return for_every_table(counts, records).selectExpr("*", status)
 
 
+def missing_references(records: DataFrame) -> DataFrame:
+    """Each `delivery`, `table_name` and `column_name` of a foreign key that some header of the table lacks."""
+    choices = []
+    for name, table in TABLES.items():
+        absent = ", ".join(f"if({header_names(parent.key)}, NULL, '{parent.key}')" for parent in table.parents)
+        choices.append(f"WHEN '{name}' THEN array({absent})")
+    headers = records.select("delivery", "table_name", "header").distinct()
+    lacking = headers.withColumn("column_name", F.expr(f"explode(CASE table_name {' '.join(choices)} END)"))
+    return lacking.drop("header").dropna().distinct()
+
+
 def missing_inputs(tables: Mapping[str, DataFrame]) -> list[str]:
-    """The tables and primary-key columns that a set of tables lacks."""
+    """The tables, primary-key columns and foreign-key columns that a set of tables lacks."""
     missing = []
     for name, table in TABLES.items():
         if name not in tables:
             missing.append(f"table {name} is missing")
-        elif table.key not in tables[name].columns:
-            missing.append(f"table {name} lacks its key {table.key}")
+            continue
+        roles = {table.key: "key"} | {parent.key: "reference" for parent in table.parents}
+        missing += [f"table {name} lacks its {roles[key]} {key}" for key in roles if key not in tables[name].columns]
     return missing

@@ -6,6 +6,8 @@ and only those with a line break inside a quoted field have their lines put toge
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,19 +17,19 @@ from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import running_max, scan
 from tillhouse.schema import TABLES
 from tillhouse.scratch import materialize, materialize_and_measure
-from tillhouse.sources.csv_records import QUOTED_TEXT
+from tillhouse.sources.csv_records import COMMA_IN_NAME, FIELD_TEXTS, QUOTED_TEXT
 
 # Other names under which exports deliver a table.
 FILE_ALIASES = {"product_returns": ("returns",)}
 
-# A quote that is never closed would swallow the rest of its file. A record of more lines than this
-# is returned in pieces, which count as malformed.
-MAX_RECORD_LINES = 10_000
-
-# The row of a split holds a path and a header. This many take about 300 MB and stand for over 100 TB.
+# The row of a split holds a path, and that of a file its header. This many take about 200 MB and stand for 100 TB.
 _BROADCAST_SPLITS = 1_000_000
 
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|[^,"]*+),)*+"{QUOTED_TEXT}\z'
+_WITHOUT_TERMINATOR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+_HEADER_NAME = f"""translate(replace(name, '""', '"'), ',', '{COMMA_IN_NAME}')"""
+_HEADER = f"coalesce(array_join(transform({FIELD_TEXTS}, name -> {_HEADER_NAME}), ','), '')"
+_RECORD = ("record_id", "header_id", "table_name", "line")
 
 
 def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None) -> DataFrame:
@@ -35,26 +37,28 @@ def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None)
 
     Each table is a file `<table>.csv` or a folder `<table>` of part files, each with a header. A
     table without a file has no records, which the load gate reports. Blank lines are skipped.
+
+    A file's first record is its header; one that is malformed names no column. A record may span any number
+    of lines. After a quote that is never closed, each line is a record, the first of them malformed.
     """
     folder = Folder(spark, path)
     lines = materialize(stack({table: _lines(spark, file) for table, file in _table_files(folder).items()}))
     splits, seen = materialize_and_measure(_splits(lines), count="count(*)", multiline="bool_or(multiline)")
 
-    numbered = (
-        lines.join(broadcast_if_small(splits, seen["count"], _BROADCAST_SPLITS), ["file", "split"])
-        .where("split > 0 OR place > first_place")
-        .withColumn("record_id", F.expr("lines_before + place - first_place + 1"))
-    )
-    records = numbered
+    def one_per_split(rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(rows, seen["count"], _BROADCAST_SPLITS)
+
+    records = lines.join(one_per_split(splits), ["file", "split"]).withColumn("record_id", F.expr("place + shift"))
     if seen["multiline"]:
-        records = union_all([numbered.where("NOT multiline"), _join_lines(numbered.where("multiline"))])
-    return records.select(
-        "record_id",
-        F.lit(delivery or folder.name).alias("delivery"),
-        "table_name",
-        "header",
-        F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"),
-    ).where("line != ''")
+        joined = _join_lines(records.where("multiline"), one_per_split)
+        records = union_all([records.where("NOT multiline").select(*_RECORD), joined])
+    records = records.withColumn("line", F.expr(_WITHOUT_TERMINATOR))
+    headers = materialize(records.where("record_id = header_id").selectExpr("header_id", f"{_HEADER} AS header"))
+    return (
+        records.where("record_id > header_id AND line != ''")
+        .join(one_per_split(headers), "header_id")
+        .select("record_id", F.lit(delivery or folder.name).alias("delivery"), "table_name", "header", "line")
+    )
 
 
 def _table_files(folder: Folder) -> dict[str, str]:
@@ -82,26 +86,28 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """One row per file split, with its place in the reading order and what holds for its whole file."""
-    splits = lines.groupBy("file", "split").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("lines"), F.bool_or("opens").alias("opens")
-    )
-    first_lines = splits.where("split = 0").selectExpr("file", "first_place AS place")
-    # One row per file: no larger than the file listing, which Spark already holds in memory.
-    headers = lines.join(F.broadcast(first_lines), ["file", "place"]).selectExpr(
-        "file", r"""translate(line, '"\r', '') AS header"""
+    """One row per file split: the `shift` from its places to line numbers, and what holds for its whole file."""
+    measures = (
+        "min(place) AS first_place",
+        r"min(if(line IN ('', '\r'), NULL, place)) AS first_filled",
+        "count(*) AS lines",
+        "bool_or(opens) AS opens",
     )
-    return splits.join(headers, "file").selectExpr(
-        "file",
-        "split",
-        "first_place",
-        "header",
-        "sum(lines) OVER (ORDER BY file, split) - lines AS lines_before",
-        "bool_or(opens) OVER (PARTITION BY file) AS multiline",
+    return (
+        lines.groupBy("file", "split")
+        .agg(*map(F.expr, measures))
+        .withColumn("shift", F.expr("sum(lines) OVER (ORDER BY file, split) - lines - first_place + 1"))
+        .selectExpr(
+            "file",
+            "split",
+            "shift",
+            "min(first_filled + shift) OVER (PARTITION BY file) AS header_id",
+            "bool_or(opens) OVER (PARTITION BY file) AS multiline",
+        )
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, one_per_split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Put the lines of each record together, also where a record crosses from one split into the next."""
     in_split = Window.partitionBy("file", "split").orderBy("record_id")
     in_file = Window.partitionBy("file").orderBy("split")
@@ -116,20 +122,20 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         lines.join(entries, ["file", "split"])
         .withColumn("unfinished", F.expr("if(entered_open, stays_open, opens)"))
         .withColumn("continues", F.coalesce(F.lag("unfinished").over(in_split), "entered_open"))
-        .select("record_id", "table_name", "header", "line", "unfinished", "continues")
+        .select(*_RECORD, "unfinished", "continues")
     )
     lines = materialize(lines)
-    pieces = scan(
-        lines.where("unfinished OR continues"),
-        order=["record_id"],
-        start=running_max(F.expr("if(continues, NULL, record_id)")),
-    )
-    joined = pieces.groupBy("table_name", "header", "start", F.expr(f"(record_id - start) DIV {MAX_RECORD_LINES}")).agg(
-        F.min("record_id").alias("record_id"),
-        F.expr(r"array_join(sort_array(collect_list(struct(record_id, line))).line, '\n') AS line"),
+    start = running_max(F.expr("if(continues, NULL, record_id)"))
+    pieces = materialize(scan(lines.where("unfinished OR continues"), order=["record_id"], start=start))
+
+    # A record whose every line is unfinished runs to the end of its file, so there is at most one in each.
+    unclosed = pieces.groupBy("start").agg(F.bool_and("unfinished").alias("unclosed")).where("unclosed")
+    joined = (
+        pieces.join(one_per_split(unclosed), "start", "left")
+        .groupBy(F.expr("if(unclosed, record_id, start) AS record_id"), "header_id", "table_name")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(record_id, line))).line, '\n') AS line"))
     )
-    columns = ["record_id", "table_name", "header", "line"]
-    return union_all([lines.where("NOT (unfinished OR continues)").select(columns), joined.select(columns)])
+    return union_all([lines.where("NOT (unfinished OR continues)").select(*_RECORD), materialize(joined)])
 
 
 def _accumulate_quoting(steps: DataFrame, window: WindowSpec) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.operators.frames import compute_once
-from tillhouse.sources.csv_records import field_value, split_lines
+from tillhouse.sources.csv_records import COMMA_IN_NAME, field_value, split_lines
 
 _COLUMN = ("delivery", "table_name", "column_name")
 _SQL_TYPES = {"integer": "decimal(20,0)", "double": "double", "boolean": "boolean"}
@@ -44,6 +44,7 @@ def infer_schemas(records: DataFrame) -> DataFrame:
         compute_once(texts, {"value": field_value("value")})
         .groupBy(*_COLUMN)
         .agg(*map(F.expr, measures))
+        .withColumn("column_name", F.translate("column_name", COMMA_IN_NAME, ","))
         .selectExpr(*_COLUMN, "record_count", "missing_count", f"{_NARROWEST_TYPE} AS inferred_type", "max_length")
     )
 
@@ -59,7 +60,7 @@ def read_inferred(records: DataFrame, delivery: str) -> dict[str, DataFrame]:
 
 def _typed(records: DataFrame, table: str, types: dict[str, str]) -> DataFrame:
     # Header names are arbitrary text, so they are never spliced into SQL.
-    picks = (F.get("texts", F.find_in_set(F.lit(name), "header") - 1) for name in types)
+    picks = (F.get("texts", F.find_in_set(F.lit(name.replace(",", COMMA_IN_NAME)), "header") - 1) for name in types)
     texts = split_lines(records, [table]).where("NOT malformed").select(*picks)
     texts = texts.toDF(*(f"text_{place}" for place in range(len(types))))
     casts = (

@@ -12,14 +12,18 @@ the lines are split here, with built-in expressions.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import values
+from tillhouse.functions.text import literal
 from tillhouse.operators.frames import compute_once, fan_out
 from tillhouse.schema import FIELDS, TABLES, Field, Kind, Table
+from tillhouse.scratch import materialize
 
 # What spreadsheets and data-frame libraries write for a missing value, matched exactly.
 PLACEHOLDERS = (
@@ -29,9 +33,12 @@ PLACEHOLDERS = (
 
 ORIGIN = ("record_id", "delivery", "table_name")
 
+# A `header` is plain names between commas, so a comma inside a name is written as this control character.
+COMMA_IN_NAME = "\x1f"
+
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"\r\n]*+)'
-_FIELD_TEXTS = rf"""CASE
+FIELD_TEXTS = rf"""CASE
     WHEN NOT (contains(line, '"') OR contains(line, '\r') OR contains(line, '\n')) THEN split(line, ',', -1)
     WHEN line RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
     THEN regexp_extract_all(concat(line, ','), r'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?,', 1) END"""
@@ -46,13 +53,39 @@ def deliveries(records: DataFrame) -> DataFrame:
     return records.select("delivery").distinct()
 
 
+def split_once(records: DataFrame) -> DataFrame:
+    """The records split and stored by table, for jobs that look at them several times.
+
+    Every function here takes the result in place of the records, and then reads only the tables that it needs.
+    Records of unknown tables stay, without a table name, so that their delivery is still known.
+    """
+    if "texts" in records.columns:
+        return records
+    known_table = F.expr(f"if(table_name IN ({_listed(TABLES)}), table_name, NULL)")
+    return materialize(_split(records.withColumn("table_name", known_table)).drop("line"), partition_by="table_name")
+
+
 def split_lines(records: DataFrame, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
     """The records of `tables` with their field `texts`, null if the line cannot be split, and `malformed`."""
+    wanted = of_tables(records, tables)
+    return wanted if "texts" in records.columns else _split(wanted)
+
+
+def _split(records: DataFrame) -> DataFrame:
     # As the output of a generator, the split is done once however many filters read it.
-    split = of_tables(records, tables).selectExpr("*", f"explode(array({_FIELD_TEXTS})) AS texts")
+    split = records.selectExpr("*", f"explode(array({FIELD_TEXTS})) AS texts")
     return split.selectExpr("*", f"texts IS NULL OR size(texts) > {_HEADER_WIDTH} AS malformed")
 
 
+def undeclared_columns(records: DataFrame) -> dict[str, list[str]]:
+    """For each table, the names in its records' headers that the schema does not declare."""
+    headers = of_tables(records).select("table_name", "header").distinct()
+    found = defaultdict(set)
+    for table, header in headers.collect():
+        found[table].update(name.replace(COMMA_IN_NAME, ",") for name in header.split(","))
+    return {name: sorted(found[name] - set(table.columns)) for name, table in TABLES.items()}
+
+
 def header_names(column: str) -> str:
     """SQL for whether a record's header has the column."""
     return f"(find_in_set('{column}', header) > 0)"
@@ -111,8 +144,13 @@ def for_every_column(counts: DataFrame, records: DataFrame, fields: Sequence[Fie
     return grid.join(counts, ["delivery", "field_no"], "left").drop("field_no")
 
 
-def text_columns(records: DataFrame, tables: Iterable[str], columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The named values of the well-formed records of `tables` as text columns, found through each header."""
+def text_columns(
+    records: DataFrame, tables: Iterable[str], columns: Sequence[str] | Mapping[str, str], keep: Sequence[str]
+) -> DataFrame:
+    """The named values of the well-formed records of `tables` as text columns, found through each header.
+
+    A mapping gives each column's name in the header, which may be any text.
+    """
     return _pick(split_lines(records, tables).where("NOT malformed"), _by_header(columns), keep)
 
 
@@ -161,8 +199,9 @@ def _typed_name(field: Field) -> str:
     return field.name if field.kind is Kind.TEXT else f"typed_{field.name}"
 
 
-def _by_header(columns: Iterable[str]) -> dict[str, str]:
-    return {name: f"find_in_set('{name}', header) - 1" for name in columns}
+def _by_header(columns: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
+    headed = columns.items() if isinstance(columns, Mapping) else zip(columns, columns)
+    return {column: f"find_in_set({literal(name.replace(',', COMMA_IN_NAME))}, header) - 1" for column, name in headed}
 
 
 def _pick(split: DataFrame, places: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
