@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -107,6 +108,26 @@ def stored_files(folder: Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
 
 
+def rewritten_folders(folder: Path, before: Mapping[str, int]) -> set[str]:
+    """The sub-folders in which a data file was added, changed or removed since `stored_files` gave `before`."""
+    return {str(Path(name).parent) for name, _ in stored_files(folder).items() ^ before.items()}
+
+
+@contextmanager
+def unreadable_but(folder: Path, *spared: str) -> Iterator[None]:
+    """Garbles, for a while, the data files in all partitions but the `spared`, so that reading one of them fails."""
+    files = [file for file in folder.rglob("*=*/part-*") if file.parent.name not in spared]
+    originals = [(file, file.read_bytes(), file.stat()) for file in files]
+    for file in files:
+        file.write_bytes(b"made-up damage")
+    try:
+        yield
+    finally:
+        for file, content, status in originals:
+            file.write_bytes(content)
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 class Crash(Exception):
     """Stands for a program that dies."""
 

@@ -11,14 +11,16 @@ from random import Random
 import pytest
 
 from tests import awkward
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, rows_of, settings, stored_files
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import CATEGORIES, ITEMS, PRODUCTS, TABLES
 from tillhouse.scratch import materialize, materialize_and_measure, scratch_folder
 from tillhouse.sources.batches import BatchTable, SnapshotTable
+from tillhouse.sources.buckets import BucketTable, IdRanges
 from tillhouse.sources.csv_export import export_tables, write_canonical_csv
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.csv_inference import read_inferred
-from tillhouse.sources.csv_records import text_columns, typed_records
+from tillhouse.sources.csv_records import split_lines, text_columns, typed_records, undeclared_columns
 from tillhouse.sources.database import Database, configured_database
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
@@ -55,6 +57,24 @@ def test_part_files_have_their_own_headers(spark, tmp_path):
     assert set(rows_of(records, "delivery", "table_name")) == {("north", "categories"), ("north", "product_returns")}
 
 
+def test_a_header_is_a_record_like_any_other(spark, tmp_path):
+    header = 'category_id,"note, internal","two\n""lines""",category_name,description'
+    (tmp_path / "categories.csv").write_text(f"\n{header}\n1,secret,x,Tea,Leaves\n")
+    (tmp_path / "products.csv").write_text('product_id,"a, b"c,product_name\n1,x,Tea\n')
+    records = read_csv_folder(spark, str(tmp_path))
+    assert categories_in(records) == [("1", "Tea", "Leaves")]
+    assert undeclared_columns(records)["categories"] == ["note, internal", 'two\n"lines"']
+    assert rows_of(typed_records(records, PRODUCTS), "fault") == [("malformed",)]
+
+
+def test_a_record_of_any_length_stays_whole_and_an_unclosed_quote_gathers_nothing(spark, tmp_path):
+    long = "\n".join(map(str, range(10_001)))
+    (tmp_path / "categories.csv").write_bytes(as_csv([(1, "Long", long)], "\n") + b'2,"Open,\n3,After,\n4,Last,\n')
+    records = read_csv_folder(spark, str(tmp_path))
+    assert categories_in(records) == [("1", "Long", long), ("3", "After", None), ("4", "Last", None)]
+    assert rows_of(split_lines(records).where("malformed"), "line") == [('2,"Open,',)]
+
+
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, str(tmp_path / "absent"))
@@ -159,6 +179,17 @@ def test_snapshots_do_not_pile_up(spark, folder):
     assert len(folder.names()) == 2
 
 
+def test_fifty_batches_leave_two_files_a_bucket_and_the_last_can_be_stored_again(spark, folder, tmp_path):
+    table = BucketTable(folder, "id", IdRanges(width=10))
+    for number in (*range(50), 49):
+        buckets = [number // 10]
+        table.write(number, union_all([table.read(buckets, before=number), spark.range(number, number + 1)]), buckets)
+    assert rows_of(table.read()) == [(key,) for key in range(50)]
+    assert (len(stored_files(tmp_path)), len(table.read([4]).inputFiles())) == (10, 1)
+    table.write(50, spark.range(0), [0, 1, 2, 3])
+    assert (table.read().count(), table.read(before=50).count(), table.read([0]).count()) == (10, 50, 0)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "any").path.startswith(shared)

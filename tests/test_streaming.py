@@ -4,13 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from tests.rows import line, receipt
-from tests.support import assert_matches_sql, crashing, fetch, frame, rows_of
+from tests.rows import change, line, product, receipt, refund
+from tests.support import (
+    assert_matches_sql,
+    crashing,
+    fetch,
+    frame,
+    rewritten_folders,
+    rows_of,
+    stored_files,
+    unreadable_but,
+)
 from tillhouse.crosscheck import statements
 from tillhouse.sources.batches import BatchTable, SnapshotTable
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.buckets import BucketTable, IdRanges
+from tillhouse.sources.extract import SCHEMAS, Extract
 from tillhouse.streaming.changes import CategoryReturns, ChangeMonitor, RefundSettlement
 from tillhouse.streaming.ingest import CsvIngest
+from tillhouse.streaming.job import file_stream
 from tillhouse.streaming.replay import Feed
 from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
 
@@ -19,9 +30,9 @@ JOBS = {
     "stream_csv_ingest": (CsvIngest, BatchTable, "line_total"),
     "stream_monthly_sales": (MonthlyStoreSales, SnapshotTable, "month"),
     "stream_fact_sales_item": (LineFact, BatchTable, "line_total"),
-    "stream_category_returns": (CategoryReturns, BatchTable, "revenue_impact"),
+    "stream_category_returns": (CategoryReturns, SnapshotTable, "revenue_impact"),
     "stream_change_monitor": (ChangeMonitor, SnapshotTable, "window_start"),
-    "stream_refund_settlement": (RefundSettlement, BatchTable, "change_count"),
+    "stream_refund_settlement": (RefundSettlement, BucketTable, "change_count"),
 }
 
 
@@ -39,7 +50,7 @@ def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward_dir, folder, n
         return job
 
     run(0)
-    with crashing(table_kind, "write", lambda table, number, rows: column in rows.columns):
+    with crashing(table_kind, "write", lambda table, number, rows, *_: column in rows.columns):
         run(1)
     assert_matches_sql(fetch(run(1).result()), awkward_dir, statements()[name])
 
@@ -51,3 +62,32 @@ def test_a_line_waits_only_until_its_header_arrives(spark, folder):
         job.store(job.prepare(frame(spark, "sales_items", lines), frame(spark, "sales_transactions", headers)), number)
     assert rows_of(job.result(), "item_id") == [(1,), (3,)]
     assert rows_of(job.waiting.read(), "item_id") == [(2,)]
+
+
+def batch_for(spark, job, ids: range):
+    rows = {
+        "sales_items": [line(key, key + 1, 1) for key in ids],
+        "sales_transactions": [receipt(key, "2025-01-01") for key in ids],
+        "transaction_changes": [change(key, receipt(key, "2025-01-01")) for key in ids],
+        "return_changes": [change(key, refund(key, 1, "2025-01-01")) for key in ids],
+    }
+    return job.prepare(*(frame(spark, table, rows[table]) for table in job.sources))
+
+
+@pytest.mark.parametrize("kind", [LineFact, ChangeMonitor, RefundSettlement, CategoryReturns])
+def test_a_small_batch_reads_and_rewrites_one_bucket_of_a_long_history(spark, folder, tmp_path, kind):
+    rows = {"categories": [], "products": [product(1)], "product_returns": []}
+    extract = [{name: frame(spark, name, rows[name]) for name in rows}] if kind is CategoryReturns else []
+    job = kind(folder, *extract, IdRanges(width=10))
+    job.store(batch_for(spark, job, range(0, 500, 10)), 0)
+    before = stored_files(tmp_path)
+    with unreadable_but(tmp_path, "part=14"):
+        job.store(batch_for(spark, job, range(71, 72)), 1)
+    buckets = {name.rpartition("/")[2] for name in rewritten_folders(tmp_path, before) if "part=" in name}
+    assert len(before) >= 50 and buckets == {"part=15"}
+
+
+def test_a_stream_leaves_the_shuffle_width_of_its_session_alone(spark, folder, tmp_path):
+    receipts = file_stream(spark, str(tmp_path), SCHEMAS["sales_transactions"])
+    own = MonthlyStoreSales(folder, state_partitions=3).prepare(receipts).sparkSession
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]

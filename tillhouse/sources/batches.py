@@ -12,9 +12,8 @@ from tillhouse.sources.stored import StoredTable
 class BatchTable:
     """A Parquet table partitioned by `batch`.
 
-    Writing a batch again replaces it, and a batch is computed only from the batches before it, so a
-    job that repeats its last batch after a failure stores every row once. A batch either adds rows,
-    to be seen with `read`, or is a new version of the whole table, to be seen with `read_last`.
+    Writing a batch again replaces it, so a job that repeats its last batch after a failure stores every
+    row once. It suits output that the job does not read back; for that, see `buckets.BucketTable`.
     """
 
     def __init__(self, folder: Folder):
@@ -26,31 +25,18 @@ class BatchTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._batch(number).path, mode="overwrite")
 
-    def write_and_read(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return it as stored."""
-        self.write(number, rows)
-        return self._read([number])
-
-    def numbers(self, before: int | None = None) -> list[int]:
+    def numbers(self) -> list[int]:
         """The numbers of the complete batches, in order."""
         stored = sorted(int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
         if stored and not (self._batch(stored[-1]) / "_SUCCESS").exists():
             stored.pop()
-        return [number for number in stored if before is None or number < before]
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The rows of all batches, or of those before a number; None if there is no such batch."""
-        return self._read(self.numbers(before))
-
-    def read_last(self, before: int | None = None) -> DataFrame | None:
-        return self._read(self.numbers(before)[-1:])
+        return stored
 
-    def _read(self, numbers: list[int]) -> DataFrame | None:
-        if not numbers:
-            return None
+    def read(self) -> DataFrame | None:
+        """The rows of all batches; None if there is no batch."""
+        paths = [self._batch(number).path for number in self.numbers()]
         reader = self.folder.spark.read
-        paths = (self._batch(number).path for number in numbers)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths) if paths else None
 
     def _batch(self, number: int) -> Folder:
         return self.folder / f"batch={number}"
@@ -73,9 +59,13 @@ class SnapshotTable:
         slot.replace(rows)
         slot.folder.write_note(f"{self._MARK}{number}", "")
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest complete version, or the latest before a batch; None if there is none."""
+    def last_number(self, before: int | None = None) -> int | None:
+        """The batch of the latest complete version, or of the latest before a batch; None if there is none."""
         marks = (name for slot in self._slots for name in slot.folder.names() if name.startswith(self._MARK))
         numbers = [int(mark.removeprefix(self._MARK)) for mark in marks]
-        latest = max((number for number in numbers if before is None or number < before), default=None)
+        return max((number for number in numbers if before is None or number < before), default=None)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The version of `last_number`."""
+        latest = self.last_number(before)
         return None if latest is None else self._slots[latest % 2].read()

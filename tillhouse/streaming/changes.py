@@ -11,26 +11,26 @@ from tillhouse.analytics.returns import monthly_category_returns
 from tillhouse.folders import Folder
 from tillhouse.functions.calendar import hour_of
 from tillhouse.functions.money import TOTAL, is_processed
-from tillhouse.operators.changes import latest
 from tillhouse.operators.frames import add_up, union_all
-from tillhouse.operators.joins import within_ranges_of
-from tillhouse.sources.batches import BatchTable, SnapshotTable
+from tillhouse.sources.batches import SnapshotTable
+from tillhouse.sources.buckets import BucketTable, IdRanges
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import with_category_name
 from tillhouse.warehouse.totals import MaintainedTotals
 
 
-def append_first_arrivals(log: BatchTable, batch: DataFrame, number: int) -> DataFrame:
+def append_first_arrivals(log: BucketTable, batch: DataFrame, number: int) -> DataFrame:
     """Add the changes that the stored log lacks to it, each once, and return them.
 
     The log itself is the memory of what has been seen. Copies within the batch are collapsed before
     the shuffle, which a streaming `dropDuplicates` would not do.
     """
-    fresh = batch.distinct()
-    seen = within_ranges_of(log.read(before=number), batch, "change_id")
+    buckets = log.buckets_of(batch)
+    fresh, seen = batch.distinct().withColumn("batch", F.lit(number).cast("bigint")), log.read(buckets, before=number)
     if seen is not None:
         fresh = fresh.join(seen, "change_id", "left_anti")
-    return log.write_and_read(number, fresh.sortWithinPartitions("change_id"))
+    log.write(number, union_all([seen, fresh]), buckets)
+    return log.read(buckets).where(F.col("batch") == number)
 
 
 class ChangeMonitor(StreamJob):
@@ -38,9 +38,9 @@ class ChangeMonitor(StreamJob):
 
     sources = ("transaction_changes",)
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, ranges: IdRanges = IdRanges()):
         super().__init__(folder)
-        self.log = BatchTable(folder / "change_log")
+        self.log = BucketTable(folder / "change_log", "change_id", ranges)
         self.hours = SnapshotTable(folder / "hours")
 
     def store(self, batch: DataFrame, number: int) -> None:
@@ -63,15 +63,15 @@ class RefundSettlement(StreamJob):
     """Tracks where each refund stands and when it was first processed.
 
     A return's progress is a count, its latest change and its first processed change. These combine in
-    any order, so its history is never gathered. A batch stores only the returns that it touches.
+    any order, so its history is never gathered. The status table has one row for each return.
     """
 
     sources = ("return_changes",)
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, ranges: IdRanges = IdRanges()):
         super().__init__(folder)
-        self.log = BatchTable(folder / "change_log")
-        self.status = BatchTable(folder / "status")
+        self.log = BucketTable(folder / "change_log", "change_id", ranges)
+        self.status = BucketTable(folder / "status", "return_id", ranges)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         state = F.when(F.col("is_deleted"), "cancelled").when(is_processed(), "processed").otherwise("unpaid")
@@ -84,19 +84,17 @@ class RefundSettlement(StreamJob):
             "struct(change_id, state) AS newest",
             "if(state = 'processed', struct(change_id, changed_at, return_date), NULL) AS processed",
         )
-        stored = within_ranges_of(self.status.read(before=number), progress, "return_id")
-        if stored is not None:
-            touched = stored.join(progress.select("return_id").distinct(), "return_id", "left_semi")
-            progress = union_all([progress, latest(touched, "return_id", version="change_count")])
+        buckets = self.status.buckets_of(progress)
+        progress = union_all([progress, self.status.read(buckets, before=number)])
         combined = progress.groupBy("return_id").agg(
             F.sum("change_count").alias("change_count"),
             F.max("newest").alias("newest"),
             F.min("processed").alias("processed"),
         )
-        self.status.write(number, combined.sortWithinPartitions("return_id"))
+        self.status.write(number, combined, buckets)
 
     def result(self) -> DataFrame:
-        return latest(self.status.read(), "return_id", version="change_count").selectExpr(
+        return self.status.read().selectExpr(
             "return_id",
             "change_count",
             "newest.state",
@@ -110,7 +108,7 @@ class CategoryReturns(StreamJob):
 
     sources = ("return_changes",)
 
-    def __init__(self, folder: Folder, extract: Mapping[str, DataFrame]):
+    def __init__(self, folder: Folder, extract: Mapping[str, DataFrame], ranges: IdRanges = IdRanges()):
         super().__init__(folder)
         self.categories = extract["categories"]
         self.totals = MaintainedTotals(
@@ -120,6 +118,7 @@ class CategoryReturns(StreamJob):
             summarize=lambda rows, per: monthly_category_returns(rows, extract["products"], per),
             by=["month", "category_id"],
             count="return_count",
+            ranges=ranges,
         )
 
     def store(self, batch: DataFrame, number: int) -> None:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.sales import monthly_sales
-from tillhouse.concurrency import run_together
+from tillhouse.concurrency import run_all
 from tillhouse.folders import Folder
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import within_ranges_of
 from tillhouse.sources.batches import BatchTable, SnapshotTable
+from tillhouse.sources.buckets import BucketTable, IdRanges
 from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.star import fact_sales
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class MonthlyStoreSales(StreamJob):
     """Keeps each store's monthly totals current. The state is one row per store and month, summed map-side."""
@@ -28,19 +27,10 @@ class MonthlyStoreSales(StreamJob):
         self.state_partitions = state_partitions
         self.totals = SnapshotTable(folder / "monthly_sales")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def prepare(self, transactions: DataFrame) -> DataFrame:
         # A query keeps the shuffle width it first starts with and commits that many stores in every
         # batch. The width that suits a large cluster's joins is far too much for so small a state.
-        settings = self.folder.spark.conf
-        width = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, width)
-
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        return monthly_sales(fact_sales(transactions), per=["store_id"])
+        return monthly_sales(fact_sales(_with_shuffle_width(transactions, self.state_partitions)), per=["store_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.totals.write(number, batch)
@@ -49,12 +39,26 @@ class MonthlyStoreSales(StreamJob):
         return self.totals.read()
 
 
+def _with_shuffle_width(stream: DataFrame, width: int) -> DataFrame:
+    """The stream in a copy of its session, so that no other query is planned with this width."""
+    spark, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": width}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class LineFact(StreamJob):
     """Builds the line fact from a stream of lines and a stream of headers, whichever comes first.
 
     A stream-stream join without a watermark would hold every line in its state for ever. Here a line
-    is held only until its header arrives. Headers are stored in id order, so that a batch reads only
-    the parts of them that its new lines can match.
+    is held only until its header arrives. Headers and waiting lines are stored in buckets of receipt
+    ids, and a batch opens only the buckets in which it has a row.
     """
 
     sources = ("sales_items", "sales_transactions")
@@ -63,30 +67,31 @@ class LineFact(StreamJob):
     HEADER = ("transaction_id", "transaction_date", "store_id", "customer_id")
     FACT = (*LINE[:3], *HEADER[1:], *LINE[3:])
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, ranges: IdRanges = IdRanges()):
         super().__init__(folder)
         self.fact = BatchTable(folder / "fact_sales_item")
-        self.headers = BatchTable(folder / "headers")
-        self.waiting = SnapshotTable(folder / "waiting_lines")
+        self.headers = BucketTable(folder / "headers", "transaction_id", ranges)
+        self.waiting = BucketTable(folder / "waiting_lines", "transaction_id", ranges)
 
     def prepare(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         tagged = [lines.selectExpr(*self.LINE, "true AS is_line"), headers.selectExpr(*self.HEADER, "false AS is_line")]
         return union_all(tagged)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.where("NOT is_line").select(*self.HEADER).sortWithinPartitions("transaction_id")
+        buckets = self.headers.buckets_of(batch)
+        new_headers = batch.where("NOT is_line").select(*self.HEADER)
         new_lines = batch.where("is_line").select(*self.LINE)
-        earlier = within_ranges_of(self.headers.read(before=number), new_lines, "transaction_id")
-        headers = union_all([self.headers.write_and_read(number, arrived), earlier]).selectExpr("*", "true AS matched")
+        self.headers.write(number, union_all([new_headers, self.headers.read(buckets, before=number)]), buckets)
 
-        lines = union_all([new_lines, self.waiting.read(before=number)])
+        headers = self.headers.read(buckets).selectExpr("*", "true AS matched")
+        lines = union_all([new_lines, self.waiting.read(buckets, before=number)])
         joined = lines.join(headers, "transaction_id", "left").persist()
-        outputs = {
-            self.fact: joined.where("matched").select(*self.FACT),
-            self.waiting: joined.where("matched IS NULL").select(*self.LINE),
-        }
         try:
-            run_together(batch.sparkSession, lambda table: table.write(number, outputs[table]), outputs)
+            run_all(
+                batch.sparkSession,
+                lambda: self.fact.write(number, joined.where("matched").select(*self.FACT)),
+                lambda: self.waiting.write(number, joined.where("matched IS NULL").select(*self.LINE), buckets),
+            )
         finally:
             joined.unpersist()
 

@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.folders import Folder
-from tillhouse.operators.changes import as_log, deciding_changes, effects
+from tillhouse.operators.changes import as_log, deciding_changes, effects, latest
 from tillhouse.operators.frames import add_up, union_all
-from tillhouse.sources.batches import BatchTable
+from tillhouse.operators.joins import within_ranges_of
+from tillhouse.sources.batches import SnapshotTable
+from tillhouse.sources.buckets import BucketTable, IdRanges
+from tillhouse.sources.stored import StoredTable
 
 
 class MaintainedTotals:
@@ -17,8 +20,8 @@ class MaintainedTotals:
 
     `summarize` turns rows into sums grouped by `by` and by any further columns that it is given; one
     of the sums, `count`, counts the rows. Each log adds the summary of the rows it brings and takes
-    back that of the rows it replaces. Which changes took effect is stored too, so one that comes
-    again, or too late, counts for nothing.
+    back that of the rows it replaces. The latest change to each row is stored too, so one that
+    comes again, or too late, counts for nothing. A log reads only the ranges of ids that it touches.
     """
 
     def __init__(
@@ -30,28 +33,35 @@ class MaintainedTotals:
         summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
         by: Sequence[str],
         count: str,
+        ranges: IdRanges = IdRanges(),
     ):
         self._base, self._key = base, key
         self._summarize, self._by, self._count = summarize, list(by), count
-        self._totals = BatchTable(folder / "totals")
-        self._effects = BatchTable(folder / "effects")
-        self._incoming = folder / "_incoming"
-        if not self._totals.numbers():
-            self._totals.write(0, summarize(base, []))
+        self._initial, self._totals = StoredTable(folder / "initial"), SnapshotTable(folder / "totals")
+        self._changed = BucketTable(folder / "changed_rows", key, ranges)
+        self._work = folder / "_work"
+        if self._totals.last_number() is None:
+            self._initial.replace(summarize(base, []))
+            self._totals.write(0, self._initial.read())
 
     def initial(self) -> DataFrame:
-        return self._totals.read(before=1)
+        return self._initial.read()
 
     def current(self) -> DataFrame:
-        return self._totals.read_last()
+        return self._totals.read()
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the totals up to date. The new totals are the commit: if they are not stored, nothing counts."""
-        version = self._totals.numbers()[-1] + 1
+        version = self._totals.last_number() + 1
         log = changes.select("change_id", "is_deleted", *self._base.columns)
-        deciding = deciding_changes(log, self._key, into=self._incoming)
-        applied = self._effects.write_and_read(version, effects(self._history(version), deciding, self._base.columns))
-        totals = add_up([self._totals.read_last(before=version), self._adjustments(applied)], self._by)
+        deciding = deciding_changes(log, self._key, into=self._work / "incoming")
+        buckets = self._changed.buckets_of(deciding.rows)
+        changed = self._changed.read(buckets, before=version)
+        self._changed.write(version, latest(union_all([deciding.rows, changed]), self._key), buckets)
+
+        history = union_all([as_log(within_ranges_of(self._base, deciding.rows, self._key)), changed])
+        moves = self._adjustments(effects(history, deciding, self._base.columns))
+        totals = add_up([self._totals.read(before=version), moves], self._by)
         self._totals.write(version, totals.where(f"{self._count} > 0"))
 
     def _adjustments(self, applied: DataFrame) -> DataFrame:
@@ -60,11 +70,3 @@ class MaintainedTotals:
         moves = self._summarize(signed.select("sign", "image.*"), ["sign"])
         sums = (name for name in moves.columns if name not in (*self._by, "sign"))
         return moves.selectExpr(*self._by, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in sums))
-
-    def _history(self, version: int) -> DataFrame:
-        """The base rows and every change that took effect before `version`, in log form."""
-        applied = self._effects.read(before=version)
-        if applied is None:
-            return as_log(self._base)
-        columns = (name if name == self._key else f"after.{name}" for name in self._base.columns)
-        return union_all([as_log(self._base), applied.selectExpr(*columns, "change_id", "after IS NULL AS is_deleted")])
