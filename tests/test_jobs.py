@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward import SOUND_DELIVERY, with_lines, write_csv_folder
+from tests.awkward import SOUND_DELIVERY, delivery_records, with_lines, write_csv_folder
 from tests.rows import change, customer, line, product, receipt, refund
 from tests.support import crashing, frame, rows_of, stored_files, write_extract
+from tillhouse.cleaning.tables import clean_table
 from tillhouse.cli import CHECK_FAILED, SUCCESS, main
 from tillhouse.folders import Folder
 from tillhouse.plans import etl
 from tillhouse.plans.refresh import Target, reconcile, resumable_refresh
+from tillhouse.plans.warehouses import audit_star
 from tillhouse.quality.findings import QualityError
 from tillhouse.schema import ITEMS, PRODUCTS, TABLES
 from tillhouse.sources.database import Database, configured_database
@@ -97,7 +99,33 @@ def test_loading_a_delivery_again_adds_no_row(spark, refreshed):
     assert {name: raw[name].count() for name in TABLES} == {name: len(rows) for name, rows in SOUND_DELIVERY.items()}
 
 
-@pytest.mark.parametrize("command", ["build", "report"])
+def test_files_load_the_same_rows_as_their_records(spark, refreshed, tmp_path):
+    records = frame(spark, "csv_records", delivery_records(north=SOUND_DELIVERY))
+    from_records = etl.load_deliveries(records, Layer(spark, str(tmp_path))).loaded
+    from_files = Target.at(spark, str(refreshed)).raw.for_deliveries(["north"])
+    assert all(rows_of(from_files[name]) == rows_of(from_records[name]) for name in TABLES)
+
+
+def test_undeclared_columns_are_loaded_and_files_without_a_reference_are_refused(spark, tmp_path):
+    files, raw = write_csv_folder(tmp_path / "south", SOUND_DELIVERY), str(tmp_path / "raw")
+    header = 'category_id,"note, internal",supplier_id,shelf_id,net.kg,Delivery,,category_name'
+    (tmp_path / "south" / "categories.csv").write_text(f"{header}\n1,a,7.0,1.5,1e1,x,y,Tea\n2,007,NA,02,,,,Pots\n")
+    etl.load_csv_folder(spark, files, raw)
+    (tmp_path / "south" / "sales_items.csv").write_text("item_id,transaction_id\n1,100\n")
+    before = stored_files(tmp_path / "raw")
+    refused = etl.load_csv_folder(spark, files, raw)
+    assert refused.issues == ["delivery south: table sales_items lacks its reference product_id"]
+    assert stored_files(tmp_path / "raw") == before
+
+    categories = Layer(spark, raw).for_deliveries(["south"])["categories"].drop("delivery", "description")
+    assert categories.columns[2:] == ["_2", "Delivery_2", "net.kg", "note, internal", "shelf_id", "supplier_id"]
+    assert rows_of(categories) == [
+        ("1", "Tea", "y", "x", 10.0, "a", "1.5", "7"),
+        ("2", "Pots", None, None, None, "007", "02", None),
+    ]
+
+
+@pytest.mark.parametrize("command", ["build", "report", "build-keyed"])
 def test_deliveries_are_never_mixed(refreshed, command):
     with pytest.raises(ValueError, match="across the deliveries"):
         run(command, "--target", refreshed)
@@ -111,11 +139,13 @@ def test_from_a_database_to_the_report(spark, extract, tmp_path):
     target.warehouse.replace("budget", spark.range(3))
 
     assert run("load", "--database", ini_file(database, tmp_path), "--target", tmp_path) == SUCCESS
-    assert run("build", "--target", tmp_path) == SUCCESS
+    assert run("build", "--target", tmp_path, "--by-date") == SUCCESS
+    assert (tmp_path / "warehouse" / "fact_returns" / "return_date=2024-01-09").is_dir()
     assert run("report", "--target", tmp_path, "--start", "2023-01-01", "--end", "2023-12-31") == SUCCESS
     assert run("report", "--target", tmp_path) == SUCCESS
 
     assert target.warehouse["budget"].count() == 3
+    assert [row.table_name for row in audit_star(target.warehouse).collect()] == sorted([*DIMENSIONS, *FACTS])
     assert rows_of(target.warehouse["dim_customer"], "customer_id", "phone") == [("1", "155")]
     assert rows_of(target.results["analytics_report"]) == [
         ("returns", 1, "1|Tea|4|1|25.00|2.00"),
@@ -133,10 +163,15 @@ def test_a_strict_load_refuses_receipts_that_disagree_with_their_lines(spark, ex
 def test_missing_tables_and_keys_stop_all_other_checks(spark, extract, tmp_path):
     source = dict(Extract(spark, extract))
     source["products"] = source["products"].drop("product_id")
+    source["sales_items"] = source["sales_items"].drop("product_id")
     del source["vouchers"]
     with pytest.raises(QualityError) as failure:
         etl.load_tables(source, Layer(spark, str(tmp_path)))
-    assert failure.value.issues == ["table products lacks its key product_id", "table vouchers is missing"]
+    assert failure.value.issues == [
+        "table products lacks its key product_id",
+        "table sales_items lacks its reference product_id",
+        "table vouchers is missing",
+    ]
 
 
 def test_a_bulk_load_keeps_refused_records_with_their_reason(spark, tmp_path):
@@ -174,13 +209,16 @@ def test_merges_follow_logs_and_then_the_differences_between_extracts(spark, tmp
     def extract_with(name: str, **tables: list[tuple]) -> str:
         return write_extract(tmp_path / name, SOUND_TABLES | tables)
 
-    first = extract_with("first", transaction_changes=[change(1, receipt(3, "2024-03-01", 5))])
+    log = [change(1, receipt(3, "2024-03-01", 5)), change(500, receipt(2, "2024-02-05", 20))]
+    first = extract_with("first", transaction_changes=log)
     second = extract_with("second", sales_transactions=[receipt(2, "2024-01-09", 7)], customers=[customer(2)])
     assert run("merge", "--extract", first, "--target", tmp_path) == SUCCESS
-    assert run("merge", "--extract", second, "--previous", first, "--version", 2, "--target", tmp_path) == SUCCESS
+    with pytest.raises(ValueError, match="not above change 500"):
+        run("merge", "--extract", second, "--previous", first, "--version", 2, "--target", tmp_path)
+    assert run("merge", "--extract", second, "--previous", first, "--target", tmp_path) == SUCCESS
 
     current = Layer(spark, str(tmp_path / "current"))
-    assert rows_of(current["fact_sales"], "transaction_id", "net_amount", "last_change_id") == [(2, 7, 2), (3, 5, 1)]
+    assert rows_of(current["fact_sales"], "transaction_id", "net_amount", "last_change_id") == [(2, 7, 501), (3, 5, 1)]
     assert rows_of(current["fact_returns"], "return_id", "last_change_id") == [(1, None)]
     assert rows_of(current["dim_customer"], "customer_key", "is_deleted") == [(1, True), (2, False)]
 
@@ -192,6 +230,38 @@ def test_the_keyed_warehouse_can_be_queried_by_name(spark, extract, tmp_path):
     assert rows_of(spark.sql(sql)) == [("February", 1800), ("January", 1200)]
 
 
+def test_the_keyed_warehouse_numbers_raw_ids_as_numbers_and_is_never_offered_half_built(spark, tmp_path):
+    source = write_extract(tmp_path / "source", SOUND_TABLES | {"customers": [customer(key) for key in (10, 2, 1)]})
+    assert run("load", "--extract", source, "--target", tmp_path) == run("build-keyed", "--target", tmp_path) == SUCCESS
+    target = Target.at(spark, str(tmp_path))
+    assert rows_of(target.keyed["dim_customer"], "customer_id", "customer_key") == [(1, 1), (2, 2), (10, 3)]
+    assert {str(Path(file).parent) for file in stored_files(tmp_path / "keyed") if file.startswith("fact")} == {
+        "fact_sales/transaction_date=2024-01-05",
+        "fact_sales/transaction_date=2024-02-05",
+        "fact_sales_item/transaction_date=2024-01-05",
+        "fact_returns/return_date=2024-01-09",
+    }
+    keys = "sales_item_key item_id transaction_id date_key store_key customer_key product_key quantity".split()
+    others = {"transaction_date": "date", "unit_price": "decimal(12,2)", "line_total": "decimal(14,2)"}
+    assert dict(target.keyed["fact_sales_item"].dtypes) == dict.fromkeys(keys, "bigint") | others
+
+    with crashing(Layer, "replace", lambda layer, name, rows: name == "fact_sales"):
+        run("build-keyed", "--target", tmp_path)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        run("publish", "--layer", tmp_path / "keyed", "--schema", "half_built")
+    with pytest.raises(RuntimeError, match="did not finish"):
+        target.keyed["fact_sales"]
+
+
+def test_a_raw_id_that_is_no_number_is_not_keyed(spark, extract, tmp_path, caplog):
+    source = Extract(spark, extract)
+    raw = {name: clean_table(source[name], table) for name, table in TABLES.items()}
+    raw["sales_transactions"] = raw["sales_transactions"].replace("1", "A7", "store_id")
+    Target.at(spark, str(tmp_path)).raw.replace_all(raw)
+    assert run("build-keyed", "--target", tmp_path) == CHECK_FAILED
+    assert "sales_transactions.store_id in 2 row(s)" in caplog.text and not (tmp_path / "keyed").exists()
+
+
 def test_a_stream_takes_each_landed_file_once(spark, tmp_path):
     landing = tmp_path / "landing"
     for key in (1, 2):
@@ -220,7 +290,8 @@ def test_a_query_takes_a_period(spark, extract, tmp_path):
     [
         ("report --target t --start 2024-02-01 --end 2024-01-01", "before it starts"),
         ("query dim_store --extract e --start 2024-01-01 --end 2024-02-01", "takes no period"),
-        ("merge --extract e --target t --previous p", "go together"),
+        ("query dim_store --extract e --as-of 2024-01-01", "takes no as_of"),
+        ("merge --extract e --target t --version 2", "needs --previous"),
         ("stream category_returns --landing l --target t", "needs --extract"),
     ],
 )

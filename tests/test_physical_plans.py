@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
 
 from tests.rows import receipt
-from tests.support import executed_plan, frame, settings
+from tests.support import executed_plan, frame, in_order, rows_of, settings
 from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.changes import latest
 from tillhouse.period import Period
+from tillhouse.sources import csv_records
 from tillhouse.warehouse.dated import DatedTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -31,11 +34,11 @@ def test_lines_are_read_only_within_the_receipt_ids_of_the_period(spark, small_d
     assert re.search(r"sales_items.parquet.*PushedFilters.*GreaterThanOrEqual\(transaction_id", plan)
 
 
-def test_a_period_prunes_the_partitions_of_a_monthly_fact(spark, folder):
+def test_a_period_prunes_the_partitions_of_a_fact(spark, folder):
     fact = DatedTable(folder / "fact", "transaction_date", "transaction_id")
     fact.create(frame(spark, "sales_transactions", [receipt(1, "2024-01-05"), receipt(2, "2024-02-05")]))
     plan = executed_plan(fact.read(Period.parse("2024-02-03", "2024-02-09")))
-    assert re.search(r"PartitionFilters: \[[^]]*transaction_month#\d+ >= 2024-02-01", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*transaction_date#\d+ >= 2024-02-03", plan)
 
 
 @pytest.mark.parametrize("name", ["returns_analysis", "quality_report", "stock_cover", "daily_store_revenue_trend"])
@@ -57,6 +60,26 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_total(spark):
         assert "skew=true" in executed_plan(joined.groupBy("key").max("value", "count"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_no_task_gets_a_whole_hot_key_or_all_guests_of_a_large_dimension(spark, monkeypatch, many_slices, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    rows = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    dimension = spark.range(5_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = joins.join_dimension(rows, dimension, "key", how, spread_by="id")
+        found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in found).values()) < len(found) / 5
+    assert in_order(row[:-1] for row in found) == rows_of(rows.join(dimension, "key", how))
+
+
+@pytest.mark.parametrize("name", ["etl_csv_to_raw", "quality_report", "strict_quality_report"])
+def test_csv_records_are_split_once(spark, small_dir, name):
+    with mock.patch.object(csv_records, "_split", wraps=csv_records._split) as split:
+        plan = executed_plan(QUERIES[name](spark, small_dir))
+    assert split.call_count == 1
+    assert "csv_records.parquet" not in plan and "regexp_extract_all" not in plan
+
+
 def test_the_latest_change_is_chosen_before_the_shuffle_too(spark):
     log = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id AS change_id")
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(latest(log, "key")))

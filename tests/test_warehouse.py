@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import change, customer, deletion, receipt
-from tests.support import crashing, frame, rows_of, stored_files
+from tests.rows import change, customer, deletion, line, receipt, refund
+from tests.support import crashing, frame, rewritten_folders, rows_of, stored_files, unreadable_but, write_extract
 from tillhouse.period import Period
-from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.batches import SnapshotTable
+from tillhouse.sources.buckets import IdRanges
+from tillhouse.sources.layer import Layer
 from tillhouse.sources.stored import StoredTable
-from tillhouse.warehouse import star
+from tillhouse.warehouse import erasure, queries, star
 from tillhouse.warehouse.calendar import calendar
-from tillhouse.warehouse.customers import CustomerDimension
-from tillhouse.warehouse.dated import DatedTable, Grain, mergeable
+from tillhouse.warehouse.customers import CustomerDimension, tier_history
+from tillhouse.warehouse.dated import DatedTable, mergeable
+from tillhouse.warehouse.lines import CurrentLines
 from tillhouse.warehouse.restatements import monthly_sales_totals
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 10) for month in range(1, 5))
@@ -64,9 +67,8 @@ def test_a_year_before_allows_for_leap_days(days, earlier):
     assert Period.parse(*days.split()).year_before() == Period.parse(*earlier.split())
 
 
-@pytest.mark.parametrize("grain", Grain)
-def test_a_merge_moves_rows_between_partitions_and_leaves_the_others_alone(spark, folder, tmp_path, grain):
-    sales_fact(folder).create(mergeable(frame(spark, "sales_transactions", RECEIPTS)), grain)
+def test_a_merge_moves_rows_between_partitions_and_leaves_the_others_alone(spark, folder, tmp_path):
+    sales_fact(folder).create(mergeable(frame(spark, "sales_transactions", RECEIPTS)))
     (january,) = (tmp_path / "fact").glob("*=2024-01-*")
     untouched = stored_files(january)
     sales_fact(folder).merge(frame(spark, "transaction_changes", LOG))
@@ -87,24 +89,114 @@ def test_a_merge_that_died_while_replacing_partitions_can_be_rerun(spark, folder
     sales_fact(folder).create(mergeable(frame(spark, "sales_transactions", RECEIPTS)))
     with crashing(StoredTable, "replace"):
         sales_fact(folder).merge(frame(spark, "transaction_changes", LOG))
-    for file in (tmp_path / "fact").glob("*=2024-03-01/*.parquet"):
+    for file in (tmp_path / "fact").glob(f"*={MARCH}/*.parquet"):
         file.unlink()
     sales_fact(folder).merge(frame(spark, "transaction_changes", LOG))
     assert contents(folder) == MERGED
 
 
-@pytest.mark.parametrize("grain", Grain)
-def test_a_reload_replaces_exactly_its_period(spark, folder, grain):
+def test_a_reload_replaces_exactly_its_days(spark, folder, tmp_path):
     stored = [receipt(key, f"2024-03-0{key}") for key in range(1, 6)]
-    sales_fact(folder).create(frame(spark, "sales_transactions", stored), grain)
+    sales_fact(folder).create(frame(spark, "sales_transactions", stored))
+    before = stored_files(tmp_path / "fact")
     source = frame(spark, "sales_transactions", [receipt(key, f"2024-03-0{key}", 20) for key in (1, 2, 4, 5)])
     sales_fact(folder).reload(source, Period.parse("2024-03-02", "2024-03-04"))
     assert [(key, amount) for key, _, amount in contents(folder)] == [(1, 10), (2, 20), (4, 20), (5, 10)]
+    assert rewritten_folders(tmp_path / "fact", before) == {f"transaction_date=2024-03-0{day}" for day in (2, 3, 4)}
+
+
+def test_compaction_leaves_the_fewest_ordered_files_and_survives_a_crash(spark, folder, tmp_path):
+    fact = DatedTable(folder / "fact", "transaction_date", "transaction_id", ["store_id"])
+    days = [JANUARY, *[FEBRUARY] * 6, *[MARCH] * 25]
+    receipts = [receipt(key, day, store=key * 7 % 5) for key, day in enumerate(days)]
+    for load in range(4):
+        fact.append(frame(spark, "sales_transactions", receipts[load::4]))
+    before, rows = stored_files(tmp_path / "fact"), rows_of(fact.read())
+    with crashing(StoredTable, "replace"):
+        fact.compact(rows_per_file=10)
+    fact.compact(rows_per_file=10)
+
+    assert rows_of(fact.files()) == [(JANUARY, 1, 1, 1), (FEBRUARY, 1, 6, 6), (MARCH, 3, 25, 10)]
+    assert rows_of(fact.read()) == rows and len(rows) == len(receipts)
+    assert rewritten_folders(tmp_path / "fact", before) == {f"transaction_date={day}" for day in (FEBRUARY, MARCH)}
+    for file in (tmp_path / "fact").rglob("*.parquet"):
+        stores = pq.ParquetFile(file).read()["store_id"].to_pylist()
+        assert stores == sorted(stores)
+    assert fact.compact(rows_per_file=10) == []
+
+
+def test_lines_follow_their_receipts(spark, folder, tmp_path):
+    items = frame(spark, "sales_items", [line(key, sale, 1) for key, sale in enumerate([1, 2, 2, 3, 4, 9, 77])])
+    lines = CurrentLines(folder / "lines")
+    lines.create(items, frame(spark, "sales_transactions", RECEIPTS))
+    before = stored_files(tmp_path / "lines")
+    lines.follow(frame(spark, "transaction_changes", LOG), items)
+    assert rows_of(lines.read(), "item_id", "transaction_date", "last_change_id") == [
+        (0, JANUARY, None),
+        (1, APRIL, 5),
+        (2, APRIL, 5),
+        (4, MARCH, None),
+        (5, None, 7),
+    ]
+    assert f"transaction_date={JANUARY}" not in rewritten_folders(tmp_path / "lines", before)
+    lines.follow(frame(spark, "transaction_changes", [*LOG, change(8, RECEIPTS[2])]), items)
+    assert rows_of(lines.read().where("last_change_id > 7"), "item_id", "transaction_date") == [(3, MARCH)]
+
+
+def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_copy(spark, tmp_path):
+    gone, back = customer(1), customer(2)
+    tables = {
+        "customers": [gone, back],
+        "customer_changes": [change(1, gone), deletion(2, gone), deletion(3, back), change(4, back)],
+        "sales_transactions": [receipt(key, MARCH, buyer=buyer) for key, buyer in enumerate([1, 2, None])],
+        "product_returns": [refund(1, 1, MARCH)],
+    }
+    layer = Layer(spark, str(tmp_path))
+    layer.replace_all({name: frame(spark, name, tables.get(name, [])) for name in erasure.PERSONAL_TABLES})
+    with crashing(StoredTable, "replace", lambda table, *_: table.folder.name == "product_returns"):
+        erasure.erase_closed_accounts(layer)
+    assert erasure.erase_closed_accounts(layer)["customer_changes"] == 2
+
+    assert rows_of(layer["sales_transactions"], "customer_id", "net_amount") == [(2, 10), (None, 10), (None, 10)]
+    ids = {key for file in tmp_path.rglob("*.parquet") for key in pq.ParquetFile(file).read()["customer_id"].to_pylist()}
+    assert ids == {2, None}
+    files = stored_files(tmp_path)
+    assert not any(erasure.erase_closed_accounts(layer).values()) and stored_files(tmp_path) == files
+
+
+def test_each_outcome_of_merging_a_return(spark, tmp_path):
+    stored = [refund(key, 1, MARCH, amount=8, status=status) for key, status in enumerate(["Open", "Processed", "Open"])]
+    new = refund(5, 1, APRIL, amount=3, status="Processed\r")
+    log = [change(1, (*stored[0][:-1], "PROCESSED")), deletion(2, stored[1]), change(3, stored[2]), change(4, new)]
+    tables = {"product_returns": stored, "return_changes": [*log, deletion(5, refund(6, 1, MARCH))]}
+    merged = queries.merge_fact_returns(spark, write_extract(tmp_path, tables))
+    assert rows_of(merged, "return_id", "outcome", "processed_delta") == [
+        (0, "updated", 8),
+        (1, "deleted", -8),
+        (2, "unchanged", 0),
+        (5, "inserted", 0),
+        (6, "ignored", 0),
+    ]
+
+
+def test_tier_history_skips_idle_saves_and_starts_anew_after_a_closure(spark):
+    def at(hour: int, row: tuple) -> tuple:
+        return row[0], datetime(2025, 2, 1, hour), *row[2:]
+
+    plus = customer(1, "Plus")
+    log = [change(1, customer(1)), change(2, plus), change(2, plus), deletion(3, plus), change(4, plus)]
+    changes = frame(spark, "customer_changes", [at(row[0], row) for row in log])
+    history = tier_history(frame(spark, "customers", [customer(1)]), changes)
+    assert rows_of(history.selectExpr("version_no", "loyalty_tier", "hour(valid_from)", "hour(valid_to)")) == [
+        (1, "Basic", None, 2),
+        (2, "Plus", 2, 3),
+        (3, "Plus", 4, None),
+    ]
 
 
 def test_clustering_sorts_each_file_and_cuts_a_busy_day_into_several(spark, folder, tmp_path, many_slices):
     receipts = frame(spark, "sales_transactions", [receipt(key, MARCH, store=key * 7 % 5) for key in range(200)])
-    DatedTable(folder / "fact", "transaction_date", "transaction_id", ["store_id"]).create(receipts, Grain.DAY)
+    DatedTable(folder / "fact", "transaction_date", "transaction_id", ["store_id"]).create(receipts)
     files = sorted((tmp_path / "fact" / f"transaction_date={MARCH}").glob("*.parquet"))
     stores = [store for file in files for store in pq.ParquetFile(file).read()["store_id"].to_pylist()]
     assert len(files) > 1
@@ -129,6 +221,21 @@ def test_customer_keys_outlast_repeated_and_late_logs(spark, folder, tmp_path):
     assert stored_files(tmp_path / "dim") == files
 
 
+def test_an_upsert_touches_one_range_and_keys_stay_dense_after_a_crash(spark, folder, tmp_path):
+    dimension = CustomerDimension(folder / "dim", IdRanges(width=10))
+    dimension.create(frame(spark, "customers", [customer(key) for key in range(0, 500, 5)]))
+    before = stored_files(tmp_path / "dim")
+    with unreadable_but(tmp_path / "dim", "id_range=7"):
+        dimension.upsert(frame(spark, "customer_changes", [change(1, customer(71))]))
+    assert rewritten_folders(tmp_path / "dim", before) == {"id_range=7"}
+
+    with crashing(StoredTable, "replace"):
+        dimension.upsert(frame(spark, "customer_changes", [change(2, customer(900))]))
+    dimension.upsert(frame(spark, "customer_changes", [change(3, customer(1))]))
+    added = dimension.read().where("customer_key > 100")
+    assert rows_of(added, "customer_key", "customer_id") == [(101, 71), (102, 900), (103, 1)]
+
+
 def test_a_rebuilt_dimension_forgets_the_closures_of_the_old_one(spark, folder):
     dimension = CustomerDimension(folder / "dim")
     for log in ([deletion(9, customer(1))], [change(1, customer(1, "Plus"))]):
@@ -143,6 +250,6 @@ def test_totals_count_nothing_twice_after_a_crash_a_repeat_or_a_stale_log(spark,
         totals.apply(star.with_gross_amount(frame(spark, "transaction_changes", log)))
         return rows_of(totals.current().selectExpr("month(month)", "total_revenue", "transaction_count"))
 
-    with crashing(BatchTable, "write", lambda table, number, rows: number == 1 and "total_revenue" in rows.columns):
+    with crashing(SnapshotTable, "write", lambda table, number, rows: number == 1 and "total_revenue" in rows.columns):
         apply(LOG)
     assert apply(LOG) == apply(LOG + STALE_LOG) == [(1, 10, 1), (3, 10, 1), (4, 20, 1)]

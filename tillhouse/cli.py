@@ -10,6 +10,7 @@ import argparse
 import configparser
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from inspect import signature
 from pathlib import Path
 
@@ -19,8 +20,8 @@ from tillhouse.catalog import QUERIES
 from tillhouse.folders import Folder
 from tillhouse.period import CALENDAR, REPORT_YEAR, Period
 from tillhouse.plans import etl, operational, warehouses
-from tillhouse.plans.incremental import CurrentWarehouse, logs_between
-from tillhouse.plans.refresh import Target, refresh_from_csv_folder, resumable_refresh
+from tillhouse.plans.incremental import CurrentWarehouse
+from tillhouse.plans.refresh import Target, refresh_from_csv_folder, refresh_keyed, resumable_refresh
 from tillhouse.plans.report import publish_report
 from tillhouse.quality.findings import QualityError
 from tillhouse.schema import TABLES
@@ -33,6 +34,8 @@ from tillhouse.sources.profiles import table_profiles
 from tillhouse.streaming.changes import CategoryReturns, ChangeMonitor, RefundSettlement
 from tillhouse.streaming.ingest import CsvIngest
 from tillhouse.streaming.sales import LineFact, MonthlyStoreSales
+from tillhouse.warehouse import erasure
+from tillhouse.warehouse.dated import DatedTable
 
 SUCCESS, CHECK_FAILED = 0, 3
 SHOWN_ROWS = 200
@@ -69,16 +72,31 @@ def bulk_load(spark: SparkSession, options: argparse.Namespace) -> int:
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the star schema from the raw layer."""
     target = _target(spark, options)
-    target.raw.require_complete()
-    warehouses.build_star(target.raw, target.warehouse, options.period)
+    warehouses.build_star(target.raw, target.warehouse, options.period, options.by_date)
     return _finish(warehouses.audit_star(target.warehouse))
 
 
 def build_keyed(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rebuild the partitioned, clustered star schema with surrogate keys from an extract."""
-    keyed = Layer(spark, f"{options.target}/keyed")
-    stored = warehouses.build_keyed(Extract(spark, options.extract), keyed, options.period)
-    return _finish(warehouses.audit_keyed(stored))
+    """Rebuild the partitioned, clustered star schema with surrogate keys from the raw layer."""
+    target = _target(spark, options)
+    if not options.extract:
+        warehouses.build_keyed_from_raw(target.raw, target.keyed, options.period)
+    elif (result := refresh_keyed(Extract(spark, options.extract), target, options.period)).issues:
+        return _finish(result.audit, result.issues)
+    return _finish(warehouses.audit_keyed(target.keyed))
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge the small files of a date-partitioned fact table, leaving tidy days alone."""
+    table = DatedTable(Folder(spark, options.table), options.date_column, options.key, options.cluster_by)
+    print(f"rewrote {len(table.compact(options.rows_per_file))} day(s)")
+    return SUCCESS
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Erase closed loyalty accounts from a layer of operational tables and change logs."""
+    layer = Layer(spark, options.layer)
+    return _finish(erasure.audit_erasure(layer, erasure.erase_closed_accounts(layer)))
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -90,7 +108,6 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> int:
 def report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the sales and returns report of a period from the warehouse."""
     target = _target(spark, options)
-    target.warehouse.require_complete()
     return _finish(publish_report(target.warehouse, target.results, options.start, options.end))
 
 
@@ -112,7 +129,7 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, extract = CurrentWarehouse(Folder(spark, options.target) / "current"), Extract(spark, options.extract)
     warehouse.seed(extract)
     if options.previous:
-        warehouse.apply(logs_between(Extract(spark, options.previous), extract, options.version))
+        warehouse.apply_differences(Extract(spark, options.previous), extract, options.version)
     else:
         warehouse.apply(extract)
     return _finish(warehouse.audit())
@@ -134,14 +151,17 @@ def export(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query on an extract, and store its result as Parquet or show its first rows."""
-    dates = {"period": options.period} if options.period else {}
-    result = QUERIES[options.name](spark, options.extract, **dates)
+    result = QUERIES[options.name](spark, options.extract, **_query_dates(options))
     if not options.output:
         return _finish(result)
     result.write.parquet(options.output)
     return SUCCESS
 
 
+def _query_dates(options: argparse.Namespace) -> dict[str, Period | date]:
+    return {name: value for name in ("period", "as_of") if (value := getattr(options, name))}
+
+
 def _finish(rows: DataFrame, issues: Sequence[str] = ()) -> int:
     rows.show(SHOWN_ROWS, truncate=False)
     return CHECK_FAILED if issues else SUCCESS
@@ -182,19 +202,28 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", metavar="FILE", help="an INI file with the JDBC settings")
     loading.add_argument("--strict", action="store_true", help="also check declared constraints and receipt totals")
 
-    for run, period in ((build, CALENDAR), (report, REPORT_YEAR)):
-        step = _with_dates(command(run, "target"), period)
+    building = _with_dates(command(build, "target"), CALENDAR)
+    building.add_argument("--by-date", action="store_true", help="partition the facts by day")
+    keyed_source = _with_dates(command(build_keyed, "target"), CALENDAR).add_mutually_exclusive_group()
+    keyed_source.add_argument("--extract", metavar="FOLDER", help="check this extract and load it as raw layer first")
+    for step in (building, keyed_source, _with_dates(command(report, "target"), REPORT_YEAR)):
         step.add_argument("--delivery", help="the delivery to work on, if the target was loaded from CSV")
     _with_dates(command(refresh, "csv", "target"), REPORT_YEAR)
-    _with_dates(command(build_keyed, "extract", "target"), CALENDAR)
     command(resume, "extract", "target").add_argument("--run-id", required=True)
     command(publish, "layer").add_argument("--schema", required=True)
     command(bulk_load, "csv", "target").add_argument("--database", metavar="FILE", help="append the sound rows here")
     command(export, "extract", "output")
+    command(erase, "layer")
+
+    compacting = command(compact, "table")
+    compacting.add_argument("--date-column", default="transaction_date")
+    compacting.add_argument("--key", default="transaction_id")
+    compacting.add_argument("--cluster-by", nargs="+", default=(), metavar="COLUMN", help="the order within a day")
+    compacting.add_argument("--rows-per-file", type=int, default=1_000_000)
 
     merging = command(merge, "extract", "target")
     merging.add_argument("--previous", metavar="FOLDER", help="the extract of the last run, if there are no logs")
-    merging.add_argument("--version", type=int, help="with --previous: a number that rises with every extract")
+    merging.add_argument("--version", type=int, help="with --previous: the change number, by default the next")
 
     streaming = command(stream, "landing", "target")
     streaming.add_argument("job", choices=STREAM_JOBS)
@@ -203,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = _with_dates(command(query, "extract"), None)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    querying.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the last day that a monitor checks")
     querying.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
     return parser
 
@@ -218,10 +248,11 @@ def _checked(options: argparse.Namespace) -> argparse.Namespace:
     if (options.start is None) != (options.end is None):
         raise ValueError("--start and --end go together")
     options.period = options.start and Period.parse(options.start, options.end)
-    if options.run is query and options.period and "period" not in signature(QUERIES[options.name]).parameters:
-        raise ValueError(f"{options.name} covers all dates and takes no period")
-    if options.run is merge and (options.previous is None) != (options.version is None):
-        raise ValueError("--previous and --version go together")
+    if options.run is query:
+        if unwanted := _query_dates(options).keys() - signature(QUERIES[options.name]).parameters.keys():
+            raise ValueError(f"{options.name} takes no {' or '.join(sorted(unwanted))}")
+    if options.run is merge and options.version is not None and not options.previous:
+        raise ValueError("--version needs --previous")
     if options.run is stream and STREAM_JOBS[options.job] is CategoryReturns and not options.extract:
         raise ValueError(f"{options.job} needs --extract")
     return options

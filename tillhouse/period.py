@@ -43,10 +43,6 @@ class Period:
         end = max(_year_before(self.end), _year_before(self.end + timedelta(1)) - timedelta(1))
         return Period(_year_before(self.start), end)
 
-    def neighbours(self) -> tuple[date, date]:
-        """The day before the period and the day after it."""
-        return self.start - timedelta(1), self.end + timedelta(1)
-
     def holds(self, column: str) -> Column:
         """Whether a date column lies in the period; the condition reaches the Parquet scan."""
         return F.col(column).between(day_literal(self.start), day_literal(self.end))

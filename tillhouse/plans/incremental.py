@@ -50,6 +50,26 @@ class CurrentWarehouse:
             lambda: self.customers.upsert(logs["customer_changes"]),
         )
 
+    def apply_differences(
+        self, earlier: Mapping[str, DataFrame], later: Mapping[str, DataFrame], version: int | None = None
+    ) -> None:
+        """Merge what changed between two full extracts, for a source that keeps no logs.
+
+        The differences count as change `version`, by default the next after all that are stored. A lower
+        one is refused, because rows that a later change has touched would silently ignore it.
+        """
+        tables = (self.sales, self.returns, self.customers)
+        stored = max(last or 0 for last in run_all(self.folder.spark, *(table.last_change_id for table in tables)))
+        version = stored + 1 if version is None else version
+        if version <= stored:
+            raise ValueError(f"version {version} is not above change {stored}, which has been merged already")
+        self.apply(
+            {
+                log: changes_between(earlier[table.name], later[table.name], table.key, version)
+                for log, table in CHANGE_LOGS.items()
+            }
+        )
+
     def audit(self) -> DataFrame:
         """The rows of each stored table and, for the facts, an exact sum to compare with the source."""
         count = F.count("*").alias("row_count")
@@ -60,13 +80,3 @@ class CurrentWarehouse:
                 "dim_customer": self.customers.read().agg(count),
             }
         )
-
-
-def logs_between(
-    earlier: Mapping[str, DataFrame], later: Mapping[str, DataFrame], version: int
-) -> dict[str, DataFrame]:
-    """The three change logs, for a source that only delivers full extracts. `version` must rise from run to run."""
-    return {
-        log: changes_between(earlier[table.name], later[table.name], table.key, version)
-        for log, table in CHANGE_LOGS.items()
-    }

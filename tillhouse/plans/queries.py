@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import procedures
 from tillhouse.period import REPORT_YEAR, Period
 from tillhouse.plans import etl, operational, refresh, report, warehouses
 from tillhouse.plans.incremental import CurrentWarehouse
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
+from tillhouse.warehouse.star import StarSchema, sold_in
 
 _RETURNS_BY_DELIVERY = """delivery string, category_id string, category_name string, sold_quantity bigint,
     returned_quantity bigint, return_rate_pct double, revenue_impact double"""
+_PARTITION_AUDIT = """table_name string, partition_name string, row_count bigint, store_key_total bigint,
+    customer_key_total bigint, product_key_total bigint, amount decimal(24,2)"""
 
 
 def load_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,20 @@ def build_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This layout costs more to write, and pays off when many queries ask for a few days, stores or products.
     """
-    return warehouses.audit_keyed(warehouses.build_keyed(Extract(spark, data_dir), Layer.scratch(spark, "warehouse")))
+    warehouse = Layer.scratch(spark, "warehouse")
+    warehouses.build_keyed(Extract(spark, data_dir), warehouse)
+    return warehouses.audit_keyed(warehouse)
+
+
+def keyed_refresh_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the operational tables through the gate and the raw layer to the keyed warehouse, and audit each day.
+
+    The sums of each stored partition can be set against the source. An extract that fails a check gives no rows.
+    """
+    target = refresh.Target.at(spark, scratch_folder(spark, "refresh").path)
+    if refresh.refresh_keyed(Extract(spark, data_dir), target).issues:
+        return spark.createDataFrame([], _PARTITION_AUDIT)
+    return warehouses.audit_partitions(target.keyed)
 
 
 def analytics_report(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
@@ -63,8 +78,8 @@ def analytics_report(spark: SparkSession, data_dir: str, period: Period = REPORT
 
     It is the management summary: one formatted row per month, then one per category.
     """
-    with procedures.narrowed_to(spark, Extract(spark, data_dir), period) as star:
-        return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
+    star = StarSchema(spark, sold_in(Extract(spark, data_dir), period))
+    return report.publish_report(star, Layer.scratch(spark, "reports"), str(period.start), str(period.end))
 
 
 def full_refresh_from_csv(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:

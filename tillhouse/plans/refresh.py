@@ -15,9 +15,9 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.calendar import month_of
 from tillhouse.functions.money import TOTAL
 from tillhouse.operators.frames import add_up, stack
-from tillhouse.period import Period
-from tillhouse.plans.etl import LoadResult, load_deliveries
-from tillhouse.plans.warehouses import build_star
+from tillhouse.period import CALENDAR, Period
+from tillhouse.plans.etl import LoadResult, load_deliveries, load_tables
+from tillhouse.plans.warehouses import build_keyed_from_raw, build_star
 from tillhouse.schema import TABLES
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.layer import Layer
@@ -33,13 +33,15 @@ class Target:
     raw: Layer
     warehouse: Layer
     results: Layer
+    keyed: Layer
+    """Surrogate keys are numbered over one source, so this layer is never divided by delivery."""
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Target:
-        return cls(*(Layer(spark, f"{path}/{name}") for name in ("raw", "warehouse", "results")))
+        return cls(*(Layer(spark, f"{path}/{name}") for name in ("raw", "warehouse", "results", "keyed")))
 
     def for_deliveries(self, names: Collection[str]) -> Target:
-        return Target(*(layer.for_deliveries(names) for layer in (self.raw, self.warehouse, self.results)))
+        return Target(*(layer.for_deliveries(names) for layer in (self.raw, self.warehouse, self.results)), self.keyed)
 
 
 def refresh_from_csv_folder(
@@ -47,16 +49,18 @@ def refresh_from_csv_folder(
 ) -> tuple[LoadResult, Layer | None]:
     """Refresh from one folder of headed CSV files for the period between two ISO dates."""
     period = Period.parse(start, end)
-    return refresh_deliveries(read_csv_folder(spark, folder), Target.at(spark, target), period)
+    return refresh_deliveries(read_csv_folder(spark, folder), Target.at(spark, target), period, require_references=True)
 
 
-def refresh_deliveries(records: DataFrame, target: Target, period: Period) -> tuple[LoadResult, Layer | None]:
+def refresh_deliveries(
+    records: DataFrame, target: Target, period: Period, *, require_references: bool = False
+) -> tuple[LoadResult, Layer | None]:
     """Take each sound delivery through the raw layer and the warehouse to both business results.
 
     Every step reads what the one before it stored. Returns the outcome of the load, and the layer
     with `sales_metrics` and `returns_analysis`, which is None if no delivery passed the gate.
     """
-    load = load_deliveries(records, target.raw, whole_quantities=True)
+    load = load_deliveries(records, target.raw, whole_quantities=True, require_references=require_references)
     if load.loaded is None:
         return load, None
     target = target.for_deliveries(load.loaded.names)
@@ -71,6 +75,17 @@ def refresh_deliveries(records: DataFrame, target: Target, period: Period) -> tu
     return load, results
 
 
+def refresh_keyed(source: Mapping[str, DataFrame], target: Target, days: Period = CALENDAR) -> LoadResult:
+    """Check the operational tables, replace the raw layer, and build the keyed warehouse from that layer alone.
+
+    A source that fails a check leaves both layers as they were.
+    """
+    load = load_tables(source, target.raw)
+    if load.loaded is not None:
+        build_keyed_from_raw(target.raw, target.keyed, days)
+    return load
+
+
 def resumable_refresh(source: Mapping[str, DataFrame], target: Target, run_id: str) -> list[str]:
     """Copy trusted tables to the raw layer and build the warehouse; returns the tables that it wrote.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.analytics.returns import by_refund_impact
 from tillhouse.functions.display import format_for_display
 from tillhouse.operators.frames import stack
 from tillhouse.period import REPORT_YEAR, Period
-from tillhouse.sources.layer import DeliveryLayer, Layer
+from tillhouse.sources.layer import Layer, sole_delivery
 
 REPORT_TABLE = "analytics_report"
 
@@ -28,26 +29,17 @@ def publish_report(
     It has a `sales` and a `returns` section; `cells` holds a row's values with `|` between them.
     """
     period = Period.parse(start, end)
-    delivery = _sole_delivery(warehouse)
-    procedures.register(target.spark, warehouse)
+    delivery = sole_delivery(warehouse, "fact_sales")
+    call = partial(procedures.call, target.spark, warehouse, period=period)
     sections = {
-        "sales": _section(procedures.call(target.spark, "sales_metrics", period), ["month"]),
-        "returns": _section(procedures.call(target.spark, "returns_analysis", period), by_refund_impact()),
+        "sales": _section(call("sales_metrics"), ["month"]),
+        "returns": _section(call("returns_analysis"), by_refund_impact()),
     }
     report = stack(sections, "section")
     target.replace(REPORT_TABLE, report if delivery is None else report.withColumn("delivery", F.lit(delivery)))
     return target[REPORT_TABLE]
 
 
-def _sole_delivery(warehouse: Mapping[str, DataFrame]) -> str | None:
-    """The delivery that a warehouse loaded from CSV has been narrowed to. The procedures cannot tell them apart."""
-    if "delivery" not in warehouse["fact_sales"].columns:
-        return None
-    if not isinstance(warehouse, DeliveryLayer) or len(warehouse.names) != 1:
-        raise ValueError("ids mean nothing across the deliveries in the warehouse; name one to report on")
-    return warehouse.names[0]
-
-
 def _section(rows: DataFrame, order: list) -> DataFrame:
     # The window sees one row per month or category.
     numbered = rows.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -11,30 +11,34 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.money import TOTAL, exact_money, total
 from tillhouse.operators.frames import stack
 from tillhouse.period import CALENDAR, Period
-from tillhouse.sources.layer import Layer
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.layer import Layer, sole_delivery
 from tillhouse.warehouse import customers, keyed
 from tillhouse.warehouse.calendar import calendar
-from tillhouse.warehouse.dated import DatedTable, Grain
 from tillhouse.warehouse.star import DIMENSIONS, FACT_AMOUNTS, FACTS, StarSchema
 
 # The keyed warehouse's layout: the columns that queries filter on most.
 DIMENSION_CLUSTERING = {"dim_customer": customers.CLUSTERING, "dim_product": ("category_id", "product_id")}
-# For each fact: the date it is partitioned by, its key, and the columns it is clustered by.
+# For each fact: the date it is partitioned by, and the columns it is clustered by.
 FACT_LAYOUTS = {
-    "fact_sales": ("transaction_date", "sales_key", ("store_key", "customer_key", "payment_method")),
-    "fact_sales_item": ("transaction_date", "sales_item_key", ("product_key", "store_key")),
-    "fact_returns": ("return_date", "return_key", ("product_key", "refund_status")),
+    "fact_sales": ("transaction_date", ("store_key", "customer_key", "payment_method")),
+    "fact_sales_item": ("transaction_date", ("product_key", "store_key")),
+    "fact_returns": ("return_date", ("product_key", "refund_status")),
 }
 
+_DIMENSION_KEYS = ("store_key", "customer_key", "product_key")
 
-def build_star(raw: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR) -> None:
+
+def build_star(raw: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR, by_date: bool = False) -> None:
     """Replace the seven tables of the reporting warehouse. Other tables in the layer are left alone.
 
-    The calendar covers `days`; facts dated outside it are kept all the same.
+    The calendar covers `days`; facts dated outside it are kept all the same. `by_date` partitions the
+    facts by day, which costs a shuffle of each and lets a report open only the days of its period.
     """
     if "delivery" in raw["sales_transactions"].columns and not warehouse.per:
         raise ValueError("ids mean nothing across the deliveries in the raw layer; name those to build for")
+    if by_date:
+        for name, (day, _) in FACT_LAYOUTS.items():
+            warehouse.lay_out(name, day)
     warehouse.replace_all(StarSchema(warehouse.spark, raw, warehouse.per, days))
 
 
@@ -48,48 +52,44 @@ def audit_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: audit(name) for name in (*DIMENSIONS, *FACTS)}).orderBy("table_name")
 
 
-def build_keyed(
-    source: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR, grain: Grain | None = None
-) -> dict[str, DataFrame]:
-    """Replace the seven tables of the keyed warehouse from tables with integer ids, and return them as stored.
+def build_keyed_from_raw(raw: Layer, warehouse: Layer, days: Period = CALENDAR) -> None:
+    """`build_keyed` from a raw layer, or from one delivery of it. Ids that are no numbers stop it before any write."""
+    sole_delivery(raw, "sales_transactions")
+    build_keyed(keyed.from_raw(raw), warehouse, days)
+
+
+def build_keyed(source: Mapping[str, DataFrame], warehouse: Layer, days: Period = CALENDAR) -> None:
+    """Replace the seven tables of the keyed warehouse from tables with integer ids.
 
-    Facts take their keys from the stored dimensions. Without a `grain`, they are partitioned by day
-    if there are enough receipts to fill daily files, and by month otherwise.
+    Facts take their keys from the stored dimensions and are partitioned by day. Old facts would point at
+    renumbered dimensions, so the layer refuses its readers until all seven tables are stored.
     """
     spark, transactions, items = warehouse.spark, source["sales_transactions"], source["sales_items"]
-    grain = grain or Grain.for_rows(transactions.count())
     dimensions = {
         "dim_date": lambda: calendar(spark, days),
         "dim_store": lambda: keyed.dim_store(transactions),
         "dim_customer": lambda: keyed.dim_customer(source["customers"]),
         "dim_product": lambda: keyed.dim_product(source["products"], source["categories"]),
     }
-
-    def store_dimension(name: str) -> DataFrame:
-        table = StoredTable(warehouse.folder / name, cluster_by=DIMENSION_CLUSTERING.get(name, ()))
-        table.create(dimensions[name]())
-        return table.read()
-
-    stored = dict(zip(dimensions, run_together(spark, store_dimension, dimensions)))
     facts = {
-        "fact_sales": keyed.fact_sales(transactions, items, stored),
-        "fact_sales_item": keyed.fact_sales_item(items, transactions, stored),
-        "fact_returns": keyed.fact_returns(source["product_returns"], stored),
+        "fact_sales": lambda: keyed.fact_sales(transactions, items, warehouse),
+        "fact_sales_item": lambda: keyed.fact_sales_item(items, transactions, warehouse),
+        "fact_returns": lambda: keyed.fact_returns(source["product_returns"], warehouse),
     }
-
-    def store_fact(name: str) -> DataFrame:
-        table = DatedTable(warehouse.folder / name, *FACT_LAYOUTS[name])
-        table.create(facts[name], grain)
-        return table.read()
-
-    return stored | dict(zip(facts, run_together(spark, store_fact, facts)))
+    for name, cluster_by in DIMENSION_CLUSTERING.items():
+        warehouse.lay_out(name, cluster_by=cluster_by)
+    for name, layout in FACT_LAYOUTS.items():
+        warehouse.lay_out(name, *layout)
+    with warehouse.updating():
+        run_together(spark, lambda name: warehouse.replace(name, dimensions[name]()), dimensions)
+        run_together(spark, lambda name: warehouse.replace(name, facts[name]()), facts)
 
 
 def audit_keyed(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, distinct days and sum of dimension keys of each stored table."""
 
     def audit(rows: DataFrame) -> DataFrame:
-        keys = [f"coalesce({name}, 0)" for name in ("store_key", "customer_key", "product_key") if name in rows.columns]
+        keys = [f"coalesce({name}, 0)" for name in _DIMENSION_KEYS if name in rows.columns]
         return rows.selectExpr(
             "count(*) AS row_count",
             f"{'count(DISTINCT date_key)' if 'date_key' in rows.columns else '0L'} AS day_count",
@@ -97,3 +97,15 @@ def audit_keyed(warehouse: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return stack({name: audit(warehouse[name]) for name in (*DIMENSIONS, *FACTS)})
+
+
+def audit_partitions(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, sums of dimension keys and money of each stored day of the keyed facts."""
+
+    def audit(name: str) -> DataFrame:
+        rows, (day, _) = warehouse[name], FACT_LAYOUTS[name]
+        sums = (f"coalesce(sum({key if key in rows.columns else 0}), 0) AS {key}_total" for key in _DIMENSION_KEYS)
+        measures = F.count("*").alias("row_count"), *map(F.expr, sums), total(FACT_AMOUNTS[name]).alias("amount")
+        return rows.groupBy(day).agg(*measures).selectExpr(f"'{day}=' || {day} AS partition_name", f"* EXCEPT ({day})")
+
+    return stack({name: audit(name) for name in FACTS})

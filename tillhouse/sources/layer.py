@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder
+from tillhouse.functions.text import quoted
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.stored import StoredTable
 
@@ -20,7 +21,10 @@ _COMPLETE = "complete"
 
 
 class Layer(Mapping[str, DataFrame]):
-    """A folder with one sub-folder per table. It is created by the first write."""
+    """A folder with one sub-folder per table. It is created by the first write.
+
+    While its tables are being replaced, or after a job stopped doing so, only that job may read them.
+    """
 
     per: tuple[str, ...] = ()
     """The columns that every key, join and total within the layer is relative to."""
@@ -29,6 +33,7 @@ class Layer(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._tables: dict[str, StoredTable] = {}
+        self._is_updating = False
 
     @staticmethod
     def scratch(spark: SparkSession, label: str) -> Layer:
@@ -38,7 +43,12 @@ class Layer(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name} in {self.folder.path}")
-        return self.table(name).read()
+        if not self._is_updating:
+            self.require_complete()
+        return self._read(self.table(name))
+
+    def _read(self, table: StoredTable) -> DataFrame:
+        return table.read()
 
     def __contains__(self, name: object) -> bool:
         return self.table(str(name)).folder.exists()
@@ -52,8 +62,12 @@ class Layer(Mapping[str, DataFrame]):
     def table(self, name: str) -> StoredTable:
         return self._tables.setdefault(name, StoredTable(self.folder / name))
 
+    def lay_out(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> None:
+        """Partition and cluster a table from its next replacement on."""
+        self._tables[name] = StoredTable(self.folder / name, partition_by, cluster_by, gather=bool(partition_by))
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.table(name).replace(rows)
+        self.table(name).create(rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, side by side. Other tables of the layer are left alone."""
@@ -65,7 +79,11 @@ class Layer(Mapping[str, DataFrame]):
         """Brackets the replacement of several tables. If it stops midway, `require_complete` fails."""
         for note in self._state_notes():
             self.folder.write_note(note, "updating")
-        yield
+        self._is_updating = True
+        try:
+            yield
+        finally:
+            self._is_updating = False
         for note in self._state_notes():
             self.folder.write_note(note, _COMPLETE)
 
@@ -82,9 +100,10 @@ class Layer(Mapping[str, DataFrame]):
 
         The catalog gets views, so it sees every later replacement, and dropping them deletes no data.
         """
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+        self.require_complete()
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
         for name in self:
-            view, files = f"{_quoted(schema)}.{_quoted(name)}", _quoted((self.folder / name).uri)
+            view, files = f"{quoted(schema)}.{quoted(name)}", quoted((self.folder / name).uri)
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     def for_deliveries(self, names: Collection[str]) -> DeliveryLayer:
@@ -105,30 +124,40 @@ class DeliveryLayer(Layer):
         self.names = sorted(names)
         self._folders = [_delivery_folder(name) for name in self.names]
 
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = super().__getitem__(name)
-        if "delivery" not in rows.columns:
-            return rows
-        return rows.where(F.col("part").cast("string").isin(self._folders)).drop("part")
+    def table(self, name: str) -> StoredTable:
+        return self._tables.setdefault(name, StoredTable(self.folder / name, partition_by="part"))
+
+    def lay_out(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> None:
+        raise ValueError("the tables of deliveries are partitioned by delivery")
+
+    def _read(self, table: StoredTable) -> DataFrame:
+        """Only these deliveries' folders are opened, since others may have other undeclared columns."""
+        is_common = not any(name.startswith("part=") for name in table.folder.names())
+        return table.read() if is_common else table.read(self._folders).drop("part")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace these deliveries' rows of a table. Rows of other deliveries in `rows` are ignored."""
         if "delivery" not in rows.columns:
+            self._tables[name] = StoredTable(self.folder / name)
             super().replace(name, rows)
             return
         part = rf"if(delivery RLIKE r'^{_PLAIN_NAME}\z', 'of-' || delivery, 'sha-' || sha2(delivery, 256))"
         own = rows.where(F.col("delivery").isin(self.names)).withColumn("part", F.expr(part))
-        self._tables[name] = StoredTable(self.folder / name, partition_by="part")
-        self._tables[name].replace(own, self._folders)
+        self.table(name).replace(own, self._folders)
 
     def _state_notes(self) -> list[str]:
         return [f"_STATE-{folder}" for folder in self._folders]
 
 
+def sole_delivery(tables: Mapping[str, DataFrame], table: str) -> str | None:
+    """The one delivery that tables loaded from CSV have been narrowed to; None if `table` has no deliveries."""
+    if "delivery" not in tables[table].columns:
+        return None
+    if not isinstance(tables, DeliveryLayer) or len(tables.names) != 1:
+        raise ValueError("ids mean nothing across the deliveries in a layer; name the one to work on")
+    return tables.names[0]
+
+
 def _delivery_folder(name: str) -> str:
     """Delivery names are arbitrary text; one that would not make a safe folder name is hashed."""
     return f"of-{name}" if re.fullmatch(_PLAIN_NAME, name) else f"sha-{hashlib.sha256(name.encode()).hexdigest()}"
-
-
-def _quoted(identifier: str) -> str:
-    return f"`{identifier.replace('`', '``')}`"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.functions.text import quoted
+from tillhouse.operators.ordered import running_sum, scan
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "pending.json"
@@ -33,27 +35,56 @@ class StoredTable:
         self.workspace = Folder(folder.spark, parent or ".") / "_work" / name
         self._schema: StructType | None = None
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions, for which no other folder is listed."""
         reader = self.folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(self.folder.path)
+        reader = reader.schema(self._schema) if self._schema else reader
+        if partitions is None:
+            rows = reader.parquet(self.folder.path)
+        elif present := [folder.path for folder in map(self._partition, partitions) if folder.exists()]:
+            rows = reader.option("basePath", self.folder.path).parquet(*present)
+        else:
+            rows = self.read().limit(0)
+        # Spark puts the partition column last.
+        return rows.select(*map(quoted, self._schema.names)) if self._schema and self.partition_by else rows
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, each in the table's order."""
+        self.recover()
+        self._write(rows, "append", partitions=())
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, rows_per_file: int | None = None
+    ) -> None:
+        """Replace the whole table, or only the named partitions; one that gets no row is left empty.
+
+        With `rows_per_file`, each partition gets the fewest files that hold at most so many rows.
+        """
+        self._write(rows, "overwrite", partitions, rows_per_file)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the whole table, or only the named partitions; one that gets no row is left empty."""
+    def _write(
+        self, rows: DataFrame, mode: str, partitions: Collection[str] | None, rows_per_file: int | None = None
+    ) -> None:
         self._schema = rows.schema
+        partition = [self.partition_by] if self.partition_by else []
         # The first column, a key, lets a busy date or value be cut into several files, and orders each file.
-        layout = list(dict.fromkeys([*filter(None, [self.partition_by]), *self.cluster_by, rows.columns[0]]))
+        layout = list(dict.fromkeys([*partition, *self.cluster_by, rows.columns[0]]))
         arranged, written = rows, Observation()
-        if self.cluster_by:
+        if rows_per_file:
+            arranged = _in_full_files(rows, partition, layout[len(partition) :], rows_per_file)
+        elif self.cluster_by:
             arranged = arranged.repartitionByRange(*layout)
         elif self.gather:
             arranged = arranged.hint("rebalance", self.partition_by)
         if self.partition_by:
             names = F.expr(f"collect_set(coalesce(string({self.partition_by}), '{NULL_PARTITION}')) AS names")
             arranged = arranged.observe(written, names)
-        if self.cluster_by or self.gather:
+        if rows_per_file or self.cluster_by or self.gather:
             arranged = arranged.sortWithinPartitions(*layout)
         writer = arranged.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition_by)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.folder.path, mode=mode, partitionBy=self.partition_by)
         if self.partition_by:
             self._blank(rows, set(partitions or ()), set(written.get["names"]))
 
@@ -68,14 +99,20 @@ class StoredTable:
     def _partition(self, name: str) -> Folder:
         return self.folder / f"{self.partition_by}={name}"
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, rows_per_file: int | None = None
+    ) -> None:
         """Like `replace`, for rows that are computed from the table itself.
 
         They are staged beside the table first. If the job stops while the table is being overwritten,
         `recover` finishes the overwrite from the staged rows.
         """
         rows.write.parquet((self.workspace / "staged").path, mode="overwrite")
-        pending = {"partitions": partitions and sorted(partitions), "schema": rows.schema.jsonValue()}
+        pending = {
+            "partitions": partitions and sorted(partitions),
+            "rows_per_file": rows_per_file,
+            "schema": rows.schema.jsonValue(),
+        }
         self.workspace.write_note(_PENDING, json.dumps(pending))
         self.recover()
 
@@ -87,7 +124,8 @@ class StoredTable:
             # No note, or one that was cut short, in which case the overwrite had not begun.
             return
         reader = self.folder.spark.read.schema(StructType.fromJson(pending["schema"]))
-        self.replace(reader.parquet((self.workspace / "staged").path), pending["partitions"])
+        staged = reader.parquet((self.workspace / "staged").path)
+        self.replace(staged, pending["partitions"], pending.get("rows_per_file"))
         self.workspace.write_note(_PENDING, "")
 
     def create(self, rows: DataFrame) -> None:
@@ -95,3 +133,9 @@ class StoredTable:
         if self.workspace.read_note(_PENDING):
             self.workspace.write_note(_PENDING, "")
         self.replace(rows)
+
+
+def _in_full_files(rows: DataFrame, partition: Sequence[str], order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Deal out the ordered rows of each partition a file's worth at a time, so that a busy one has many writers."""
+    numbered = scan(rows, by=partition, order=order, _place=running_sum(F.lit(1)))
+    return numbered.repartition(*partition, F.expr(f"(_place - 1) DIV {rows_per_file}")).drop("_place")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +15,44 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import KeyedRows
 from tillhouse.operators.ordered import as_of, next_row, previous_row, running_sum, scan, surrogate_keys
 from tillhouse.schema import CUSTOMERS
+from tillhouse.sources.buckets import BucketTable, IdRanges
 from tillhouse.sources.stored import StoredTable
 from tillhouse.warehouse import keyed
 
 CLUSTERING = ("loyalty_tier", "city")
 
+_HIGHEST_KEY = "highest_key"
+
 
 class CustomerDimension:
-    """The stored customer dimension. Keys never change and no row is removed, since facts point to it."""
+    """The stored customer dimension. Keys never change and no row is removed, since facts point to it.
+
+    It is partitioned by ranges of ids and clustered within them. An upsert opens only the ranges of its log.
+    """
 
-    def __init__(self, folder: Folder):
-        self._table = StoredTable(folder, cluster_by=CLUSTERING)
-        self._closures = self._table.workspace / "closures"
+    def __init__(self, folder: Folder, ranges: IdRanges = IdRanges()):
+        self._ranges = ranges
+        self._table = StoredTable(folder, partition_by="id_range", cluster_by=CLUSTERING)
+        self._closures = BucketTable(self._table.workspace / "closures", "customer_id", ranges)
 
     def create(self, customers: DataFrame) -> None:
         """Replace the dimension with newly numbered customers, forgetting every change applied so far."""
-        self._table.create(as_log(keyed.dim_customer(customers)))
-        if self._closures.exists():
-            _closures(as_log(customers)).write.parquet(self._closures.path, mode="overwrite")
+        numbered = as_log(keyed.dim_customer(customers))
+        with self._numbering_up_to(numbered.count()):
+            self._table.create(self._with_range(numbered))
+        if self._closures.read() is not None:
+            self._closures.write(self._closures.next_batch(), _closures(numbered))
 
     def read(self) -> DataFrame:
         return self._table.read().select("customer_key", *CUSTOMERS.columns, "is_deleted")
 
+    def last_change_id(self) -> int | None:
+        """The highest change that has been applied, if any."""
+        self._table.recover()
+        closures = self._closures.read()
+        changes = [self._table.read().select("change_id"), closures and closures.selectExpr("closed_by AS change_id")]
+        return union_all(changes).agg(F.max("change_id")).first()[0]
+
     def upsert(self, changes: DataFrame) -> None:
         """Apply a change log, which may overlap earlier ones or be older than them.
 
@@ -42,38 +61,62 @@ class CustomerDimension:
         nothing new rewrites nothing.
         """
         self._table.recover()
-        stored = self._table.read()
-        known = KeyedRows(changes.select("customer_id").distinct(), "customer_id").matching(stored)
-        altered = KeyedRows(self._altered(known, changes), "customer_id", added="count_if(customer_key IS NULL)")
-        if not altered.measured["keys"]:
-            return
-        parts = [altered.rows.where("customer_key IS NOT NULL"), altered.excluding(stored)]
-        if altered.measured["added"]:
-            parts.append(_keyed_after(stored, altered.rows.where("customer_key IS NULL")))
-        self._table.rewrite(union_all(parts))
-
-    def _altered(self, known: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new state of each customer for whom the log holds news. A new customer has no key yet."""
-        held = known.selectExpr("customer_id", "customer_key", "change_id AS held_change", "is_deleted AS was_deleted")
-        return (
-            latest(union_all([known.drop("customer_key"), changes.where("NOT is_deleted")]), "customer_id")
-            .join(held, "customer_id", "left")
-            .join(self._record_closures(changes), "customer_id", "left")
-            .withColumn("is_deleted", F.expr("closed_by IS NOT NULL AND (change_id IS NULL OR closed_by > change_id)"))
-            .where("NOT (change_id <=> held_change AND is_deleted <=> was_deleted)")
-            .select("customer_key", *CUSTOMERS.columns, "change_id", "is_deleted")
+        accounts = changes.groupBy("customer_id").agg(F.bool_or("is_deleted").alias("closes"))
+        logged = KeyedRows(accounts, "customer_id", closes="bool_or(closes)")
+        buckets = self._closures.buckets_of(logged.rows)
+        if logged.measured["closes"]:
+            self._record_closures(changes, buckets)
+        stored = self._table.read(list(map(str, buckets)))
+        closures = self._closures.read(buckets) or _closures(changes)
+        altered = KeyedRows(
+            self._with_range(_altered(logged.matching(stored), changes, closures)),
+            "customer_id",
+            added="count_if(customer_key IS NULL)",
+            ranges="collect_set(string(id_range))",
         )
-
-    def _record_closures(self, changes: DataFrame) -> DataFrame:
-        """Store the log's closures and return the latest ever seen for each customer, as `closed_by`."""
-        closures = _closures(changes)
-        closures.write.parquet(self._closures.path, mode="append")
-        stored = changes.sparkSession.read.schema(closures.schema).parquet(self._closures.path)
-        return stored.groupBy("customer_id").agg(F.max("closed_by").alias("closed_by"))
+        if ranges := list(altered.measured["ranges"]):
+            highest_key = self._highest_key()
+            neighbours = altered.excluding(self._table.read(ranges))
+            parts = [altered.rows.where("customer_key IS NOT NULL"), neighbours]
+            if altered.measured["added"]:
+                parts.append(_keyed_after(highest_key, altered.rows.where("customer_key IS NULL")))
+            with self._numbering_up_to(highest_key + altered.measured["added"]):
+                self._table.rewrite(union_all(parts), ranges)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("id_range", self._ranges.bucket("customer_id"))
+
+    def _record_closures(self, changes: DataFrame, buckets: list[int]) -> None:
+        """Keep the latest closure ever seen for each customer."""
+        seen = union_all([self._closures.read(buckets), _closures(changes)])
+        self._closures.write(self._closures.next_batch(), latest(seen, "customer_id", "closed_by"), buckets)
+
+    @contextmanager
+    def _numbering_up_to(self, highest_key: int) -> Iterator[None]:
+        """Note the highest key once a write has succeeded. After one that stopped, the table itself is asked."""
+        self._table.workspace.write_note(_HIGHEST_KEY, "")
+        yield
+        self._table.workspace.write_note(_HIGHEST_KEY, str(highest_key))
+
+    def _highest_key(self) -> int:
+        noted = self._table.workspace.read_note(_HIGHEST_KEY)
+        return int(noted or self._table.read().agg(F.max("customer_key")).first()[0] or 0)
+
+
+def _altered(known: DataFrame, changes: DataFrame, closures: DataFrame) -> DataFrame:
+    """The new state of each customer for whom the log holds news. A new customer has no key yet."""
+    held = known.selectExpr("customer_id", "customer_key", "change_id AS held_change", "is_deleted AS was_deleted")
+    return (
+        latest(union_all([known.drop("customer_key"), changes.where("NOT is_deleted")]), "customer_id")
+        .join(held, "customer_id", "left")
+        .join(closures, "customer_id", "left")
+        .withColumn("is_deleted", F.expr("closed_by IS NOT NULL AND (change_id IS NULL OR closed_by > change_id)"))
+        .where("NOT (change_id <=> held_change AND is_deleted <=> was_deleted)")
+        .select("customer_key", *CUSTOMERS.columns, "change_id", "is_deleted")
+    )
 
 
-def _keyed_after(stored: DataFrame, added: DataFrame) -> DataFrame:
-    highest_key = stored.selectExpr("coalesce(max(customer_key), 0)").scalar()
+def _keyed_after(highest_key: int, added: DataFrame) -> DataFrame:
     numbered = surrogate_keys(added.drop("customer_key"), "customer_id", "customer_key")
     return numbered.withColumn("customer_key", F.col("customer_key") + highest_key)
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
-from enum import Enum
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,73 +15,58 @@ from tillhouse.operators.joins import KeyedRows
 from tillhouse.period import Period
 from tillhouse.sources.stored import NULL_PARTITION, StoredTable
 
-DAILY_FROM_ROWS = 100_000_000
-
-
-class Grain(Enum):
-    """How much time one partition spans."""
-
-    DAY = "day"
-    MONTH = "month"
-
-    @classmethod
-    def for_rows(cls, count: int) -> Grain:
-        """Days, unless the table is so small that a day's rows would make only a tiny file."""
-        return cls.DAY if count >= DAILY_FROM_ROWS else cls.MONTH
-
-    def start_of(self, day: date) -> date:
-        return day if self is Grain.DAY else day.replace(day=1)
-
-    def start_sql(self, day: str) -> str:
-        return day if self is Grain.DAY else f"trunc({day}, 'month')"
-
 
 class DatedTable:
-    """A fact partitioned by `date_column`, or by its month, and in each partition clustered or in key order."""
+    """A fact with a partition for each day of `date_column`, and in each clustered or in key order."""
 
     def __init__(self, folder: Folder, date_column: str, key: str, cluster_by: Sequence[str] = ()):
         self.folder = folder
         self.date_column = date_column
         self.key = key
-        self.cluster_by = tuple(cluster_by)
-        self._month_column = f"{date_column.removesuffix('_date')}_month"
-        daily = any(name.startswith(f"{date_column}=") for name in folder.names())
-        self._use(Grain.DAY if daily else Grain.MONTH)
+        self._stored = StoredTable(folder, date_column, cluster_by, gather=True)
 
-    def _use(self, grain: Grain) -> None:
-        self.grain = grain
-        self._partition_column = self.date_column if grain is Grain.DAY else self._month_column
-        self._stored = StoredTable(self.folder, self._partition_column, self.cluster_by, gather=True)
+    def create(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._stored.create(rows)
 
-    def create(self, rows: DataFrame, grain: Grain | None = None) -> None:
-        """Replace the whole table. Without a `grain`, the number of rows decides it."""
-        self._use(grain or Grain.for_rows(rows.count()))
-        self._stored.create(self._partitioned(rows))
+    def append(self, rows: DataFrame) -> None:
+        """Add a load of new rows. Each load adds files to the days that it covers; see `compact`."""
+        self._stored.append(rows)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period, for which only its partitions are opened."""
-        rows = self._stored.read()
-        if period:
-            partitions = Period(self.grain.start_of(period.start), period.end)
-            rows = rows.where(partitions.holds(self._partition_column) & period.holds(self.date_column))
-        return rows.drop(self._month_column)
+        # Spark cannot tell the partition column's type from a table without a dated row.
+        rows = self._stored.read().withColumn(self.date_column, F.col(self.date_column).cast("date"))
+        return rows.where(period.holds(self.date_column)) if period else rows
 
     def recover(self) -> None:
-        """Finish a reload or merge that was stopped while it replaced partitions."""
+        """Finish a merge or compaction that was stopped while it replaced partitions."""
         self._stored.recover()
 
     def reload(self, source: DataFrame, period: Period) -> None:
         """Replace the stored rows of a period with those of `source`, leaving all other dates as they are."""
         self.recover()
-        days = (period.start + timedelta(offset) for offset in range((period.end - period.start).days + 1))
-        partitions = {self.grain.start_of(day).isoformat() for day in days}
-        neighbours = {self.grain.start_of(day).isoformat() for day in period.neighbours()}
-        fresh = source.where(period.holds(self.date_column))
-        if partitions & neighbours:
-            others = self._rows_in(partitions).where(~period.holds(self.date_column))
-            self._stored.rewrite(self._partitioned(union_all([others, fresh])), partitions)
-        else:
-            self._stored.replace(self._partitioned(fresh.to(self.read().schema)), partitions)
+        days = [str(period.start + timedelta(offset)) for offset in range((period.end - period.start).days + 1)]
+        self._stored.replace(source.where(period.holds(self.date_column)).to(self.read().schema), days)
+
+    def files(self) -> DataFrame:
+        """For each day with rows: its `file_count`, its `row_count` and the rows of its `largest_file`."""
+        files = self._stored.read().groupBy(self.date_column, "_metadata.file_name").count()
+        measures = ("count(*) AS file_count", "sum(count) AS row_count", "max(count) AS largest_file")
+        return files.groupBy(self.date_column).agg(*map(F.expr, measures))
+
+    def compact(self, rows_per_file: int) -> list[str]:
+        """Rewrite each day that is not in the fewest files of at most `rows_per_file` rows, and return those days.
+
+        Their rows end up in the table's order. Other days are not touched, so a second run rewrites nothing,
+        and one that was stopped is completed by the next.
+        """
+        self.recover()
+        untidy = f"file_count > ceil(row_count / {rows_per_file}) OR largest_file > {rows_per_file}"
+        names = F.collect_set(F.expr(_partition_name(self.date_column)))
+        if days := sorted(self.files().where(untidy).agg(names).first()[0]):
+            self._stored.rewrite(self._rows_in(self.read(), days), days, rows_per_file)
+        return days
 
     def merge(self, changes: DataFrame | KeyedRows) -> None:
         """Apply a change log, or its deciding changes, to a table with a `last_change_id` column.
@@ -96,7 +80,7 @@ class DatedTable:
         stored = self.read()
         columns = [name for name in stored.columns if name != "last_change_id"]
         left, entered = (
-            f"collect_set(if({image} IS NULL, NULL, {self._partition_name(f'{image}.{self.date_column}')}))"
+            f"collect_set(if({image} IS NULL, NULL, {_partition_name(f'{image}.{self.date_column}')}))"
             for image in ("before", "after")
         )
         plan = KeyedRows(
@@ -108,13 +92,18 @@ class DatedTable:
         )
         if partitions := {*plan.measured["left"], *plan.measured["entered"]}:
             written = plan.rows.where("after IS NOT NULL").selectExpr("after.*", "change_id AS last_change_id")
-            merged = plan.excluding(self._rows_in(partitions)).unionByName(written)
-            self._stored.rewrite(self._partitioned(merged), partitions)
+            merged = plan.excluding(self._rows_in(stored, partitions)).unionByName(written)
+            self._stored.rewrite(merged, partitions)
         # Recorded last: a delete that is remembered before it is carried out would be skipped by a rerun.
         if plan.measured["deletes"]:
             deletes = plan.rows.where("after IS NULL").select(self.key, "change_id")
             deletes.write.parquet(self._deletes.path, mode="append")
 
+    def last_change_id(self) -> int | None:
+        """The highest change that has been merged, if any."""
+        self.recover()
+        return self._versions(self.read()).agg(F.max("change_id")).first()[0]
+
     @property
     def _deletes(self) -> Folder:
         return self.folder / "_merged" / "deletes"
@@ -127,15 +116,13 @@ class DatedTable:
         deletes = self.folder.spark.read.schema(rows.select(self.key, "change_id").schema).parquet(self._deletes.path)
         return union_all([rows, deletes.withColumn("is_deleted", F.lit(True))])
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._partition_column, F.expr(self.grain.start_sql(self.date_column)))
+    def _rows_in(self, stored: DataFrame, partitions: Collection[str]) -> DataFrame:
+        names = ", ".join(f"'{name}'" for name in sorted(partitions))
+        return stored.where(f"{_partition_name(self.date_column)} IN ({names})")
 
-    def _partition_name(self, day: str) -> str:
-        return f"coalesce(string({self.grain.start_sql(day)}), '{NULL_PARTITION}')"
 
-    def _rows_in(self, partitions: Collection[str]) -> DataFrame:
-        wanted = F.expr(self._partition_name(self._partition_column)).isin(sorted(partitions))
-        return self._stored.read().where(wanted).drop(self._month_column)
+def _partition_name(day: str) -> str:
+    return f"coalesce(string({day}), '{NULL_PARTITION}')"
 
 
 def mergeable(rows: DataFrame) -> DataFrame:

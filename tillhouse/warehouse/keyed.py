@@ -12,10 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions import values
 from tillhouse.functions.calendar import date_key, moment
+from tillhouse.operators.frames import fan_out, union_all
+from tillhouse.operators.joins import join_dimension
 from tillhouse.operators.ordered import surrogate_keys
+from tillhouse.quality.findings import Check, enforce
+from tillhouse.schema import CATEGORIES, CUSTOMERS, ITEMS, PRODUCTS, RETURNS, TRANSACTIONS, Kind, Table
 from tillhouse.warehouse import star
 
+SOURCE_TABLES = (CATEGORIES, PRODUCTS, CUSTOMERS, TRANSACTIONS, ITEMS, RETURNS)
+
+
+def from_raw(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source tables of a raw layer with integer ids, so that 2 comes before 10, and with exact money.
+
+    Raises `QualityError` if an id is no whole number of 64 bits, or an amount is too large for its declared type.
+    """
+    typed, findings = {}, []
+    for table in SOURCE_TABLES:
+        rows, exact = raw[table.name].select(*table.columns), _exact_columns(table)
+        typed[table.name] = rows.withColumns({name: F.expr(sql) for name, sql in exact.items()})
+        lost = rows.selectExpr(*(f"count({name}) - count({sql}) AS {name}" for name, sql in exact.items()))
+        findings.append(fan_out(lost, [], (Check("domain", table.name, name).finding(name) for name in exact)))
+    enforce(union_all(findings))
+    return typed
+
+
+def _exact_columns(table: Table) -> dict[str, str]:
+    ids = {field.name: f"try_cast({values.whole_text(field.name)} AS bigint)" for field in table.fields if field.is_id}
+    money = (field for field in table.fields if field.kind is Kind.MONEY)
+    return ids | {field.name: f"try_cast({field.name} AS {field.domain.sql_type})" for field in money}
+
 
 def dim_store(transactions: DataFrame) -> DataFrame:
     """Name, city and active flag have no source yet and are null."""
@@ -49,8 +77,11 @@ def dimension_keys(source: Mapping[str, DataFrame], *subjects: str) -> dict[str,
     return {f"dim_{subject}": rows for subject, rows in zip(subjects, keys)}
 
 
-def _with_key(rows: DataFrame, dimensions: Mapping[str, DataFrame], subject: str, how: str) -> DataFrame:
-    return rows.join(dimensions[f"dim_{subject}"].select(f"{subject}_id", f"{subject}_key"), f"{subject}_id", how)
+def _with_key(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], subject: str, how: str, row_id: str = "transaction_id"
+) -> DataFrame:
+    keys = dimensions[f"dim_{subject}"].select(f"{subject}_id", f"{subject}_key")
+    return join_dimension(rows, keys, f"{subject}_id", how, spread_by=row_id)
 
 
 def fact_sales(transactions: DataFrame, items: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,7 +108,8 @@ def fact_sales(transactions: DataFrame, items: DataFrame, dimensions: Mapping[st
 def fact_sales_item(items: DataFrame, transactions: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every line whose receipt and product exist. Store and customer are looked up once per receipt."""
     receipts = _with_key(_with_key(transactions, dimensions, "customer", "left"), dimensions, "store", "left")
-    return _with_key(items.join(receipts, "transaction_id"), dimensions, "product", "inner").select(
+    lines = _with_key(items, dimensions, "product", "inner", "item_id")
+    return lines.join(receipts, "transaction_id").select(
         F.col("item_id").alias("sales_item_key"),
         "item_id",
         "transaction_id",
@@ -94,7 +126,8 @@ def fact_sales_item(items: DataFrame, transactions: DataFrame, dimensions: Mappi
 
 def fact_returns(returns: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every return whose product exists, keyed by its own date, customer and product."""
-    return _with_key(_with_key(returns, dimensions, "customer", "left"), dimensions, "product", "inner").select(
+    returns = _with_key(returns, dimensions, "customer", "left", "return_id")
+    return _with_key(returns, dimensions, "product", "inner", "return_id").select(
         F.col("return_id").alias("return_key"),
         "return_id",
         "transaction_id",

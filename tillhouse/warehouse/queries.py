@@ -8,10 +8,12 @@ from tillhouse.cleaning.tables import clean_table, conform_raw
 from tillhouse.schema import CUSTOMERS, ITEMS, PRODUCTS, RETURNS, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.layer import Layer
 from tillhouse.sources.stored import StoredTable
-from tillhouse.warehouse import coverage, customers, keyed, restatements, star
+from tillhouse.warehouse import coverage, customers, erasure, keyed, restatements, star
 from tillhouse.warehouse.calendar import calendar_covering
 from tillhouse.warehouse.dated import DatedTable, mergeable
+from tillhouse.warehouse.lines import CurrentLines
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store dimension with surrogate keys.
 
-    Name, city and active flag are null until a store master exists.
+    Stores are taken from the receipts, so name, city and active flag are null.
     """
     return keyed.dim_store(Extract(spark, data_dir)["sales_transactions"])
 
@@ -150,6 +152,17 @@ def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def cascade_receipt_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored line fact after corrected and voided receipts have been passed on to their lines.
+
+    It keeps product reports in step with the merged sales fact, without a rebuild of the largest table.
+    """
+    extract, lines = Extract(spark, data_dir), CurrentLines(scratch_folder(spark, "fact_sales_item"))
+    lines.create(extract["sales_items"], extract["sales_transactions"])
+    lines.follow(extract["transaction_changes"], extract["sales_items"])
+    return lines.read()
+
+
 def merge_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the returns log into the stored fact does to each return and to processed refunds.
 
@@ -185,6 +198,16 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables and logs that name customers, erase the closed accounts from them and audit what is left.
+
+    Their sales, redemptions and refunds stay without an id, like those of guests, so no total changes.
+    """
+    extract, layer = Extract(spark, data_dir), Layer.scratch(spark, "personal")
+    layer.replace_all({name: extract[name] for name in erasure.PERSONAL_TABLES})
+    return erasure.audit_erasure(layer, erasure.erase_closed_accounts(layer))
+
+
 def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each customer's tier and city, stored and read back.
 

@@ -25,6 +25,12 @@ def daily_coverage(fact_sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_layout(fact_sales: DatedTable) -> DataFrame:
+    """`daily_coverage` with the number of files of each day, which shows fragmentation and confirms a compaction."""
+    files = fact_sales.files().select("transaction_date", "file_count")
+    return files.join(daily_coverage(fact_sales.read()), "transaction_date")
+
+
 def monthly_sales_totals(folder: Folder, fact_sales: DataFrame) -> MaintainedTotals:
     """The stored monthly totals of the sales fact. A receipt whose date was wiped belongs to no month."""
     return MaintainedTotals(
