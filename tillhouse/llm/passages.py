@@ -45,7 +45,9 @@ def suspect_passages(texts: DataFrame, width: int, many_uses: int = MANY_USES) -
     prepare_workers(spark)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(size / BATCH_BYTES), spark.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod("doc_key", F.lit(count))).repartition("block").groupBy("block")
+    dealt = texts.withColumn("block", F.pmod("doc_key", F.lit(count))).repartition("block")
+    # The rows of one document share a block, which must not grow with their number.
+    blocks = dealt.dropDuplicates(["block", "doc_key", "doc_id"]).groupBy("block")
     sightings = blocks.applyInArrow(lambda block: _sight_anchors(block, width, count), _SIGHTINGS)
     labels = sightings.groupBy("bucket").applyInArrow(lambda bucket: _label_anchors(bucket, many_uses), _LABELS)
     return blocks.cogroup(labels.groupBy("receiver")).applyInArrow(lambda block, own: _cut(block, own, width), SCHEMA)
