@@ -75,6 +75,7 @@ def test_spellings_of_one_value_stay_linked():
 
 def test_neighbouring_values_are_each_replaced():
     values = ["+1 (605) 555-9305", "4111111111111111", "86.227.24.100", "a.b@example.org", "BE68 5390 0754 7034", "EUR"]
+    values += ["2024", "4111 1111 1111 1111"]
     assert pseudonym(" ".join(values)) == " ".join(map(pseudonym, values))
 
 

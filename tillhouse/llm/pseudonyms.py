@@ -8,6 +8,7 @@ pseudonyms and no shuffle. Whoever has the key can undo it, so this is pseudonym
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymize`. All values come back; only the zero padding of a date may differ."""
+    """Undo `pseudonymize`, by finding the pseudonyms as it found the values. The zero padding of a date may differ."""
     return _permute_values(docs, Feistel(key, inverse=True))
 
 
@@ -64,14 +65,22 @@ def _rewrite_batch(texts: pa.Array, cipher: Feistel) -> pa.Array:
 def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its valid values permuted, and the kind, start and end of each in the result."""
     pieces, spans = [], []
-    read = written = line_end = 0
+    read = written = 0
+    for match, pseudonym in _valid_values(text, cipher):
+        start = written + match.start() - read
+        pieces += text[read : match.start()], pseudonym
+        read, written = match.end(), start + len(pseudonym)
+        spans.append((match.lastgroup, start, written))
+    return "".join(pieces) + text[read:], spans
+
+
+def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[re.Match, str]]:
+    line_end = 0
     while telltale := _TELLTALE.search(text, line_end):
-        line_start = text.rfind("\n", 0, telltale.start()) + 1
+        at = text.rfind("\n", 0, telltale.start()) + 1
         line_end = text.find("\n", telltale.end()) + 1 or len(text)
-        for match in _CANDIDATE.finditer(text, line_start, line_end):
+        while match := _CANDIDATE.search(text, at, line_end):
             if pseudonym := KINDS[match.lastgroup].replace(match[0], cipher):
-                start = written + match.start() - read
-                pieces += text[read : match.start()], pseudonym
-                read, written = match.end(), start + len(pseudonym)
-                spans.append((match.lastgroup, start, written))
-    return "".join(pieces) + text[read:], spans
+                yield match, pseudonym
+            # A candidate that fails its check may overlap one that passes, as a year before a card number does.
+            at = match.end() if pseudonym else match.start() + 1
