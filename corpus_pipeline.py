@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import corpus, lines, mixing, simhash
+from tillhouse.llm.commands import run_command
 from tillhouse.llm.documents import WORD
 from tillhouse.scratch import materialize
 
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command({"pipeline": run})
