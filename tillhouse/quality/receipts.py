@@ -13,6 +13,7 @@ from tillhouse.functions.text import trimmed
 from tillhouse.operators.joins import repeats
 from tillhouse.operators.ordered import previous_row, running_sum, scan
 from tillhouse.schema import RETURNS
+from tillhouse.scratch import materialize
 
 # Each problem, and the condition that shows it.
 RETURN_PROBLEMS = {
@@ -30,6 +31,8 @@ REDEMPTION_PROBLEMS = {
     "wrong_customer": "customer_id != buyer_id",
 }
 
+_LINE = ("product_id", "quantity", "unit_price")
+
 
 def _problems(known: str, if_unknown: str, problems: Mapping[str, str]) -> str:
     found = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in problems.items())
@@ -97,13 +100,27 @@ def double_rung(transactions: DataFrame, items: DataFrame, within_seconds: int =
         order=["rung_at", "transaction_id"],
         previous=previous_row("transaction_id", "rung_at"),
     )
-    return ordered.select(
+    suspects = ordered.select(
         "transaction_id",
         F.col("previous.transaction_id").alias("previous_transaction_id"),
         "store_id",
         seconds_between(F.col("previous.rung_at"), F.col("rung_at")).alias("gap_seconds"),
         "net_amount",
-    ).where(F.col("gap_seconds") <= within_seconds)
+    )
+    suspects = materialize(suspects.where(F.col("gap_seconds") <= within_seconds))
+    return suspects.join(_with_other_lines(suspects, items), "transaction_id", "left_anti")
+
+
+def _with_other_lines(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The `transaction_id` of each suspect whose lines differ after all from those of the receipt before it."""
+    both = "stack(2, transaction_id, 1, previous_transaction_id, -1) AS (transaction_id, sign)"
+    return (
+        items.join(suspects.selectExpr("transaction_id AS suspect", both), "transaction_id")
+        .groupBy("suspect", *_LINE)
+        .agg(F.sum("sign").alias("surplus"))
+        .where("surplus != 0")
+        .selectExpr("suspect AS transaction_id")
+    )
 
 
 def _basket_fingerprints(items: DataFrame) -> DataFrame:
@@ -113,7 +130,7 @@ def _basket_fingerprints(items: DataFrame) -> DataFrame:
     """
 
     def digest(salt: int) -> Column:
-        line = F.xxhash64(F.lit(salt), "product_id", "quantity", "unit_price")
+        line = F.xxhash64(F.lit(salt), *_LINE)
         return F.xxhash64(F.sum(line.cast("decimal(19,0)"))).alias(f"digest_{salt}")
 
     return items.groupBy("transaction_id").agg(digest(1), digest(2))
