@@ -11,7 +11,7 @@ from random import Random
 import pytest
 
 from tests import awkward
-from tests.support import frame, in_order, rows_of, settings, stored_files
+from tests.support import crashing, frame, in_order, rows_of, settings, stored_files
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import CATEGORIES, ITEMS, PRODUCTS, TABLES
 from tillhouse.scratch import materialize, materialize_and_measure, scratch_folder
@@ -24,6 +24,7 @@ from tillhouse.sources.csv_records import split_lines, text_columns, typed_recor
 from tillhouse.sources.database import Database, configured_database
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layer import Layer
+from tillhouse.sources.stored import StoredTable
 
 
 def as_csv(rows: list[tuple], terminator: str) -> bytes:
@@ -161,6 +162,18 @@ def test_a_delivery_is_replaced_without_touching_the_others(spark, tmp_path):
     assert rows_of(layer.for_deliveries(names)["table"]) == [("007", 1), ("A/B", 1), ("a/b", 2)]
 
 
+def test_a_stopped_delivery_blocks_only_its_own_readers_until_it_is_loaded_again(spark, tmp_path):
+    layer, rows = Layer(spark, str(tmp_path)), frame(spark, "delivery string, id bigint", [("a", 1), ("b", 2)])
+    with crashing(StoredTable, "replace"):
+        layer.for_deliveries(["a"]).replace_all({"table": rows})
+    layer.for_deliveries(["b"]).replace_all({"table": rows})
+    assert rows_of(layer.for_deliveries(["b"])["table"]) == [("b", 2)]
+    with pytest.raises(RuntimeError, match="did not finish"):
+        layer["table"]
+    layer.for_deliveries(["a"]).replace_all({"table": rows})
+    assert layer["table"].count() == 2
+
+
 def test_a_repeated_batch_is_stored_once_and_an_unfinished_one_is_not_seen(spark, folder):
     table = BatchTable(folder)
     for number in (0, 1, 1):

@@ -17,7 +17,8 @@ from tillhouse.scratch import scratch_folder
 from tillhouse.sources.stored import StoredTable
 
 _PLAIN_NAME = "[a-z0-9_-]{1,60}"
-_COMPLETE = "complete"
+# One note lists the parts of a layer whose update has begun and not ended, however many deliveries they are.
+_UNFINISHED = "_UNFINISHED"
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -33,6 +34,7 @@ class Layer(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._tables: dict[str, StoredTable] = {}
+        self._parts = {"all"}
         self._is_updating = False
 
     @staticmethod
@@ -77,23 +79,24 @@ class Layer(Mapping[str, DataFrame]):
     @contextmanager
     def updating(self) -> Iterator[None]:
         """Brackets the replacement of several tables. If it stops midway, `require_complete` fails."""
-        for note in self._state_notes():
-            self.folder.write_note(note, "updating")
+        self.folder.write_note(_UNFINISHED, "\n".join({*self._unfinished(), *self._parts}))
         self._is_updating = True
         try:
             yield
         finally:
             self._is_updating = False
-        for note in self._state_notes():
-            self.folder.write_note(note, _COMPLETE)
+        self.folder.write_note(_UNFINISHED, "\n".join(part for part in self._unfinished() if not self._covers(part)))
 
     def require_complete(self) -> None:
         """Refuse a layer in which a stopped job may have left old, new and half-written tables side by side."""
-        if any(self.folder.read_note(note) not in (None, _COMPLETE) for note in self._state_notes()):
+        if any(map(self._covers, self._unfinished())):
             raise RuntimeError(f"the last update of {self.folder.path} did not finish; run it again first")
 
-    def _state_notes(self) -> list[str]:
-        return ["_STATE"]
+    def _unfinished(self) -> list[str]:
+        return (self.folder.read_note(_UNFINISHED) or "").split()
+
+    def _covers(self, part: str) -> bool:
+        return True
 
     def publish(self, schema: str) -> None:
         """Let SQL users read each table as `schema.table`, creating the schema in Spark's catalog if it is absent.
@@ -122,7 +125,7 @@ class DeliveryLayer(Layer):
     def __init__(self, spark: SparkSession, path: str, names: Collection[str]):
         super().__init__(spark, path)
         self.names = sorted(names)
-        self._folders = [_delivery_folder(name) for name in self.names]
+        self._parts = {_delivery_folder(name) for name in self.names}
 
     def table(self, name: str) -> StoredTable:
         return self._tables.setdefault(name, StoredTable(self.folder / name, partition_by="part"))
@@ -133,7 +136,7 @@ class DeliveryLayer(Layer):
     def _read(self, table: StoredTable) -> DataFrame:
         """Only these deliveries' folders are opened, since others may have other undeclared columns."""
         is_common = not any(name.startswith("part=") for name in table.folder.names())
-        return table.read() if is_common else table.read(self._folders).drop("part")
+        return table.read() if is_common else table.read(self._parts).drop("part")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace these deliveries' rows of a table. Rows of other deliveries in `rows` are ignored."""
@@ -143,10 +146,10 @@ class DeliveryLayer(Layer):
             return
         part = rf"if(delivery RLIKE r'^{_PLAIN_NAME}\z', 'of-' || delivery, 'sha-' || sha2(delivery, 256))"
         own = rows.where(F.col("delivery").isin(self.names)).withColumn("part", F.expr(part))
-        self.table(name).replace(own, self._folders)
+        self.table(name).replace(own, self._parts)
 
-    def _state_notes(self) -> list[str]:
-        return [f"_STATE-{folder}" for folder in self._folders]
+    def _covers(self, part: str) -> bool:
+        return part in self._parts
 
 
 def sole_delivery(tables: Mapping[str, DataFrame], table: str) -> str | None:
