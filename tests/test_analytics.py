@@ -95,12 +95,19 @@ def test_a_discount_is_spread_over_all_lines_of_its_receipt_by_value(spark, tmp_
     tables = {
         "products": [product(1), product(2, category=2)],
         "sales_transactions": [(1, None, 1, "2024-01-05", "12:00:00", "Cash", 20, 5, 0, 15)],
-        "sales_items": [line(1, 1, 1, quantity=3), line(2, 1, 1, quantity=2), line(3, 1, 2), line(4, 1, 99, quantity=4)],
+        "sales_items": [line(key, 1, *bought) for key, bought in enumerate([(1, 3), (1, 2), (2, 1), (99, 4)])],
     }
     margins = queries.category_margin(spark, write_extract(tmp_path, tables))
     assert rows_of(margins.drop("month", "category_name")) == [(1, 5, 10, 5, 2.5, 2.5), (2, 1, 2, 1, 0.5, 0.5)]
 
 
+def test_unpaid_refunds_age_from_the_latest_return(spark):
+    claims = [("2024-06-30", "Processed\r"), ("2024-06-01", " OPEN"), ("2024-05-31", "Open"), ("2024-01-01", "open")]
+    rows = [refund(key, 1, day, amount=10**key, status=status) for key, (day, status) in enumerate(claims)]
+    aged = returns.unpaid_by_age(frame(spark, "product_returns", rows), bands=[0, 30])
+    assert rows_of(aged.drop("oldest_return_date")) == [("open", 0, 1, 10), ("open", 30, 2, 1100)]
+
+
 def test_subtotals_count_a_customer_once_at_every_level(spark, tmp_path):
     receipts = [receipt(1, "2024-01-05", buyer=7), receipt(2, "2024-02-05", store=2, buyer=7), receipt(3, "2024-02-06")]
     subtotals = queries.sales_subtotals(spark, write_extract(tmp_path, {"sales_transactions": receipts}))

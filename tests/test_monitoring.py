@@ -114,10 +114,11 @@ def test_a_silence_is_told_from_a_shutdown(spark):
 
 
 def test_coverage_counts_the_money_that_each_dimension_would_lose(spark, tmp_path):
+    sales = [receipt(1, "2022-12-31", 5, buyer=1), receipt(2, MONDAY, 7), receipt(3, MONDAY, buyer=9)]
     tables = {
         "customers": [customer(1)],
         "products": [product(1)],
-        "sales_transactions": [receipt(1, "2022-12-31", 5, buyer=1), receipt(2, MONDAY, 7), receipt(3, MONDAY, buyer=9)],
+        "sales_transactions": sales,
         "sales_items": [line(1, 1, 1), line(2, 2, 8, quantity=3)],
     }
     lost = warehouse.dimension_coverage(spark, write_extract(tmp_path, tables)).where("unmatched_rows > 0")

@@ -158,14 +158,15 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_copy(spark, tmp
     assert erasure.erase_closed_accounts(layer)["customer_changes"] == 2
 
     assert rows_of(layer["sales_transactions"], "customer_id", "net_amount") == [(2, 10), (None, 10), (None, 10)]
-    ids = {key for file in tmp_path.rglob("*.parquet") for key in pq.ParquetFile(file).read()["customer_id"].to_pylist()}
-    assert ids == {2, None}
+    every_copy = (pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet"))
+    assert {key for rows in every_copy for key in rows["customer_id"].to_pylist()} == {2, None}
     files = stored_files(tmp_path)
     assert not any(erasure.erase_closed_accounts(layer).values()) and stored_files(tmp_path) == files
 
 
 def test_each_outcome_of_merging_a_return(spark, tmp_path):
-    stored = [refund(key, 1, MARCH, amount=8, status=status) for key, status in enumerate(["Open", "Processed", "Open"])]
+    statuses = ["Open", "Processed", "Open"]
+    stored = [refund(key, 1, MARCH, amount=8, status=status) for key, status in enumerate(statuses)]
     new = refund(5, 1, APRIL, amount=3, status="Processed\r")
     log = [change(1, (*stored[0][:-1], "PROCESSED")), deletion(2, stored[1]), change(3, stored[2]), change(4, new)]
     tables = {"product_returns": stored, "return_changes": [*log, deletion(5, refund(6, 1, MARCH))]}
