@@ -90,6 +90,11 @@ def test_a_phrase_in_every_document_is_spread_over_many_labels(spark):
     assert max(count for _, count in loads.collect()) <= 50
 
 
+def test_a_crowd_of_copies_is_not_cut_into_single_windows(spark):
+    copies = keyed_texts(documents(spark, [(number, prose(0, 300)) for number in range(100)]))
+    assert suspect_passages(copies, 20, many_uses=50).count() < 100 * 300 / 5
+
+
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     long = prose(2, 100_000)
     rows = [(None, "a b c"), (7, "x  a b\tc\ny"), (7, "x  a b\tc\ny"), (8, " q a\nb c  r"), (9, None), (10, long)]

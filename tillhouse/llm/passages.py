@@ -22,8 +22,9 @@ from tillhouse.llm.workers import BATCH_BYTES, prepare_workers
 
 SCHEMA = "label bigint, doc_id bigint, doc_key bigint, offset bigint, words bigint, passage binary"
 
-# The more uses an anchor has, the less text shares its label, so that no label stands for an unbounded amount:
-# up to FEW_USES a long stretch, up to MANY_USES a short one, and beyond that a single window.
+# The more uses an anchor has, the less text shares its label, so that no label stands for an unbounded reference:
+# up to FEW_USES a long stretch, and up to MANY_USES a short one. Beyond that an anchor is its own label,
+# unless the words around it, its context, also come in more than MANY_USES forms; then each window is.
 FEW_USES, MANY_USES = 64, 4096
 _LONG_STRETCH_WORDS, _SHORT_STRETCH_WORDS = 2048, 64
 _BY_WINDOW = 0
@@ -31,7 +32,10 @@ _BY_WINDOW = 0
 # Passages are streamed side by side, so that a very long one would keep the others waiting.
 _WINDOWS_PER_PASSAGE = 256
 
-_SIGHTING = np.dtype([("anchor", np.uint64), ("place", np.uint64), ("uses", np.uint16)])
+# A block names one context of an anchor and counts its others, which is enough to bound their number in the corpus.
+_SIGHTING = np.dtype(
+    [("anchor", np.uint64), ("place", np.uint64), ("uses", np.uint16), ("context", np.uint16), ("others", np.uint16)]
+)
 _LABEL = np.dtype([("anchor", np.uint64), ("label", np.uint64)])
 _SIGHTINGS, _LABELS = "bucket bigint, records binary, sender bigint", "receiver bigint, records binary"
 
@@ -61,9 +65,16 @@ class _Windows:
         self.word_hashes = self.words.hashes()
         self.starts = self.words.window_starts(width)
         phrase_words = max(2 * width // 5, 1)
-        phrases = arrays.rolling_hashes(self.word_hashes, phrase_words)
-        self.chosen = arrays.window_minima(phrases, width - phrase_words + 1)[self.starts]
-        self.anchors = phrases[self.chosen]
+        self._phrases = arrays.rolling_hashes(self.word_hashes, phrase_words)
+        self._per_window = width - phrase_words + 1
+        self.chosen = arrays.window_minima(self._phrases, self._per_window)[self.starts]
+        self.anchors = self._phrases[self.chosen]
+
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each use of an anchor, the first window that chose it, and a short hash of all that did."""
+        firsts, counts = arrays.runs(self.chosen)
+        sums, starts = np.cumulative_sum(self._phrases, include_initial=True), self.starts[firsts]
+        return firsts, (sums[starts + counts + self._per_window - 1] - sums[starts]).astype(np.uint16)
 
 
 def _deal(records: np.ndarray, receivers: np.ndarray, name: str) -> pa.Table:
@@ -74,11 +85,17 @@ def _deal(records: np.ndarray, receivers: np.ndarray, name: str) -> pa.Table:
     return pa.table({name: receivers[order[starts]].astype(np.int64), "records": packed})
 
 
+def _different_contexts(anchors: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """How many there are for each different anchor, given both in order."""
+    starts, _ = arrays.runs(anchors, contexts)
+    return arrays.runs(anchors[starts])[1]
+
+
 def _sight_anchors(block: pa.Table, width: int, buckets: int) -> pa.Table:
     windows = _Windows(block, width)
-    firsts, _ = arrays.runs(windows.chosen)
-    firsts = firsts[np.argsort(windows.anchors[firsts])]
-    anchors, at = windows.anchors[firsts], windows.chosen[firsts]
+    firsts, contexts = windows.uses()
+    order = np.lexsort((contexts, windows.anchors[firsts]))
+    anchors, at, contexts = windows.anchors[firsts[order]], windows.chosen[firsts[order]], contexts[order]
     text = windows.words.text_of[at]
     origins = block["doc_key"].to_numpy() * _LONG_STRETCH_WORDS
     places = (origins[text] + at - windows.words.bounds[text]).view(np.uint64)
@@ -88,23 +105,28 @@ def _sight_anchors(block: pa.Table, width: int, buckets: int) -> pa.Table:
     sightings["anchor"] = anchors[starts]
     sightings["place"] = np.minimum.reduceat(places, starts)
     sightings["uses"] = np.minimum(uses, np.iinfo(np.uint16).max)
+    sightings["context"] = contexts[starts]
+    sightings["others"] = _different_contexts(anchors, contexts) - 1
     dealt = _deal(sightings, sightings["anchor"] % buckets, "bucket")
     return dealt.append_column("sender", pa.repeat(block["block"][0], len(dealt)))
 
 
 def _label_anchors(bucket: pa.Table, many_uses: int) -> pa.Table:
     sightings, counts = arrays.contents(bucket["records"], _SIGHTING)
-    order = np.argsort(sightings["anchor"])
-    anchors, senders = sightings["anchor"][order], np.repeat(bucket["sender"].to_numpy(), counts)[order]
+    order = np.lexsort((sightings["context"], sightings["anchor"]))
+    sightings, senders = sightings[order], np.repeat(bucket["sender"].to_numpy(), counts)[order]
+    anchors = sightings["anchor"]
     starts, reports = arrays.runs(anchors)
-    uses = np.add.reduceat(sightings["uses"][order], starts, dtype=np.int64)
-    places = np.minimum.reduceat(sightings["place"][order], starts)
+    uses, others = (np.add.reduceat(sightings[name], starts, dtype=np.int64) for name in ("uses", "others"))
+    contexts = _different_contexts(anchors, sightings["context"]) + others
+    places = np.minimum.reduceat(sightings["place"], starts)
     stretches = np.where(uses <= FEW_USES, places // _LONG_STRETCH_WORDS, places // _SHORT_STRETCH_WORDS)
+    shared = np.where(uses <= many_uses, arrays.scramble(stretches), anchors[starts])
 
     repeated = np.repeat(uses > 1, reports)
     labels = np.empty(repeated.sum(), _LABEL)
     labels["anchor"] = anchors[repeated]
-    labels["label"] = np.repeat(np.where(uses > many_uses, _BY_WINDOW, arrays.scramble(stretches)), reports)[repeated]
+    labels["label"] = np.repeat(np.where(contexts <= many_uses, shared, _BY_WINDOW), reports)[repeated]
     return _deal(labels, senders[repeated], "receiver")
 
 
