@@ -70,7 +70,8 @@ def test_the_query_matches_the_library_and_encodes_once(spark, small_dir):
         expected.append((doc_id, len(ids), *(sha256(each.encode()).hexdigest() for each in texts)))
     result = queries.bpe_round_trip(spark, small_dir)
     assert rows_of(result) == sorted(expected)
-    assert executed_plan(result).count("on_batch(text") == 1
+    plan = executed_plan(result)
+    assert plan.count("on_batch(text") == plan.count("ArrowEvalPython") == 1
 
 
 def test_odd_rows_make_an_exact_round_trip(spark):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.llm import arrays
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.llm.workers import in_batches
 
@@ -31,5 +32,15 @@ class Codec:
         """Add the text of each list of ids, special tokens included; an empty one for a null or empty list."""
         vocabulary = self._vocabulary
         decode = in_batches(docs.sparkSession, lambda lists: vocabulary.value.decode(lists), "string")
-        # Fed directly by `encode`, this would be fused with it, and ids that are also kept would be encoded twice.
-        return docs.withColumn(name, decode(F.coalesce(ids, F.array().cast("array<int>"))))
+        return docs.withColumn(name, decode(ids))
+
+    def round_trip(self, docs: DataFrame, text: str = "text", name: str = "tokens") -> DataFrame:
+        """Add a struct of `token_ids` and `decoded`. Keeping both from `encode` and `decode` would encode twice."""
+        vocabulary = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            return arrays.structs(token_ids=ids, decoded=vocabulary.value.decode(ids))
+
+        both = in_batches(docs.sparkSession, there_and_back, "token_ids array<int>, decoded string")
+        return docs.withColumn(name, both(text))

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import arrays
 from tillhouse.llm.bpe import Codec
 from tillhouse.llm.classifier import fit_classifier, with_score
+from tillhouse.llm.documents import spare_name, with_derived
 from tillhouse.llm.mixing import Mixture, cycled_weights
+from tillhouse.llm.workers import in_batches
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -29,6 +35,8 @@ URL_RULES = [
     ("allow", "org", "/fr/"),
 ]
 
+_DIGESTED = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
@@ -46,16 +54,25 @@ def with_quality_score(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, `decoded`, and the digests by which two runs or tokenizers can be compared.
+    """Add `token_ids`, `n_tokens`, and digests of the ids and of their decoded text, by which runs can be compared.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     codec = Codec(docs.sparkSession, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    ids = F.col("token_ids")
-    return codec.decode(codec.encode(docs)).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+    # Spark runs this in the worker that made the round trip, so the decoded texts never travel to the JVM.
+    digested = in_batches(docs.sparkSession, _digest_round_trips, _DIGESTED)
+    fields = ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    name = spare_name()
+    trips = codec.round_trip(docs, name=name)
+    return with_derived(trips, digested(name), lambda result: {field: result[field] for field in fields}).drop(name)
+
+
+def _digest_round_trips(trips: pa.StructArray) -> pa.Array:
+    ids, decoded = trips.flatten()
+    spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
+    counts = ids.value_lengths().cast(pa.int64())
+    return arrays.structs(token_ids=ids, n_tokens=counts, ids_sha256=_sha256(spelled), decoded_sha256=_sha256(decoded))
+
+
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
