@@ -25,7 +25,7 @@ ID_FIELDS = tuple(field for field in FIELDS if field.is_id)
 
 def id_modes(records: DataFrame, fields: Sequence[Field] = ID_FIELDS) -> DataFrame:
     """Decide, in one pass over CSV records, how each delivery's id columns are treated."""
-    return _modes(cells(records, fields, ["delivery"]), ["delivery"])
+    return decide_modes(cells(records, fields, ["delivery"]), ["delivery"])
 
 
 def normalized_cells(
@@ -35,7 +35,7 @@ def normalized_cells(
     decided = (
         cells(records, fields, keep)
         .join(modes, "delivery", "left")
-        .selectExpr(*keep, "field_no", "value", f"{_as_integer('field_no')} AS as_integer")
+        .selectExpr(*keep, "field_no", "value", f"{as_integer('field_no')} AS as_integer")
     )
     return compute_once(decided, {"id": f"if(as_integer, {values.whole_text('value')}, value)"})
 
@@ -50,10 +50,10 @@ def normalize_ids(rows: DataFrame, table: Table, per: Sequence[str] = (), modes:
     if not numbers:
         return rows
     if modes is None:
-        modes = _modes(_unpivot(rows, numbers, per), per)
+        modes = decide_modes(_unpivot(rows, numbers, per), per)
     decided = rows.join(modes, list(per), "left") if per else rows.withColumn("integer_fields", modes.scalar())
     rewritten = {
-        name: f"if({_as_integer(number)}, {values.whole_text(f'string({name})')}, string({name}))"
+        name: f"if({as_integer(number)}, {values.whole_text(f'string({name})')}, string({name}))"
         for name, number in numbers.items()
     }
     return compute_once(decided, rewritten).select(*map(quoted, rows.columns))
@@ -63,15 +63,15 @@ def _unpivot(rows: DataFrame, numbers: Mapping[str, int], per: Sequence[str]) ->
     return fan_out(rows, per, ({"field_no": str(no), "value": f"string({name})"} for name, no in numbers.items()))
 
 
-def _modes(id_cells: DataFrame, per: Sequence[str]) -> DataFrame:
+def decide_modes(id_cells: DataFrame, per: Sequence[str], is_whole: str = values.is_whole("value")) -> DataFrame:
     """For each `per` group, `integer_fields`, in which the bit of each field that is to be rewritten is set.
 
     The result is stored, so that Spark knows its size and does not shuffle the records to join it.
     """
-    judged = id_cells.selectExpr(*per, "shiftleft(1L, field_no) AS bit", f"{values.is_whole('value')} AS whole")
+    judged = id_cells.selectExpr(*per, "shiftleft(1L, field_no) AS bit", f"{is_whole} AS whole")
     some_whole, some_fraction = "bit_or(if(whole, bit, 0))", "bit_or(if(NOT whole, bit, 0))"
     return materialize(judged.groupBy(*per).agg(F.expr(f"{some_whole} & ~{some_fraction} AS integer_fields")))
 
 
-def _as_integer(field_no: int | str) -> str:
+def as_integer(field_no: int | str) -> str:
     return f"(bit_get(integer_fields, {field_no}) <=> 1)"

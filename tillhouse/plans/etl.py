@@ -9,17 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning.ids import id_modes
 from tillhouse.cleaning.tables import clean_records, clean_values, conform_raw
 from tillhouse.concurrency import run_all, run_together
 from tillhouse.operators.frames import add_up, fan_out, row_counts, stack
 from tillhouse.quality.findings import QualityError, log_failures
-from tillhouse.quality.gate import delivery_report, table_report
+from tillhouse.quality.gate import readings_report, table_report
 from tillhouse.quality.inputs import missing_inputs, missing_references, required_inputs
+from tillhouse.quality.readings import GateReadings
 from tillhouse.schema import TABLES, Table
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_csv_folder
-from tillhouse.sources.csv_records import split_once, undeclared_columns
+from tillhouse.sources.csv_records import undeclared_columns
 from tillhouse.sources.database import Database
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.profiles import null_cells
@@ -55,28 +55,26 @@ def load_deliveries(
 
     A delivery that is `unreadable` or `rejected` keeps whatever it had in the raw layer. With `require_references`,
     a header without one of its table's foreign keys makes it unreadable; otherwise those values are just missing.
-    The other options are those of `quality.gate.delivery_report`. Each record is split once.
+    `strict` is that of `quality.gate.delivery_report`, and `whole_quantities` checks line totals as they would be
+    stored, a fractional quantity being null. Each record is split once.
     """
-    records = split_once(records)
-    inputs, modes, headers = run_all(
+    readings = GateReadings(records, whole_quantities=whole_quantities, keep_records=True)
+    records, modes = readings.rows, readings.modes
+    report, intake = run_all(
         raw.spark,
-        lambda: materialize(required_inputs(records)),
-        lambda: id_modes(records),
-        lambda: materialize(records.select("delivery", "table_name", "header").distinct()),
+        lambda: materialize(readings_report(readings, strict=strict)),
+        lambda: _Intake(records, require_references),
     )
-    readable, issues = _readable_deliveries(inputs, missing_references(headers) if require_references else None)
-
-    checked = records.where(F.col("delivery").isin(readable))
-    report = materialize(delivery_report(checked, modes, strict=strict, whole_quantities=whole_quantities))
-    issues += log_failures(report)
+    report = report.where(F.col("delivery").isin(intake.readable))
     verdicts = report.selectExpr("delivery", "issue_count AS failed_checks").distinct()
-    sound = [row.delivery for row in verdicts.where("failed_checks = 0").collect()]
+    failures, passed = run_all(raw.spark, lambda: log_failures(report), verdicts.where("failed_checks = 0").collect)
+    sound = [row.delivery for row in passed]
 
     loaded = raw.for_deliveries(sound) if sound else None
-    counts = [inputs.selectExpr("delivery", "table_name", "record_count AS rows_read", "0L AS rows_loaded")]
+    counts = [intake.inputs.selectExpr("delivery", "table_name", "record_count AS rows_read", "0L AS rows_loaded")]
     if loaded is not None:
         is_sound = F.col("delivery").isin(sound)
-        accepted, undeclared = records.where(is_sound), undeclared_columns(headers.where(is_sound))
+        accepted, undeclared = records.where(is_sound), undeclared_columns(intake.headers.where(is_sound))
 
         def load(table: Table) -> None:
             loaded.replace(table.name, clean_records(accepted, table, modes, undeclared[table.name]).drop("record_id"))
@@ -91,19 +89,24 @@ def load_deliveries(
         .join(verdicts, "delivery", "left")
         .selectExpr("delivery", "table_name", f"{status} AS status", "failed_checks", "rows_read", "rows_loaded")
     )
-    return LoadResult(audit, loaded, issues)
-
-
-def _readable_deliveries(inputs: DataFrame, lacking: DataFrame | None) -> tuple[list[str], list[str]]:
-    """The names of the readable deliveries, and what is wrong with the others, from a few rows for each."""
-    tables = sorted(inputs.collect())
-    faults = [(row.delivery, f"{row.status} in {row.table_name}") for row in tables if row.status != "ok"]
-    if lacking is not None:
-        faults += [(name, f"table {table} lacks its reference {key}") for name, table, key in sorted(lacking.collect())]
-    issues = [f"delivery {name}: {fault}" for name, fault in faults]
-    for issue in issues:
-        log.warning("unreadable: %s", issue)
-    return sorted({row.delivery for row in tables} - {name for name, _ in faults}), issues
+    return LoadResult(audit, loaded, intake.issues + failures)
+
+
+class _Intake:
+    """Which deliveries are `readable`, and the `issues` of the others, from their record counts and headers."""
+
+    def __init__(self, records: DataFrame, require_references: bool):
+        self.inputs = materialize(required_inputs(records))
+        self.headers = materialize(records.select("delivery", "table_name", "header").distinct())
+        tables = sorted(self.inputs.collect())
+        faults = [(row.delivery, f"{row.status} in {row.table_name}") for row in tables if row.status != "ok"]
+        if require_references:
+            lacking = sorted(missing_references(self.headers).collect())
+            faults += [(name, f"table {table} lacks its reference {key}") for name, table, key in lacking]
+        self.readable = sorted({row.delivery for row in tables} - {name for name, _ in faults})
+        self.issues = [f"delivery {name}: {fault}" for name, fault in faults]
+        for issue in self.issues:
+            log.warning("unreadable: %s", issue)
 
 
 def load_database(database: Database, raw: Layer, *, strict: bool = False) -> LoadResult:

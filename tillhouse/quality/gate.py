@@ -9,16 +9,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cleaning.ids import id_modes, normalized_cells
 from tillhouse.cleaning.tables import clean_records, clean_table
 from tillhouse.operators.frames import stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
 from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
+from tillhouse.quality.readings import GateReadings
 from tillhouse.quality.table_constraints import constraint_findings
-from tillhouse.quality.totals import line_amounts, wrong_line_totals, wrong_transaction_totals
+from tillhouse.quality.totals import wrong_line_totals, wrong_transaction_totals
 from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS, Table
-from tillhouse.sources.csv_records import deliveries, split_once
+from tillhouse.sources.csv_records import deliveries
 
 LINE_TOTAL = Check("line_total", ITEMS.name, "line_total")
 TRANSACTION_TOTAL = Check("transaction_total", TRANSACTIONS.name, "total_amount")
@@ -55,25 +55,22 @@ def _is_typed(tables: Mapping[str, DataFrame]) -> bool:
     return id_types <= INTEGER_TYPES and "string" not in amount_types
 
 
-def delivery_report(
-    records: DataFrame, modes: DataFrame | None = None, *, strict: bool = False, whole_quantities: bool = False
-) -> DataFrame:
-    """The gate's report on each delivery of CSV records, after id normalisation.
+def delivery_report(records: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The gate's report on each delivery of CSV records, after id normalisation. Each record is split once.
 
     `strict` adds what the operational database would enforce, and holds receipts to their lines.
-    `whole_quantities` checks line totals as they would be stored, a fractional quantity being null.
     """
-    records, per = split_once(records), ["delivery"]
-    modes = id_modes(records) if modes is None else modes
-    wrong_lines = wrong_line_totals(line_amounts(records, whole_quantities))
-    findings = [
-        key_findings(normalized_cells(records, modes, KEY_FIELDS, per), per),
-        LINE_TOTAL.broken_by(wrong_lines, per),
-    ]
+    return readings_report(GateReadings(records, keep_records=strict), strict=strict)
+
+
+def readings_report(readings: GateReadings, *, strict: bool = False) -> DataFrame:
+    """`delivery_report` from readings, which for `strict` must have kept their records."""
+    per, scopes = ["delivery"], deliveries(readings.rows)
+    findings = [key_findings(readings.ids(KEY_FIELDS), per), LINE_TOTAL.broken_by(readings.wrong_lines(), per)]
     if not strict:
-        return tabulate(findings, GATE_CHECKS, deliveries(records))
-    findings += _strict_findings(records, modes)
-    return tabulate(findings, [*GATE_CHECKS, TRANSACTION_TOTAL], deliveries(records))
+        return tabulate(findings, GATE_CHECKS, scopes)
+    findings += _strict_findings(readings.rows, readings.modes)
+    return tabulate(findings, [*GATE_CHECKS, TRANSACTION_TOTAL], scopes)
 
 
 def _strict_findings(records: DataFrame, modes: DataFrame) -> list[DataFrame]:

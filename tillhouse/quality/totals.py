@@ -13,12 +13,22 @@ from tillhouse.operators.frames import compute_once
 from tillhouse.schema import ITEMS
 from tillhouse.sources.csv_records import text_columns
 
+_SIDES = {"expected_total": "double(quantity) * double(unit_price)", "actual_total": "double(line_total)"}
+_IN_CENTS = {name: f"rint(coalesce({side}, 0) * 100) / 100" for name, side in _SIDES.items()}
+IS_WRONG_LINE = " != ".join(_IN_CENTS.values())
 
-def line_amounts(records: DataFrame, whole_quantities: bool = False) -> DataFrame:
-    """The quantity, price and total of delivered lines. `whole_quantities` takes a fraction for unreadable."""
+
+def amount_readers(whole_quantities: bool = False) -> dict[str, str]:
+    """SQL that reads a line's quantity, price and total. `whole_quantities` takes a fraction for unreadable."""
     amounts = {name: values.number(name) for name in ("quantity", "unit_price", "line_total")}
     if whole_quantities:
         amounts["quantity"] = f"double({values.whole_text('quantity')})"
+    return amounts
+
+
+def line_amounts(records: DataFrame) -> DataFrame:
+    """The quantity, price and total of delivered lines."""
+    amounts = amount_readers()
     return compute_once(text_columns(records, [ITEMS.name], list(amounts), ["record_id", "delivery"]), amounts)
 
 
@@ -28,9 +38,7 @@ def wrong_line_totals(lines: DataFrame) -> DataFrame:
     A side that is null counts as 0. Both are rounded to cents in floating point, ties to even, as the
     raw layer holds them: 3 * 0.10 equals 0.30, and 1.015 becomes 1.01.
     """
-    sides = {"expected_total": "double(quantity) * double(unit_price)", "actual_total": "double(line_total)"}
-    in_cents = {name: F.expr(f"rint(coalesce({side}, 0) * 100) / 100") for name, side in sides.items()}
-    return lines.withColumns(in_cents).where("expected_total != actual_total")
+    return lines.where(IS_WRONG_LINE).withColumns({name: F.expr(sql) for name, sql in _IN_CENTS.items()})
 
 
 def wrong_transaction_totals(transactions: DataFrame, items: DataFrame, per: Sequence[str] = ()) -> DataFrame:

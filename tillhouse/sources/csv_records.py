@@ -17,13 +17,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.functions.text import literal
 from tillhouse.operators.frames import compute_once, fan_out
 from tillhouse.schema import FIELDS, TABLES, Field, Kind, Table
-from tillhouse.scratch import materialize
 
 # What spreadsheets and data-frame libraries write for a missing value, matched exactly.
 PLACEHOLDERS = (
@@ -53,22 +51,14 @@ def deliveries(records: DataFrame) -> DataFrame:
     return records.select("delivery").distinct()
 
 
-def split_once(records: DataFrame) -> DataFrame:
-    """The records split and stored by table, for jobs that look at them several times.
-
-    Every function here takes the result in place of the records, and then reads only the tables that it needs.
-    Records of unknown tables stay, without a table name, so that their delivery is still known.
-    """
-    if "texts" in records.columns:
-        return records
-    known_table = F.expr(f"if(table_name IN ({_listed(TABLES)}), table_name, NULL)")
-    return materialize(_split(records.withColumn("table_name", known_table)).drop("line"), partition_by="table_name")
-
-
 def split_lines(records: DataFrame, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
     """The records of `tables` with their field `texts`, null if the line cannot be split, and `malformed`."""
-    wanted = of_tables(records, tables)
-    return wanted if "texts" in records.columns else _split(wanted)
+    return _with_texts(of_tables(records, tables))
+
+
+def _with_texts(records: DataFrame) -> DataFrame:
+    """Records that were stored with their fields are not split again."""
+    return records if "texts" in records.columns else _split(records)
 
 
 def _split(records: DataFrame) -> DataFrame:
@@ -154,6 +144,15 @@ def text_columns(
     return _pick(split_lines(records, tables).where("NOT malformed"), _by_header(columns), keep)
 
 
+def named_values(records: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """Every record with a column for each of `names`, whose SQL gives the header name to look up in that record.
+
+    A value is null where its name is, and throughout a malformed record.
+    """
+    places = {column: f"if(malformed, NULL, find_in_set({name}, header) - 1)" for column, name in names.items()}
+    return _pick(_with_texts(records), places, keep)
+
+
 def typed_records(records: DataFrame, table: Table, keep: Sequence[str] = ORIGIN) -> DataFrame:
     """A table's records in their declared types, with defaults for the columns that a header omits.
 
