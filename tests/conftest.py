@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,6 +13,15 @@ from tests.support import settings, write_extract
 from tillhouse.folders import Folder
 from tillhouse.session import build_session
 
+# The tests run many short jobs, for which quick compilation beats optimised code.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC -XX:ParallelGCThreads=3 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every file and folder that it makes.
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,10 +33,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.driver.memory": "6g",
-            # The tests run many short jobs, for which quick compilation beats optimised code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-            "-XX:+UseParallelGC -XX:ParallelGCThreads=3 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
