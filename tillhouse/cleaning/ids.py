@@ -63,14 +63,18 @@ def _unpivot(rows: DataFrame, numbers: Mapping[str, int], per: Sequence[str]) ->
     return fan_out(rows, per, ({"field_no": str(no), "value": f"string({name})"} for name, no in numbers.items()))
 
 
-def decide_modes(id_cells: DataFrame, per: Sequence[str], is_whole: str = values.is_whole("value")) -> DataFrame:
+def decide_modes(
+    id_cells: DataFrame, per: Sequence[str], is_whole: str = values.is_whole("value"), measures: Sequence[str] = ()
+) -> DataFrame:
     """For each `per` group, `integer_fields`, in which the bit of each field that is to be rewritten is set.
 
-    The result is stored, so that Spark knows its size and does not shuffle the records to join it.
+    `measures` are further SQL aggregates to take in the same pass. The result is stored, so that Spark
+    knows its size and does not shuffle the records to join it.
     """
-    judged = id_cells.selectExpr(*per, "shiftleft(1L, field_no) AS bit", f"{is_whole} AS whole")
-    some_whole, some_fraction = "bit_or(if(whole, bit, 0))", "bit_or(if(NOT whole, bit, 0))"
-    return materialize(judged.groupBy(*per).agg(F.expr(f"{some_whole} & ~{some_fraction} AS integer_fields")))
+    judged = id_cells.selectExpr("*", "shiftleft(1L, field_no) AS bit", f"{is_whole} AS is_whole")
+    some_whole, some_fraction = "bit_or(if(is_whole, bit, 0))", "bit_or(if(NOT is_whole, bit, 0))"
+    decision = f"{some_whole} & ~{some_fraction} AS integer_fields"
+    return materialize(judged.groupBy(*per).agg(*map(F.expr, [decision, *measures])))
 
 
 def as_integer(field_no: int | str) -> str:

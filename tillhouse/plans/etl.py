@@ -13,8 +13,8 @@ from tillhouse.cleaning.tables import clean_records, clean_values, conform_raw
 from tillhouse.concurrency import run_all, run_together
 from tillhouse.operators.frames import add_up, fan_out, row_counts, stack
 from tillhouse.quality.findings import QualityError, log_failures
-from tillhouse.quality.gate import readings_report, table_report
-from tillhouse.quality.inputs import missing_inputs, missing_references, required_inputs
+from tillhouse.quality.gate import LINE_TOTAL, readings_report, table_report
+from tillhouse.quality.inputs import counts_by_header, judge_inputs, missing_inputs, missing_references
 from tillhouse.quality.readings import GateReadings
 from tillhouse.schema import TABLES, Table
 from tillhouse.scratch import materialize
@@ -59,29 +59,35 @@ def load_deliveries(
     stored, a fractional quantity being null. Each record is split once.
     """
     readings = GateReadings(records, whole_quantities=whole_quantities, keep_records=True)
-    records, modes = readings.rows, readings.modes
     report, intake = run_all(
         raw.spark,
         lambda: materialize(readings_report(readings, strict=strict)),
-        lambda: _Intake(records, require_references),
+        lambda: _Intake(readings.rows, require_references),
+    )
+    report = report.join(intake.faults, "delivery", "left_anti")
+    # Every row of a delivery carries its issue count, so those of one check are a row for each delivery.
+    verdicts = report.where(F.col("check_name") == LINE_TOTAL.name)
+    verdicts = verdicts.selectExpr("delivery", "issue_count AS failed_checks")
+    sound = verdicts.where("failed_checks = 0").select("delivery")
+    failures, names, undeclared = run_all(
+        raw.spark,
+        lambda: log_failures(report),
+        lambda: [row.delivery for row in sound.collect()],
+        lambda: undeclared_columns(intake.headers.join(sound, "delivery", "left_semi")),
     )
-    report = report.where(F.col("delivery").isin(intake.readable))
-    verdicts = report.selectExpr("delivery", "issue_count AS failed_checks").distinct()
-    failures, passed = run_all(raw.spark, lambda: log_failures(report), verdicts.where("failed_checks = 0").collect)
-    sound = [row.delivery for row in passed]
 
-    loaded = raw.for_deliveries(sound) if sound else None
+    loaded = raw.for_deliveries(names) if names else None
     counts = [intake.inputs.selectExpr("delivery", "table_name", "record_count AS rows_read", "0L AS rows_loaded")]
     if loaded is not None:
-        is_sound = F.col("delivery").isin(sound)
-        accepted, undeclared = records.where(is_sound), undeclared_columns(intake.headers.where(is_sound))
+        accepted = readings.rows.join(sound, "delivery", "left_semi")
 
-        def load(table: Table) -> None:
-            loaded.replace(table.name, clean_records(accepted, table, modes, undeclared[table.name]).drop("record_id"))
+        def load(table: Table) -> DataFrame:
+            cleaned = clean_records(accepted, table, readings.modes, undeclared[table.name])
+            loaded.replace(table.name, cleaned.drop("record_id"))
+            return loaded[table.name].selectExpr("delivery", f"'{table.name}' AS table_name", "1L AS rows_loaded")
 
         with loaded.updating():
-            run_together(raw.spark, load, TABLES.values())
-        counts.append(_stored_rows(loaded))
+            counts += run_together(raw.spark, load, TABLES.values())
 
     status = "CASE WHEN failed_checks = 0 THEN 'loaded' WHEN failed_checks > 0 THEN 'rejected' ELSE 'unreadable' END"
     audit = (
@@ -93,18 +99,16 @@ def load_deliveries(
 
 
 class _Intake:
-    """Which deliveries are `readable`, and the `issues` of the others, from their record counts and headers."""
+    """The `faults` that make deliveries unreadable, also as `issues`, from one count of the records by header."""
 
-    def __init__(self, records: DataFrame, require_references: bool):
-        self.inputs = materialize(required_inputs(records))
-        self.headers = materialize(records.select("delivery", "table_name", "header").distinct())
-        tables = sorted(self.inputs.collect())
-        faults = [(row.delivery, f"{row.status} in {row.table_name}") for row in tables if row.status != "ok"]
+    def __init__(self, split: DataFrame, require_references: bool):
+        self.headers = materialize(counts_by_header(split))
+        self.inputs = materialize(judge_inputs(self.headers, self.headers))
+        self.faults = self.inputs.where("status != 'ok'").selectExpr("delivery", "status || ' in ' || table_name")
         if require_references:
-            lacking = sorted(missing_references(self.headers).collect())
-            faults += [(name, f"table {table} lacks its reference {key}") for name, table, key in lacking]
-        self.readable = sorted({row.delivery for row in tables} - {name for name, _ in faults})
-        self.issues = [f"delivery {name}: {fault}" for name, fault in faults]
+            lack = "'table ' || table_name || ' lacks its reference ' || column_name"
+            self.faults = self.faults.union(missing_references(self.headers).selectExpr("delivery", lack))
+        self.issues = sorted(f"delivery {name}: {fault}" for name, fault in self.faults.collect())
         for issue in self.issues:
             log.warning("unreadable: %s", issue)
 
@@ -133,12 +137,9 @@ def load_tables(source: Mapping[str, DataFrame], raw: Layer, *, strict: bool = F
     raw.replace_all({name: conform_raw(rows, TABLES[name]) for name, rows in observed.items()})
     figures = ({"table_name": f"'{name}'"} | {key: f"{n}L" for key, n in seen[name].get.items()} for name in TABLES)
     profiles = fan_out(raw.spark.range(1, numPartitions=1), [], figures)
-    return LoadResult(add_up([profiles, failures, _stored_rows(raw)], ["table_name"]), raw, issues)
+    stored = row_counts({name: raw[name] for name in TABLES}).withColumnRenamed("row_count", "rows_loaded")
+    return LoadResult(add_up([profiles, failures, stored], ["table_name"]), raw, issues)
 
 
 def _profile(rows: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows_read"), F.expr(f"{null_cells(rows)} AS null_cells")]
-
-
-def _stored_rows(raw: Layer) -> DataFrame:
-    return row_counts({name: raw[name] for name in TABLES}, raw.per).withColumnRenamed("row_count", "rows_loaded")

@@ -46,7 +46,9 @@ def tabulate(findings: Iterable[DataFrame | None], checks: Iterable[Check], scop
     """
     per = scopes.columns
     zeros = fan_out(scopes, per, (check.finding("0") for check in checks))
-    totals = union_all([zeros, *findings]).groupBy(*per, *CHECK_COLUMNS).agg(F.sum("violations").alias("violations"))
+    # Findings are sums already, a few for each check, so one shuffle by scope serves both steps.
+    gathered = union_all([zeros, *findings]).repartition(*(per or [1]))
+    totals = gathered.groupBy(*per, *CHECK_COLUMNS).agg(F.sum("violations").alias("violations"))
     return totals.withColumn("issue_count", F.count_if(F.col("violations") > 0).over(Window.partitionBy(*per)))
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.cleaning.tables import clean_records, clean_table
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import fan_out, stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
 from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
@@ -18,7 +18,6 @@ from tillhouse.quality.readings import GateReadings
 from tillhouse.quality.table_constraints import constraint_findings
 from tillhouse.quality.totals import wrong_line_totals, wrong_transaction_totals
 from tillhouse.schema import INTEGER_TYPES, ITEMS, TABLES, TRANSACTIONS, Table
-from tillhouse.sources.csv_records import deliveries
 
 LINE_TOTAL = Check("line_total", ITEMS.name, "line_total")
 TRANSACTION_TOTAL = Check("transaction_total", TRANSACTIONS.name, "total_amount")
@@ -65,8 +64,9 @@ def delivery_report(records: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def readings_report(readings: GateReadings, *, strict: bool = False) -> DataFrame:
     """`delivery_report` from readings, which for `strict` must have kept their records."""
-    per, scopes = ["delivery"], deliveries(readings.rows)
-    findings = [key_findings(readings.ids(KEY_FIELDS), per), LINE_TOTAL.broken_by(readings.wrong_lines(), per)]
+    per, scopes = ["delivery"], readings.deliveries.select("delivery")
+    wrong_lines = fan_out(readings.deliveries, per, [LINE_TOTAL.finding("wrong_lines")])
+    findings = [key_findings(readings.ids(KEY_FIELDS), per), wrong_lines]
     if not strict:
         return tabulate(findings, GATE_CHECKS, scopes)
     findings += _strict_findings(readings.rows, readings.modes)

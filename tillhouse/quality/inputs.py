@@ -20,16 +20,27 @@ def for_every_table(counts: DataFrame, records: DataFrame) -> DataFrame:
 
 def required_inputs(records: DataFrame) -> DataFrame:
     """Per delivery and table: is the table there, does its header name the key, and do its records parse?"""
+    return judge_inputs(counts_by_header(split_lines(records)), records)
+
+
+def counts_by_header(split: DataFrame) -> DataFrame:
+    """The `record_count` and `malformed_count` of split records, by `delivery`, `table_name` and `header`."""
+    measures = ("count(*) AS record_count", "count_if(malformed) AS malformed_count")
+    return split.groupBy("delivery", "table_name", "header").agg(*map(F.expr, measures))
+
+
+def judge_inputs(headers: DataFrame, expected: DataFrame) -> DataFrame:
+    """`required_inputs` from `counts_by_header`, for each delivery that `expected` names."""
     has_key = " ".join(f"WHEN '{name}' THEN {header_names(table.key)}" for name, table in TABLES.items())
     measures = (
-        "count(*) AS record_count",
-        "count_if(malformed) AS malformed_count",
-        f"count_if(NOT CASE table_name {has_key} END) AS keyless_count",
+        "sum(record_count) AS record_count",
+        "sum(malformed_count) AS malformed_count",
+        f"sum(if(NOT CASE table_name {has_key} END, record_count, 0)) AS keyless_count",
     )
-    counts = split_lines(records).groupBy("delivery", "table_name").agg(*map(F.expr, measures))
+    counts = headers.groupBy("delivery", "table_name").agg(*map(F.expr, measures))
     status = """CASE WHEN record_count = 0 THEN 'missing_table' WHEN keyless_count > 0 THEN 'missing_key_column'
         WHEN malformed_count > 0 THEN 'malformed' ELSE 'ok' END AS status"""
-    return for_every_table(counts, records).selectExpr("*", status)
+    return for_every_table(counts, expected).selectExpr("*", status)
 
 
 def missing_references(records: DataFrame) -> DataFrame:

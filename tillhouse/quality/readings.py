@@ -25,7 +25,8 @@ class GateReadings:
     """A narrow stored row for each record: its ids, as delivered and as whole numbers, and its line-total check.
 
     How an id column is treated depends on all its values, so both forms are kept until that is known.
-    A record that is malformed or of no table has a row without values.
+    A record that is malformed or of no table has a row without values. `deliveries` has a row for each delivery,
+    with those `modes` and its number of `wrong_lines`.
 
     With `keep_records`, the `rows` also hold the split fields and are stored by table. They then stand in for the
     records, so that further checks and the load split nothing again and read only the tables that they need.
@@ -44,26 +45,30 @@ class GateReadings:
         self.rows = materialize(read, partition_by="table_name" if keep_records else None)
 
         is_whole = f"CASE WHEN whole IS NOT NULL THEN true WHEN {values.is_number('spelling')} THEN false END"
-        self.modes = decide_modes(self._cells(FIELDS), ["delivery"], is_whole)
-
-    def wrong_lines(self) -> DataFrame:
-        return self.rows.where("is_wrong_line")
+        wrong_lines = f"count_if(is_wrong_line AND field_no = {FIELDS.index(ITEMS.field(ITEMS.key))}) AS wrong_lines"
+        cells = _cells(self.rows, FIELDS, ["delivery", "is_wrong_line"])
+        self.deliveries = decide_modes(cells, ["delivery"], is_whole, [wrong_lines])
+        self.modes = self.deliveries.drop("wrong_lines")
 
     def ids(self, fields: Sequence[Field]) -> DataFrame:
         """`delivery`, `field_no` and the normalised `id`, for each record and each of `fields` in its table."""
+        decided = self.rows.where("NOT malformed").join(self.modes, "delivery", "left")
+        cells = _cells(decided, fields, ["delivery", "integer_fields"]).where("field_no IS NOT NULL")
         normalised = f"if({as_integer('field_no')}, whole, coalesce(spelling, whole)) AS id"
-        return self._cells(fields).join(self.modes, "delivery", "left").selectExpr("delivery", "field_no", normalised)
-
-    def _cells(self, fields: Sequence[Field]) -> DataFrame:
-        variants = (
-            {
-                "field_no": _by_table((field for field in fields if field in members), FIELDS.index),
-                "whole": f"whole_{slot}",
-                "spelling": f"spelling_{slot}",
-            }
-            for slot, members in enumerate(_SLOTS)
-        )
-        return fan_out(self.rows.where("NOT malformed"), ["delivery"], variants).where("field_no IS NOT NULL")
+        return cells.selectExpr("delivery", "field_no", normalised)
+
+
+def _cells(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """A row for each record and slot. `field_no` is null where the slot holds none of `fields`."""
+    variants = (
+        {
+            "field_no": _by_table((field for field in fields if field in members), FIELDS.index),
+            "whole": f"whole_{slot}",
+            "spelling": f"spelling_{slot}",
+        }
+        for slot, members in enumerate(_SLOTS)
+    )
+    return fan_out(rows, keep, variants)
 
 
 def _by_table(fields: Iterable[Field | None], sql: Callable[[Field], object]) -> str:
