@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -25,6 +26,9 @@ VALID = [
     ("email", "Ann.lee+7@mail2.example.com"),
     ("date", "1984-02-29"),
     ("date", "31.12.1999"),
+    ("date", "25/12/1990"),
+    ("date", "25-12-1990"),
+    ("date", "12-25-1990"),
 ]
 
 
@@ -73,6 +77,26 @@ def test_spellings_of_one_value_stay_linked():
     assert pseudonym("03/05/1980 05.03.1980 1980-03-05T10:00") == f"{day:%m/%d/%Y %d.%m.%Y} {day}T10:00"
 
 
+def test_every_day_of_a_year_keeps_one_pseudonym_in_every_order_and_is_restored():
+    days = [date(1996, 1, 1) + timedelta(offset) for offset in range(366)]
+    images = [date.fromisoformat(pseudonym(str(day))) for day in days]
+    assert len(set(images)) == len(days)
+    for day, image in zip(days, images):
+        assert day.day <= 12 or pseudonym(f"{day:%d/%m/%Y}") == f"{image:%d/%m/%Y}"
+        assert day.month == 5 or pseudonym(f"{day.day}-{day:%b-%Y}") == f"{image.day}-{image:%b-%Y}"
+        assert day.month == 5 or pseudonym(f"{day:%b} {day.day}, 1996") == f"{image:%b} {image.day}, {image.year}"
+        text = f"{day:%d/%m/%Y, %m-%d-%Y, %d.%m.%Y}"
+        assert pseudonyms.rewrite_text(pseudonym(text), Feistel(KEY, inverse=True))[0] == text
+
+
+def test_spellings_of_an_ipv6_address_stay_linked():
+    address = IPv6Address("2001:db8:85a3::8a2e:370:7334")
+    image = IPv6Address(pseudonym(str(address)))
+    text = f"from [{address}]:443, ip:{address.exploded.upper()}."
+    assert image != address and pseudonym(text) == f"from [{image}]:443, ip:{image.exploded.upper()}."
+    assert pseudonyms.rewrite_text(pseudonym(text), Feistel(KEY, inverse=True))[0] == text
+
+
 def test_neighbouring_values_are_each_replaced():
     values = ["+1 (605) 555-9305", "4111111111111111", "86.227.24.100", "a.b@example.org", "BE68 5390 0754 7034", "EUR"]
     values += ["2024", "4111 1111 1111 1111"]
@@ -81,7 +105,7 @@ def test_neighbouring_values_are_each_replaced():
 
 def test_values_that_fail_their_check_stay():
     text = "4111111111111112, DE88370400440532013000, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 2023-02-29, "
-    text += "100 200 3000, v4.0 @x"
+    text += "100 200 3000, v4.0 @x, 31/02/1990, 13/13/1990, 0/5/1990, rows[2000::2], 2024:10:30:15, 2001::1::2"
     assert pseudonyms.rewrite_text(text, Feistel(KEY)) == (text, [])
 
 

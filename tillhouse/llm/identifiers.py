@@ -6,9 +6,10 @@ It permutes the value and not its spelling, so one card or day gets one pseudony
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterable
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from tillhouse.llm.feistel import Feistel
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NUMBERS = {name: number for number, month in enumerate(MONTHS, 1) for name in (month, month[:3])}
 
 # The areas, groups and serial numbers that United States social security numbers are issued from.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -102,24 +104,57 @@ def _ip_address(text: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, alphabets, "ip")))
 
 
+def _ipv6_address(text: str, cipher: Feistel) -> str | None:
+    """The first group, which names a registry, stays. So do zeros, so that every spelling keeps its layout."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    registry, rest, significant = text[:4], text[4:], "(?i)[1-9a-f][0-9a-f]*"
+    written = re.findall(significant, rest)
+    # With fewer groups it is more likely a slice in a program, such as 2000::2.
+    if len(written) < 2:
+        return None
+    alphabets = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in written]
+    groups = cipher.permute_symbols([int(group, 16) for group in written], alphabets, "ipv6")
+    return registry + _refill(rest, significant, (format(group, "X" if text.isupper() else "x") for group in groups))
+
+
 def _date(text: str, cipher: Feistel) -> str | None:
     written = re.findall(r"\w+", text)
-    if written[0].isdigit() and len(written[0]) == 4:
-        order = ("year", "month", "day")
-    else:
-        order = ("month", "day", "year") if written[0] in MONTHS or "/" in text else ("day", "month", "year")
-    numbers = (MONTHS.index(each) + 1 if each in MONTHS else int(each) for each in written)
+    order = _date_order(text)
     try:
-        day = date(**dict(zip(order, numbers)))
+        day = date(**{part: _MONTH_NUMBERS.get(each) or int(each) for part, each in zip(order, written)})
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    number = cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    values = (getattr(date.fromordinal(FIRST_DAY.toordinal() + number), part) for part in order)
+    image = _permute_day(day, cipher)
     width = 2 if all(each.isdigit() and len(each) > 1 for each in written) else 1
-    fields = (MONTHS[value - 1] if each in MONTHS else str(value).zfill(width) for value, each in zip(values, written))
-    return _refill(text, r"\w+", fields)
+
+    def spell(part: str, like: str) -> str:
+        if like.isdigit():
+            return str(getattr(image, part)).zfill(width)
+        return MONTHS[image.month - 1][: None if like in MONTHS else 3]
+
+    return _refill(text, r"\w+", map(spell, order, written))
+
+
+def _date_order(text: str) -> tuple[str, str, str]:
+    """Between slashes or hyphens, a first number that can be a month is taken for one."""
+    if text[:4].isdigit():
+        return "year", "month", "day"
+    month_leads = re.match(r"[A-Z]|(?:0?\d|1[0-2])[/-]\d", text)
+    return ("month", "day", "year") if month_leads else ("day", "month", "year")
+
+
+def _permute_day(day: date, cipher: Feistel) -> date:
+    """Days after the 12th stay among themselves, so that a pseudonym is read in the same order as its date."""
+    image = day
+    while True:
+        image = FIRST_DAY + timedelta(cipher.permute((image - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+        if (image.day > 12) == (day.day > 12):
+            return image
 
 
 def _email(text: str, cipher: Feistel) -> str:
@@ -138,7 +173,7 @@ def _number(*layouts: str) -> str:
     return rf"(?<!\w)(?<!\d[.-])(?:{'|'.join(layouts)})(?:(?=T\d\d:)|(?!\w|[.-]\d))"
 
 
-_MONTH = f"(?:{'|'.join(MONTHS)})"
+_MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})"
 
 KINDS = {
     "email": Kind(r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
@@ -154,12 +189,14 @@ KINDS = {
         _phone,
     ),
     "ip_address": Kind(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    "ipv6_address": Kind(_number(r"(?<![\dA-Fa-f]{4}:)[23][\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){2,7}+"), _ipv6_address),
     "date": Kind(
         _number(
             r"\d{4}-\d\d-\d\d",
             r"\d{4}/\d\d/\d\d",
             r"\d\d?\.\d\d?\.\d{4}",
             r"\d\d?/\d\d?/\d{4}",
+            rf"\d\d?-(?:\d\d?|{_MONTH})-\d{{4}}",
             rf"\d\d? {_MONTH} \d{{4}}",
             rf"{_MONTH} \d\d?, \d{{4}}",
         ),

@@ -38,7 +38,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymize`, by finding the pseudonyms as it found the values. The zero padding of a date may differ."""
+    """Undo `pseudonymize`, by finding the pseudonyms as it found the values.
+
+    A value may come back in another spelling where its pseudonym could not show it: the zero padding of a date,
+    whether its month was abbreviated, or the case of an IPv6 address.
+    """
     return _permute_values(docs, Feistel(key, inverse=True))
 
 
