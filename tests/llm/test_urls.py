@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
+
 from tests.llm.samples import stored_rows, with_clashes, write_corpus
 from tests.support import frame, rows_of
-from tillhouse.llm import corpus, queries, urls
+from tillhouse.llm import corpus, documents, queries, urls
 
 # All sites and pages here are made up.
 PAGES = corpus.SCHEMAS["pages"]
@@ -27,12 +30,12 @@ ODD_URLS = [
 ]
 
 
-def located(page_id: int, url: str | None) -> tuple:
+def located(page_id: int, url: str | None, rules: list[tuple] = corpus.URL_RULES) -> tuple:
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
     fitting = [
         (domain + start, verdict)
-        for verdict, domain, start in corpus.URL_RULES
+        for verdict, domain, start in sorted(rules)
         if f".{host}".endswith(f".{domain}") and path.startswith(start)
     ]
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
@@ -49,6 +52,21 @@ def test_the_longest_rule_decides(spark, small_dir, tmp_path):
     assert rows_of(judged.drop("alias_group")) == sorted(located(page_id, url) for page_id, url, _ in pages)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_site_with_many_repeated_and_contrary_rules(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(documents, "BROADCAST_ROWS", broadcast_rows)
+    draw, hosts = random.Random(0), ["big.test", "a-very-long-name.big.test"]
+
+    def path(longest: int) -> str:
+        return "/" + "".join(draw.choices("aé😀/", k=draw.randint(2, longest)))
+
+    rules = [(draw.choice(["allow", "block"]), draw.choice(hosts), path(5)) for _ in range(120)]
+    rules += [*rules[:10], ("block", hosts[1], ""), ("block", hosts[0], "/aa"), ("allow", hosts[0], "/aa")]
+    pages = [(number, f"https://{draw.choice([*hosts, 'other.test'])}{path(7)}", None) for number in range(400)]
+    judged = urls.judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, rules))
+    assert rows_of(judged.drop("alias_group")) == [located(page_id, url, rules) for page_id, url, _ in pages]
+
+
 def test_links_are_read_from_tags_that_a_browser_would_see(spark):
     marked_up = [
         "<LINK REL='Canonical' HREF='../up?a=1&amp;b=2'>",

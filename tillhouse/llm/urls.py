@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import ascii_lower, look_up
+from tillhouse.llm.documents import ascii_lower, bind, look_up
 from tillhouse.llm.workers import in_batches
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
@@ -109,24 +109,36 @@ def _plain_form(address: Column) -> Column:
 
 
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the longest `rule` that fits each address, and whether it is `allowed` by it; nulls if none fits."""
+    """Add the longest `rule` that fits each address, and whether it is `allowed` by it; nulls if none fits.
+
+    An address is not held against every rule of its domain, which for a large site are many. Its path is cut
+    to each length that they have, and those prefixes are looked up.
+    """
     usable = rules.dropna(subset=["host", "path"]).where(F.col("verdict").isin(ALLOW, BLOCK))
+    by_target = usable.groupBy(ascii_lower(F.col("host")).alias("domain"), "path")
     rules, measured = materialize_and_measure(
-        usable.select(ascii_lower(F.col("host")).alias("domain"), "path", (F.col("verdict") == ALLOW).alias("allowed")),
+        by_target.agg(F.bool_or(F.col("verdict") == ALLOW).alias("allowed")),
         size="count(*)",
         labels="coalesce(max(size(split(domain, '[.]'))), 1)",
     )
     host = _host(F.col("address"))
     suffixes = (F.substring_index(host, ".", -labels) for labels in range(1, measured["labels"] + 1))
     domains = F.array_distinct(F.array(*suffixes))
-    candidates = look_up(addresses.withColumn("domain", F.explode(domains)), rules, ["domain"], measured["size"])
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+    hosted = look_up(addresses.withColumn("domain", F.explode(domains)), lengths, ["domain"], measured["size"])
+    prefixed = hosted.withColumn("path", F.explode_outer(bind(_path(F.col("address")), _prefixes))).drop("lengths")
+    candidates = look_up(prefixed, rules, ["domain", "path"], measured["size"])
     rule = F.concat("domain", "path")
-    fits = _path(F.col("address")).startswith(F.col("path"))
-    fit = F.when(fits, F.struct(F.length(rule), "allowed", rule.alias("rule")))
+    fit = F.when(F.isnotnull("allowed"), F.struct(F.length(rule), "allowed", rule.alias("rule")))
     best = candidates.groupBy(*addresses.columns).agg(F.max(fit).alias("best"))
     return best.select(*addresses.columns, "best.rule", "best.allowed")
 
 
+def _prefixes(path: Column) -> Column:
+    reached = F.filter("lengths", lambda length: length <= F.length(path))
+    return F.transform(reached, lambda length: F.left(path, length))
+
+
 def _targets(urls: pa.Array, tags: pa.Array) -> pa.Array:
     return pa.array(map(_target, urls.to_pylist(), tags.to_pylist()), pa.string())
 
