@@ -82,7 +82,10 @@ def remove_repeated_spans(
     return with_derived(
         with_findings(docs, findings, name, entries),
         trimmed,
-        lambda result: {field: result[field] for field in ("text", "n_words", "n_removed", "removed_spans")},
+        lambda result: {
+            "text": F.coalesce(result["text"], F.col("text")),
+            **{field: result[field] for field in ("n_words", "n_removed", "removed_spans")},
+        },
     ).drop(name)
 
 
@@ -157,6 +160,7 @@ def _match_in_lanes(passages: DataFrame, reference: DataFrame, width: int, lane_
 
 
 def _trim(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """A text that loses nothing comes back as null, since the JVM still has it."""
     words = arrays.Words(texts)
     text = arrays.owners(arrays.list_lengths(spans))
     starts, ends = (field.to_numpy() + words.bounds[text] for field in spans.flatten().flatten())
@@ -174,7 +178,7 @@ def _trim(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     kept = arrays.binaries(words.data[keep], np.diff(words.text_bounds) - 1 - by_text(cut_sizes)).cast(pa.string())
     removed = arrays.structs(start=starts - words.bounds[text], end=ends - words.bounds[text])
     return arrays.structs(
-        text=pc.if_else(texts.is_valid(), kept, None),
+        text=pc.if_else(spans.is_valid(), kept, None),
         n_words=words.counts,
         n_removed=by_text(ends - starts),
         removed_spans=arrays.lists(removed, by_text(None)),
