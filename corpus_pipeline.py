@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import corpus, lines, mixing, simhash
 from tillhouse.llm.commands import run_command
 from tillhouse.llm.documents import WORD
-from tillhouse.scratch import materialize
+from tillhouse.scratch import alternating_folders, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,11 +69,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored in the shared scratch folder and read back.
 
+    A result takes the place of the last but one, so at most two copies of the corpus are stored at a time.
     Every stage ignores columns beyond those of documents, and gives no rows for no rows.
     """
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for (_, stage), folder in zip(STAGES, alternating_folders(spark, "stage")):
+        docs = materialize(stage(spark, docs, sf_dir), into=folder)
     return docs
 
 
