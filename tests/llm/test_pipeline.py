@@ -73,5 +73,18 @@ def test_every_mixed_row_is_encoded(results):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_each_stage_reads_its_predecessor_from_one_of_two_folders(spark, tmp_path, monkeypatch):
+    folders = []
+
+    def lengthen(spark, docs, sf_dir):
+        folders.append(docs.inputFiles()[0].rpartition("/")[0])
+        return docs.selectExpr("text || '+' AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("lengthen", lengthen)] * 5)
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(1, "a", None, None, 1)]))
+    assert result.collect() == [("a+++++",)]
+    assert len(set(folders[1:])) == 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
