@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred earlier, and the documents that this leaves without a word.
+    """Delete every line that occurred earlier, and the documents that this leaves without a word.
 
     A text that was null or empty before is passed on, and so is each row of a repeated document.
     """

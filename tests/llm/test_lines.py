@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, documents, stored_rows, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 from tests.support import rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.lines import remove_repeated_lines
@@ -28,7 +28,7 @@ def kept_texts(rows, width: int) -> list[tuple]:
     return kept
 
 
-@pytest.mark.parametrize("width", [1, 3, 5])
+@pytest.mark.parametrize("width", [1, 2, 3, 5])
 def test_every_repeated_run_is_found(spark, width):
     draw = random.Random(width)
     stock, weights = ["menu", " menu\r", "", "a", "b", "é", *map(str, range(20))], [30, 5, 5, 15, 15, 5] + [1] * 20
@@ -39,19 +39,57 @@ def test_every_repeated_run_is_found(spark, width):
 
 
 def test_the_query_matches_brute_force(spark, medium_dir):
-    expected = kept_texts(stored_rows(medium_dir, "documents", "doc_id", "text"), 3)
+    expected = kept_texts(stored_rows(medium_dir, "documents", "doc_id", "text"), 1)
     assert rows_of(queries.line_dedup(spark, medium_dir), "doc_id", "text", "n_removed_lines") == expected
     assert any(removed for *_, removed in expected)
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark):
+def test_a_lone_boilerplate_line_stays_only_where_it_came_first(spark):
+    # The notice is made up for the test.
+    rows = [(number, f"top {number}\nAll rights reserved.\nend {number}") for number in range(30)]
+    assert rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "removed_runs") == [
+        (*rows[0], []),
+        *((number, f"top {number}\nend {number}", [(1, 2)]) for number in range(1, 30)),
+    ]
+
+
+@pytest.mark.parametrize("length", [1, 60])
+def test_a_line_of_any_length_goes_at_its_first_repeat(spark, length):
+    line = prose(1, length).replace("\n", " ")
+    docs = documents(spark, [(1, f"a\n{line}\nb"), (2, line)])
+    assert rows_of(remove_repeated_lines(docs), "doc_id", "text", "n_removed_lines") == [
+        (1, f"a\n{line}\nb", 0),
+        (2, "", 1),
+    ]
+
+
+def test_a_copied_document_of_two_lines_goes(spark):
+    docs = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "x\n a\n\nb\r\ny\nx")])
+    assert rows_of(remove_repeated_lines(docs), "doc_id", "text", "removed_runs") == [
+        (1, "a\nb", []),
+        (2, "", [(0, 2)]),
+        (3, "x\ny", [(1, 4), (5, 6)]),
+    ]
+
+
+def test_long_and_short_runs_that_touch_are_one_run(spark):
+    docs = documents(spark, [(1, "a\nb\nc"), (2, "d"), (None, "x\na\nb\nc\n\nd\ny\nb")])
+    assert rows_of(remove_repeated_lines(docs), "doc_id", "text", "removed_runs") == [
+        (1, "a\nb\nc", []),
+        (2, "d", []),
+        (None, "x\ny", [(1, 6), (7, 8)]),
+    ]
+
+
+@pytest.mark.parametrize(("min_lines", "short_run"), [(1, ("z", [(0, 2)])), (3, ("a\nb\nz", []))])
+def test_repeated_rows_null_ids_and_clashing_columns(spark, min_lines, short_run):
     rows = [(None, "a\nb\nc"), (1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (2, "x\n\na\nb\n\nc\nd\n\ny"), (3, "a\nb\nz")]
     docs = with_clashes(documents(spark, rows), "removed_runs", "starts", "doc_key", "fingerprint")
-    assert rows_of(remove_repeated_lines(docs), "doc_id", "text", "removed_runs", "starts") == [
+    assert rows_of(remove_repeated_lines(docs, min_lines), "doc_id", "text", "removed_runs", "starts") == [
         (1, "a\nb\nc\nd", [], "extra"),
         (1, "a\nb\nc\nd", [], "extra"),
         (2, "x\n\n\ny", [(2, 7)], "extra"),
-        (3, "a\nb\nz", [], "extra"),
+        (3, *short_run, "extra"),
         (None, "", [(0, 3)], "extra"),
     ]
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, junk, prose, with_clashes, words, write_corpus
+from tests.support import rows_of
 from tillhouse.llm.corpus import read_table
 from tillhouse.scratch import materialize
 
@@ -53,6 +54,13 @@ def test_later_runs_of_lines_go(results):
     assert all(row.n_chars == len(row.text or "") for row in results["line_dedup"])
 
 
+def test_later_runs_of_one_or_two_lines_go(spark, tmp_path):
+    texts = ["a\nb", "a\nb", "c\na\nd", "d"]
+    folder = write_corpus(tmp_path, documents=[(at, text, None, None, len(text)) for at, text in enumerate(texts)])
+    kept = corpus_pipeline.remove_repeated_lines(spark, read_table(spark, folder, "documents"), folder)
+    assert rows_of(kept, "doc_id", "text", "n_chars") == [(0, "a\nb", 3), (2, "c\nd", 3)]
+
+
 def test_one_of_each_group_of_copies_stays(results):
     kept = sorted(row.doc_id for row in results["simhash_near_dedup"] if row.doc_id is not None)
     assert kept == [*CLEAN, 200, 201, 203]

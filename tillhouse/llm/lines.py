@@ -4,6 +4,9 @@ Of each window of line hashes the least is a fingerprint, so two copies of a run
 share one. Positions are joined on their fingerprint, and those that have company are extended backwards and forwards
 over the lines around them. All positions of a fingerprint are extended together and compared with the earliest that
 reads the same, never pair by pair, so a line that a third of all documents have costs no more than any other.
+
+A run that is shorter than the window need not have a fingerprint. So the lines outside the long runs are counted by
+their hash, and each is compared with the earliest place of that hash, however short or rare the line is.
 """
 
 from __future__ import annotations
@@ -23,15 +26,17 @@ from tillhouse.llm.workers import in_batches, prepare_workers
 from tillhouse.operators.joins import repeats, splittable_join
 from tillhouse.scratch import materialize
 
-MIN_LINES = 3
+WINDOW_LINES = 3
 
+# `hashes` has one for each line that is not blank.
+_HASHED = "doc_id bigint, doc_key bigint, hashes array<bigint>"
 # `around` holds the hashes of all windows that chose the fingerprint, and `start` is the first of those lines.
 _POSITIONS = "doc_id bigint, doc_key bigint, fingerprint bigint, start bigint, around array<bigint>"
 _TRIMMED = "text string, n_removed bigint, runs array<struct<start: bigint, end: bigint>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every run of `min_lines` or more lines that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+    """Delete every run of `min_lines` or more lines that also starts earlier in the corpus; by default, every repeat.
 
     Earlier means in an earlier document or further up in the same one, judged on the input. Lines end at line feeds
     and are compared without the white space around them. Blank lines do not count, and go only from inside a run.
@@ -44,8 +49,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     prepare_workers(docs.sparkSession)
-    positions = materialize(keyed_texts(docs).mapInArrow(partial(_winnow, width=min_lines), _POSITIONS))
-    later = _extend(_with_company(positions), min_lines)
+    window = WINDOW_LINES if min_lines == 1 else min_lines
+    hashed = materialize(keyed_texts(docs).mapInArrow(_hash_lines, _HASHED))
+    positions = materialize(hashed.mapInArrow(partial(_winnow, width=window), _POSITIONS))
+    later = _extend(_with_company(positions), window)
+    if min_lines == 1:
+        later = _with_short_runs(later, hashed, window)
     by_document = later.groupBy("place.doc_id", "place.doc_key").agg(F.collect_set("place.start").alias("starts"))
     findings, entries = store_and_count(by_document, "sum(size(starts))")
 
@@ -83,6 +92,23 @@ def _extend(positions: DataFrame, width: int) -> DataFrame:
     return repeats(materialize(stretches), ["lines"], position="place", first="source")
 
 
+def _with_short_runs(stretches: DataFrame, hashed: DataFrame, width: int) -> DataFrame:
+    """The `place` of each line of the repeated `stretches` of `width` lines, and of each other that occurred earlier.
+
+    No line of a repeated stretch is the earliest of its kind, so the other lines need only meet each other.
+    """
+    place = corpus_order("start").alias("place")
+    each_line = F.explode(F.sequence("start", F.col("start") + width - 1))
+    in_long_runs = materialize(stretches.select("place.*").withColumn("start", each_line).select(place))
+    lines = (
+        hashed.select("doc_id", "doc_key", F.posexplode("hashes").alias("start", "line"))
+        .withColumn("start", F.col("start").cast("long"))
+        .select("line", place)
+    )
+    others = materialize(splittable_join(lines, in_long_runs, ["place"], "left_anti"))
+    return in_long_runs.union(repeats(others, ["line"], position="place", first="source").select("place"))
+
+
 class _Lines:
     """The lines of a batch of texts. `filled` numbers those that are not blank; both have bounds by text."""
 
@@ -95,12 +121,20 @@ class _Lines:
         self.filled_bounds = np.searchsorted(self.filled, self.bounds)
 
 
-def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = _Lines(batch["text"])
         hashes = arrays.hashes_of(lines.trimmed.cast(pa.binary()))[lines.filled].view(np.int64)
-        per_text = np.maximum(np.diff(lines.filled_bounds) - width + 1, 0)
-        windows = arrays.ranges(lines.filled_bounds[:-1], per_text)
+        by_text = arrays.lists(hashes, np.diff(lines.filled_bounds))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "doc_key": batch["doc_key"], "hashes": by_text})
+
+
+def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes, counts = batch["hashes"].flatten().to_numpy(), arrays.list_lengths(batch["hashes"])
+        bounds = arrays.bounds_of(counts)
+        per_text = np.maximum(counts - width + 1, 0)
+        windows = arrays.ranges(bounds[:-1], per_text)
         chosen = arrays.window_minima(hashes, width)[windows]
         firsts, choosers = arrays.runs(chosen)
         text, starts, sizes = arrays.owners(per_text)[firsts], windows[firsts], choosers + width - 1
@@ -109,7 +143,7 @@ def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 "doc_id": batch["doc_id"].take(text),
                 "doc_key": batch["doc_key"].take(text),
                 "fingerprint": hashes[chosen[firsts]],
-                "start": starts - lines.filled_bounds[text],
+                "start": starts - bounds[text],
                 "around": arrays.lists(hashes[arrays.ranges(starts, sizes)], sizes),
             }
         )

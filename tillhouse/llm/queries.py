@@ -57,7 +57,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occurred earlier, and where those stood."""
+    """Each text without the lines that occurred earlier, alone or in runs, and where those stood."""
     trimmed = lines.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
     return trimmed.select("doc_id", "text", "n_removed_lines", "removed_runs")
 
