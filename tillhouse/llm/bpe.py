@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import arrays
 from tillhouse.llm.vocabulary import Vocabulary
-from tillhouse.llm.workers import in_batches
+from tillhouse.llm.workers import in_batches, in_slices
 
 
 class Codec:
@@ -25,7 +26,7 @@ class Codec:
     def encode(self, docs: DataFrame, text: str = "text", name: str = "token_ids") -> DataFrame:
         """Add the token ids of each text; none if it is null or empty. Special tokens are matched but never added."""
         vocabulary = self._vocabulary
-        encode = in_batches(docs.sparkSession, lambda texts: vocabulary.value.encode(texts), "array<int>")
+        encode = in_batches(docs.sparkSession, lambda texts: in_slices(vocabulary.value.encode, texts), "array<int>")
         return docs.withColumn(name, encode(text))
 
     def decode(self, docs: DataFrame, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -42,5 +43,5 @@ class Codec:
             ids = vocabulary.value.encode(texts)
             return arrays.structs(token_ids=ids, decoded=vocabulary.value.decode(ids))
 
-        both = in_batches(docs.sparkSession, there_and_back, "token_ids array<int>, decoded string")
+        both = in_batches(docs.sparkSession, partial(in_slices, there_and_back), "token_ids array<int>, decoded string")
         return docs.withColumn(name, both(text))

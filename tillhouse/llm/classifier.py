@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.boosting import Boosting, Forest, grow_forest
 from tillhouse.llm.documents import store_and_count
 from tillhouse.llm.text_statistics import NAMES, statistics
-from tillhouse.llm.workers import in_batches
+from tillhouse.llm.workers import in_batches, in_slices
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -31,7 +33,7 @@ def fit_classifier(
     and one with several texts counts once. Without any labelled document, every score is 0.5.
     """
     sample = _sample_targets(docs, labels, label, max_rows)
-    measure = in_batches(docs.sparkSession, _packed_statistics, "binary")
+    measure = in_batches(docs.sparkSession, partial(in_slices, _packed_statistics), "binary")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
@@ -54,7 +56,7 @@ def with_score(docs: DataFrame, forest: Forest, name: str = "score") -> DataFram
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(forest.probabilities(statistics(texts)))
 
-    return docs.withColumn(name, in_batches(docs.sparkSession, scores, "double")("text"))
+    return docs.withColumn(name, in_batches(docs.sparkSession, partial(in_slices, scores), "double")("text"))
 
 
 def _sample_targets(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import corpus_order, keyed_texts, spare_name, store_and_count, with_derived, with_findings
-from tillhouse.llm.workers import in_batches, prepare_workers
+from tillhouse.llm.workers import in_batches, prepare_workers, release_memory
 from tillhouse.operators.joins import repeats, splittable_join
 from tillhouse.scratch import materialize
 
@@ -123,12 +123,17 @@ class _Lines:
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = _Lines(batch["text"])
-        hashes = arrays.hashes_of(lines.trimmed.cast(pa.binary()))[lines.filled].view(np.int64)
-        by_text = arrays.lists(hashes, np.diff(lines.filled_bounds))
+        by_text = _line_hashes(batch["text"])
+        release_memory()
         yield pa.record_batch({"doc_id": batch["doc_id"], "doc_key": batch["doc_key"], "hashes": by_text})
 
 
+def _line_hashes(texts: pa.Array) -> pa.ListArray:
+    lines = _Lines(texts)
+    hashes = arrays.hashes_of(lines.trimmed.cast(pa.binary()))[lines.filled].view(np.int64)
+    return arrays.lists(hashes, np.diff(lines.filled_bounds))
+
+
 def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, counts = batch["hashes"].flatten().to_numpy(), arrays.list_lengths(batch["hashes"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import corpus_order, keyed_texts, look_up, spare_name, store_and_count, with_findings
-from tillhouse.llm.workers import in_batches, prepare_workers
+from tillhouse.llm.workers import in_batches, in_slices, prepare_workers
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import splittable_join
 from tillhouse.scratch import materialize, materialize_and_measure
@@ -84,6 +84,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     """The SimHash of each text, as a signed integer."""
+    return in_slices(partial(_fingerprint_slice, shingle_words=shingle_words), texts)
+
+
+def _fingerprint_slice(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = arrays.Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
