@@ -16,3 +16,8 @@ def block_of(number: str) -> str:
 def bit_of(number: str) -> str:
     """SQL for the one bit that stands for a number within its block; no bit for null."""
     return f"coalesce(shiftleft(1L, int(pmod({number}, 64))), 0L)"
+
+
+def plain_number(text: str) -> str:
+    """SQL for the number of a text of up to 18 digits with no leading zero, else null. No two texts share one."""
+    return rf"CASE WHEN {text} RLIKE r'^(?:0|[1-9][0-9]{{0,17}})\z' THEN bigint({text}) END"

@@ -13,7 +13,7 @@ from tillhouse.cleaning.tables import clean_records, clean_table
 from tillhouse.operators.frames import fan_out, stack
 from tillhouse.quality import constraints
 from tillhouse.quality.findings import CHECK_COLUMNS, Check, tabulate
-from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, key_findings, table_key_findings
+from tillhouse.quality.keys import KEY_CHECKS, KEY_FIELDS, delivery_key_findings, table_key_findings
 from tillhouse.quality.readings import GateReadings
 from tillhouse.quality.table_constraints import constraint_findings
 from tillhouse.quality.totals import wrong_line_totals, wrong_transaction_totals
@@ -66,7 +66,7 @@ def readings_report(readings: GateReadings, *, strict: bool = False) -> DataFram
     """`delivery_report` from readings, which for `strict` must have kept their records."""
     per, scopes = ["delivery"], readings.deliveries.select("delivery")
     wrong_lines = fan_out(readings.deliveries, per, [LINE_TOTAL.finding("wrong_lines")])
-    findings = [key_findings(readings.ids(KEY_FIELDS), per), wrong_lines]
+    findings = [delivery_key_findings(readings.ids(KEY_FIELDS)), wrong_lines]
     if not strict:
         return tabulate(findings, GATE_CHECKS, scopes)
     findings += _strict_findings(readings.rows, readings.modes)

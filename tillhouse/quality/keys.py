@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning.ids import id_modes, normalized_cells
 from tillhouse.functions import bitmaps
 from tillhouse.operators.frames import fan_out, union_all
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import broadcast_if_small, splittable_join
 from tillhouse.quality.findings import Check
 from tillhouse.schema import FIELDS, INTEGER_TYPES, TABLES, Field
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_and_measure
 from tillhouse.sources.csv_records import by_field, field_labels
 
 PRIMARY_KEYS = tuple(table.fields[0] for table in TABLES.values())
@@ -55,17 +55,38 @@ def _key_cells(tables: Mapping[str, DataFrame], keys: Sequence[Field]) -> DataFr
 
 def _faulty_families(ids: DataFrame) -> list[list[Field]]:
     """The families with fewer distinct primary keys than rows, or with an id in use that no row defines."""
-    bit = bitmaps.bit_of("id")
-    measures = ("count_if(defines) AS rows", f"bit_or(if(defines, {bit}, 0)) AS defined", f"bit_or({bit}) AS used")
-    faulty = (
-        ids.selectExpr(f"{_FAMILY_OF_CELL} AS family", f"{_MEMBER_OF_CELL} = 0 AS defines", "id")
-        .groupBy("family", F.expr(bitmaps.block_of("id")))
-        .agg(*map(F.expr, measures))
-        .where("bit_count(defined) != rows OR used != defined")
-    )
+    cells = ids.selectExpr(f"{_FAMILY_OF_CELL} AS family", f"{_MEMBER_OF_CELL} = 0 AS defines", "id")
+    faulty = _faulty_blocks(cells, ["family", bitmaps.block_of("id")], bitmaps.bit_of("id"))
     return [_FAMILIES[number] for number in faulty.agg(F.collect_set("family")).first()[0]]
 
 
+def _faulty_blocks(cells: DataFrame, block: Sequence[str], bit: str) -> DataFrame:
+    """The blocks of ids in which a primary key is null or repeated, or an id is used that no row `defines`."""
+    measures = ("count_if(defines) AS rows", f"bit_or(if(defines, {bit}, 0)) AS defined", f"bit_or({bit}) AS used")
+    blocks = cells.groupBy(*map(F.expr, block)).agg(*map(F.expr, measures))
+    return blocks.where("bit_count(defined) != rows OR used != defined")
+
+
+def delivery_key_findings(ids: DataFrame) -> DataFrame | None:
+    """`key_findings` for each `delivery`, from key cells with text ids; None if there are known to be none.
+
+    The ids are screened first, the plain numbers among them with bitmaps, so that only the families
+    with a fault in a delivery are counted id by id.
+    """
+    cells = ids.selectExpr("*", f"{_FAMILY_OF_CELL} AS family")
+    numbered = cells.selectExpr("*", f"{_MEMBER_OF_CELL} = 0 AS defines", f"{bitmaps.plain_number('id')} AS number")
+    # Any other text is a block of its own, with a single bit.
+    bit = f"if(text IS NULL, {bitmaps.bit_of('number')}, 1L)"
+    spelled = numbered.selectExpr("*", "if(number IS NULL, id, NULL) AS text")
+    blocks = _faulty_blocks(spelled, ["delivery", "family", "text", bitmaps.block_of("number")], bit)
+    scope = F.struct("delivery", "family")
+    faulty, seen = materialize_and_measure(blocks.select(scope.alias("scope")).distinct(), count="count(*)")
+    if not seen["count"]:
+        return None
+    suspects = cells.join(broadcast_if_small(faulty, seen["count"]), scope == F.col("scope"), "left_semi")
+    return key_findings(suspects, ["delivery"])
+
+
 def _unsound_ids(ids: DataFrame, per: Sequence[str]) -> DataFrame:
     """Each `family` and `id` that is null or not exactly once a primary key, and its `uses_<n>` by each member.
 

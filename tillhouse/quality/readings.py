@@ -28,8 +28,9 @@ class GateReadings:
     A record that is malformed or of no table has a row without values. `deliveries` has a row for each delivery,
     with those `modes` and its number of `wrong_lines`.
 
-    With `keep_records`, the `rows` also hold the split fields and are stored by table. They then stand in for the
-    records, so that further checks and the load split nothing again and read only the tables that they need.
+    With `keep_records`, the `rows` also hold the split fields. They then stand in for the records, so that further
+    checks and the load split nothing again. They are stored unsorted, in reading order; where the records of a table
+    arrive together, as from files, Parquet's statistics let a reader skip the other tables.
     """
 
     def __init__(self, records: DataFrame, *, whole_quantities: bool = False, keep_records: bool = False):
@@ -42,7 +43,7 @@ class GateReadings:
         read = compute_once(named_values(records, names, origin), wholes | amounts)
         read = read.selectExpr(*origin, *wholes, *spellings, f"{IS_WRONG_LINE} AS is_wrong_line")
         read = read.withColumn("table_name", F.expr(_KNOWN_TABLE))
-        self.rows = materialize(read, partition_by="table_name" if keep_records else None)
+        self.rows = materialize(read, compact=keep_records)
 
         is_whole = f"CASE WHEN whole IS NOT NULL THEN true WHEN {values.is_number('spelling')} THEN false END"
         wrong_lines = f"count_if(is_wrong_line AND field_no = {FIELDS.index(ITEMS.field(ITEMS.key))}) AS wrong_lines"

@@ -42,7 +42,8 @@ def read_csv_folder(spark: SparkSession, path: str, delivery: str | None = None)
     of lines. After a quote that is never closed, each line is a record, the first of them malformed.
     """
     folder = Folder(spark, path)
-    lines = materialize(stack({table: _lines(spark, file) for table, file in _table_files(folder).items()}))
+    by_table = {table: _lines(spark, file) for table, file in _table_files(folder).items()}
+    lines = materialize(stack(by_table), compact=True)
     splits, seen = materialize_and_measure(_splits(lines), count="count(*)", multiline="bool_or(multiline)")
 
     def one_per_split(rows: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _join_lines(lines: DataFrame, one_per_split: Callable[[DataFrame], DataFrame
         .withColumn("continues", F.coalesce(F.lag("unfinished").over(in_split), "entered_open"))
         .select(*_RECORD, "unfinished", "continues")
     )
-    lines = materialize(lines)
+    lines = materialize(lines, compact=True)
     start = running_max(F.expr("if(continues, NULL, record_id)"))
     pieces = materialize(scan(lines.where("unfinished OR continues"), order=["record_id"], start=start))
 

@@ -144,9 +144,12 @@ class DeliveryLayer(Layer):
             self._tables[name] = StoredTable(self.folder / name)
             super().replace(name, rows)
             return
+        own = rows.where(F.col("delivery").isin(self.names))
+        if len(self.names) == 1:
+            self.table(name).replace_partition(own, _delivery_folder(self.names[0]))
+            return
         part = rf"if(delivery RLIKE r'^{_PLAIN_NAME}\z', 'of-' || delivery, 'sha-' || sha2(delivery, 256))"
-        own = rows.where(F.col("delivery").isin(self.names)).withColumn("part", F.expr(part))
-        self.table(name).replace(own, self._parts)
+        self.table(name).replace(own.withColumn("part", F.expr(part)), self._parts)
 
     def _covers(self, part: str) -> bool:
         return part in self._parts

@@ -62,6 +62,17 @@ class StoredTable:
         """
         self._write(rows, "overwrite", partitions, rows_per_file)
 
+    def replace_partition(self, rows: DataFrame, name: str) -> None:
+        """Replace one partition with all of `rows`. Its name is a constant, so Spark writes them without a sort."""
+        written = Observation()
+        rows = rows.withColumn(self.partition_by, F.lit(name))
+        self._schema = rows.schema
+        # Spark does not see a constant through an observation.
+        counted = rows.observe(written, F.count("*").alias("rows")).withColumn(self.partition_by, F.lit(name))
+        writer = counted.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition_by)
+        self._blank(rows, {name}, {name} if written.get["rows"] else set())
+
     def _write(
         self, rows: DataFrame, mode: str, partitions: Collection[str] | None, rows_per_file: int | None = None
     ) -> None:
