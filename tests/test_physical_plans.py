@@ -8,10 +8,11 @@ from unittest import mock
 
 import pytest
 
+from tests import brute_force
 from tests.rows import receipt
 from tests.support import executed_plan, frame, in_order, rows_of, settings
 from tillhouse.catalog import QUERIES
-from tillhouse.operators import joins
+from tillhouse.operators import joins, pagerank
 from tillhouse.operators.changes import latest
 from tillhouse.period import Period
 from tillhouse.sources import csv_records
@@ -91,3 +92,21 @@ def test_keys_are_broadcast_only_within_the_counted_limit(spark, monkeypatch, li
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(joins.KeyedRows(spark.range(10), "id").matching(spark.range(100)))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def test_a_pagerank_pass_broadcasts_no_scores_and_leaves_the_edges_in_place(spark, monkeypatch):
+    edges = [*((0, leaf, 1 + leaf % 2) for leaf in range(1, 20)), (30, 31, 5)]
+    store, plans = pagerank.materialize_and_measure, []
+
+    def store_and_explain(rows, **options):
+        if "effect" in rows.columns:
+            plans.append(executed_plan(rows).rpartition("== Initial Plan ==")[0])
+        return store(rows, **options)
+
+    monkeypatch.setattr(pagerank, "materialize_and_measure", store_and_explain)
+    monkeypatch.setattr(pagerank, "ARCS_PER_PART", 4, raising=False)
+    found = rows_of(pagerank.pagerank(frame(spark, "a bigint, b bigint, weight bigint", edges)))
+    assert plans and not any(re.search("BroadcastHashJoin .*Inner", plan) for plan in plans)
+    assert {len(re.findall(r"hashpartitioning\(neighbour.*ENSURE_REQUIREMENTS", plan)) for plan in plans} == {1}
+    exact = brute_force.pagerank(edges)
+    assert found == [(node, *sums, pytest.approx(score, rel=5e-4)) for node, (*sums, score) in exact.items()]

@@ -4,10 +4,14 @@ With y = score / weight, the PageRank equation is the symmetric, positive defini
 (D - damping * W) y = (1 - damping) / n, where W holds the edge weights and D their sums per node.
 Conjugate gradients, preconditioned by D, solve it in a fraction of the passes over the edges that
 power iteration needs.
+
+The edges are dealt out once and stay on the executors. Each pass shuffles one value per node to them,
+so that nothing but a few sums goes to the program that submitted the job.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -19,6 +23,10 @@ from tillhouse.scratch import alternating_folders, materialize, materialize_and_
 
 MAX_PASSES = 500
 
+ARCS_PER_TASK = 1_000_000
+# The arcs of a node with more neighbours than this are cut into parts, which go to different tasks.
+ARCS_PER_PART = 50_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """`node`, `neighbour_count`, `total_weight` and `score`, from edges `a`, `b`, `weight` listed once.
@@ -29,17 +37,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     """
     arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("degree"))
-    degrees, graph = materialize_and_measure(degrees, nodes="count(*)", weight="sum(degree)")
+    degrees, graph = materialize_and_measure(
+        degrees, nodes="count(*)", weight="sum(degree)", arcs="coalesce(sum(neighbour_count), 0)"
+    )
+    arcs = _deal_out(arcs, degrees, graph["arcs"]).persist()
+    try:
+        # Spark relies on the partitioning of cached rows only once they have been computed.
+        arcs.count()
+        return _solve(arcs, degrees, graph, damping, tolerance)
+    finally:
+        arcs.unpersist()
+
+
+def _parts() -> str:
+    return f"ceil(neighbour_count / {ARCS_PER_PART})"
+
+
+def _deal_out(arcs: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
+    """The `count` arcs, partitioned by `neighbour` and `part`."""
+    hubs = degrees.selectExpr("node AS neighbour", f"{_parts()} AS parts").where("parts > 1")
+    tasks = max(math.ceil(count / ARCS_PER_TASK), arcs.sparkSession.sparkContext.defaultParallelism)
+    return (
+        arcs.join(broadcast_if_small(hubs, count // ARCS_PER_PART), "neighbour", "left")
+        .selectExpr("node", "neighbour", "weight", "pmod(xxhash64(node), coalesce(parts, 1)) AS part")
+        .repartition(tasks, "neighbour", "part")
+    )
+
 
+def _solve(arcs: DataFrame, degrees: DataFrame, graph: dict, damping: float, tolerance: float) -> DataFrame:
     # Starting from scores in proportion to the weights keeps their sum at 1 through every step.
     teleport = (1 - damping) / max(graph["nodes"], 1)
     start = 1 / (graph["weight"] or 1)
     residual = f"({teleport}D - {(1 - damping) * start}D * degree)"
     state = degrees.selectExpr("*", f"{start}D AS y", f"{residual} AS residual", f"{residual} / degree AS step")
 
-    for folder in islice(alternating_folders(edges.sparkSession, "scores"), MAX_PASSES):
+    for folder in islice(alternating_folders(arcs.sparkSession, "scores"), MAX_PASSES):
         state, sums = materialize_and_measure(
-            _with_effect(state, arcs, damping, graph["nodes"]),
+            _with_effect(state, arcs, damping),
             into=folder,
             worst="max(abs(residual))",
             gap="sum(residual * residual / degree)",
@@ -53,10 +87,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_PASSES} passes")
 
 
-def _with_effect(state: DataFrame, arcs: DataFrame, damping: float, node_count: int) -> DataFrame:
+def _with_effect(state: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
     """Add `effect`, the system's matrix applied to `step`. Messages to a hub are summed before the shuffle."""
-    steps = broadcast_if_small(state.selectExpr("node AS neighbour", "step"), node_count)
-    messages = arcs.join(steps, "neighbour").selectExpr("node", f"-{damping}D * weight * step AS effect")
+    steps = state.selectExpr("node AS neighbour", "step", f"explode(sequence(0L, {_parts()} - 1)) AS part")
+    reached = arcs.join(steps.hint("shuffle_hash"), ["neighbour", "part"])
+    messages = reached.selectExpr("node", f"-{damping}D * weight * step AS effect")
     own = state.selectExpr("*", "degree * step AS effect")
     kept = [f"max({name}) AS {name}" for name in state.columns if name != "node"]
     return union_all([own, messages]).groupBy("node").agg(*map(F.expr, [*kept, "sum(effect) AS effect"]))
