@@ -36,7 +36,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future[Fetched]]]:
             session.conf.set(key, value)
         return fetch(QUERIES[name](session, folders[data]))
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = (item for item in request.session.items if item.path == request.path)
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
