@@ -146,7 +146,7 @@ class DeliveryLayer(Layer):
             return
         own = rows.where(F.col("delivery").isin(self.names))
         if len(self.names) == 1:
-            self.table(name).replace_partition(own, _delivery_folder(self.names[0]))
+            self.table(name).replace(own.drop("part"), self._parts)
             return
         part = rf"if(delivery RLIKE r'^{_PLAIN_NAME}\z', 'of-' || delivery, 'sha-' || sha2(delivery, 256))"
         self.table(name).replace(own.withColumn("part", F.expr(part)), self._parts)

@@ -59,10 +59,14 @@ class StoredTable:
         """Replace the whole table, or only the named partitions; one that gets no row is left empty.
 
         With `rows_per_file`, each partition gets the fewest files that hold at most so many rows.
+        Rows without the partition column all go to the one partition that is named.
         """
-        self._write(rows, "overwrite", partitions, rows_per_file)
+        if self.partition_by and self.partition_by not in rows.columns and len(partitions or ()) == 1:
+            self._replace_partition(rows, *partitions)
+        else:
+            self._write(rows, "overwrite", partitions, rows_per_file)
 
-    def replace_partition(self, rows: DataFrame, name: str) -> None:
+    def _replace_partition(self, rows: DataFrame, name: str) -> None:
         """Replace one partition with all of `rows`. Its name is a constant, so Spark writes them without a sort."""
         written = Observation()
         rows = rows.withColumn(self.partition_by, F.lit(name))
